@@ -84,7 +84,7 @@ def frequent_subcategory_sets(
     ``products`` are members of the product dimension. Parallel FP-growth only ever extends sets
     that are frequent, so the subsets of a large visit are never listed.
     """
-    lines = describe(sales.where(NET).dropna(subset=list(VISIT)), {PRODUCT: (products, ["subcategory"])})
+    lines = describe(sales.where(NET).dropna(subset=list(VISIT)), {PRODUCT: products}, {PRODUCT: ["subcategory"]})
     visits = lines.dropna(subset="subcategory").groupBy(*VISIT).agg(F.collect_set("subcategory").alias("items"))
     visits = materialize(visits.select("items"), "visit-subcategories")
     visit_count = max(visits.count(), 1)

@@ -1,13 +1,16 @@
 """The measures that all reports share, defined once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import CRORE, join_amount_sql, percent, ratio_sql, split_amount_sql
+from tillhouse.operators.codes import code_sql, decode
 from tillhouse.operators.totals import totals
-from tillhouse.warehouse.star import SalesModel
+from tillhouse.warehouse.dimensions import FED_DIMENSIONS, Dimension
+from tillhouse.warehouse.star import ATTRIBUTES, SalesModel, select_attributes
 
 # Exact distinct counts, computed only on request, and the fact column that each counts.
 DISTINCT_COUNTS = {
@@ -17,8 +20,6 @@ DISTINCT_COUNTS = {
     "products": "product_key",
 }
 
-_COUNTS = {"sale_rows": "1", "units_sold": "quantity", "returns": "return_flag"}
-
 _AMOUNTS = {
     "revenue": "gross_revenue",
     "profit": "gross_profit",
@@ -37,6 +38,48 @@ _ROUNDED = {
 }
 
 
+def _sum_terms() -> dict[str, str]:
+    terms = {
+        "sale_rows": "1",
+        "units_sold": "int(quantity)",
+        "quantity_rows": "int(quantity IS NOT NULL)",
+        "returns": "int(return_flag)",
+    }
+    for name, column in _AMOUNTS.items():
+        terms[f"_{name}_high"], terms[f"_{name}_low"] = split_amount_sql(column, wide=name == "margin")
+        terms[f"{name}_rows"] = f"int({column} IS NOT NULL)"
+    return terms
+
+
+_SUMS = _sum_terms()
+
+
+@dataclass(frozen=True)
+class _LabelCode:
+    """Attributes of one dimension that travel through an aggregation as a single code."""
+
+    dimension: Dimension
+    labels: tuple[str, ...]
+
+    @property
+    def name(self) -> str:
+        return f"{self.labels[0]}_code"
+
+    @property
+    def columns(self) -> list[str]:
+        return [ATTRIBUTES[label][1] for label in self.labels]
+
+
+def _label_codes(by: Sequence[str], one_each: bool) -> list[_LabelCode]:
+    """A code per fed dimension among ``by``, or per attribute where subtotals must be able to drop single ones."""
+    codes = []
+    for dimension in FED_DIMENSIONS:
+        labels = tuple(name for name in by if name in ATTRIBUTES and ATTRIBUTES[name][0] == dimension)
+        groups = [(label,) for label in labels] if one_each else [labels]
+        codes += [_LabelCode(dimension, group) for group in groups if group]
+    return codes
+
+
 def summarize(
     star: SalesModel,
     *by: str,
@@ -57,13 +100,21 @@ def summarize(
     For ``subtotals`` see :func:`tillhouse.operators.totals.totals`.
     """
     counted = {name: DISTINCT_COUNTS[name] for name in distinct}
-    sums = {name: f"CAST({term} AS INT)" for name, term in _COUNTS.items()}
-    sums["quantity_rows"] = "int(quantity IS NOT NULL)"
-    for name, column in _AMOUNTS.items():
-        sums[f"_{name}_high"], sums[f"_{name}_low"] = split_amount_sql(column)
-        sums[f"{name}_rows"] = f"int({column} IS NOT NULL)"
+    # Only distinct counts shuffle enough rows for label codes to pay.
+    codes = _label_codes(by, one_each=subtotals is not None) if distinct else []
+    code_of = {label: code.name for code in codes for label in code.labels}
+
+    def coded(columns: Sequence[str]) -> list[str]:
+        return list(dict.fromkeys(code_of.get(name, name) for name in columns))
+
+    selections = select_attributes(name for name in by if name not in code_of)
+    for code in codes:
+        selections.setdefault(code.dimension, []).append(f"{code_sql(code.columns)} AS {code.name}")
+    sales = star.join(selections, [*by, *counted.values()], net)
+    summed = totals(sales, coded(by), _SUMS, counted, subtotals and [coded(level) for level in subtotals])
+    for code in codes:
+        summed = decode(summed, code.name, star.members(code.dimension).select(*code.columns).toDF(*code.labels))
 
-    summed = totals(star.sales(*by, *counted.values(), net=net), by, sums, counted, subtotals)
     return summed.selectExpr(
         *(name for name in summed.columns if not name.startswith("_")),
         *(f"{join_amount_sql(f'_{name}_high', f'_{name}_low')} AS {name}" for name in _AMOUNTS),

@@ -35,18 +35,22 @@ def percent(part: str, whole: str, places: int = 2) -> Column:
     return ratio(f"100 * ({part})", whole, places)
 
 
-def hundredths_sql(amount: str) -> str:
-    """A two-place decimal as a 64-bit count of hundredths, on which arithmetic is much cheaper."""
-    return f"CAST(({amount}) * 100 AS BIGINT)"
+def hundredths_sql(amount: str, wide: bool = False) -> str:
+    """A two-place decimal as a 64-bit count of hundredths, on which arithmetic is much cheaper.
+
+    Up to 15 digits, a double is within a quarter of that count, so the nearest integer is exact.
+    A ``wide`` decimal, of up to 18 digits, takes the slower way.
+    """
+    return f"bigint(({amount}) * 100)" if wide else f"bigint(rint(double({amount}) * 100))"
 
 
-def split_amount_sql(amount: str) -> tuple[str, str]:
+def split_amount_sql(amount: str, wide: bool = False) -> tuple[str, str]:
     """The high and the low bits of an amount's hundredths, to be summed apart.
 
-    Spark sums wide decimals as heap objects, at about three times the cost of two integer sums. One
+    Spark sums wide decimals as heap objects, at several times the cost of two integer sums. One
     integer sum could overflow; these two cover all of ``DECIMAL(24, 2)`` for 8 trillion rows.
     """
-    hundredths = hundredths_sql(amount)
+    hundredths = hundredths_sql(amount, wide)
     return f"shiftright({hundredths}, {_LOW_BITS})", f"({hundredths} & {2**_LOW_BITS - 1})"
 
 
@@ -55,9 +59,9 @@ def join_amount_sql(high: str, low: str) -> str:
     return f"CAST((CAST({high} AS DECIMAL(19, 0)) * {2**_LOW_BITS} + {low}) * 0.01 AS DECIMAL(24, 2))"
 
 
-def total_sql(amount: str) -> str:
+def total_sql(amount: str, wide: bool = False) -> str:
     """Aggregate: the exact sum of a two-place decimal, skipping nulls, null without values."""
-    high, low = split_amount_sql(amount)
+    high, low = split_amount_sql(amount, wide)
     return join_amount_sql(f"sum({high})", f"sum({low})")
 
 

@@ -45,15 +45,16 @@ def run(sales: DataFrame, folder: str, segments: int = 4, calendar: Calendar = D
     place another customer.
     """
     activity = materialize(customer_activity(sales, calendar), "customer-activity")
-    if activity.isEmpty():
-        return activity.withColumn("segment", F.lit(1))
-
+    scaling = store(feature_scaling(activity), f"{folder}/scaling.parquet").collect()
     scaled = {
         feature: F.expr(f"(log1p({feature}) - {mean!r}D) / {deviation!r}D" if deviation else "0D")
-        for feature, mean, deviation in store(feature_scaling(activity), f"{folder}/scaling.parquet").collect()
+        for feature, mean, deviation in scaling
     }
-    points = activity.withColumn("features", array_to_vector(F.array(*(scaled[name] for name in FEATURES))))
-    clustered = KMeans(k=segments, seed=1, maxIter=100, tol=0.005).fit(points).transform(points)
+    if any(row.deviation for row in scaling):
+        points = activity.withColumn("features", array_to_vector(F.array(*(scaled[name] for name in FEATURES))))
+        clustered = KMeans(k=segments, seed=1, maxIter=100, tol=0.005).fit(points).transform(points)
+    else:
+        clustered = activity.withColumn("prediction", F.lit(0))
 
     centres = (
         clustered.groupBy("prediction")

@@ -21,11 +21,16 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     A table that passes :func:`fits_broadcast` is broadcast. Any other is joined by a shuffle with
     the hot keys salted. The shuffles come first, so that they do not carry the broadcast columns.
+    A stream cannot be probed for hot keys: look up in large tables inside ``foreachBatch``.
     """
     small = [key for key, table in tables.items() if fits_broadcast(table)]
     joined = rows
     for key, table in tables.items():
-        if key not in small:
+        if key in small:
+            continue
+        if rows.isStreaming:
+            joined = joined.join(table, key, "left")
+        else:
             hot = HotKeys(rows, key)
             joined = hot.spread(joined).join(hot.replicate(table), [key, SALT], "left").drop(SALT)
     for key in small:

@@ -44,13 +44,24 @@ def totals(
         counted = [_bits_set(counter, name) for counter, name in enumerate(distinct)]
     if distinct or subtotals:
         cells = cells.groupBy(*by, *word).agg(*merged)
+    if distinct and subtotals:
+        # With all groups of a word in one task, every level is built there without another shuffle.
+        cells = cells.repartition(*word)
     if subtotals:
-        levels = [[*word, *level] for level in subtotals]
-        cells = cells.groupingSets(levels, *word, *by).agg(F.expr("CAST(grouping_id() AS INT) AS rolled_up"), *merged)
+        cells = _at_every_level(cells, by, subtotals)
         by = ["rolled_up", *by]
+        cells = cells.groupBy(*by, *word).agg(*merged)
     return cells.groupBy(*by).agg(*added, *counted)
 
 
+def _at_every_level(cells: DataFrame, by: Sequence[str], subtotals: Sequence[Sequence[str]]) -> DataFrame:
+    """Repeat each row per subset, with the other columns null. Unlike grouping sets, this keeps the partitioning."""
+    bits = {name: 1 << position for position, name in enumerate(reversed(by))}
+    levels = ", ".join(str(sum(bit for name, bit in bits.items() if name not in kept)) for kept in subtotals)
+    repeated = cells.selectExpr("*", f"explode(array({levels})) AS rolled_up")
+    return repeated.withColumns({name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+
+
 def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """One row per input row and counted id. Only the first of them keeps the terms to be summed."""
     wide_ids = [f"CAST({name} AS BIGINT)" for name in ids]

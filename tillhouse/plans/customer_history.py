@@ -21,7 +21,7 @@ HISTORY = declare(
 )
 
 # A version keeps its key for as long as these stay the same.
-_VERSION = ["customer_id", "loyalty_tier", "scd_start_date"]
+_VERSION = ["customer_id", "scd_start_date", "loyalty_tier"]
 
 
 class CustomerHistory:

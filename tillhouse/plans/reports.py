@@ -17,6 +17,8 @@ from tillhouse.quality.constraints import fact_scorecard
 from tillhouse.sources.csv import store_csv
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.scratch import store
+from tillhouse.warehouse.dimensions import CUSTOMER
+from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.history import tier_history
 from tillhouse.warehouse.star import Star, staged_star
 from tillhouse.warehouse.storage import read_star, read_star_inferred, write_star
@@ -24,18 +26,17 @@ from tillhouse.warehouse.storage import read_star, read_star_inferred, write_sta
 Report = Callable[[Star], DataFrame]
 
 
-def _scorecard(star: Star) -> DataFrame:
-    return fact_scorecard(star.fact)
-
-
 def _control_totals(written: DataFrame, *labels: str) -> DataFrame:
     """A result's labels, its row count and the sum of its ``revenue_crore``, for the receiver to check."""
     total = "sum(revenue_crore)" if "revenue_crore" in written.columns else "NULL"
     return written.selectExpr(*labels, "count(*) AS row_count", f"CAST({total} AS DECIMAL(18, 2)) AS control_total")
 
 
-def standing_questions(history: DataFrame) -> dict[str, Report]:
-    """The sixteen questions that the business asks after every load, in their usual order."""
+def standing_questions(history: DataFrame, undefaulted: DataFrame) -> dict[str, Report]:
+    """The sixteen questions that the business asks after every load, in their usual order.
+
+    The scorecard reads the ``undefaulted`` sales, because the star's default keys hide what it counts.
+    """
     return {
         "category_quarter_revenue": products.category_quarter_revenue,
         "store_rank_in_region": stores.store_rank_in_region,
@@ -49,7 +50,7 @@ def standing_questions(history: DataFrame) -> dict[str, Report]:
         "scd_version_history": lambda _: loyalty.scd_version_history(history),
         "scd_audit": lambda _: loyalty.scd_audit(history),
         "batch_lineage": kpis.batch_lineage,
-        "fact_quality_scorecard": _scorecard,
+        "fact_quality_scorecard": lambda _: fact_scorecard(undefaulted),
         "executive_kpis": kpis.executive_kpis,
         "top_stores": stores.top_stores,
         "price_band_category": products.price_band_category,
@@ -60,7 +61,10 @@ def run_analytics_suite(feeds: Feeds, warehouse_dir: str, calendar: Calendar = D
     """Store the star, the customer history and the :func:`standing_questions`, and return control totals."""
     star = write_star(staged_star(feeds, calendar), warehouse_dir)
     versions = tier_history(feeds.customers, feeds.tier_changes)
-    questions = standing_questions(store(versions, f"{warehouse_dir}/dimensions/customer_history.parquet"))
+    questions = standing_questions(
+        history=store(versions, f"{warehouse_dir}/dimensions/customer_history.parquet"),
+        undefaulted=undefaulted_sales(feeds.sales, {CUSTOMER: star.members(CUSTOMER)}, calendar),
+    )
     answers = for_each(
         feeds.spark, questions, lambda name: store(questions[name](star), f"{warehouse_dir}/analytics/{name}.parquet")
     )
@@ -91,7 +95,9 @@ SUMMARIES = {
         customers.loyalty_revenue_share, ("loyalty_tier",), ("customers", "revenue_crore", "share_pct", "avg_basket")
     ),
     "fact_quality_scorecard": Summary(
-        _scorecard, (), ("total_records", "zero_revenue", "zero_quantity", "null_date_key", "data_quality_score_pct")
+        lambda star: fact_scorecard(star.fact),
+        (),
+        ("total_records", "zero_revenue", "zero_quantity", "null_date_key", "data_quality_score_pct"),
     ),
     "executive_kpis": Summary(
         kpis.executive_kpis,

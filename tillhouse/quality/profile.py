@@ -62,7 +62,7 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
     Dominant values point at skew or at placeholders. All of it comes from fixed-size sketches
     filled in one scan.
     """
-    sketches = [F.count("*").alias("all_rows")]
+    sketches = [F.count("_counts").alias("all_rows")]
     reports = []
     for index, name in enumerate(rows.columns):
         sketches += [
@@ -81,5 +81,10 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
                 "heavy_values": f"sort_array(CAST(filter({leaders}, value -> {is_dominant}).item AS ARRAY<STRING>))",
             }
         )
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
-    return measure(grouped.agg(*sketches), reports)
+
+    # Spark cannot combine zero sketches. Grouping keeps empty tasks from trying, and a blank row
+    # that counts for nothing gives even an empty table a sketch.
+    blank = rows.sparkSession.range(0, 1, 1, 1).select()
+    counted = rows.withColumn("_counts", F.lit(1)).unionByName(blank, allowMissingColumns=True)
+    merged = counted.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(*sketches)
+    return measure(merged.withColumn("_group", F.lit(0)), reports, by=["_group"]).drop("_group")

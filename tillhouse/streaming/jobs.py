@@ -68,7 +68,7 @@ class DailySalesStream(StreamJob):
         self._calendar = calendar
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        placed = describe(stream, {STORE: (self._stores, ["region"])})
+        placed = describe(stream, {STORE: self._stores}, {STORE: ["region"]})
         return placed.groupBy(self._calendar.booking_day("sale_date").alias("full_date"), "region").agg(
             F.count("*").alias("sale_rows"),
             F.sum("quantity").alias("units_sold"),

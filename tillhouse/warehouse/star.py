@@ -2,8 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from tillhouse.warehouse.facts import defaulted_fact, strict_fact, with_fact_col
 # Net sales are those known not to have come back.
 NET = "return_flag = 0"
 
+# What to fetch from dimensions: for each, a SQL select list over its columns.
+Selections = Mapping[Dimension, Sequence[str]]
+
 
 def _name_attributes() -> dict[str, tuple[Dimension, str]]:
     attributes: dict[str, tuple[Dimension, str]] = {}
@@ -36,35 +39,35 @@ def _name_attributes() -> dict[str, tuple[Dimension, str]]:
 ATTRIBUTES = _name_attributes()
 
 
-def attributes_by_dimension(names: Iterable[str]) -> dict[Dimension, list[str]]:
-    """For the dimensions that hold any of ``names``, the select list that yields them."""
-    wanted: dict[Dimension, list[str]] = {}
+def select_attributes(names: Iterable[str]) -> dict[Dimension, list[str]]:
+    """The selections that yield those of ``names`` that the fact does not hold itself."""
+    selections: dict[Dimension, list[str]] = {}
     for name in dict.fromkeys(names):
         if name in ATTRIBUTES:
             dimension, column = ATTRIBUTES[name]
-            wanted.setdefault(dimension, []).append(f"{column} AS {name}")
+            selections.setdefault(dimension, []).append(f"{column} AS {name}")
         elif name not in FACT_SALES.names:
             raise ValueError(f"The star has no column {name}")
-    return wanted
+    return selections
 
 
-def describe(sales: DataFrame, wanted: Mapping[Dimension, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Add keys and attributes to staged sales, given each dimension's members and a select list over them.
+def describe(sales: DataFrame, members: Members, selections: Selections) -> DataFrame:
+    """Add the keys of the selected dimensions, and the selections, to staged sales.
 
     A sale gets the member with its id and the highest key, or else the member with the lowest key
     of all, just as in the defaulted fact. Dates are matched by ``date_key``.
     """
     tables, defaults = {}, {}
-    for dimension, (members, selected) in wanted.items():
+    for dimension, selected in selections.items():
         if dimension == dims.DATE:
-            tables[dimension.key] = members.selectExpr(dimension.key, *selected)
+            tables[dimension.key] = members[dimension].selectExpr(dimension.key, *selected)
             continue
         link = f"src_{dimension.natural_id}"
         sales = sales.withColumnRenamed(dimension.sale_column, link)
-        members = members.selectExpr(f"{dimension.natural_id} AS {link}", dimension.key, *selected)
-        tables[link] = latest_by(members, [link], dimension.key)
-        fetched = members.columns[1:]
-        first = members.orderBy(dimension.key).limit(1).select(F.struct(*fetched)).scalar()
+        rows = members[dimension].selectExpr(f"{dimension.natural_id} AS {link}", dimension.key, *selected)
+        tables[link] = latest_by(rows, [link], dimension.key)
+        fetched = rows.columns[1:]
+        first = rows.orderBy(dimension.key).limit(1).select(F.struct(*fetched)).scalar()
         defaults |= {name: F.nvl2(dimension.key, name, first[name]) for name in fetched}
     return lookup(sales, tables).withColumns(defaults)
 
@@ -73,36 +76,41 @@ class SalesModel(ABC):
     """What a report needs of the warehouse."""
 
     @abstractmethod
+    def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension."""
+
+    @abstractmethod
+    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
+        """One row per sale, with its measures, the named columns of the fact and the selections."""
+
     def sales(self, *columns: str, net: bool = False) -> DataFrame:
-        """One row per sale, with the fact's measures and the named keys and :data:`ATTRIBUTES`.
+        """One row per sale, with its measures and the named keys and :data:`ATTRIBUTES`.
 
         Only the dimensions behind those names are read. ``net`` leaves out returns.
         """
+        return self.join(select_attributes(columns), columns, net)
 
 
-@dataclass(frozen=True)
 class Star(SalesModel):
     """The six tables of the star by name, linked by their surrogate keys."""
 
-    tables: Mapping[str, DataFrame]
-
-    @property
-    def fact(self) -> DataFrame:
-        return self.tables["fact_sales"]
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        self.tables = tables
+        self.fact = tables["fact_sales"]
 
     @property
     def dimensions(self) -> Members:
-        return {dimension: self.tables[dimension.table] for dimension in dims.FED_DIMENSIONS}
+        """The four fed dimensions, as loads of the fact take them."""
+        return {dimension: self.members(dimension) for dimension in dims.FED_DIMENSIONS}
 
-    def sales(self, *columns: str, net: bool = False) -> DataFrame:
-        tables = {
-            dimension.key: self.tables[dimension.table].selectExpr(dimension.key, *selected)
-            for dimension, selected in attributes_by_dimension(columns).items()
-        }
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self.tables[dimension.table]
+
+    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
+        tables = {d.key: self.members(d).selectExpr(d.key, *selected) for d, selected in selections.items()}
         return lookup(self.fact.where(NET) if net else self.fact, tables)
 
 
-@dataclass(frozen=True)
 class FeedStar(SalesModel):
     """The answers of :func:`staged_star`, straight from the feeds, for questions asked only once.
 
@@ -110,14 +118,17 @@ class FeedStar(SalesModel):
     attributes. Here one lookup by natural id fetches both, and feed positions serve as keys.
     """
 
-    feeds: Feeds
-    calendar: Calendar = DEFAULT_CALENDAR
+    def __init__(self, feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+        self._sales = with_fact_columns(feeds.sales, calendar)
+        self._members = cache(lambda dimension: dims.staged_members(feeds, dimension, calendar))
 
-    def sales(self, *columns: str, net: bool = False) -> DataFrame:
-        sales = with_fact_columns(self.feeds.sales.where(NET) if net else self.feeds.sales, self.calendar)
-        wanted = {d: [] for d in dims.FED_DIMENSIONS if d.key in columns} | attributes_by_dimension(columns)
-        members = {d: (dims.staged_members(self.feeds, d, self.calendar), selected) for d, selected in wanted.items()}
-        return describe(sales, members)
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self._members(dimension)
+
+    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
+        selections = {**{d: [] for d in dims.FED_DIMENSIONS if d.key in fact_columns}, **selections}
+        members = {dimension: self.members(dimension) for dimension in selections}
+        return describe(self._sales.where(NET) if net else self._sales, members, selections)
 
 
 def feed_star(spark: SparkSession, feed_dir: str) -> FeedStar:
