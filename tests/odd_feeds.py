@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from tillhouse.schemas import FEEDS
 
-AWKWARD_TEXT = ["", " padded ", "\tTab", "no-break\N{NO-BREAK SPACE}", 'say "hi", ok', "a\\", "two\r\nlines", "007", "é😀"]
+AWKWARD_TEXT = ["", " padded ", "\tTab", "end\N{NO-BREAK SPACE}", 'say "hi", ok', "a\\", "two\r\nlines", "007", "é😀"]
 TIERS = ["Bronze", "Silver", "Gold", "gold", ""]
 STATES = ["Kerala", "Delhi", "Gujarat", "Assam", " Delhi", "KERALA"]
 PROMOTIONS = ["Spring", "No Promotion", 'The "Big", One', "spring", "Unused"]
@@ -70,13 +70,14 @@ def odd_feeds(seed=7):
 
     sales = [line for _ in range(450) for line in visit([some_id(30) for _ in range(pick([1, 1, 2, 3, 5]))])]
     sales = with_nulls("stg_sales", sales + visit(range(150)))
-    sales += [pick(sales) | pick([{}, {"etl_load_date": day()}, {"quantity": 3}, {"channel": None}]) for _ in range(250)]
+    for _ in range(250):
+        sales.append(pick(sales) | pick([{}, {"etl_load_date": day()}, {"quantity": 3}, {"channel": None}]))
 
     customers = [
         {
             "src_customer_id": 1 if rng.random() < 0.2 else some_id(60),
             "full_name": pick(AWKWARD_TEXT + ["x" * 120]),
-            "email": pick([" ", f"User{rng.randrange(90)}@example.invalid ", f"user{rng.randrange(90)}@example.invalid"]),
+            "email": pick([" ", "User{}@example.invalid ", "user{}@example.invalid"]).format(rng.randrange(90)),
             "phone": pick(["0000", "0000", "n/a", f"+0 (0) {rng.randrange(70)}", f"00{rng.randrange(70)}"]),
             "dob": date(1950, 1, 1) + timedelta(days=rng.randrange(30_000)),
             "gender": pick("FMfo"),

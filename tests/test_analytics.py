@@ -74,7 +74,7 @@ def test_category_pairs_add_up_each_store_day_first(spark):
 
 def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark):
     days = {1: range(1, 7), 2: range(6, 12), 3: range(20, 23), 4: range(20, 23), 5: [25]}
-    sales = [{"src_product_id": product, "sale_date": f"2024-01-{day:02d}"} for product in days for day in days[product]]
+    sales = [{"src_product_id": n, "sale_date": f"2024-01-{day:02d}"} for n in days for day in days[n]]
     star = star_of(spark, sales, stg_products=in_categories(*"ABCDE"))
     assert values(baskets.category_affinity(star, count=1), "category_a", "category_b") == [("C", "D")]
 
@@ -82,7 +82,8 @@ def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark):
 def test_a_set_on_exactly_the_needed_number_of_visits_is_frequent(spark):
     visits = [[1, 2]] * 3 + [[1]] * 25 + [[3]] * 2
     sales = [{"src_customer_id": n, "src_product_id": product} for n, visit in enumerate(visits) for product in visit]
-    feeds = make_feeds(spark, stg_sales=sales, stg_products=[{"src_product_id": n, "subcategory": str(n)} for n in (1, 2, 3)])
+    listed = [{"src_product_id": n, "subcategory": str(n)} for n in (1, 2, 3)]
+    feeds = make_feeds(spark, stg_sales=sales, stg_products=listed)
     found = baskets.frequent_subcategory_sets(feeds.sales, staged_products(feeds.products), Decimal("0.1"), 1)
     assert bag(found.select("subcategories", "visits")) == bag([(["1"], 28), (["2"], 3), (["1", "2"], 3)])
 
@@ -98,7 +99,8 @@ def test_estimated_reach_is_close_to_the_exact_count_at_every_level(spark, mediu
         if sale.return_flag == 0 and None not in (sale.src_customer_id, sale.src_store_id):
             year = sale.sale_date.year if sale.sale_date and 2020 <= sale.sale_date.year <= 2024 else 2020
             store = sale.src_store_id
-            for group in [("store_year", store, year), ("store", store, None), ("year", None, year), ("total", None, None)]:
+            levels = [("store_year", store, year), ("store", store, None), ("year", None, year), ("total", None, None)]
+            for group in levels:
                 buyers[group].append(sale.src_customer_id)
 
     estimates = {row[:3]: row[3:] for row in values(queries.approx_customer_reach(spark, medium_dir))}

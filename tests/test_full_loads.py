@@ -42,7 +42,8 @@ def test_a_rebuild_replaces_the_earlier_star(spark, folder):
 def test_the_strict_load_audits_what_it_wrote(spark, odd_dir):
     [(*entry, duration)] = values(queries.strict_etl_run(spark, odd_dir))
     staged, loaded = read_feeds(spark, odd_dir).sales.count(), expected(odd_dir, "fact_sales_strict").total()
-    assert entry == [1, "BATCH_2025-03-01", "fact_sales", "2025-03-01", staged, loaded, staged - loaded, "SUCCESS", None]
+    assert entry[:4] == [1, "BATCH_2025-03-01", "fact_sales", "2025-03-01"]
+    assert entry[4:] == [staged, loaded, staged - loaded, "SUCCESS", None]
     assert duration >= 0
 
 
@@ -107,7 +108,8 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, odd_dir, fol
 
     log = values(run_end_to_end(feeds, folder).orderBy("stage_no"))
     stages = ["warehouse_full_build", "summary_report_run", "dashboard_datasets_refresh", "bi_report_export"]
-    assert log == [(n, stage, min(n, 2), "SUCCESS", expected(odd_dir, stage).total()) for n, stage in enumerate(stages, 1)]
+    sizes = {stage: expected(odd_dir, stage).total() for stage in stages}
+    assert log == [(n, stage, min(n, 2), "SUCCESS", sizes[stage]) for n, stage in enumerate(stages, 1)]
     assert files_in(f"{folder}/warehouse") == star_files
     assert bag(spark.read.parquet(f"{folder}/summaries.parquet")) == expected(odd_dir, "summary_report_run")
     assert bag(spark.read.parquet(f"{folder}/panels/*")) == expected(odd_dir, "dashboard_datasets_refresh")

@@ -154,4 +154,7 @@ def test_the_daily_summary_counts_a_resent_transaction_once(spark, folder, stop_
         summary.add(second, 2)
     for _ in range(2):
         summary.add(second, 2)
-    assert bag(summary.read()) == bag([("2020-01-01", 0, 1, 100, 25, 0, 25, 1), ("2024-03-15", 2, 3, 300, 105, 0, 35, 2)])
+    assert sorted(values(summary.read())) == [
+        ("2020-01-01", 0, 1, 100, 25, 0, 25, 1),
+        ("2024-03-15", 2, 3, 300, 105, 0, 35, 2),
+    ]

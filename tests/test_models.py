@@ -61,7 +61,8 @@ def test_the_forecast_never_sees_the_year_that_it_predicts(spark, odd_dir, folde
     def forecasts(star):
         return bag(forecast.run(star, folder, 2020, 2024).drop("actual_revenue"))
 
-    assert forecasts(with_last_year_changed(spark, odd_dir, "gross_revenue", "1")) == forecasts(feed_star(spark, odd_dir))
+    changed = with_last_year_changed(spark, odd_dir, "gross_revenue", "1")
+    assert forecasts(changed) == forecasts(feed_star(spark, odd_dir))
 
 
 def test_steady_growth_and_season_are_continued_despite_a_freak_month(spark, folder):
@@ -77,7 +78,8 @@ def test_steady_growth_and_season_are_continued_despite_a_freak_month(spark, fol
 
 
 def test_value_segments_are_tighter_than_revenue_quartiles(spark, medium_dir, folder):
-    customers = value_segments.run(read_feeds(spark, medium_dir).sales, folder).orderBy("revenue", "customer_id").toPandas()
+    placed = value_segments.run(read_feeds(spark, medium_dir).sales, folder)
+    customers = placed.orderBy("revenue", "customer_id").toPandas()
     points = np.log1p(customers[list(value_segments.FEATURES)].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = [points[customers.segment == number] for number in (1, 2, 3, 4)]
@@ -95,6 +97,7 @@ def test_value_segments_are_tighter_than_revenue_quartiles(spark, medium_dir, fo
 
 
 def test_value_segments_of_one_customer_and_of_none(spark, folder):
-    sales = make_feeds(spark, stg_sales=[{}, {}, {"sale_date": "2024-12-30"}, {"gross_revenue": 0}, {"return_flag": 1}]).sales
+    changes = [{}, {}, {"sale_date": "2024-12-30"}, {"gross_revenue": 0}, {"return_flag": 1}]
+    sales = make_feeds(spark, stg_sales=changes).sales
     assert values(value_segments.run(sales, folder)) == [(1, 1, 2, 300, 1)]
     assert values(value_segments.run(sales.where("return_flag = 1"), folder)) == []

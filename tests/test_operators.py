@@ -82,7 +82,8 @@ def test_as_of_gives_the_latest_change_not_after_the_event(spark, rng):
 def test_without_known_treats_null_as_a_value(spark, known_rows):
     known = spark.range(known_rows).selectExpr("id", "IF(id = 1, NULL, 'x') AS text")
     rows = frame(spark, "id long, text string", [(1, None), (1, "x"), (2, "x"), (2, None), (None, "x")])
-    assert bag(without_known(rows, known, ["id", "text"])) == bag([(1, "x"), (2, None), (None, "x")])
+    new = without_known(rows, known, ["id", "text"], null_safe=True)
+    assert bag(new) == bag([(1, "x"), (2, None), (None, "x")])
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
@@ -107,7 +108,9 @@ def test_totals_count_distinct_ids_exactly_at_every_level(spark, rng):
     for a, b, *pair in rows:
         for group in [(0, a, b), (1, a, None), (2, None, b), (3, None, None)]:
             groups[group].append(pair)
-    expected = [(*group, len(pairs), *(len(set(side) - {None}) for side in zip(*pairs))) for group, pairs in groups.items()]
+    expected = [
+        (*group, len(pairs), *(len(set(side) - {None}) for side in zip(*pairs))) for group, pairs in groups.items()
+    ]
 
     table = frame(spark, "a string, b int, p long, q long", rows)
     arguments = (["a", "b"], {"n": "1"}, {"ps": "p", "qs": "q"})
@@ -133,7 +136,8 @@ def test_a_shared_code_fails_instead_of_merging_groups(spark, monkeypatch):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(either_spark, rng):
     chain = rng.sample(range(100, 200), 100)
-    links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 700)), (1, 2), (2, 3), (3, 1), (7, 7), (2, 1)]
+    hub = [(900, spoke) for spoke in range(500, 700)]
+    links = [*zip(chain, chain[1:]), *hub, (1, 2), (2, 3), (3, 1), (7, 7), (2, 1)]
     expected = {**dict.fromkeys(range(101, 200), 100), **dict.fromkeys([*range(501, 700), 900], 500), 2: 1, 3: 1}
     assert bag(connected_components(frame(either_spark, "a long, b long", links))) == bag(list(expected.items()))
 

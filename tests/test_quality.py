@@ -58,11 +58,11 @@ def test_lengths_are_counted_in_code_points(spark, odd_dir):
 
 
 def test_the_exact_profile_equals_one_made_by_hand(spark, odd_dir):
-    expected = [
-        (name, column, rows, rows - len(cells), len(set(cells)), *(str(end(cells)) if cells else None for end in (min, max)))
-        for name, table in read_feeds(spark, odd_dir).staging.items()
-        for column, (rows, cells) in columns_of(table).items()
-    ]
+    expected = []
+    for name, table in read_feeds(spark, odd_dir).staging.items():
+        for column, (rows, cells) in columns_of(table).items():
+            extremes = (str(min(cells)), str(max(cells))) if cells else (None, None)
+            expected.append((name, column, rows, rows - len(cells), len(set(cells)), *extremes))
     assert bag(queries.staging_profile(spark, odd_dir)) == bag(expected)
 
 

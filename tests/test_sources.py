@@ -98,6 +98,16 @@ def test_a_versioned_table_replaces_only_the_named_partitions(spark, folder):
     assert len(table.unused_folders()) == 2
 
 
+@pytest.mark.parametrize("partition_by", [None, "text"])
+def test_compaction_merges_files_and_keeps_rows_and_state(spark, folder, partition_by):
+    table = VersionedTable(spark, folder, NOTES, partition_by)
+    for number in (1, 2):
+        table.append(notes(spark, (number, "a")), mark=number)
+    table.compact()
+    assert (bag(table.read()), table.state) == (bag([(1, "a"), (2, "a")]), {"mark": 2})
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_stopped_change_leaves_rows_and_state_as_they_were(spark, folder):
     table = VersionedTable(spark, folder, NOTES)
     table.replace(notes(spark, (1, "a")), mark=1)

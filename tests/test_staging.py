@@ -36,7 +36,8 @@ VARIANTS = {
 def awkward_lines():
     sound = dict(zip(STG_SALES.names, SOUND_LINE.split(",")))
     changes = [{column: text} for column, texts in VARIANTS.items() for text in texts]
-    lines = [",".join((sound | change | {"src_txn_id": str(n)}).values()).encode() for n, change in enumerate(changes, 9)]
+    sales = [sound | change | {"src_txn_id": str(number)} for number, change in enumerate(changes, 9)]
+    lines = [",".join(sale.values()).encode() for sale in sales]
     line, header = SOUND_LINE.encode(), ",".join(STG_SALES.names).encode()
     latin = line.replace(b"Cash", b"\xa0Caf\xe9")
     return [
@@ -57,7 +58,8 @@ def split(text):
         else:
             pieces[-1] += character
     fields = [piece[1:-1].replace('""', '"') if '"' in piece else piece for piece in pieces]
-    intact = all('"' not in piece or piece == '"' + field.replace('"', '""') + '"' for piece, field in zip(pieces, fields))
+    requoted = ['"' + field.replace('"', '""') + '"' for field in fields]
+    intact = all('"' not in piece or piece == proper for piece, proper in zip(pieces, requoted))
     return fields if intact and len(fields) == len(STG_SALES) else None
 
 

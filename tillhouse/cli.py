@@ -214,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             default = {} if parameter.default is parameter.empty else {"default": parameter.default}
             settings = options[parameter.name] | default
-            subparser.add_argument(f"--{parameter.name.replace('_', '-')}", required="default" not in settings, **settings)
+            flag = f"--{parameter.name.replace('_', '-')}"
+            subparser.add_argument(flag, required="default" not in settings, **settings)
     return parser
 
 

@@ -22,7 +22,7 @@ _NAMED_MONTH_DATE = r"[0-9]{2}-[A-Za-z]{3}-[0-9]{4}"
 _CLOCK_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 # What tills write instead of leaving a field empty, and the blanks they pad fields with.
-_NULL_WORDS = r"(?i:NULL|N/A)?"
+_NULL_WORDS = "(?i:NULL|N/A)"
 _BLANKS = " \t\N{NO-BREAK SPACE}"
 
 
@@ -56,7 +56,7 @@ def unquote(field: Column) -> Column:
 def tidy(text: Column) -> Column:
     """Text without padding, or null if nothing or only a word for "no value" is left."""
     trimmed = F.btrim(text, F.lit(_BLANKS))
-    return F.when(~_matches(trimmed, _NULL_WORDS), trimmed)
+    return F.when(~_matches(text, f"[{_BLANKS}]*+(?:{_NULL_WORDS})?[{_BLANKS}]*+"), trimmed)
 
 
 def standard_form(text: Column, kind: T.DataType) -> Column:

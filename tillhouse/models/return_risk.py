@@ -16,6 +16,8 @@ from tillhouse.operators.reshape import unfold
 from tillhouse.sources.scratch import materialize, store
 from tillhouse.warehouse.star import SalesModel
 
+FEATURES = ["category", "channel", "discount"]
+
 # Hashing needs no fitted vocabulary and accepts null and unseen labels.
 _HASHED_FEATURES = 2**14
 
@@ -33,9 +35,7 @@ def count_outcomes(star: SalesModel, first_year: int, scored_year: int) -> DataF
     """The ``weight`` of each combination of features and outcome, for training and for the scored year."""
     dated = _examples(star).where(f"sale_date BETWEEN DATE '{first_year}-01-01' AND DATE '{scored_year}-12-31'")
     is_training = F.expr(f"year(sale_date) < {scored_year} AS is_training")
-    return dated.groupBy(is_training, "category", "channel", "discount", "return_flag").agg(
-        F.count("*").cast("double").alias("weight")
-    )
+    return dated.groupBy(is_training, *FEATURES, "return_flag").agg(F.count("*").cast("double").alias("weight"))
 
 
 def train(outcomes: DataFrame) -> PipelineModel:
@@ -44,13 +44,12 @@ def train(outcomes: DataFrame) -> PipelineModel:
     prior = outcomes.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS return_flag", "0.5D AS weight")
     training = outcomes.where("is_training").unionByName(prior, allowMissingColumns=True)
     sales = training.agg(F.sum("weight")).first()[0]
-    hasher = FeatureHasher(
-        inputCols=["category", "channel", "discount"], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         labelCol="return_flag", weightCol="weight", regParam=_PRIOR_PRECISION / sales, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    # A fixed order of the rows makes the fit repeatable to the last digit.
+    return Pipeline(stages=[hasher, regression]).fit(training.orderBy(*FEATURES, "return_flag"))
 
 
 def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -78,13 +77,13 @@ def evaluate(model: PipelineModel, outcomes: DataFrame) -> DataFrame:
     baseline = F.expr(f"coalesce({training_rate('PARTITION BY category, channel')}, {training_rate('')})")
     held_out = _predict(model, outcomes).withColumn("baseline", baseline).where("NOT is_training")
     scorers = [
-        {"scorer": f"'{name}'", "score": column, "returned": "weight * return_flag", "kept": "weight * (1 - return_flag)"}
+        {"scorer": f"'{name}'", "score": column, "returned": "weight * return_flag", "sales": "weight"}
         for name, column in {"model": "return_probability", "baseline": "baseline"}.items()
     ]
     return (
         unfold(held_out, scorers)
         .groupBy("scorer", "score")
-        .agg(F.sum("returned").alias("returned"), F.sum("kept").alias("kept"))
+        .agg(F.sum("returned").alias("returned"), F.expr("sum(sales - returned) AS kept"))
         .withColumn("kept_below", F.expr("sum(kept) OVER (PARTITION BY scorer ORDER BY score) - kept / 2"))
         .groupBy("scorer")
         .agg(

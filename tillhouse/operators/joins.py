@@ -1,8 +1,6 @@
 """Joins from a large, skewed table to tables that may or may not fit in memory."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,17 +56,20 @@ def as_of(events: DataFrame, changes: DataFrame, key: str, at: str, since: str)
     return timeline.withColumns(carried).where("_is_event").select(*events.columns, *carried)
 
 
-def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not in ``known``, where null equals null. Keys are unique on each side.
+def without_known(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], null_safe: bool = False, source: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose keys are not in ``known``. Keys are unique on each side; ``null_safe`` lets nulls match.
 
-    A small delivery first filters ``known`` in place, so a large stored table is scanned but not shuffled.
+    A small delivery first filters ``known`` in place, so a large stored table is scanned but not
+    shuffled. If ``rows`` are costly to compute, pass the table they come from as ``source``.
     """
 
     def join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        same = reduce(and_, (F.expr(f"l.`{key}` <=> r.`{key}`") for key in keys))
-        return left.alias("l").join(right.alias("r"), same, how)
+        same = " AND ".join(f"l.`{key}` {'<=>' if null_safe else '='} r.`{key}`" for key in keys)
+        return left.alias("l").join(right.alias("r"), F.expr(same), how)
 
-    wanted, known = rows.select(*keys), known.select(*keys)
-    if fits_broadcast(wanted) and not fits_broadcast(known):
-        known = join(known, F.broadcast(wanted), "left_semi")
+    delivered, known = (rows if source is None else source).select(*keys).distinct(), known.select(*keys)
+    if fits_broadcast(delivered) and not fits_broadcast(known):
+        known = join(known, F.broadcast(delivered), "left_semi")
     return join(rows, known, "left_anti")

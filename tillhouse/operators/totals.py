@@ -59,7 +59,8 @@ def _at_every_level(cells: DataFrame, by: Sequence[str], subtotals: Sequence[Seq
     bits = {name: 1 << position for position, name in enumerate(reversed(by))}
     levels = ", ".join(str(sum(bit for name, bit in bits.items() if name not in kept)) for kept in subtotals)
     repeated = cells.selectExpr("*", f"explode(array({levels})) AS rolled_up")
-    return repeated.withColumns({name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+    masked = {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
+    return repeated.withColumns(masked)
 
 
 def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], ids: Sequence[str]) -> DataFrame:

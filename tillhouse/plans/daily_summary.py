@@ -63,7 +63,8 @@ class DailySummary:
             .unionByName(new_ids.selectExpr("date_key", "bit_count(bits) AS transactions"), allowMissingColumns=True)
         )
         added = [F.sum(name).alias(name) for name in _ADDITIVE.names]
-        self._days.replace(parts.groupBy("date_key").agg(*added, F.max("last_load").alias("last_load")), load_no=load_no)
+        days = parts.groupBy("date_key").agg(*added, F.max("last_load").alias("last_load"))
+        self._days.replace(days, load_no=load_no)
 
     def _uncounted_ids(self, fact: DataFrame, days: DataFrame) -> DataFrame:
         # The list is bounded by the calendar, and as a literal it reaches the scan.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
-from tillhouse.plans import reports
 from tillhouse.plans.full_build import build_warehouse
+from tillhouse.plans.reports import export_report, refresh_dashboard, run_summaries
 from tillhouse.plans.run_log import RunLog
 from tillhouse.sources.feeds import Feeds
 from tillhouse.warehouse.storage import FORMATS
@@ -20,9 +20,9 @@ def run_end_to_end(
     spark, star_dir = feeds.spark, f"{output_dir}/warehouse"
     stages = {
         "warehouse_full_build": lambda: build_warehouse(feeds, star_dir, FORMATS, calendar).count(),
-        "summary_report_run": lambda: reports.run_summaries(spark, star_dir, output_dir).count(),
-        "dashboard_datasets_refresh": lambda: reports.refresh_dashboard(spark, star_dir, f"{output_dir}/panels").count(),
-        "bi_report_export": lambda: reports.export_report(spark, star_dir, f"{output_dir}/report").count(),
+        "summary_report_run": lambda: run_summaries(spark, star_dir, output_dir).count(),
+        "dashboard_datasets_refresh": lambda: refresh_dashboard(spark, star_dir, f"{output_dir}/panels").count(),
+        "bi_report_export": lambda: export_report(spark, star_dir, f"{output_dir}/report").count(),
     }
     log = RunLog(spark, f"{output_dir}/run_log")
     log.resume(stages, stop_after)

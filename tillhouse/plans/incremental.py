@@ -11,10 +11,9 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import without_known
 from tillhouse.plans.audit import AuditLog
 from tillhouse.schemas import FACT_SALES, INT, declare
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Members
-from tillhouse.warehouse.facts import arrival_order, defaulted_sales
+from tillhouse.warehouse.facts import DEFAULT_KEY, arrival_order, with_fact_columns, with_keys
 from tillhouse.warehouse.storage import by_batch
 
 GROWING_FACT = declare(*FACT_SALES, run_no=INT)
@@ -30,9 +29,9 @@ def first_deliveries(sales: DataFrame) -> DataFrame:
     return keep_first(sales.dropna(subset="src_txn_id"), ["src_txn_id"], arrival_order())
 
 
-def not_yet_loaded(sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """The sales whose id is not in the fact."""
-    return without_known(sales, fact.selectExpr("sales_key AS src_txn_id"), ["src_txn_id"])
+def not_yet_loaded(sales: DataFrame, fact: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Of :func:`first_deliveries` taken from ``source``, those whose id is not in the fact."""
+    return without_known(sales, fact.selectExpr("sales_key AS src_txn_id"), ["src_txn_id"], source=source)
 
 
 class IncrementalLoad:
@@ -61,9 +60,11 @@ class IncrementalLoad:
             return
 
         run_no = state.get("run_no", 0) + 1
-        delivered = materialize(first_deliveries(sales.where(arrived(mark, through))), "delivered-sales")
-        loaded = not_yet_loaded(defaulted_sales(delivered, dimensions, self._calendar), self.fact.read())
-        rows = by_batch(loaded.withColumn("run_no", F.lit(run_no)), "sale_date")
+        arrivals = sales.where(arrived(mark, through))
+        # Keys come first, so that dropping repeated ids and loaded ids can share one shuffle.
+        delivered = first_deliveries(with_keys(arrivals, dimensions, DEFAULT_KEY))
+        new = with_fact_columns(not_yet_loaded(delivered, self.fact.read(), arrivals), self._calendar)
+        rows = by_batch(new.withColumn("run_no", F.lit(run_no)), "sale_date")
         self.fact.append(rows, run_no=run_no, previous_mark=state.get("mark"), mark=through.isoformat())
         self._audit_last_run(audit, sales)
 

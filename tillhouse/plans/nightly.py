@@ -169,7 +169,8 @@ class NightlyRefresh:
         fact = self._warehouse.fact
         if fact.state.get("mark") != self._night.isoformat():
             run_no = fact.state.get("run_no", 0) + 1
-            new = materialize(not_yet_loaded(self._staged_sales().dropna(subset="src_txn_id"), fact.read()), "new-sales")
+            identified = self._staged_sales().dropna(subset="src_txn_id")
+            new = materialize(not_yet_loaded(identified, fact.read()), "new-sales")
             credited = with_version_at_sale(new, self._warehouse.customers.read(), "customer_key")
             keyed = with_keys(credited, {d: members.read() for d, members in self._warehouse.members.items()})
             rows = with_fact_columns(keyed, self._calendar).withColumn("run_no", F.lit(run_no))

@@ -174,7 +174,10 @@ def refresh_dashboard(spark: SparkSession, star_dir: str, output_dir: str) -> Da
 SHEETS: Mapping[str, Mapping[str, Report]] = {
     "Executive Summary": {"kpi_cards": kpis.kpi_cards, "yearly_performance": trends.yearly_performance},
     "Category Analytics": {"category_margin_bands": products.category_margin_bands},
-    "Region and Store": {"region_performance": stores.region_performance, "top_stores_report": stores.top_stores_report},
+    "Region and Store": {
+        "region_performance": stores.region_performance,
+        "top_stores_report": stores.top_stores_report,
+    },
     "Promotion Analytics": {"promotion_discount_bands": promotions.promotion_discount_bands},
     "DWH Schema Info": {"schema_info": lambda star: inventory(star.tables).repartition(1)},
 }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import batch_id
+from tillhouse.functions.labels import first_label
 from tillhouse.operators.dedupe import keep_first, latest_by
 from tillhouse.operators.keys import dense_keys
 from tillhouse.schemas import INT, STG_SALES, TEXT, declare
@@ -84,5 +85,5 @@ class CorrectedSales:
     def read(self) -> DataFrame:
         """The sales, with what the newest load did to each as ``merge_action``."""
         newest = self._table.state.get("load_no", 0)
-        action = f"CASE WHEN last_load < {newest} THEN 'kept' WHEN first_load < {newest} THEN 'updated' ELSE 'inserted' END"
-        return self._table.read().withColumn("merge_action", F.expr(action)).drop("first_load", "last_load")
+        action = first_label({"kept": F.col("last_load") < newest, "updated": F.col("first_load") < newest}, "inserted")
+        return self._table.read().withColumn("merge_action", action).drop("first_load", "last_load")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.reshape import measure, stack, unfold
+from tillhouse.sources.literal import one_row
 
 # Estimates are reported as dominant from this share of the rows. Their counts are off by less than
 # 0.2% of the rows, so every value on 5% is reported and none on less than 4%.
@@ -48,7 +49,7 @@ def exact_profile(rows: DataFrame) -> DataFrame:
         )
     )
     names = [{"position": position, "column_name": f"'{name}'"} for position, name in enumerate(rows.columns, start=1)]
-    return unfold(rows.sparkSession.range(0, 1, 1, 1), names).join(profiled, "position", "left").drop("position").fillna(0)
+    return unfold(one_row(rows.sparkSession), names).join(profiled, "position", "left").drop("position").fillna(0)
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,7 +71,8 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
             F.expr(f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {_REGISTER_BITS}) AS seen_{index}"),
             F.expr(f"approx_top_k_accumulate(`{name}`, {_TRACKED_VALUES}) AS frequent_{index}"),
         ]
-        leaders = f"approx_top_k_estimate(approx_top_k_combine(frequent_{index}, {_TRACKED_VALUES}), {_REPORTED_VALUES})"
+        frequent = f"approx_top_k_combine(frequent_{index}, {_TRACKED_VALUES})"
+        leaders = f"approx_top_k_estimate({frequent}, {_REPORTED_VALUES})"
         is_dominant = f"value.item IS NOT NULL AND value.count >= {DOMINANT_SHARE} * sum(all_rows)"
         reports.append(
             {
@@ -84,7 +86,6 @@ def estimated_profile(rows: DataFrame) -> DataFrame:
 
     # Spark cannot combine zero sketches. Grouping keeps empty tasks from trying, and a blank row
     # that counts for nothing gives even an empty table a sketch.
-    blank = rows.sparkSession.range(0, 1, 1, 1).select()
-    counted = rows.withColumn("_counts", F.lit(1)).unionByName(blank, allowMissingColumns=True)
+    counted = rows.withColumn("_counts", F.lit(1)).unionByName(one_row(rows.sparkSession), allowMissingColumns=True)
     merged = counted.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(*sketches)
     return measure(merged.withColumn("_group", F.lit(0)), reports, by=["_group"]).drop("_group")

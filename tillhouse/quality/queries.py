@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import checks, constraints, duplicates, profile
+from tillhouse.quality import checks, completeness, constraints, duplicates, profile
 from tillhouse.sources.feeds import Feeds, read_feeds
-from tillhouse.warehouse.dimensions import CUSTOMER, staged_customers
+from tillhouse.warehouse.dimensions import CUSTOMER, FED_DIMENSIONS, staged_members
 from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.star import staged_star
 
 
 def _fact_with_gaps(feeds: Feeds) -> DataFrame:
-    return undefaulted_sales(feeds.sales, {CUSTOMER: staged_customers(feeds.customers)})
+    return undefaulted_sales(feeds.sales, {CUSTOMER: staged_members(feeds, CUSTOMER)})
 
 
 def dq_null_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -55,6 +55,22 @@ def dq_amount_consistency(spark: SparkSession, feed_dir: str) -> DataFrame:
     return checks.amount_consistency(read_feeds(spark, feed_dir).sales)
 
 
+def dq_calendar_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The date dimension with each day's sales and reporting stores, to spot lost deliveries."""
+    return completeness.calendar_coverage(read_feeds(spark, feed_dir).sales)
+
+
+def dq_unlisted_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The customers, products, stores and promotions that sales name but no feed lists."""
+    feeds = read_feeds(spark, feed_dir)
+    return completeness.unlisted_ids(feeds.sales, {d: staged_members(feeds, d) for d in FED_DIMENSIONS})
+
+
+def dq_arrival_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many days sales take to reach staging, and so how long a batch must stay open."""
+    return completeness.arrival_lag(read_feeds(spark, feed_dir).sales)
+
+
 def dq_key_constraints(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the star and count the violations of its primary keys and mandatory columns."""
     return constraints.key_constraints(staged_star(read_feeds(spark, feed_dir)))

@@ -1,10 +1,15 @@
-"""Small tables made from Python values, without starting a Python worker."""
+"""The two tables that need no data, made without starting a Python worker."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(0, 1, 1, 1).select()
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimiser removes from the plans that use it."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.range(1).selectExpr(*nulls).where("false")
+    return one_row(spark).selectExpr(*nulls).where("false")

@@ -60,6 +60,11 @@ class VersionedTable:
         version = {"number": number, "folders": kept + self._folders_of(change), "state": before["state"] | state}
         files.publish_text(self.spark, self._versions, f"{number:010d}.json", json.dumps(version))
 
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite the many small files that frequent appends leave into few large ones."""
+        layout = [self.partition_by] if self.partition_by else []
+        self.replace(self.read(partitions).hint("rebalance", *layout), partitions)
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped changes, for a retention job to expire between runs."""
         written = (f for change in files.list_names(self.spark, self._data) for f in self._folders_of(change))

@@ -3,6 +3,7 @@
 *Landing* repairs nothing and quarantines what does not fit. *Cleansing* repairs what it can.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -19,11 +20,12 @@ from tillhouse.sources.scratch import materialize, store
 LOADED = "loaded"
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Split column ``line`` into one text column per sales column; all null unless ``is_record``."""
-    split = lines.withColumn("fields", fields.split_record(F.col("line"), len(STG_SALES)))
-    texts = {name: fields.unquote(F.expr(f"fields[{index}]")) for index, name in enumerate(STG_SALES.names)}
-    return split.withColumns({"is_record": F.isnotnull("fields"), **texts})
+def _with_fields(lines: DataFrame, prepare: Callable[[Column], Column]) -> DataFrame:
+    """Split column ``line`` into one prepared text per sales column; all null unless ``is_record``."""
+    unquoted = F.transform(fields.split_record(F.col("line"), len(STG_SALES)), fields.unquote)
+    texts = (f"fields[{index}] AS {name}" for index, name in enumerate(STG_SALES.names))
+    split = lines.withColumn("fields", F.transform(unquoted, prepare))
+    return split.selectExpr("*", "fields IS NOT NULL AS is_record", *texts)
 
 
 def _value(column: StructField) -> Column:
@@ -41,11 +43,11 @@ def _with_sale(texts: DataFrame) -> DataFrame:
     return texts.withColumn("sale", F.explode_outer(F.array(values)))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, with a ``status`` and, if it is ``loaded``, its values."""
     decoded = lines.withColumn("line", fields.line_text(F.col("raw_line")))
-    texts = _with_fields(decoded.where(f"line <> '' AND NOT startswith(line, '{STG_SALES.names[0]}')"))
-    parsed = _with_sale(texts.withColumns({name: F.expr(f"nullif({name}, '')") for name in STG_SALES.names}))
+    data_lines = decoded.where(~F.col("line").rlike(rf"\A(\z|{STG_SALES.names[0]})"))
+    parsed = _with_sale(_with_fields(data_lines, lambda text: F.when(text != "", text)))
     faults = {
         "bad_encoding": ~F.is_valid_utf8(F.col("raw_line").cast("string")),
         "bad_shape": ~F.col("is_record"),
@@ -61,10 +63,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Replace ``stg_sales.parquet`` and ``quarantine.parquet`` in a folder, and return each line's outcome."""
     is_loaded = F.col("status") == LOADED
-    judged = materialize(judge_lines(lines).withColumn("raw_line", F.when(~is_loaded, F.col("raw_line"))), "till-lines")
+    classified = classify_lines(lines).withColumn("raw_line", F.when(~is_loaded, F.col("raw_line")))
+    classified = materialize(classified, "till-lines")
     tables = {
-        "stg_sales": judged.where(is_loaded).select(*STG_SALES.names, "line_id"),
-        "quarantine": judged.where(~is_loaded).select("file_name", "line_id", "raw_line", "status"),
+        "stg_sales": classified.where(is_loaded).select(*STG_SALES.names, "line_id"),
+        "quarantine": classified.where(~is_loaded).select("file_name", "line_id", "raw_line", "status"),
     }
     stored = for_each(lines.sparkSession, tables, lambda name: store(tables[name], f"{folder}/{name}.parquet"))
     return (
@@ -80,9 +83,8 @@ def cleanse_lines(lines: DataFrame) -> DataFrame:
 
     Values beyond repair become null. Lines that are no record or have no id are dropped.
     """
-    texts = _with_fields(lines.withColumn("line", fields.line_text(F.col("raw_line"))))
-    tidied = texts.withColumns({name: fields.tidy(F.col(name)) for name in STG_SALES.names})
-    standard = tidied.withColumns({c.name: fields.standard_form(F.col(c.name), c.dataType) for c in STG_SALES})
+    texts = _with_fields(lines.withColumn("line", fields.line_text(F.col("raw_line"))), fields.tidy)
+    standard = texts.withColumns({c.name: fields.standard_form(F.col(c.name), c.dataType) for c in STG_SALES})
     return (
         _with_sale(standard)
         .where("sale.src_txn_id IS NOT NULL")

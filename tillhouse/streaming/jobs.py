@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, batch_id
 from tillhouse.functions.exact import total
 from tillhouse.operators.joins import lookup, without_known
 from tillhouse.quality.checks import sale_faults
 from tillhouse.schemas import BIGINT, DATE, FACT_SALES, INT, STG_SALES, STG_TIER_CHANGES, TEXT, TOTAL, declare
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.base import StreamJob
 from tillhouse.warehouse.dimensions import STORE, Members
-from tillhouse.warehouse.facts import defaulted_sales
+from tillhouse.warehouse.facts import DEFAULT_KEY, with_fact_columns, with_keys
 from tillhouse.warehouse.history import usable_notices
 from tillhouse.warehouse.star import describe
 from tillhouse.warehouse.storage import by_batch
@@ -39,9 +39,13 @@ class FactStream(StreamJob):
     def merge(self, delivery: DataFrame, **state: int) -> None:
         content = [name for name in STG_SALES.names if name != "etl_load_date"]
         months = {row[0] for row in delivery.select(batch_id()).distinct().collect()}
-        distinct = delivery.groupBy(*content).agg(F.min("etl_load_date").alias("etl_load_date"))
-        new = materialize(without_known(distinct, self.table.read(months), content), "new-sales")
-        self.table.append(by_batch(defaulted_sales(new, self._dimensions, self._calendar), "sale_date"), **state)
+        distinct = (
+            with_keys(delivery, self._dimensions, DEFAULT_KEY)
+            .groupBy(*content, *(dimension.key for dimension in self._dimensions))
+            .agg(F.min("etl_load_date").alias("etl_load_date"))
+        )
+        new = without_known(distinct, self.table.read(months), content, null_safe=True, source=delivery)
+        self.table.append(by_batch(with_fact_columns(new, self._calendar), "sale_date"), **state)
 
 
 class DailySalesStream(StreamJob):
@@ -58,6 +62,7 @@ class DailySalesStream(StreamJob):
         returns=BIGINT,
     )
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(
         self, spark: SparkSession, folder: str, stores: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
@@ -77,6 +82,16 @@ class DailySalesStream(StreamJob):
             F.sum("return_flag").alias("returns"),
         )
 
+    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Spark opens a state store per shuffle partition, as set at the start. So few rows need only a few."""
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, self.state_partitions)
+        try:
+            return super().start(landing_dir, interval)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def write_batch(self, delivery: DataFrame, batch_id: int) -> None:
         """Complete totals can be written twice without harm, and the state only advances if they are read."""
         self.merge(delivery, batch_id=batch_id)

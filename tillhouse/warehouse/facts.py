@@ -105,8 +105,8 @@ def rejected_sales(sales: DataFrame, dimensions: Members, calendar: Calendar = D
     requirements = _row_requirements(calendar) | {f"no_{d.name}": F.isnotnull(d.key) for d in FED_DIMENSIONS}
     fault = first_label({reason: ~met.eqNullSafe(True) for reason, met in requirements.items()})
     screened = with_keys(sales, dimensions).select(*STG_SALES.names, fault.alias("reject_reason"))
-    judged = flag_first(screened, "src_txn_id", arrival_order(), among=F.isnull("reject_reason"), flag="is_loaded")
-    return judged.where("NOT is_loaded").drop("is_loaded").fillna({"reject_reason": "repeat"})
+    ranked = flag_first(screened, "src_txn_id", arrival_order(), among=F.isnull("reject_reason"), flag="is_loaded")
+    return ranked.where("NOT is_loaded").drop("is_loaded").fillna({"reject_reason": "repeat"})
 
 
 def reconcile(sales: DataFrame, fact: DataFrame) -> DataFrame:

@@ -6,5 +6,5 @@ SELECT
     ifnull(sum(gross_revenue), 0)::DECIMAL(24, 2) AS staged_revenue,
     ifnull(sum(gross_revenue) FILTER (reject_reason IS NULL), 0)::DECIMAL(24, 2) AS loaded_revenue,
     ifnull(sum(gross_revenue) FILTER (reject_reason IS NOT NULL), 0)::DECIMAL(24, 2) AS rejected_revenue
-FROM judged_sales
+FROM screened_sales
 GROUP BY ALL
