@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+
 from tests.rows import CRORE, bag, make_feeds, values
 from tillhouse.analytics import baskets, kpis, products, promotions, queries, stores, trends
 from tillhouse.sources.feeds import read_feeds
@@ -72,11 +74,17 @@ def test_category_pairs_add_up_each_store_day_first(spark):
     assert values(baskets.category_affinity(star)) == [("A", "B", 1, 2)]
 
 
-def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark):
-    days = {1: range(1, 7), 2: range(6, 12), 3: range(20, 23), 4: range(20, 23), 5: [25]}
+@pytest.mark.parametrize("block_size", [2, 64])
+def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark, block_size):
+    days = {1: range(1, 7), 2: range(6, 12), 3: range(20, 23), 4: range(20, 23), 5: range(24, 29)}
     sales = [{"src_product_id": n, "sale_date": f"2024-01-{day:02d}"} for n in days for day in days[n]]
     star = star_of(spark, sales, stg_products=in_categories(*"ABCDE"))
-    assert values(baskets.category_affinity(star, count=1), "category_a", "category_b") == [("C", "D")]
+    assert values(baskets.category_affinity(star, 1, block_size), "category_a", "category_b") == [("C", "D")]
+
+
+def test_narrowing_many_categories_changes_no_pair(spark, odd_dir):
+    star = feed_star(spark, odd_dir)
+    assert values(baskets.category_affinity(star, block_size=3)) == values(baskets.category_affinity(star))
 
 
 def test_a_set_on_exactly_the_needed_number_of_visits_is_frequent(spark):

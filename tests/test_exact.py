@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.rows import frame, values
+from tests.rows import frame, make_feeds, values
+from tillhouse.analytics.measures import summarize
 from tillhouse.functions.exact import CRORE, hundredths_sql, ratio, total, total_or_zero, total_sql
+from tillhouse.warehouse.star import FeedStar
 
 LARGEST_AMOUNT = Decimal("999999999999.99")
 amounts = st.decimals(-LARGEST_AMOUNT, LARGEST_AMOUNT, places=2)
@@ -59,5 +61,15 @@ def test_totals_go_beyond_64_bits(spark):
     ]
 
 
+def test_mean_margins_are_exact_at_the_limits_of_the_amount_type(spark):
+    cent = Decimal("0.01")
+    pairs = [(LARGEST_AMOUNT, cent), (LARGEST_AMOUNT, 3 * cent), (-LARGEST_AMOUNT, 7), (cent, 200), (-cent, 200)]
+    sales = [{"gross_profit": profit, "gross_revenue": revenue} for profit, revenue in pairs]
+    star = FeedStar(make_feeds(spark, stg_sales=sales))
+    margins = [rounded(100 * Fraction(profit) / Fraction(revenue), 2) for profit, revenue in pairs]
+    assert values(star.sales(), "profit_margin_pct") == margins
+    assert values(summarize(star), "avg_margin") == [rounded(Fraction(sum(margins)) / len(margins), 2)]
+
+
 def test_totals_without_values(spark):
     assert values(frame(spark, "a decimal(14,2)", [(None,)]).select(total("a"), total_or_zero("a"))) == [(None, 0)]

@@ -12,6 +12,7 @@ from tests.rows import bag, frame, values
 from tillhouse.operators import codes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import earliest_by, flag_first, keep_first, latest_by
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import as_of, fits_broadcast, lookup, without_known
 from tillhouse.operators.keys import dense_keys
 from tillhouse.operators.pairs import frequent_pairs
@@ -157,6 +158,16 @@ def test_huge_baskets_count_without_being_paired(spark):
     assert values(frequent_pairs(members, 3)) == [(5, 6, 3)]
 
 
+def test_frequent_sets_of_every_size(either_spark, rng):
+    baskets = [(sorted(rng.sample(range(12), rng.choice([1, 2, 3, 7]))), rng.choice([1, 1, 4])) for _ in range(40)]
+    counts = Counter()
+    for items, weight in baskets:
+        counts.update({subset: weight for size in range(1, 8) for subset in combinations(items, size)})
+    expected = [(subset, count) for subset, count in counts.items() if count >= 4]
+    assert max(len(subset) for subset, _ in expected) == 7
+    assert bag(frequent_sets(frame(either_spark, "items array<int>, weight long", baskets), 4)) == bag(expected)
+
+
 def test_for_each_keeps_the_order_and_passes_errors_on(spark):
     assert list(for_each(spark, [3, 1, 2], lambda n: spark.range(n).count()).items()) == [(3, 3), (1, 1), (2, 2)]
     with pytest.raises(ZeroDivisionError):

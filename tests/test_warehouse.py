@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import bag, make_feeds, plan_of, values
+from tests.stops import stopped_before_publishing
 from tillhouse.functions.dates import Calendar, batch_id, in_batches
 from tillhouse.functions.loads import loads
 from tillhouse.schemas import STAR
@@ -146,7 +147,7 @@ def star(spark, odd_dir):
 
 @pytest.mark.parametrize("file_format", storage.FORMATS)
 def test_the_stored_star_reads_back_unchanged(spark, star, folder, file_format):
-    storage.write_star(star, folder, file_format)
+    storage.write_star(star, folder, [file_format])
     for name, stored in storage.read_star(spark, folder).tables.items():
         assert stored.schema == STAR[name]
         assert bag(stored) == bag(star.tables[name])
@@ -159,6 +160,16 @@ def test_a_missing_star_table_is_named(spark, star, folder):
             read(spark, folder)
 
 
+def test_readers_take_neither_a_stopped_write_nor_a_format_left_from_an_older_one(spark, star, folder):
+    storage.write_star(staged_star(make_feeds(spark)), folder)
+    with stopped_before_publishing("finished"):
+        storage.write_star(star, folder, ["csv"])
+    with pytest.raises(FileNotFoundError, match="finished no star"):
+        storage.read_star(spark, folder)
+    storage.write_star(star, folder, ["csv"])
+    assert storage.read_star(spark, folder).fact.count() == star.fact.count()
+
+
 def test_the_feeds_answer_like_the_built_star(spark, star, odd_dir):
     columns = ("sales_key", "season", "city", "customer_city", "product_standard_cost", "promotion_discount_pct")
     direct = FeedStar(read_feeds(spark, odd_dir))

@@ -3,14 +3,14 @@
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import summarize
 from tillhouse.functions.exact import ratio, total_sql
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import frequent_pairs, pairs_within
+from tillhouse.operators.pairs import BLOCK_SIZE, frequent_pairs, pairs_within
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import PRODUCT
 from tillhouse.warehouse.star import NET, SalesModel, describe
@@ -22,40 +22,51 @@ VISIT = ("src_store_id", "src_customer_id", "sale_date", "sale_time")
 _COMBINED_REVENUE_UNIT = 10_000
 
 
-def category_affinity(star: SalesModel, count: int = 15) -> DataFrame:
+def category_affinity(star: SalesModel, count: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The ``count`` pairs of categories that sell on the most store-days together.
 
-    A pair cannot share more store-days than either category has. The few widest-selling categories
-    already give ``count`` pairs, and the weakest of those sets a bar that rules out all rarer
-    categories before any of them is paired.
+    Sales are first reduced to one row per store, day and category. Up to ``block_size`` categories
+    are then paired directly; of more, only those are kept that make up the best pairs.
     """
     daily = summarize(star, "store_key", "date_key", "category").dropna(subset="category")
     daily = materialize(daily.select("store_key", "date_key", "category", "revenue"), "store-days")
-    reach = daily.groupBy("category").agg(F.count("*").alias("days"))
+    if daily.select("category").distinct().count() > block_size:
+        daily = daily.join(_winning_categories(daily, count, block_size), "category", "left_semi")
+    return _best_pairs(daily, count)
 
-    def best_pairs(categories: DataFrame) -> DataFrame:
-        pairs = _category_pairs(daily.join(categories, "category", "left_semi"))
-        return pairs.orderBy(F.desc("co_occurrence_days"), "category_a", "category_b").limit(count)
-
-    enough_categories = math.ceil((1 + math.sqrt(1 + 8 * count)) / 2)
-    leading = best_pairs(reach.orderBy(F.desc("days"), "category").limit(enough_categories)).collect()
-    bar = leading[-1].co_occurrence_days if len(leading) == count else 1
-    return best_pairs(reach.where(f"days >= {bar}"))
 
-
-def _category_pairs(daily: DataFrame) -> DataFrame:
-    contenders = F.expr("sort_array(collect_list(struct(category, revenue))) AS categories")
+def _best_pairs(daily: DataFrame, count: int) -> DataFrame:
+    sold = F.expr("sort_array(collect_list(struct(category, revenue))) AS sold")
     combined = "a.revenue + b.revenue"
     return (
-        pairs_within(daily.groupBy("store_key", "date_key").agg(contenders), "categories")
+        pairs_within(daily.groupBy("store_key", "date_key").agg(sold), "sold")
         .groupBy(F.expr("a.category AS category_a"), F.expr("b.category AS category_b"))
         .agg(
             F.count("*").alias("co_occurrence_days"),
             ratio(total_sql(combined), f"count({combined}) * {_COMBINED_REVENUE_UNIT}").alias("avg_combined_rev_lac"),
         )
+        .orderBy(F.desc("co_occurrence_days"), "category_a", "category_b")
+        .limit(count)
     )
 
 
+def _winning_categories(daily: DataFrame, count: int, block_size: int) -> DataFrame:
+    """The categories of the ``count`` best pairs.
+
+    A pair cannot share more store-days than either category has. The few widest-selling categories
+    already give ``count`` pairs, and the weakest of those sets a bar that rules out rarer categories.
+    """
+    reach = daily.groupBy("category").agg(F.count("*").alias("days"))
+    leaders = reach.orderBy(F.desc("days"), "category").limit(math.isqrt(2 * count) + 2)
+    leading = _best_pairs(daily.join(leaders, "category", "left_semi"), count).collect()
+    bar = leading[-1].co_occurrence_days if len(leading) == count else 1
+
+    contending = daily.join(reach.where(f"days >= {bar}"), "category", "left_semi")
+    members = contending.select(F.struct("store_key", "date_key"), "category").toDF("basket", "item")
+    best = frequent_pairs(members, bar, block_size).orderBy(F.desc("count"), "a", "b").limit(count)
+    return best.select(F.explode(F.array("a", "b")).alias("category"))
+
+
 def basket_product_affinity(sales: DataFrame, min_visits: int = 3) -> DataFrame:
     """Pairs of products bought together in at least ``min_visits`` visits, with confidence and lift."""
     lines = sales.where(NET).dropna(subset=[*VISIT, "src_product_id"]).select(*VISIT, "src_product_id")
@@ -81,24 +92,17 @@ def frequent_subcategory_sets(
 ) -> DataFrame:
     """All sets of subcategories found in at least ``min_share`` of the visits and in ``min_visits``.
 
-    ``products`` are members of the product dimension. Parallel FP-growth only ever extends sets
-    that are frequent, so the subsets of a large visit are never listed.
+    ``products`` are members of the product dimension. A visit is no larger than their list of
+    subcategories however many lines it has, and visits with the same subcategories merge into one.
     """
     lines = describe(sales.where(NET).dropna(subset=list(VISIT)), {PRODUCT: products}, {PRODUCT: ["subcategory"]})
-    visits = lines.dropna(subset="subcategory").groupBy(*VISIT).agg(F.collect_set("subcategory").alias("items"))
-    visits = materialize(visits.select("items"), "visit-subcategories")
-    visit_count = max(visits.count(), 1)
-    needed = max(math.ceil(min_share * visit_count), min_visits)
-
-    # FP-growth rounds its share of the visits up, so half a visit less lands exactly on ``needed``.
-    miner = FPGrowth(
-        minSupport=min((needed - 0.5) / visit_count, 1.0),
-        numPartitions=int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    frequent = miner.fit(visits).freqItemsets.where(f"freq >= {needed}")
-    return frequent.selectExpr(
-        "sort_array(items) AS subcategories",
-        "size(items) AS set_size",
-        "freq AS visits",
-        f"freq / {visit_count} AS support",
+    bought = F.sort_array(F.collect_set("subcategory")).alias("items")
+    visits = lines.dropna(subset="subcategory").groupBy(*VISIT).agg(bought)
+    baskets = materialize(visits.groupBy("items").agg(F.count("*").alias("weight")), "visit-subcategories")
+    visit_count = baskets.agg(F.sum("weight")).first()[0] or 0
+    return frequent_sets(baskets, max(math.ceil(min_share * visit_count), min_visits)).selectExpr(
+        "members AS subcategories",
+        "size(members) AS set_size",
+        "count AS visits",
+        f"try_divide(count, {visit_count}) AS support",
     )

@@ -29,17 +29,13 @@ def build_warehouse(
 ) -> DataFrame:
     """Replace the staging tables and the star, and return their sizes and the fact's totals as written.
 
-    The star is built once, into the first of ``formats``, and copied from there into the others.
-    The staging tables are published in the last.
+    The star is stored in all of ``formats``, and the staging tables in the last.
     """
 
     def publish(part: str) -> Mapping[str, DataFrame]:
         if part in STAGING_TABLES:
             return {part: write_table(feeds.table(part), warehouse_dir, part, formats[-1])}
-        star = write_star(staged_star(feeds, calendar), warehouse_dir, formats[0])
-        for file_format in formats[1:]:
-            write_star(star, warehouse_dir, file_format)
-        return star.tables
+        return write_star(staged_star(feeds, calendar), warehouse_dir, formats).tables
 
     parts = for_each(feeds.spark, [*STAGING_TABLES, "star"], publish)
     written = {name: rows for tables in parts.values() for name, rows in tables.items()}

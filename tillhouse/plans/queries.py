@@ -33,7 +33,7 @@ from tillhouse.warehouse.storage import write_star, write_table
 
 def _stored_star(spark: SparkSession, feed_dir: str, file_format: str = "parquet") -> str:
     folder = new_folder(spark, "warehouse")
-    write_star(staged_star(read_feeds(spark, feed_dir)), folder, file_format)
+    write_star(staged_star(read_feeds(spark, feed_dir)), folder, [file_format])
     return folder
 
 

@@ -1,6 +1,6 @@
 """The star on disk: ``<folder>/<layer>/<table>.<format>``, as Parquet for queries or CSV for exchange."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +18,8 @@ from tillhouse.warehouse.star import Star
 
 FORMATS = ("parquet", "csv")
 
+_WRITE_LOG = "star_writes"
+
 # Files are sorted by date and store, so their statistics serve those lookups. Customers and
 # products are scattered over all files, and get Bloom filters instead.
 _KEY_FILTERS = {
@@ -87,13 +89,34 @@ def write_table(rows: DataFrame, folder: str, table: str, file_format: str = "pa
     return store(rows, path)
 
 
-def write_star(star: Star, folder: str, file_format: str = "parquet") -> Star:
-    """Replace the six tables of a warehouse folder and return the stored star."""
-    spark = star.fact.sparkSession
-    return Star(for_each(spark, STAR, lambda table: write_table(star.tables[table], folder, table, file_format)))
-
+def write_star(star: Star, folder: str, formats: Sequence[str] = ("parquet",)) -> Star:
+    """Replace the six tables of a warehouse folder and return the stored star.
 
-def _complete_format(spark: SparkSession, folder: str, formats: Collection[str]) -> str:
+    It is computed once, into the first of ``formats``, and copied from there into the others. Six
+    tables cannot change at once, so the write is logged and readers refuse a star that is under way.
+    """
+    spark, log = star.fact.sparkSession, f"{folder}/{_WRITE_LOG}"
+    entries = len(files.list_names(spark, log))
+
+    def write(table: str) -> DataFrame:
+        stored = write_table(star.tables[table], folder, table, formats[0])
+        for file_format in formats[1:]:
+            write_table(stored, folder, table, file_format)
+        return stored
+
+    files.publish_text(spark, log, f"{entries:010d}-started", "")
+    written = Star(for_each(spark, STAR, write))
+    files.publish_text(spark, log, f"{entries + 1:010d}-finished", " ".join(formats))
+    return written
+
+
+def _complete_format(spark: SparkSession, folder: str, formats: Sequence[str]) -> str:
+    """The first of ``formats`` in which the newest star is whole. One that other tools wrote has no log."""
+    if entries := files.list_names(spark, f"{folder}/{_WRITE_LOG}"):
+        current = files.read_text(spark, f"{folder}/{_WRITE_LOG}/{entries[-1]}").split()
+        if not set(current) & set(formats):
+            raise FileNotFoundError(f"The last build in {folder} finished no star as {' or '.join(formats)}")
+        formats = [file_format for file_format in formats if file_format in current]
     missing = {f: [t for t in STAR if not files.exists(spark, table_path(folder, t, f))] for f in formats}
     best = min(formats, key=lambda file_format: len(missing[file_format]))
     if missing[best]:
