@@ -56,7 +56,7 @@ def test_each_strict_load_replaces_the_star_and_extends_the_log(spark, folder):
     with pytest.raises(KeyError):
         run_strict_load(Feeds(spark, {"stg_sales": sound.sales}.__getitem__), folder, RUN_DATE)
 
-    log = AuditLog(spark, folder).read().orderBy("log_id")
+    log = AuditLog(spark, folder).read()
     assert values(log, "log_id", "records_loaded", "status", "error_message") == [
         (1, 1, "SUCCESS", None),
         (2, 0, "FAILED", None),
@@ -74,14 +74,15 @@ def test_the_gate_loads_sound_feeds_and_leaves_the_star_alone_otherwise(spark, f
         run_gated_load(broken, folder, RUN_DATE, Decimal("0.1"))
     assert files_in(f"{folder}/facts") | files_in(f"{folder}/dimensions") == star_files
     assert bag(refusal.value.verdicts) == bag(spark.read.parquet(f"{folder}/quality/gate.parquet"))
-    assert values(AuditLog(spark, folder).read().orderBy("log_id"), "status", "error_message") == [
+    assert values(AuditLog(spark, folder).read(), "status", "error_message") == [
         ("SUCCESS", None),
         ("FAILED", "Failed checks: negative_revenue, orphan_sales"),
     ]
 
 
 def test_catalog_views_match_sql_and_follow_their_tables(spark, odd_dir, folder):
-    set_up_catalog(make_feeds(spark, stg_sales=[{"sale_date": "1999-01-01"}]), folder, prefix="test_")
+    for prefix in ("earlier_", "test_"):
+        set_up_catalog(make_feeds(spark, stg_sales=[{"sale_date": "1999-01-01"}]), folder, prefix)
     set_up_catalog(read_feeds(spark, odd_dir), folder, prefix="test_")
     for view in VIEWS:
         assert bag(spark.table(f"test_analytics.{view.name}")) == expected(odd_dir, view.name)
@@ -106,7 +107,7 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, odd_dir, fol
         run_end_to_end(feeds, folder)
     star_files = files_in(f"{folder}/warehouse")
 
-    log = values(run_end_to_end(feeds, folder).orderBy("stage_no"))
+    log = values(run_end_to_end(feeds, folder))
     stages = ["warehouse_full_build", "summary_report_run", "dashboard_datasets_refresh", "bi_report_export"]
     sizes = {stage: expected(odd_dir, stage).total() for stage in stages}
     assert log == [(n, stage, min(n, 2), "SUCCESS", sizes[stage]) for n, stage in enumerate(stages, 1)]

@@ -31,7 +31,7 @@ def sales_of(spark, *changes):
 
 
 def audited(spark, folder):
-    log = AuditLog(spark, folder).read().orderBy("log_id")
+    log = AuditLog(spark, folder).read()
     return values(log, "records_extracted", "records_loaded", "records_rejected")
 
 

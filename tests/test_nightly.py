@@ -4,9 +4,14 @@ import pytest
 
 from tests.rows import bag, make_feeds, values
 from tests.stops import stopped_before_publishing
+from tillhouse.analytics.customers import customer_segments
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
+from tillhouse.plans.queries import nightly_warehouse_refresh
 from tillhouse.plans.strict_load import QualityGateError
+from tillhouse.sources.feeds import read_feeds
+from tillhouse.staging.till import cleanse_lines
+from tillhouse.warehouse.history import tier_history
 
 FIRST_NIGHT, SECOND_NIGHT = date(2024, 3, 16), date(2024, 3, 17)
 
@@ -17,7 +22,7 @@ def till_line(day, txn_id):
 
 
 def audited(spark, folder):
-    log = AuditLog(spark, folder).read().orderBy("log_id")
+    log = AuditLog(spark, folder).read()
     return values(log, "run_date", "records_extracted", "records_loaded", "status")
 
 
@@ -44,10 +49,10 @@ def test_two_nights_with_a_stop_after_every_change(spark, folder):
         with stopped_before_publishing(f"stages/{stage}"):
             NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
     log = NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
-    assert values(log.orderBy("stage_no"), "attempt") == [1, 1, 1, 1, 2, 3, 4, 5, 6]
+    assert values(log, "attempt") == [1, 1, 1, 1, 2, 3, 4, 5, 6]
     assert bag(NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()) == bag(log)
 
-    credited = warehouse.fact.read().join(warehouse.customers.read(), "customer_key")
+    credited = warehouse.star().sales("loyalty_tier")
     assert sorted(values(credited, "sales_key", "loyalty_tier", "product_key")) == [
         (1, "Silver", 1),
         (2, "Gold", 2),
@@ -55,6 +60,8 @@ def test_two_nights_with_a_stop_after_every_change(spark, folder):
         (10, "Silver", 1),
         (11, "Silver", 1),
     ]
+    segments = values(customer_segments(warehouse.star()), "loyalty_tier", "age_group", "transactions")
+    assert segments == [("Silver", "35-44", 4), ("Gold", "35-44", 1)]
     days = values(warehouse.daily_sales.read(), "full_date", "transactions", "gross_revenue")
     assert sorted(days) == [("2024-03-15", 4, 400), ("2024-03-17", 1, 100)]
     assert audited(spark, folder) == [("2024-03-16", 2, 2, "SUCCESS"), ("2024-03-17", 5, 3, "SUCCESS")]
@@ -72,3 +79,13 @@ def test_a_refused_night_changes_nothing_and_the_next_takes_its_sales_along(spar
     NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
     assert sorted(values(warehouse.fact.read(), "sales_key")) == [1, 10]
     assert audited(spark, folder) == [("2024-03-16", 2, 0, "FAILED"), ("2024-03-17", 2, 2, "SUCCESS")]
+
+
+def test_the_replayed_nights_load_every_transaction_of_feed_and_tills_once(spark, small_dir):
+    log = nightly_warehouse_refresh(spark, small_dir)
+    feeds = read_feeds(spark, small_dir)
+    ids = {*values(feeds.sales, "src_txn_id"), *values(cleanse_lines(feeds.till_lines), "src_txn_id")} - {None}
+    assert values(log, "status") == ["SUCCESS"] * 18
+    assert sum(values(log.where("stage = 'load_sales'"), "result_rows")) == len(ids)
+    *_, versions = values(log.where("stage = 'merge_customer_history'"), "result_rows")
+    assert versions == tier_history(feeds.customers, feeds.tier_changes).count()

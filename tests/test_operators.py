@@ -94,10 +94,15 @@ def test_first_and_last_rows_keep_their_nulls(spark):
     assert bag(keep_first(rows, ["id"], [F.asc_nulls_last("text")])) == bag([(1, 2, "b"), (2, 3, "c")])
 
 
-def test_flag_first_marks_one_of_many_identical_rows(spark, rng):
-    rows = [(key, rng.randrange(3), rng.choice([True, False, None])) for key in skewed_keys(rng, 600)]
-    flagged = values(flag_first(frame(spark, "id long, v int, ok boolean", rows), "id", ["v"], F.col("ok"), "first"))
-    winners = {key: min(v for other, v, ok in rows if ok and other == key) for key, _, eligible in rows if eligible}
+@pytest.mark.parametrize("with_hot_keys", [True, False])
+def test_flag_first_marks_one_of_many_identical_rows(spark, rng, with_hot_keys):
+    rows = [(key, rng.randrange(3), rng.choice([True, False, None])) for key in skewed_keys(rng, 2000)]
+    table = frame(spark, "id long, v int, ok boolean", rows)
+    hot = HotKeys(table if with_hot_keys else spark.range(100_000), "id")
+    assert hot.found == with_hot_keys
+
+    flagged = values(flag_first(table, hot, ["v"], F.col("ok"), "first"))
+    winners = {key: v for key, v, ok in sorted(rows, key=lambda row: -row[1]) if ok and key is not None}
     assert bag([row[:3] for row in flagged]) == bag(rows)
     assert bag([row[:3] for row in flagged if row[3]]) == bag([(key, v, True) for key, v in winners.items()])
 

@@ -27,6 +27,9 @@ _AMOUNTS = {
     "discount": "discount_pct",
 }
 
+# What the measures read from the fact besides its keys.
+MEASURED_COLUMNS = ("quantity", "return_flag", *_AMOUNTS.values())
+
 # The mean margin gives every sale the same weight, whatever its revenue.
 _ROUNDED = {
     "revenue_crore": ratio_sql("revenue", CRORE),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import SALT, HotKeys
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key in the given order.
@@ -31,15 +33,17 @@ def _pick(rows: DataFrame, keys: Sequence[str], position: str, function: str) ->
     return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
 
 
-def flag_first(rows: DataFrame, key: str, order: Sequence[Column | str], among: Column, flag: str) -> DataFrame:
-    """Keep every row, and set ``flag`` on each key's first row of those that satisfy ``among``.
+def flag_first(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str], among: Column, flag: str) -> DataFrame:
+    """Keep every row, and set ``flag`` on the first row per ``hot.key`` of those that satisfy ``among``.
+
+    Rows with a null key are never flagged.
 
-    The losers must be kept, so they cannot be dropped before the shuffle. Rows therefore compete
-    in heats, one per input partition, and only the winners of a key's heats meet in one task.
+    The losers must be kept, so they cannot be dropped before the shuffle. The rows of a hot key
+    therefore compete in heats, one per slice, and only the winners of its heats meet in one task.
     """
-    entered = rows.withColumns({"_heat": F.spark_partition_id(), flag: F.coalesce(among, F.lit(False))})
-    heat = Window.partitionBy(key, flag, "_heat").orderBy(*order)
-    final = Window.partitionBy(key, F.when(~F.col(flag), F.col("_heat"))).orderBy(*order)
-    for contest in (heat, final):
+    heat = Window.partitionBy(hot.key, flag, SALT).orderBy(*order)
+    final = Window.partitionBy(hot.key, F.when(~F.col(flag), F.col(SALT))).orderBy(*order)
+    entered = hot.spread(rows).withColumn(flag, F.coalesce(among & F.isnotnull(hot.key), F.lit(False)))
+    for contest in (heat, final) if hot.found else (heat,):
         entered = entered.withColumn(flag, F.col(flag) & (F.row_number().over(contest) == 1))
-    return entered.drop("_heat")
+    return entered.select(*rows.columns, flag)

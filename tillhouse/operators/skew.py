@@ -22,13 +22,15 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         spark = rows.sparkSession
-        self._key = key
+        self.key = key
         self._budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         seen = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
         slices = F.ceil(F.col("count") * self._budget / seen.agg(F.sum("count")).scalar())
-        hot = seen.select(key, slices.cast("int").alias("_slices")).where("_slices > 1")
+        hot = seen.select(key, slices.cast("int").alias("_slices")).where("_slices > 1").dropna()
         # Fixed once, so that both sides of a join and every retried task cut the keys alike.
-        self._slices = F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
+        fixed = hot.toArrow()
+        self.found = fixed.num_rows > 0
+        self._slices = F.broadcast(spark.createDataFrame(fixed, hot.schema))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one slice of its key. Null keys match nothing and may go anywhere.
@@ -36,7 +38,7 @@ class HotKeys:
         The slice follows the partition that the row comes from. Unlike a hash this also separates
         identical rows, and unlike a random number it is the same when a lost task runs again.
         """
-        slices = F.when(F.isnull(self._key), self._budget).otherwise(F.coalesce("_slices", F.lit(1)))
+        slices = F.when(F.isnull(self.key), self._budget).otherwise(F.coalesce("_slices", F.lit(1)))
         return self._with_slices(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), slices)).drop("_slices")
 
     def replicate(self, partners: DataFrame) -> DataFrame:
@@ -45,4 +47,4 @@ class HotKeys:
         return self._with_slices(partners).withColumn(SALT, every_slice).drop("_slices")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._slices, self._key, "left")
+        return rows.join(self._slices, self.key, "left")

@@ -60,5 +60,5 @@ class AuditLog:
         self._journal.append(f"{log_id:010d}-{run_name}", entry)
 
     def read(self) -> DataFrame:
-        """All recorded runs."""
-        return self._journal.read()
+        """All recorded runs, oldest first."""
+        return self._journal.read().orderBy("log_id")

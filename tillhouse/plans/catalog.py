@@ -31,14 +31,16 @@ class Catalog:
 
     def create(self, warehouse_dir: str) -> None:
         """Create the layers and tables that are missing, and bring the views up to date."""
+        root = files.qualified(self._spark, warehouse_dir)
         for layer, database in self._databases.items():
-            location = files.qualified(self._spark, f"{warehouse_dir}/{layer}")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}", location=location)
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=f"{root}/{layer}")
         for table, schema in TABLES.items():
             layout = "PARTITIONED BY (etl_batch_id)" if table == "fact_sales" else ""
+            # With an explicit location, a new catalog can take over the files of an earlier run.
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.names[table]} ({schema.toDDL()}) "
-                f"USING parquet OPTIONS (partitionOverwriteMode 'static') {layout}"
+                f"USING parquet OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {{path}}",
+                path=f"{root}/{LAYER_OF[table]}/{table}",
             )
         for view in VIEWS:
             name = f"{self._databases['analytics']}.{view.name}"

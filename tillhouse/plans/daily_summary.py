@@ -1,9 +1,10 @@
 """A stored summary of sales per day that follows the loads without rereading earlier sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import ratio, total
+from tillhouse.operators.dedupe import latest_by
 from tillhouse.operators.totals import id_bit_sql, id_word_sql
 from tillhouse.schemas import BIGINT, INT, TOTAL, declare
 from tillhouse.sources.scratch import materialize
@@ -25,6 +26,8 @@ _COUNTED_IDS = declare(date_key=INT, word=BIGINT, bits=BIGINT, load_no=INT)
 class DailySummary:
     """Exact daily totals, revised whenever a load holds late sales.
 
+    A load appends a new revision of each day that it touches, and rewrites nothing.
+
     Sums can simply be added up, but a transaction sent in two loads must count once. The ids that
     were counted are therefore kept per day, 64 to a row as in :mod:`tillhouse.operators.totals`.
     """
@@ -53,23 +56,28 @@ class DailySummary:
             F.lit(load_no).alias("last_load"),
         )
         sums = materialize(sums, "daily-sums")
-        self._counted.append(self._uncounted_ids(fact, sums).withColumn("load_no", F.lit(load_no)))
+        # The list of days is bounded by the calendar, and as a literal it reaches the scans.
+        date_keys = ["NULL", *(str(row.date_key) for row in sums.select("date_key").collect())]
+        touched = F.expr(f"date_key IN ({', '.join(date_keys)})")
+        self._counted.append(self._uncounted_ids(fact, touched).withColumn("load_no", F.lit(load_no)))
 
         # Read back, these include any ids that a stopped attempt at this load had already stored.
         new_ids = self._counted.read().where(f"load_no > {self.last_load}")
         parts = (
-            self._days.read()
+            self._current_days()
+            .where(touched)
             .unionByName(sums)
             .unionByName(new_ids.selectExpr("date_key", "bit_count(bits) AS transactions"), allowMissingColumns=True)
         )
         added = [F.sum(name).alias(name) for name in _ADDITIVE.names]
-        days = parts.groupBy("date_key").agg(*added, F.max("last_load").alias("last_load"))
-        self._days.replace(days, load_no=load_no)
+        revised = parts.groupBy("date_key").agg(*added, F.max("last_load").alias("last_load"))
+        self._days.append(revised, load_no=load_no)
+
+    def _current_days(self) -> DataFrame:
+        return latest_by(self._days.read(), ["date_key"], "last_load")
 
-    def _uncounted_ids(self, fact: DataFrame, days: DataFrame) -> DataFrame:
-        # The list is bounded by the calendar, and as a literal it reaches the scan.
-        touched = ", ".join(["NULL", *(str(row.date_key) for row in days.select("date_key").collect())])
-        counted = self._counted.read().where(f"date_key IN ({touched})").selectExpr("date_key", "word", "0L", "bits")
+    def _uncounted_ids(self, fact: DataFrame, touched: Column) -> DataFrame:
+        counted = self._counted.read().where(touched).selectExpr("date_key", "word", "0L", "bits")
         return (
             fact.selectExpr("date_key", id_word_sql("sales_key"), id_bit_sql("sales_key"), "0L")
             .union(counted)
@@ -82,7 +90,7 @@ class DailySummary:
 
     def read(self) -> DataFrame:
         """One row per day with sales, and the ``last_load`` that touched it."""
-        return self._days.read().select(
+        return self._current_days().select(
             F.expr("make_date(date_key div 10000, date_key div 100 % 100, date_key % 100) AS full_date"),
             "transactions",
             "units_sold",

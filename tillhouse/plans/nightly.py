@@ -19,7 +19,7 @@ from tillhouse.plans.strict_load import enforce_gate
 from tillhouse.plans.upserts import CurrentMembers
 from tillhouse.quality import checks
 from tillhouse.quality.profile import estimated_profile
-from tillhouse.schemas import DATE, STAR, STG_SALES, TEXT, declare
+from tillhouse.schemas import DATE, STAR, STG_SALES, TEXT, conform, declare
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.scratch import materialize, store
 from tillhouse.sources.versioned import VersionedTable
@@ -27,7 +27,8 @@ from tillhouse.staging.till import stage_cleansed
 from tillhouse.warehouse import dimensions as dims
 from tillhouse.warehouse.facts import with_fact_columns, with_keys
 from tillhouse.warehouse.history import with_version_at_sale
-from tillhouse.warehouse.storage import by_batch, write_table
+from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.storage import by_batch, table_path, write_table
 
 # A night is small and its shares vary, so its gate is meant to catch a broken feed, not a noisy one.
 NIGHTLY_TOLERANCE = Decimal("0.10")
@@ -41,10 +42,10 @@ class LiveWarehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.fact = growing_fact(spark, folder)
-        self.customers = CustomerHistory(spark, f"{folder}/dimensions/dim_customer")
+        self.tiers = CustomerHistory(spark, f"{folder}/dimensions/customer_history")
         self.members = {
             dimension: CurrentMembers(spark, f"{folder}/dimensions/{dimension.table}", dimension, STAR[dimension.table])
-            for dimension in (dims.PRODUCT, dims.STORE, dims.PROMOTION)
+            for dimension in dims.FED_DIMENSIONS
         }
         self.daily_sales = DailySummary(spark, f"{folder}/analytics/daily_sales")
         self.taken_files = VersionedTable(spark, f"{folder}/staging/taken_files", _TAKEN_FILES)
@@ -55,6 +56,22 @@ class LiveWarehouse:
         stored = self.taken_files.state.get("night")
         return date.fromisoformat(stored) if stored else None
 
+    def star(self) -> Star:
+        """The tables as a star for the reports.
+
+        A customer row is a tier version with the customer's latest other attributes. Reports thus
+        credit sales to the tier held when buying, and count a customer once per version.
+        """
+        tables = {dimension.table: members.read() for dimension, members in self.members.items()}
+        versions = self.tiers.read(with_voided=True)
+        attributes = tables["dim_customer"].drop(*(name for name in versions.columns if name != "customer_id"))
+        tables |= {
+            "dim_customer": versions.join(attributes, "customer_id", "left"),
+            "dim_date": self.fact.spark.read.parquet(table_path(self.folder, "dim_date")),
+            "fact_sales": self.fact.read(),
+        }
+        return Star({name: conform(tables[name], schema) for name, schema in STAR.items()})
+
 
 class NightlyRefresh:
     """One night's refresh of a :class:`LiveWarehouse`.
@@ -149,8 +166,8 @@ class NightlyRefresh:
 
     def _merge_customer_history(self) -> int:
         is_new = self._arrived_since(self._warehouse.last_night)
-        self._warehouse.customers.merge(self._feeds.customers.where(is_new), self._feeds.tier_changes.where(is_new))
-        return self._warehouse.customers.read().count()
+        self._warehouse.tiers.merge(self._feeds.customers.where(is_new), self._feeds.tier_changes.where(is_new))
+        return self._warehouse.tiers.read().count()
 
     def _merge_dimensions(self) -> int:
         known = self._known_by_now()
@@ -169,11 +186,11 @@ class NightlyRefresh:
         fact = self._warehouse.fact
         if fact.state.get("mark") != self._night.isoformat():
             run_no = fact.state.get("run_no", 0) + 1
-            identified = self._staged_sales().dropna(subset="src_txn_id")
-            new = materialize(not_yet_loaded(identified, fact.read()), "new-sales")
-            credited = with_version_at_sale(new, self._warehouse.customers.read(), "customer_key")
-            keyed = with_keys(credited, {d: members.read() for d, members in self._warehouse.members.items()})
-            rows = with_fact_columns(keyed, self._calendar).withColumn("run_no", F.lit(run_no))
+            staged = self._staged_sales().dropna(subset="src_txn_id")
+            others = {d: members.read() for d, members in self._warehouse.members.items() if d != dims.CUSTOMER}
+            new = materialize(not_yet_loaded(with_keys(staged, others), fact.read(), staged), "new-sales")
+            credited = with_version_at_sale(new, self._warehouse.tiers.read(), "customer_key")
+            rows = with_fact_columns(credited, self._calendar).withColumn("run_no", F.lit(run_no))
             fact.append(by_batch(rows, "sale_date"), run_no=run_no, mark=self._night.isoformat())
         return self._loaded_tonight().count()
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, kpis, loyalty, products, promotions, stores, trends
+from tillhouse.analytics.measures import MEASURED_COLUMNS
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.reshape import stack, unfold
@@ -16,7 +17,7 @@ from tillhouse.plans.full_build import inventory
 from tillhouse.quality.constraints import fact_scorecard
 from tillhouse.sources.csv import store_csv
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.scratch import store
+from tillhouse.sources.scratch import materialize, store
 from tillhouse.warehouse.dimensions import CUSTOMER
 from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.history import tier_history
@@ -116,7 +117,10 @@ SUMMARIES = {
 
 def run_summaries(spark: SparkSession, star_dir: str, output_dir: str) -> DataFrame:
     """Store the :data:`SUMMARIES` of a CSV star, read with inferred types, as one row per figure."""
-    star = read_star_inferred(spark, star_dir)
+    published = read_star_inferred(spark, star_dir)
+    # Every scan of CSV reads all of it, so the fact is parsed once and the reports share the result.
+    measured = published.fact.select(published.fact.colRegex("`.*_key`"), *MEASURED_COLUMNS)
+    star = Star({**published.tables, "fact_sales": materialize(measured, "parsed-fact")})
 
     def figures(name: str) -> DataFrame:
         summary = SUMMARIES[name]

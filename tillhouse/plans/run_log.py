@@ -47,4 +47,4 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """One row per finished stage and per failure."""
-        return self._stages.read()
+        return self._stages.read().orderBy("stage_no", "attempt")

@@ -19,6 +19,17 @@ MANDATORY_COLUMNS = {
 # A margin below this percentage is more likely a pricing error than a loss leader.
 DEEP_LOSS_MARGIN = -10
 
+_SOUND = "gross_revenue > 0 AND quantity > 0 AND date_key IS NOT NULL"
+_SCORECARD = {
+    "total_records": "count(*)",
+    "zero_revenue": "count_if(gross_revenue <= 0)",
+    "zero_quantity": "count_if(quantity <= 0)",
+    "negative_margin": f"count_if(profit_margin_pct < {DEEP_LOSS_MARGIN})",
+    "null_date_key": "count_if(date_key IS NULL)",
+    "null_customer_key": "count_if(customer_key IS NULL)",
+    "data_quality_score_pct": ratio_sql(f"100 * count_if({_SOUND})", "count(*)"),
+}
+
 
 def key_constraints(star: Star) -> DataFrame:
     """Violations of each table's primary key (nulls and repeats) and of its mandatory column."""
@@ -40,24 +51,11 @@ def key_constraints(star: Star) -> DataFrame:
 
 def fact_scorecard(fact: DataFrame) -> DataFrame:
     """Bad amounts, deep losses and missing keys, and the percentage of dated sales with positive amounts."""
-    sound = "count_if(gross_revenue > 0 AND quantity > 0 AND date_key IS NOT NULL)"
-    return fact.selectExpr(
-        "count(*) AS total_records",
-        "count_if(gross_revenue <= 0) AS zero_revenue",
-        "count_if(quantity <= 0) AS zero_quantity",
-        f"count_if(profit_margin_pct < {DEEP_LOSS_MARGIN}) AS negative_margin",
-        "count_if(date_key IS NULL) AS null_date_key",
-        "count_if(customer_key IS NULL) AS null_customer_key",
-        f"{ratio_sql(f'100 * {sound}', 'count(*)')} AS data_quality_score_pct",
-    )
+    return fact.selectExpr(*(f"{formula} AS {name}" for name, formula in _SCORECARD.items()))
 
 
 def quality_summary(fact: DataFrame) -> DataFrame:
     """The part of :func:`fact_scorecard` that goes into the score."""
-    return fact_scorecard(fact).selectExpr(
-        "total_records",
-        "zero_revenue AS bad_revenue",
-        "zero_quantity AS bad_quantity",
-        "null_date_key",
-        "data_quality_score_pct AS quality_score_pct",
-    )
+    shown = ("total_records", "zero_revenue", "zero_quantity", "null_date_key", "data_quality_score_pct")
+    summary = fact.selectExpr(*(_SCORECARD[name] for name in shown))
+    return summary.toDF("total_records", "bad_revenue", "bad_quantity", "null_date_key", "quality_score_pct")

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import checks, completeness, constraints, duplicates, profile
-from tillhouse.sources.feeds import Feeds, read_feeds
+from tillhouse.sources.feeds import read_feeds
 from tillhouse.warehouse.dimensions import CUSTOMER, FED_DIMENSIONS, staged_members
 from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.star import staged_star
 
 
-def _fact_with_gaps(feeds: Feeds) -> DataFrame:
-    return undefaulted_sales(feeds.sales, {CUSTOMER: staged_members(feeds, CUSTOMER)})
-
-
 def dq_null_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The nulls in the staging columns that a load cannot do without."""
     feeds = read_feeds(spark, feed_dir)
@@ -78,12 +74,13 @@ def dq_key_constraints(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_quality_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fact's bad amounts, deep losses and missing keys, before default keys hide them."""
-    return constraints.fact_scorecard(_fact_with_gaps(read_feeds(spark, feed_dir)))
+    feeds = read_feeds(spark, feed_dir)
+    return constraints.fact_scorecard(undefaulted_sales(feeds.sales, {CUSTOMER: staged_members(feeds, CUSTOMER)}))
 
 
 def quality_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fact's quality score and the three counts behind it."""
-    return constraints.quality_summary(_fact_with_gaps(read_feeds(spark, feed_dir)))
+    return constraints.quality_summary(undefaulted_sales(read_feeds(spark, feed_dir).sales, {}))
 
 
 def staging_profile(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Where a dimension's measured partitions fit in memory, hash it instead of sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs of many small stages reuse more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

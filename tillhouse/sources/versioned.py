@@ -30,6 +30,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = f"{folder}/data"
         self._versions = f"{folder}/versions"
+        self._version: dict[str, Any] = {"number": 0, "folders": [], "state": {}}
 
     @property
     def state(self) -> dict[str, Any]:
@@ -58,7 +59,8 @@ class VersionedTable:
         change = f"change=v{number}-{uuid.uuid4().hex}"
         conform(rows, self.schema).write.parquet(f"{self._data}/{change}", partitionBy=self.partition_by)
         version = {"number": number, "folders": kept + self._folders_of(change), "state": before["state"] | state}
-        files.publish_text(self.spark, self._versions, f"{number:010d}.json", json.dumps(version))
+        files.publish_text(self.spark, self._versions, _version_file(number), json.dumps(version))
+        self._version = version
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Rewrite the many small files that frequent appends leave into few large ones."""
@@ -77,10 +79,15 @@ class VersionedTable:
         return [f"{change}/{name}" for name in files.list_names(self.spark, f"{self._data}/{change}")]
 
     def _newest(self) -> dict[str, Any]:
-        names = files.list_names(self.spark, self._versions)
-        if not names:
-            return {"number": 0, "folders": [], "state": {}}
-        return json.loads(files.read_text(self.spark, f"{self._versions}/{names[-1]}"))
+        """The newest version. A stream makes thousands, so they are listed only if another writer added one."""
+        if files.exists(self.spark, f"{self._versions}/{_version_file(self._version['number'] + 1)}"):
+            newest = files.list_names(self.spark, self._versions)[-1]
+            self._version = json.loads(files.read_text(self.spark, f"{self._versions}/{newest}"))
+        return self._version
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:

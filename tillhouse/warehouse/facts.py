@@ -14,6 +14,7 @@ from tillhouse.functions.exact import hundredths_sql, ratio_sql, total_or_zero
 from tillhouse.functions.labels import first_label
 from tillhouse.operators.dedupe import flag_first, keep_first
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import HotKeys
 from tillhouse.schemas import FACT_SALES, STG_SALES
 from tillhouse.warehouse.dimensions import FED_DIMENSIONS, Members
 
@@ -55,26 +56,19 @@ def with_keys(sales: DataFrame, dimensions: Members, default_key: int | None = N
     return keyed if default_key is None else keyed.fillna(default_key, [dimension.key for dimension in dimensions])
 
 
-def defaulted_sales(
+def defaulted_fact(
     sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR, default_key: int = DEFAULT_KEY
 ) -> DataFrame:
-    """Every sale with the columns of the defaulted fact added to its own.
+    """The fact that keeps every staged sale.
 
     The default key is a real member, by default each feed's first row, and it is credited with the
     sales whose id is null or unlisted.
     """
-    return with_fact_columns(with_keys(sales, dimensions, default_key), calendar)
-
-
-def defaulted_fact(
-    sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR, default_key: int = DEFAULT_KEY
-) -> DataFrame:
-    """The fact that keeps every staged sale."""
-    return defaulted_sales(sales, dimensions, calendar, default_key).select(*FACT_SALES.names)
+    return with_fact_columns(with_keys(sales, dimensions, default_key), calendar).select(*FACT_SALES.names)
 
 
 def undefaulted_sales(sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Like :func:`defaulted_sales`, but failed lookups stay null, so that they can be counted."""
+    """Every sale with the fact's columns added, where failed lookups stay null so that they can be counted."""
     loaded = with_fact_columns(with_keys(sales, dimensions), calendar)
     return loaded.withColumn("date_key", F.when(calendar.covers("sale_date"), F.col("date_key")))
 
@@ -105,7 +99,8 @@ def rejected_sales(sales: DataFrame, dimensions: Members, calendar: Calendar = D
     requirements = _row_requirements(calendar) | {f"no_{d.name}": F.isnotnull(d.key) for d in FED_DIMENSIONS}
     fault = first_label({reason: ~met.eqNullSafe(True) for reason, met in requirements.items()})
     screened = with_keys(sales, dimensions).select(*STG_SALES.names, fault.alias("reject_reason"))
-    ranked = flag_first(screened, "src_txn_id", arrival_order(), among=F.isnull("reject_reason"), flag="is_loaded")
+    hot_ids = HotKeys(sales, "src_txn_id")
+    ranked = flag_first(screened, hot_ids, arrival_order(), among=F.isnull("reject_reason"), flag="is_loaded")
     return ranked.where("NOT is_loaded").drop("is_loaded").fillna({"reject_reason": "repeat"})
 
 
