@@ -18,7 +18,7 @@ from tillhouse.operators.keys import dense_keys
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.skew import SALT, HotKeys
-from tillhouse.operators.totals import totals
+from tillhouse.operators.totals import Distinct, totals
 
 
 @pytest.fixture
@@ -110,22 +110,25 @@ def test_flag_first_marks_one_of_many_identical_rows(spark, rng, with_hot_keys):
 def test_totals_count_distinct_ids_exactly_at_every_level(spark, rng):
     ids = [None, 0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63), *range(100, 300)]
     rows = [(rng.choice(["x", "y", None]), rng.choice([1, None]), rng.choice(ids), rng.choice(ids)) for _ in range(900)]
+    rows += [("only listed", 1, None, 63), ("only null", 1, 5, None), ("same word", 1, 5, 119)]
     groups = defaultdict(list)
-    for a, b, *pair in rows:
+    listed = [-1, 63, 63, *range(120, 250)]
+    for a, b, p, q in rows:
         for group in [(0, a, b), (1, a, None), (2, None, b), (3, None, None)]:
-            groups[group].append(pair)
+            groups[group].append((p, q if q in listed else "unlisted"))
     expected = [
         (*group, len(pairs), *(len(set(side) - {None}) for side in zip(*pairs))) for group, pairs in groups.items()
     ]
 
     table = frame(spark, "a string, b int, p long, q long", rows)
-    arguments = (["a", "b"], {"n": "1"}, {"ps": "p", "qs": "q"})
+    listing = frame(spark, "id long", [(n,) for n in [*listed, None]])
+    arguments = (["a", "b"], {"n": "1"}, {"ps": Distinct("p"), "qs": Distinct("q", listing)})
     assert bag(totals(table, *arguments, subtotals=[["a", "b"], ["a"], ["b"], []])) == bag(expected)
     assert bag(totals(table, *arguments)) == bag([row[1:] for row in expected if row[0] == 0])
 
 
 def test_totals_of_no_rows(spark):
-    assert values(totals(frame(spark, "id long", []), [], {"n": "1"}, {"ids": "id"})) == [(None, 0)]
+    assert values(totals(frame(spark, "id long", []), [], {"n": "1"}, {"ids": Distinct("id")})) == [(None, 0)]
 
 
 def test_codes_tell_which_label_is_null(spark):

@@ -56,6 +56,11 @@ def test_a_dimension_too_large_to_broadcast_is_joined_on_a_salted_key(plan, shuf
     assert not re.search(salted, plan("customer_segments"))
 
 
+@pytest.mark.parametrize("name", ["executive_kpis", "yearly_performance"])
+def test_counting_customers_does_not_shuffle_the_sales_by_customer(plan, shuffling_spark, name):
+    assert "hashpartitioning(src_" not in plan(name, shuffling_spark)
+
+
 def test_repeated_ids_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 1, Partial", plan("fact_sales_strict"))
 

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import CRORE, join_amount_sql, percent, ratio_sql, split_amount_sql
 from tillhouse.operators.codes import code_sql, decode
-from tillhouse.operators.totals import totals
-from tillhouse.warehouse.dimensions import FED_DIMENSIONS, Dimension
+from tillhouse.operators.totals import Distinct, totals
+from tillhouse.warehouse.dimensions import CUSTOMER, FED_DIMENSIONS, PRODUCT, STORE, Dimension
 from tillhouse.warehouse.star import ATTRIBUTES, SalesModel, select_attributes
 
-# Exact distinct counts, computed only on request, and the fact column that each counts.
-DISTINCT_COUNTS = {
-    "transactions": "sales_key",
-    "customers": "customer_key",
-    "stores": "store_key",
-    "products": "product_key",
-}
+_COUNTED_MEMBERS = {"customers": CUSTOMER, "stores": STORE, "products": PRODUCT}
+
+# The exact distinct counts, which are computed only on request.
+DISTINCT_COUNTS = ("transactions", *_COUNTED_MEMBERS)
 
 _AMOUNTS = {
     "revenue": "gross_revenue",
@@ -83,6 +80,13 @@ def _label_codes(by: Sequence[str], one_each: bool) -> list[_LabelCode]:
     return codes
 
 
+def _counter(star: SalesModel, name: str, sales: DataFrame) -> Distinct:
+    if name == "transactions":
+        return Distinct("sales_key")
+    dimension = _COUNTED_MEMBERS[name]
+    return Distinct(dimension.key) if dimension.key in sales.columns else star.distinct_members(dimension)
+
+
 def summarize(
     star: SalesModel,
     *by: str,
@@ -102,7 +106,6 @@ def summarize(
 
     For ``subtotals`` see :func:`tillhouse.operators.totals.totals`.
     """
-    counted = {name: DISTINCT_COUNTS[name] for name in distinct}
     # Only distinct counts shuffle enough rows for label codes to pay.
     codes = _label_codes(by, one_each=subtotals is not None) if distinct else []
     code_of = {label: code.name for code in codes for label in code.labels}
@@ -113,7 +116,8 @@ def summarize(
     selections = select_attributes(name for name in by if name not in code_of)
     for code in codes:
         selections.setdefault(code.dimension, []).append(f"{code_sql(code.columns)} AS {code.name}")
-    sales = star.join(selections, [*by, *counted.values()], net)
+    sales = star.join(selections, by, net)
+    counted = {name: _counter(star, name, sales) for name in distinct}
     summed = totals(sales, coded(by), _SUMS, counted, subtotals and [coded(level) for level in subtotals])
     for code in codes:
         summed = decode(summed, code.name, star.members(code.dimension).select(*code.columns).toDF(*code.labels))

@@ -7,10 +7,13 @@ fine groups into coarse ones, so subtotals need no second look at the input.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.reshape import stack
+
 
 def id_word_sql(identifier: str) -> str:
     """The number of the word that holds a 64-bit id."""
@@ -22,31 +25,45 @@ def id_bit_sql(identifier: str) -> str:
     return f"shiftleft(1L, CAST({identifier} & 63 AS INT))"
 
 
+@dataclass(frozen=True)
+class Distinct:
+    """A count of the distinct non-null values of an integer column.
+
+    With ``listed``, a table of one column, all values that are not in it, and null, count as one.
+    That test is made on the words, so the input is not joined with the list row by row.
+    """
+
+    column: str
+    listed: DataFrame | None = None
+
+
 def totals(
     rows: DataFrame,
     by: Sequence[str],
     sums: Mapping[str, str],
-    distinct: Mapping[str, str] | None = None,
+    distinct: Mapping[str, Distinct] | None = None,
     subtotals: Sequence[Sequence[str]] | None = None,
 ) -> DataFrame:
-    """One row per group, with named sums of SQL expressions and named counts of distinct integer ids.
+    """One row per group, with named sums of SQL expressions and named distinct counts.
 
     With ``subtotals``, a list of subsets of ``by``, there is one row per group of each subset, and
     column ``rolled_up`` has a bit set for each column left out, the last of ``by`` being the lowest.
     """
-    distinct = distinct or {}
+    counters = list((distinct or {}).values())
     added = [F.expr(f"sum({name}) AS {name}") for name in sums]
-    cells = rows.selectExpr(*by, *distinct.values(), *(f"{term} AS {name}" for name, term in sums.items()))
+    ids = [f"bigint({counter.column}) AS _id_{index}" for index, counter in enumerate(counters)]
+    cells = rows.selectExpr(*by, *ids, *(f"{term} AS {name}" for name, term in sums.items()))
     word, merged, counted = [], added, []
     if distinct:
-        cells = _with_words(cells, by, list(sums), list(distinct.values()))
         word, merged = ["_counter", "_word"], [*added, F.expr("bit_or(_bits) AS _bits")]
-        counted = [_bits_set(counter, name) for counter, name in enumerate(distinct)]
-    if distinct or subtotals:
-        cells = cells.groupBy(*by, *word).agg(*merged)
-    if distinct and subtotals:
-        # With all groups of a word in one task, every level is built there without another shuffle.
-        cells = cells.repartition(*word)
+        counted = [_count(index, distinct[name]).alias(name) for index, name in enumerate(distinct)]
+        cells = _with_words(cells, by, list(sums), len(counters)).groupBy(*by, *word).agg(*merged)
+        if subtotals:
+            # With all groups of a word in one task, every level is built there without another shuffle.
+            cells = cells.repartition(*word)
+        if any(counter.listed is not None for counter in counters):
+            cells = cells.join(_listed_words(counters), word, "left")
+            word.append("_listed")
     if subtotals:
         cells = _at_every_level(cells, by, subtotals)
         by = ["rolled_up", *by]
@@ -63,14 +80,14 @@ def _at_every_level(cells: DataFrame, by: Sequence[str], subtotals: Sequence[Seq
     return repeated.withColumns(masked)
 
 
-def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """One row per input row and counted id. Only the first of them keeps the terms to be summed."""
-    wide_ids = [f"CAST({name} AS BIGINT)" for name in ids]
-    if len(ids) == 1:
-        counters = rows.selectExpr("*", "0 AS _counter", f"{wide_ids[0]} AS _id")
+def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], counters: int) -> DataFrame:
+    """One row per input row and counter. Only the first of them keeps the terms to be summed."""
+    if counters == 1:
+        repeated = rows.selectExpr("*", "0 AS _counter", "_id_0 AS _id")
     else:
-        counters = rows.selectExpr("*", f"posexplode(array({', '.join(wide_ids)})) AS (_counter, _id)")
-    return counters.selectExpr(
+        ids = ", ".join(f"_id_{index}" for index in range(counters))
+        repeated = rows.selectExpr("*", f"posexplode(array({ids})) AS (_counter, _id)")
+    return repeated.selectExpr(
         *by,
         "_counter",
         f"{id_word_sql('_id')} AS _word",
@@ -79,5 +96,20 @@ def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], ids: S
     )
 
 
-def _bits_set(counter: int, name: str) -> Column:
-    return F.expr(f"coalesce(sum(bit_count(_bits)) FILTER (WHERE _counter = {counter}), 0) AS {name}")
+def _listed_words(counters: Sequence[Distinct]) -> DataFrame:
+    ids = stack(
+        counter.listed.toDF("_id").selectExpr(f"{index} AS _counter", "bigint(_id) AS _id")
+        for index, counter in enumerate(counters)
+        if counter.listed is not None
+    )
+    words = ids.groupBy("_counter", F.expr(f"{id_word_sql('_id')} AS _word"))
+    return words.agg(F.expr(f"bit_or({id_bit_sql('_id')}) AS _listed"))
+
+
+def _count(index: int, counter: Distinct) -> Column:
+    def over_words(aggregate: str) -> Column:
+        return F.expr(f"coalesce({aggregate} FILTER (WHERE _counter = {index}), 0)")
+
+    if counter.listed is None:
+        return over_words("sum(bit_count(_bits))")
+    return over_words("sum(bit_count(_bits & _listed))") + over_words("max(IF(_bits & ~_listed = 0, 0, 1))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.reshape import measure, stack, unfold
-from tillhouse.operators.totals import totals
+from tillhouse.operators.totals import Distinct, totals
 from tillhouse.sources.feeds import Feeds
 from tillhouse.warehouse.dimensions import DATE, FED_DIMENSIONS, Dimension, staged_members
 
@@ -186,7 +186,8 @@ def gate(
     def check(name: str, violations: str, rows: str = "count(*)") -> dict[str, str]:
         return {"check_name": f"'{name}'", "violations": violations, "rows_checked": rows}
 
-    ids = totals(sales, [], {"all_rows": "1", "with_id": "int(src_txn_id IS NOT NULL)"}, {"ids": "src_txn_id"})
+    row_counts = {"all_rows": "1", "with_id": "int(src_txn_id IS NOT NULL)"}
+    ids = totals(sales, [], row_counts, {"ids": Distinct("src_txn_id")})
     buyers = unmatched(sales, "src_customer_id", customers, "src_customer_id")
     results = [
         measure(sales, [check(name, f"count_if({fault})") for name, fault in sale_faults(calendar).items()]),

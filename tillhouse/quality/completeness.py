@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.exact import percent, total_or_zero
 from tillhouse.operators.reshape import stack
-from tillhouse.operators.totals import totals
+from tillhouse.operators.totals import Distinct, totals
 from tillhouse.warehouse.dimensions import Dimension, Members, calendar_days
 
 
 def calendar_coverage(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The date dimension with each day's staged sales and reporting stores. A dip points at a lost delivery."""
-    days = totals(sales, ["sale_date"], {"sale_rows": "1"}, {"reporting_stores": "src_store_id"})
+    days = totals(sales, ["sale_date"], {"sale_rows": "1"}, {"reporting_stores": Distinct("src_store_id")})
     dimension = calendar_days(sales.sparkSession, calendar)
     return dimension.join(days, F.expr("full_date = sale_date"), "left").drop("sale_date").fillna(0)
 

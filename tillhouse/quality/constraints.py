@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.exact import ratio_sql
 from tillhouse.operators.reshape import stack, unfold
-from tillhouse.operators.totals import totals
+from tillhouse.operators.totals import Distinct, totals
 from tillhouse.schemas import STAR
 from tillhouse.warehouse.star import Star
 
@@ -44,7 +44,7 @@ def key_constraints(star: Star) -> DataFrame:
             {"table_name": f"'{table}'", "column_name": f"'{column}'", "rule": f"'{rule}'", "violations": violations}
             for column, rule, violations in rules
         ]
-        return unfold(totals(star.tables[table], [], sums, {"distinct_keys": key}).fillna(0), results)
+        return unfold(totals(star.tables[table], [], sums, {"distinct_keys": Distinct(key)}).fillna(0), results)
 
     return stack(check(table) for table in STAR)
 

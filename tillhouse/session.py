@@ -4,20 +4,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These have to be in place before the session starts.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Where a dimension's measured partitions fit in memory, hash it instead of sorting the fact.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs of many small stages reuse more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where neither the cluster nor the caller has a value.
+DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Where a dimension's measured partitions fit in memory, hash it instead of sorting the fact.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

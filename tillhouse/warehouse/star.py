@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.dedupe import latest_by
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.totals import Distinct
 from tillhouse.schemas import FACT_SALES, STAR
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.warehouse import dimensions as dims
@@ -83,6 +84,10 @@ class SalesModel(ABC):
     def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
         """One row per sale, with its measures, the named columns of the fact and the selections."""
 
+    def distinct_members(self, dimension: Dimension) -> Distinct:
+        """How to count the members that sales belong to, without joining the dimension to them."""
+        return Distinct(dimension.key)
+
     def sales(self, *columns: str, net: bool = False) -> DataFrame:
         """One row per sale, with its measures and the named keys and :data:`ATTRIBUTES`.
 
@@ -125,6 +130,12 @@ class FeedStar(SalesModel):
     def members(self, dimension: Dimension) -> DataFrame:
         return self._members(dimension)
 
+    def distinct_members(self, dimension: Dimension) -> Distinct:
+        """An id has a member of its own if any of its rows is not the first. All other sales share the first."""
+        members = self.members(dimension)
+        after_first = members.where(F.col(dimension.key) > members.agg(F.min(dimension.key)).scalar())
+        return Distinct(dimension.sale_column, listed=after_first.select(dimension.natural_id))
+
     def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
         selections = {**{d: [] for d in dims.FED_DIMENSIONS if d.key in fact_columns}, **selections}
         members = {dimension: self.members(dimension) for dimension in selections}
