@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Without these, tiny jobs spend much of their time compiling code twice and listing folders.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -9,8 +9,8 @@ from tillhouse.warehouse.star import NET, SalesModel
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A percentile's rank is off by at most 1 / 2,000 of its group.
-_PERCENTILE_ACCURACY = 2_000
+# A percentile's rank is off by at most 1 / 1,000 of its group.
+_PERCENTILE_ACCURACY = 1_000
 _PERCENTILES = {"p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
 
