@@ -11,7 +11,7 @@ from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.batch_reload import reload_batches
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
-from tillhouse.plans.incremental import IncrementalLoad
+from tillhouse.plans.incremental import GrowingFact, load_increment
 from tillhouse.plans.upserts import CorrectedSales, CurrentMembers
 from tillhouse.schemas import DIM_PRODUCT
 from tillhouse.sources.feeds import read_feeds
@@ -35,7 +35,7 @@ def audited(spark, folder):
     return values(log, "records_extracted", "records_loaded", "records_rejected")
 
 
-@pytest.mark.parametrize("stop_at", ["fact_sales/versions", "etl_audit_log"])
+@pytest.mark.parametrize("stop_at", ["loaded_ids/versions", "fact_sales/versions", "etl_audit_log"])
 def test_an_increment_loads_late_sales_once_whenever_it_is_stopped(spark, dimensions, folder, stop_at):
     late = {"etl_load_date": "2024-04-02"}
     sales = sales_of(
@@ -46,15 +46,16 @@ def test_an_increment_loads_late_sales_once_whenever_it_is_stopped(spark, dimens
         late | {"src_txn_id": None},
         {"src_txn_id": 3, "etl_load_date": "2024-05-01"},
     )
-    IncrementalLoad(spark, folder).run(sales, dimensions, date(2024, 3, 31))
+    load_increment(sales, dimensions, folder, date(2024, 3, 31))
+    fact = GrowingFact(spark, folder)
+    fact.table.compact()
     with stopped_before_publishing(stop_at):
-        IncrementalLoad(spark, folder).run(sales, dimensions, date(2024, 4, 30))
-    load = IncrementalLoad(spark, folder)
+        load_increment(sales, dimensions, folder, date(2024, 4, 30))
     for _ in range(2):
-        load.run(sales, dimensions, date(2024, 4, 30))
+        load_increment(sales, dimensions, folder, date(2024, 4, 30))
 
-    assert sorted(values(load.fact.read(), "sales_key", "quantity", "run_no")) == [(1, 1, 1), (2, 1, 2)]
-    assert load.mark == date(2024, 4, 30)
+    assert sorted(values(fact.read(), "sales_key", "quantity", "run_no")) == [(1, 1, 1), (2, 1, 2)]
+    assert fact.mark == date(2024, 4, 30)
     assert audited(spark, folder) == [(1, 1, 0), (3, 1, 2)]
 
 

@@ -12,6 +12,7 @@ from tests.rows import bag, frame, values
 from tillhouse.operators import codes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import earliest_by, flag_first, keep_first, latest_by
+from tillhouse.operators.id_sets import common_ids, pack
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import as_of, fits_broadcast, lookup, without_known
 from tillhouse.operators.keys import dense_keys
@@ -83,7 +84,7 @@ def test_as_of_gives_the_latest_change_not_after_the_event(spark, rng):
 def test_without_known_treats_null_as_a_value(spark, known_rows):
     known = spark.range(known_rows).selectExpr("id", "IF(id = 1, NULL, 'x') AS text")
     rows = frame(spark, "id long, text string", [(1, None), (1, "x"), (2, "x"), (2, None), (None, "x")])
-    new = without_known(rows, known, ["id", "text"], null_safe=True)
+    new = without_known(rows, known, ["id", "text"])
     assert bag(new) == bag([(1, "x"), (2, None), (None, "x")])
 
 
@@ -107,6 +108,14 @@ def test_flag_first_marks_one_of_many_identical_rows(spark, rng, with_hot_keys):
     assert bag([row[:3] for row in flagged if row[3]]) == bag([(key, v, True) for key, v in winners.items()])
 
 
+def test_packed_sets_intersect_exactly_over_all_64_bits(spark, rng):
+    edges = [None, 0, -1, 63, 64, -64, 2**63 - 1, -(2**63)]
+    left, right = ([*edges, *rng.choices(range(-200, 200), k=200)] for _ in range(2))
+    packed = [pack(frame(spark, "id long", [(n,) for n in ids]), "id") for ids in (left, right)]
+    assert packed[0].count() == 10
+    assert sorted(values(common_ids(*packed, "id"), "id")) == sorted(set(left) & set(right) - {None})
+
+
 def test_totals_count_distinct_ids_exactly_at_every_level(spark, rng):
     ids = [None, 0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63), *range(100, 300)]
     rows = [(rng.choice(["x", "y", None]), rng.choice([1, None]), rng.choice(ids), rng.choice(ids)) for _ in range(900)]

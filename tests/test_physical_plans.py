@@ -6,6 +6,8 @@ import pytest
 
 from tests.rows import plan_of
 from tillhouse import registry
+from tillhouse.plans.incremental import first_deliveries
+from tillhouse.sources.feeds import read_feeds
 
 QUERIES = registry.queries()
 
@@ -65,6 +67,13 @@ def test_repeated_ids_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 1, Partial", plan("fact_sales_strict"))
 
 
+def test_dropping_loaded_ids_reuses_the_shuffle_that_dropped_repeats(shuffling_spark, small_dir, capsys):
+    delivered = first_deliveries(read_feeds(shuffling_spark, small_dir).sales)
+    new = delivered.join(shuffling_spark.range(1000).toDF("src_txn_id"), "src_txn_id", "left_anti")
+    steps = re.findall("SortMergeJoin|WindowGroupLimit|Exchange", plan_of(new, capsys).split("\n\n")[0])
+    assert steps == ["SortMergeJoin", "WindowGroupLimit", "Exchange", "WindowGroupLimit", "Exchange"]
+
+
 @pytest.mark.parametrize("name", ["dim_customer_clean", "fact_sales_defaulted", "fact_point_in_time"])
 def test_large_results_never_pass_through_one_partition(plan, name):
     assert "SinglePartition" not in plan(name)

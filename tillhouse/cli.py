@@ -17,7 +17,7 @@ from tillhouse.plans.batch_reload import reload_batches
 from tillhouse.plans.catalog import set_up_catalog
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.full_build import build_warehouse
-from tillhouse.plans.incremental import IncrementalLoad
+from tillhouse.plans.incremental import load_increment
 from tillhouse.plans.nightly import NIGHTLY_TOLERANCE, LiveWarehouse, NightlyRefresh
 from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_load
 from tillhouse.quality.checks import DEFAULT_TOLERANCE
@@ -81,7 +81,7 @@ def increment(spark: SparkSession, feeds: str, warehouse: str, calendar: Calenda
     """Append the sales that arrived since the last run."""
     staged = read_feeds(spark, feeds)
     dimensions = staged_dimensions(staged, calendar, keys_only=True)
-    IncrementalLoad(spark, warehouse, calendar).run(staged.sales, dimensions, through)
+    load_increment(staged.sales, dimensions, warehouse, through, calendar)
     return AuditLog(spark, warehouse).read()
 
 

@@ -56,17 +56,15 @@ def as_of(events: DataFrame, changes: DataFrame, key: str, at: str, since: str)
     return timeline.withColumns(carried).where("_is_event").select(*events.columns, *carried)
 
 
-def without_known(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], null_safe: bool = False, source: DataFrame | None = None
-) -> DataFrame:
-    """The rows whose keys are not in ``known``. Keys are unique on each side; ``null_safe`` lets nulls match.
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """The rows whose keys are not in ``known``, where null equals null. Keys are unique on each side.
 
     A small delivery first filters ``known`` in place, so a large stored table is scanned but not
     shuffled. If ``rows`` are costly to compute, pass the table they come from as ``source``.
     """
 
     def join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        same = " AND ".join(f"l.`{key}` {'<=>' if null_safe else '='} r.`{key}`" for key in keys)
+        same = " AND ".join(f"l.`{key}` <=> r.`{key}`" for key in keys)
         return left.alias("l").join(right.alias("r"), F.expr(same), how)
 
     delivered, known = (rows if source is None else source).select(*keys).distinct(), known.select(*keys)

@@ -1,9 +1,8 @@
 """Grouped sums with exact distinct counts, at a fraction of the shuffle of ``COUNT(DISTINCT)``.
 
-``COUNT(DISTINCT id)`` shuffles one row per group and id. Here 64 neighbouring ids share one row, a
-*word*, with a bit for each. Tills and surrogate keys number consecutively, so most ids merge before
-the shuffle; scattered ids cost one row each, as they would anyway. Words can also be merged from
-fine groups into coarse ones, so subtotals need no second look at the input.
+``COUNT(DISTINCT id)`` shuffles one row per group and id. Here each group's ids are packed into the
+words of :mod:`tillhouse.operators.id_sets` first. Words can also be merged from fine groups into
+coarse ones, so subtotals need no second look at the input.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,19 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.id_sets import bit_sql, pack, word_sql
 from tillhouse.operators.reshape import stack
 
 
-def id_word_sql(identifier: str) -> str:
-    """The number of the word that holds a 64-bit id."""
-    return f"shiftright({identifier}, 6)"
-
-
-def id_bit_sql(identifier: str) -> str:
-    """The id's bit within its word."""
-    return f"shiftleft(1L, CAST({identifier} & 63 AS INT))"
-
-
 @dataclass(frozen=True)
 class Distinct:
     """A count of the distinct non-null values of an integer column.
@@ -90,20 +80,19 @@ def _with_words(rows: DataFrame, by: Sequence[str], terms: Sequence[str], counte
     return repeated.selectExpr(
         *by,
         "_counter",
-        f"{id_word_sql('_id')} AS _word",
-        f"{id_bit_sql('_id')} AS _bits",
+        f"{word_sql('_id')} AS _word",
+        f"{bit_sql('_id')} AS _bits",
         *(f"IF(_counter = 0, {name}, NULL) AS {name}" for name in terms),
     )
 
 
 def _listed_words(counters: Sequence[Distinct]) -> DataFrame:
     ids = stack(
-        counter.listed.toDF("_id").selectExpr(f"{index} AS _counter", "bigint(_id) AS _id")
+        counter.listed.toDF("_id").selectExpr(f"{index} AS _counter", "_id")
         for index, counter in enumerate(counters)
         if counter.listed is not None
     )
-    words = ids.groupBy("_counter", F.expr(f"{id_word_sql('_id')} AS _word"))
-    return words.agg(F.expr(f"bit_or({id_bit_sql('_id')}) AS _listed"))
+    return pack(ids, "_id", ["_counter"]).toDF("_counter", "_word", "_listed")
 
 
 def _count(index: int, counter: Distinct) -> Column:

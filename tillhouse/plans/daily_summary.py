@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import ratio, total
 from tillhouse.operators.dedupe import latest_by
-from tillhouse.operators.totals import id_bit_sql, id_word_sql
+from tillhouse.operators.id_sets import bit_sql, word_sql
 from tillhouse.schemas import BIGINT, INT, TOTAL, declare
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
@@ -29,7 +29,7 @@ class DailySummary:
     A load appends a new revision of each day that it touches, and rewrites nothing.
 
     Sums can simply be added up, but a transaction sent in two loads must count once. The ids that
-    were counted are therefore kept per day, 64 to a row as in :mod:`tillhouse.operators.totals`.
+    were counted are therefore kept per day, 64 to a row as in :mod:`tillhouse.operators.id_sets`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -79,7 +79,7 @@ class DailySummary:
     def _uncounted_ids(self, fact: DataFrame, touched: Column) -> DataFrame:
         counted = self._counted.read().where(touched).selectExpr("date_key", "word", "0L", "bits")
         return (
-            fact.selectExpr("date_key", id_word_sql("sales_key"), id_bit_sql("sales_key"), "0L")
+            fact.selectExpr("date_key", word_sql("sales_key"), bit_sql("sales_key"), "0L")
             .union(counted)
             .toDF("date_key", "word", "loaded", "counted")
             .groupBy("date_key", "word")

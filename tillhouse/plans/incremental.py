@@ -8,73 +8,90 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.loads import arrived
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.joins import without_known
+from tillhouse.operators.id_sets import common_ids, pack
 from tillhouse.plans.audit import AuditLog
-from tillhouse.schemas import FACT_SALES, INT, declare
+from tillhouse.schemas import BIGINT, FACT_SALES, INT, declare
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Members
 from tillhouse.warehouse.facts import DEFAULT_KEY, arrival_order, with_fact_columns, with_keys
 from tillhouse.warehouse.storage import by_batch
 
-GROWING_FACT = declare(*FACT_SALES, run_no=INT)
-
-
-def growing_fact(spark: SparkSession, warehouse_dir: str) -> VersionedTable:
-    """The fact that runs append to. Each row names the run that loaded it."""
-    return VersionedTable(spark, f"{warehouse_dir}/facts/fact_sales", GROWING_FACT, partition_by="etl_batch_id")
-
 
 def first_deliveries(sales: DataFrame) -> DataFrame:
     """The earliest delivery of each transaction id. Sales without an id are left out."""
     return keep_first(sales.dropna(subset="src_txn_id"), ["src_txn_id"], arrival_order())
 
 
-def not_yet_loaded(sales: DataFrame, fact: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Of :func:`first_deliveries` taken from ``source``, those whose id is not in the fact."""
-    return without_known(sales, fact.selectExpr("sales_key AS src_txn_id"), ["src_txn_id"], source=source)
-
-
-class IncrementalLoad:
-    """Appends to the fact by a high-water mark on ``etl_load_date``.
+class GrowingFact:
+    """A fact that grows run by run, holds each transaction id once and knows up to which day it is loaded.
 
-    The mark follows the day a row arrived, not the day of the sale, so late sales still load. It is
-    published together with the rows, so a stop can neither skip nor repeat any.
+    That day, the *mark*, is published together with the run's rows, so a stop can neither skip nor
+    repeat any. To tell new ids from old ones without shuffling the whole fact, the loaded ids are
+    also kept as a packed set, which catches up with the fact whenever it is needed.
     """
 
-    def __init__(self, spark: SparkSession, warehouse_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-        self.fact = growing_fact(spark, warehouse_dir)
-        self._warehouse_dir = warehouse_dir
-        self._calendar = calendar
+    def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
+        folder = f"{warehouse_dir}/facts"
+        self.table = VersionedTable(spark, f"{folder}/fact_sales", declare(*FACT_SALES, run_no=INT), "etl_batch_id")
+        self._ids = VersionedTable(spark, f"{folder}/loaded_ids", declare(word=BIGINT, bits=BIGINT))
+
+    @property
+    def runs(self) -> int:
+        """The number of runs so far."""
+        return self.table.state.get("runs", 0)
 
     @property
     def mark(self) -> date | None:
-        """The last load date that has been taken, if any."""
+        """The last load date that the newest run took."""
         return self._stored_date("mark")
 
-    def run(self, sales: DataFrame, dimensions: Members, through: date) -> None:
-        """Load the new ids among the sales that arrived after the mark and up to ``through``, a finished day."""
-        audit = AuditLog(self.fact.spark, self._warehouse_dir)
-        self._audit_last_run(audit, sales)
-        mark, state = self.mark, self.fact.state
-        if mark is not None and through <= mark:
-            return
-
-        run_no = state.get("run_no", 0) + 1
-        arrivals = sales.where(arrived(mark, through))
-        # Keys come first, so that dropping repeated ids and loaded ids can share one shuffle.
-        delivered = first_deliveries(with_keys(arrivals, dimensions, DEFAULT_KEY))
-        new = with_fact_columns(not_yet_loaded(delivered, self.fact.read(), arrivals), self._calendar)
-        rows = by_batch(new.withColumn("run_no", F.lit(run_no)), "sale_date")
-        self.fact.append(rows, run_no=run_no, previous_mark=state.get("mark"), mark=through.isoformat())
-        self._audit_last_run(audit, sales)
-
-    def _audit_last_run(self, audit: AuditLog, sales: DataFrame) -> None:
-        """Write the newest run's audit row if it has none, as when that run was stopped right after its write."""
-        run_no = self.fact.state.get("run_no")
-        if run_no is not None and not audit.has(run_name := f"increment-{run_no}"):
-            extracted = sales.where(arrived(self._stored_date("previous_mark"), self.mark)).count()
-            audit.record(run_name, self.mark, extracted, self.fact.read().where(f"run_no = {run_no}").count())
+    @property
+    def previous_mark(self) -> date | None:
+        """The mark from which the newest run started."""
+        return self._stored_date("previous_mark")
+
+    def read(self, after_run: int = 0) -> DataFrame:
+        """All rows, or those of the later runs, each with its ``run_no``."""
+        return self.table.read(after_change=after_run).where(f"run_no > {after_run}")
+
+    def loaded_ids(self, sales: DataFrame) -> DataFrame:
+        """The ``src_txn_id`` values among staged sales that the fact already holds."""
+        indexed = self._ids.state.get("runs", 0)
+        if indexed < self.runs:
+            self._ids.append(pack(self.read(after_run=indexed), "sales_key"), runs=self.runs)
+        return common_ids(self._ids.read(), pack(sales, "src_txn_id"), "src_txn_id")
+
+    def append(self, fact: DataFrame, mark: date) -> None:
+        """Add fact rows as the next run, and move the mark."""
+        run_no = self.runs + 1
+        rows = by_batch(fact.withColumn("run_no", F.lit(run_no)), "sale_date")
+        self.table.append(rows, runs=run_no, previous_mark=self.table.state.get("mark"), mark=mark.isoformat())
 
     def _stored_date(self, name: str) -> date | None:
-        stored = self.fact.state.get(name)
+        stored = self.table.state.get(name)
         return date.fromisoformat(stored) if stored else None
+
+
+def load_increment(
+    sales: DataFrame, dimensions: Members, warehouse_dir: str, through: date, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
+    """Load the new ids among the sales that arrived after the mark and up to ``through``, a finished day.
+
+    The mark follows the day a row arrived, not the day of the sale, so late sales still load.
+    """
+    fact, audit = GrowingFact(sales.sparkSession, warehouse_dir), AuditLog(sales.sparkSession, warehouse_dir)
+
+    def audit_newest_run() -> None:
+        if fact.runs and not audit.has(run_name := f"increment-{fact.runs}"):
+            extracted = sales.where(arrived(fact.previous_mark, fact.mark)).count()
+            audit.record(run_name, fact.mark, extracted, fact.read(after_run=fact.runs - 1).count())
+
+    # The run before this one may have been stopped between its write and its audit row.
+    audit_newest_run()
+    if fact.mark is None or fact.mark < through:
+        arrivals = sales.where(arrived(fact.mark, through))
+        # Keys come first, so that dropping repeated ids and loaded ids can share one shuffle.
+        delivered = first_deliveries(with_keys(arrivals, dimensions, DEFAULT_KEY))
+        new = delivered.join(fact.loaded_ids(arrivals), "src_txn_id", "left_anti")
+        fact.append(with_fact_columns(new, calendar), through)
+        audit_newest_run()

@@ -13,7 +13,7 @@ from tillhouse.operators.parallel import for_each
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
-from tillhouse.plans.incremental import first_deliveries, growing_fact, not_yet_loaded
+from tillhouse.plans.incremental import GrowingFact, first_deliveries
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.strict_load import enforce_gate
 from tillhouse.plans.upserts import CurrentMembers
@@ -28,7 +28,7 @@ from tillhouse.warehouse import dimensions as dims
 from tillhouse.warehouse.facts import with_fact_columns, with_keys
 from tillhouse.warehouse.history import with_version_at_sale
 from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.storage import by_batch, table_path, write_table
+from tillhouse.warehouse.storage import table_path, write_table
 
 # A night is small and its shares vary, so its gate is meant to catch a broken feed, not a noisy one.
 NIGHTLY_TOLERANCE = Decimal("0.10")
@@ -40,8 +40,9 @@ class LiveWarehouse:
     """The tables that the nightly refresh maintains in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         self.folder = folder
-        self.fact = growing_fact(spark, folder)
+        self.fact = GrowingFact(spark, folder)
         self.tiers = CustomerHistory(spark, f"{folder}/dimensions/customer_history")
         self.members = {
             dimension: CurrentMembers(spark, f"{folder}/dimensions/{dimension.table}", dimension, STAR[dimension.table])
@@ -67,7 +68,7 @@ class LiveWarehouse:
         attributes = tables["dim_customer"].drop(*(name for name in versions.columns if name != "customer_id"))
         tables |= {
             "dim_customer": versions.join(attributes, "customer_id", "left"),
-            "dim_date": self.fact.spark.read.parquet(table_path(self.folder, "dim_date")),
+            "dim_date": self._spark.read.parquet(table_path(self.folder, "dim_date")),
             "fact_sales": self.fact.read(),
         }
         return Star({name: conform(tables[name], schema) for name, schema in STAR.items()})
@@ -140,7 +141,7 @@ class NightlyRefresh:
         return read_feeds(self._feeds.spark, self._folder).sales
 
     def _loaded_tonight(self) -> DataFrame:
-        return self._warehouse.fact.read().where(f"run_no = {self._warehouse.fact.state['run_no']}")
+        return self._warehouse.fact.read(after_run=self._warehouse.fact.runs - 1)
 
     def _cleanse_till_files(self) -> int:
         """Takes the files not taken yet. One whose name holds a later date waits for that night."""
@@ -184,19 +185,17 @@ class NightlyRefresh:
     def _load_sales(self) -> int:
         """Each new sale gets the customer version valid on its date. Keys that match nothing stay null."""
         fact = self._warehouse.fact
-        if fact.state.get("mark") != self._night.isoformat():
-            run_no = fact.state.get("run_no", 0) + 1
+        if fact.mark != self._night:
             staged = self._staged_sales().dropna(subset="src_txn_id")
             others = {d: members.read() for d, members in self._warehouse.members.items() if d != dims.CUSTOMER}
-            new = materialize(not_yet_loaded(with_keys(staged, others), fact.read(), staged), "new-sales")
-            credited = with_version_at_sale(new, self._warehouse.tiers.read(), "customer_key")
-            rows = with_fact_columns(credited, self._calendar).withColumn("run_no", F.lit(run_no))
-            fact.append(by_batch(rows, "sale_date"), run_no=run_no, mark=self._night.isoformat())
+            new = with_keys(staged, others).join(fact.loaded_ids(staged), "src_txn_id", "left_anti")
+            credited = with_version_at_sale(materialize(new, "new-sales"), self._warehouse.tiers.read(), "customer_key")
+            fact.append(with_fact_columns(credited, self._calendar), self._night)
         return self._loaded_tonight().count()
 
     def _refresh_aggregates(self) -> int:
         fact, summary = self._warehouse.fact, self._warehouse.daily_sales
-        summary.add(fact.read().where(f"run_no > {summary.last_load}"), fact.state["run_no"])
+        summary.add(fact.read(after_run=summary.last_load), fact.runs)
         return summary.read().count()
 
     def _audit_and_close(self) -> int:

@@ -18,7 +18,7 @@ from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.full_build import build_warehouse, inventory
-from tillhouse.plans.incremental import IncrementalLoad
+from tillhouse.plans.incremental import GrowingFact, load_increment
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
 from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_load
 from tillhouse.plans.upserts import CorrectedSales, CurrentMembers
@@ -106,13 +106,13 @@ def nightly_warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def fact_incremental_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Fill the fact in three runs, each taking only what arrived after the stored high-water mark."""
-    feeds = read_feeds(spark, feed_dir)
+    feeds, folder = read_feeds(spark, feed_dir), new_folder(spark, "warehouse")
     dimensions = staged_dimensions(feeds, keys_only=True)
-    load = IncrementalLoad(spark, new_folder(spark, "warehouse"))
     for through in (schedule.YEAR_END_CLOSE, schedule.HALF_YEAR_CLOSE, schedule.RUN_DATE):
-        load.run(feeds.sales, dimensions, through)
+        load_increment(feeds.sales, dimensions, folder, through)
     keys = ("date_key", "customer_key", "product_key", "store_key", "promotion_key")
-    return load.fact.read().select("sales_key", "run_no", *keys, "quantity", "gross_revenue", "etl_load_date")
+    fact = GrowingFact(spark, folder).read()
+    return fact.select("sales_key", "run_no", *keys, "quantity", "gross_revenue", "etl_load_date")
 
 
 def fact_batch_reload(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ class CorrectedSales:
 
         # After ``keep_first`` an id has at most two contenders: the incoming one and the stored one.
         latest_first = [F.desc_nulls_last("etl_load_date"), *tie_break_order()]
-        same_id = Window.partitionBy("src_txn_id")
+        ranking = Window.partitionBy("src_txn_id").orderBy(*latest_first)
+        same_id = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         merged = (
             keep_first(incoming, ["src_txn_id"], latest_first)
             .unionByName(self._table.read(touched))
@@ -75,7 +76,7 @@ class CorrectedSales:
                 {
                     "first_load": F.min("first_load").over(same_id),
                     "last_load": F.max("last_load").over(same_id),
-                    "place": F.row_number().over(same_id.orderBy(*latest_first)),
+                    "place": F.row_number().over(ranking),
                 }
             )
             .where("place = 1")

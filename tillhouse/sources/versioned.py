@@ -37,9 +37,12 @@ class VersionedTable:
         """The values that changes have recorded so far; later ones win."""
         return self._newest()["state"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the named partitions. Later changes do not affect the result."""
-        folders = self._newest()["folders"]
+    def read(self, partitions: Collection[str] | None = None, after_change: int = 0) -> DataFrame:
+        """The table as it is now; later changes do not affect the result.
+
+        It can be narrowed to the named partitions, or to the files written after the n-th change.
+        """
+        folders = [folder for folder in self._newest()["folders"] if _change_of(folder) > after_change]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         if not folders:
@@ -90,5 +93,9 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _change_of(folder: str) -> int:
+    return int(folder.removeprefix("change=v").partition("-")[0])
+
+
 def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])

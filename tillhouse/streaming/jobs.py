@@ -44,7 +44,7 @@ class FactStream(StreamJob):
             .groupBy(*content, *(dimension.key for dimension in self._dimensions))
             .agg(F.min("etl_load_date").alias("etl_load_date"))
         )
-        new = without_known(distinct, self.table.read(months), content, null_safe=True, source=delivery)
+        new = without_known(distinct, self.table.read(months), content, source=delivery)
         self.table.append(by_batch(with_fact_columns(new, self._calendar), "sale_date"), **state)
 
 
