@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -42,30 +41,34 @@ def _small_basket_pairs(members: DataFrame) -> DataFrame:
 def _with_large_baskets(sized: DataFrame, min_count: int, block_size: int) -> DataFrame:
     """Count pairs by prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
 
-    Each item sets aside its ``min_count - 1`` largest baskets. If two items share ``min_count``
-    baskets, neither has set aside the smallest of these, so the pair is still found there. The
-    baskets set aside are then only asked whether they hold a pair that was found.
+    An item may set aside its largest baskets, up to ``min_count - 1`` of them. If two items share
+    ``min_count`` baskets, neither has set aside the smallest of these, so the pair is still found
+    there. The baskets set aside are then only asked whether they hold a pair that was found.
+
+    Asking has its price, so an item sets aside only what dominates its work: all its large baskets
+    if they are that few, and otherwise each that makes up more than ``1 / min_count`` of them.
     """
     in_large = materialize(sized.where("size IS NOT NULL"), "large-basket-items")
-    aside = keep_first(in_large, ["item"], [F.desc("size"), "basket"], min_count - 1).select("basket", "item")
-    remaining = in_large.join(aside, ["basket", "item"], "left_anti")
-    found = _small_basket_pairs(sized.where("size IS NULL")).union(_blockwise_pairs(remaining, block_size))
-    found = materialize(found.groupBy("a", "b").count(), "candidate-pairs")
-
-    aside_by_item = aside.groupBy("item").agg(F.collect_list("basket"))
-    candidates = (
-        lookup(found, {end: aside_by_item.toDF(end, f"aside_{end}") for end in "ab"})
-        .withColumns({f"aside_{end}": F.expr(f"coalesce(aside_{end}, array())") for end in "ab"})
-        .withColumn("aside", F.array_union("aside_a", "aside_b"))
-        .where(f"count + size(aside) >= {min_count}")
-    )
+    work = in_large.groupBy("item").agg(F.count("*").alias("baskets"), F.sum("size").alias("all_sizes"))
+    weighed = lookup(in_large, {"item": work})
+    is_aside = F.expr(f"baskets < {min_count} OR size * {min_count} > all_sizes")
+    aside = materialize(weighed.where(is_aside).groupBy("item").agg(F.collect_list("basket")), "baskets-aside")
+
+    in_small = _small_basket_pairs(sized.where("size IS NULL"))
+    found = in_small.union(_blockwise_pairs(weighed.where(~is_aside), block_size)).groupBy("a", "b").count()
+    for end in "ab":
+        found = found.join(aside.toDF(end, f"aside_{end}"), end, "left")
+        found = found.withColumn(f"aside_{end}", F.expr(f"coalesce(aside_{end}, array())"))
+    unasked = "array_union(aside_a, aside_b)"
+    candidates = materialize(found.where(f"count + size({unasked}) >= {min_count}"), "candidate-pairs")
+
     confirmed = (
-        candidates.withColumn("basket", F.explode("aside"))
+        candidates.withColumn("basket", F.expr(f"explode({unasked})"))
         .withColumn("item", F.expr("IF(array_contains(aside_a, basket), b, a)"))
         .join(in_large, ["basket", "item"], "left_semi")
         .selectExpr("a", "b", "1L AS count")
     )
-    return found.union(confirmed).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    return candidates.select("a", "b", "count").union(confirmed).groupBy("a", "b").agg(F.sum("count").alias("count"))
 
 
 def _blockwise_pairs(members: DataFrame, block_size: int) -> DataFrame:
@@ -76,4 +79,6 @@ def _blockwise_pairs(members: DataFrame, block_size: int) -> DataFrame:
         "basket", "item", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
     )
     left, right = placed.toDF("basket", "a", "row", "column"), placed.toDF("basket", "b", "column", "row")
-    return left.join(right, ["basket", "row", "column"]).where("a < b").select("a", "b")
+    # The input is small beside its pairs, so its size must not decide how many tasks share the work.
+    cell, tasks = ["basket", "row", "column"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).where("a < b").select("a", "b")
