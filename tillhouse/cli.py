@@ -23,7 +23,6 @@ from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_st
 from tillhouse.quality.checks import DEFAULT_TOLERANCE
 from tillhouse.session import start_session
 from tillhouse.sources.feeds import read_feeds
-from tillhouse.sources.scratch import store
 from tillhouse.staging import till
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.dimensions import staged_dimensions, stores
@@ -35,7 +34,10 @@ GATE_FAILED = 3
 def query(spark: SparkSession, name: str, feeds: str, save_to: str | None = None) -> DataFrame:
     """Run a ready-made query on a folder of feeds."""
     result = registry.queries()[name](spark, feeds)
-    return store(result, save_to) if save_to else result
+    if save_to is None:
+        return result
+    result.write.parquet(save_to)
+    return spark.read.parquet(save_to)
 
 
 def land_till(spark: SparkSession, feeds: str, output: str) -> DataFrame:
@@ -185,7 +187,7 @@ def _options() -> dict[str, dict[str, object]]:
         "warehouse": {"help": "the warehouse's folder"},
         "output": {"help": "folder for this job's output"},
         "landing": {"help": "folder in which Parquet files arrive"},
-        "save_to": {"help": "Parquet table to replace with the whole result"},
+        "save_to": {"help": "a new folder for the whole result, as Parquet"},
         "formats": {"nargs": "+", "choices": FORMATS},
         "prefix": {"help": "text to put before the four database names"},
         "batches": {"nargs": "+", "help": "batch ids like BATCH_2024-10"},

@@ -61,9 +61,11 @@ def replace_batches(fact: DataFrame, path: str, batches: Collection[str]) -> Non
     chosen = fact.where(F.col("etl_batch_id").isin(*batches))
     filled = {row.etl_batch_id for row in chosen.select("etl_batch_id").distinct().collect()}
     _fact_writer(chosen, "dynamic").parquet(path)
-    for batch in set(batches) - filled:
-        if files.exists(spark, folder := f"{path}/etl_batch_id={batch}"):
-            store(empty(spark, FACT_SALES).drop("etl_batch_id"), folder)
+
+    # A dynamic overwrite leaves a batch alone if it gets no rows.
+    emptied = {f"etl_batch_id={batch}" for batch in set(batches) - filled}
+    for folder in emptied.intersection(files.list_names(spark, path)):
+        store(empty(spark, FACT_SALES).drop("etl_batch_id"), f"{path}/{folder}")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
