@@ -68,6 +68,8 @@ def test_a_reload_replaces_or_empties_the_named_batches_and_no_other(spark, dime
     report = reload_batches(*arguments, ["BATCH_2024-02", "BATCH_2024-03"], date(2024, 4, 1))
     assert bag(report) == bag([("BATCH_2024-01", False, 1, 1, 100, 100), ("BATCH_2024-03", True, 1, 2, 100, 200)])
     once = bag(read_fact(spark, table_path(folder, "fact_sales")))
+    with stopped_before_publishing("etl_audit_log"):
+        reload_batches(*arguments, ["BATCH_2024-02", "BATCH_2024-03"], date(2024, 4, 2))
     reload_batches(*arguments, ["BATCH_2024-02", "BATCH_2024-03"], date(2024, 4, 2))
     twice = read_fact(spark, table_path(folder, "fact_sales"))
     assert bag(twice) == once

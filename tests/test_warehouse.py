@@ -191,6 +191,15 @@ def test_a_date_range_opens_only_its_batches_and_a_rewrite_leaves_no_old_one(spa
     assert [path.name for path in Path(folder).glob("etl_*")] == ["etl_batch_id=BATCH_"]
 
 
+@pytest.mark.parametrize(("partitions", "gathered_by"), [(200, "etl_batch_id"), (4000, "sale_date")])
+def test_large_sessions_gather_the_fact_by_day(spark, odd_dir, folder, capsys, partitions, gathered_by):
+    session = spark.newSession()
+    fact = staged_star(read_feeds(session, odd_dir)).fact
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert f"hashpartitioning({gathered_by}#" in plan_of(storage.by_batch(fact), capsys)
+    assert bag(storage.write_table(fact, folder, "fact_sales")) == bag(fact)
+
+
 def test_batch_filters_select_exactly_the_named_batches(spark, odd_dir):
     sales, batches = read_feeds(spark, odd_dir).sales, ["BATCH_", "BATCH_2024-06", "BATCH_2019-12"]
     assert bag(sales.where(in_batches(batches))) == bag(sales.where(batch_id().isin(batches)))

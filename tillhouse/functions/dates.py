@@ -33,12 +33,6 @@ class Calendar:
     def days(self) -> int:
         return (self.last_day - self.first_day).days + 1
 
-    @property
-    def months(self) -> list[str]:
-        """Every month that the calendar touches, as ``yyyy-MM``."""
-        first, last = (12 * end.year + end.month - 1 for end in (self.first_day, self.last_day))
-        return [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in range(first, last + 1)]
-
     def covers(self, column: str) -> Column:
         """Whether the date lies in the calendar; null for a null date."""
         return F.expr(f"{column} BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'")

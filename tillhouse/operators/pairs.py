@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 BLOCK_SIZE = 64
@@ -80,5 +81,5 @@ def _blockwise_pairs(members: DataFrame, block_size: int) -> DataFrame:
     )
     left, right = placed.toDF("basket", "a", "row", "column"), placed.toDF("basket", "b", "column", "row")
     # The input is small beside its pairs, so its size must not decide how many tasks share the work.
-    cell, tasks = ["basket", "row", "column"], int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell, tasks = ["basket", "row", "column"], shuffle_partitions(members.sparkSession)
     return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).where("a < b").select("a", "b")

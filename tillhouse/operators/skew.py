@@ -1,6 +1,6 @@
 """Spreading the rows of hot keys, such as a walk-in account, over many tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -12,6 +12,11 @@ _PROBE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
     """The values of ``key`` that would overload a task, and the number of slices to cut each into.
 
@@ -23,7 +28,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: str) -> None:
         spark = rows.sparkSession
         self.key = key
-        self._budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._budget = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         seen = rows.select(key).sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
         slices = F.ceil(F.col("count") * self._budget / seen.agg(F.sum("count")).scalar())
         hot = seen.select(key, slices.cast("int").alias("_slices")).where("_slices > 1").dropna()

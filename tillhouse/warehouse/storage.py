@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType, StringType
 
 from tillhouse.functions.dates import BATCH_PREFIX
 from tillhouse.operators.parallel import for_each
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.schemas import FACT_SALES, LAYER_OF, STAR
 from tillhouse.sources import files
 from tillhouse.sources.csv import read_csv, read_csv_inferred, store_csv
@@ -20,6 +21,8 @@ FORMATS = ("parquet", "csv")
 
 _WRITE_LOG = "star_writes"
 
+_PARTITIONS_FOR_DAILY_FILES = 2_000
+
 # Files are sorted by date and store, so their statistics serve those lookups. Customers and
 # products are scattered over all files, and get Bloom filters instead.
 _KEY_FILTERS = {
@@ -37,8 +40,14 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
 
 
 def by_batch(fact: DataFrame, *order: str) -> DataFrame:
-    """Arrange rows for a write by batch: small batches share a task, and large ones are split over many."""
-    return fact.hint("rebalance", "etl_batch_id").sortWithinPartitions("etl_batch_id", *order)
+    """Arrange sales for a write by batch: small batches share a task, and large ones are split over many.
+
+    On a session sized for so much data that a day fills files of its own, sales are gathered by day
+    instead, and a lookup by date then skips whole files.
+    """
+    is_large = shuffle_partitions(fact.sparkSession) >= _PARTITIONS_FOR_DAILY_FILES
+    gathered = fact.hint("rebalance", "sale_date" if is_large else "etl_batch_id")
+    return gathered.sortWithinPartitions("etl_batch_id", *order)
 
 
 def _fact_writer(fact: DataFrame, overwrite_mode: str) -> DataFrameWriter:
@@ -48,7 +57,7 @@ def _fact_writer(fact: DataFrame, overwrite_mode: str) -> DataFrameWriter:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Replace the stored fact, with one folder per monthly batch."""
+    """Replace the stored fact, with one folder per monthly batch, which :func:`sold_between` prunes by."""
     _fact_writer(fact, "static").parquet(path)
 
 
