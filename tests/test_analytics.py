@@ -62,6 +62,13 @@ def test_net_figures_hide_returns_and_the_overall_ones_show_them(spark):
     assert values(figures, "total_transactions", "return_rate_pct", "all_return_rate_pct") == [(3, 0, 25)]
 
 
+@pytest.mark.parametrize(("listed", "expected"), [([1, 2], 2), ([1, 2, 1], 3), ([None, 1, 2], 3), ([3], 1)])
+def test_null_and_unlisted_buyers_count_as_the_first_customer_row(spark, listed, expected):
+    sales, customers = ([{"src_customer_id": n} for n in ids] for ids in ([1, 2, 9, None], listed))
+    feeds = make_feeds(spark, stg_sales=sales, stg_customers=customers)
+    assert values(kpis.kpi_summary(FeedStar(feeds)), "customers") == [expected]
+
+
 def test_lookalike_stores_merge_and_ties_share_a_rank(spark):
     shops = [{"src_store_id": n, "store_name": name} for n, name in enumerate(["A", "A", None, "B", "C"], 1)]
     star = star_of(spark, [{"src_store_id": n} for n in range(1, 6)], stg_stores=shops)

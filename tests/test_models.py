@@ -1,5 +1,7 @@
 """The models on held-out sales, each against a simple baseline."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,19 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir, folder):
     assert forecast_error < baseline_error
 
 
+def test_actual_and_baseline_revenue_are_the_monthly_sums(spark, odd_dir, folder):
+    sums = Counter()
+    sales = feed_star(spark, odd_dir).sales("category", net=True).where("year(sale_date) BETWEEN 2020 AND 2024")
+    for category, day, revenue in values(sales, "category", "sale_date", "gross_revenue"):
+        sums[category, day[:7]] += revenue or 0
+    expected = [
+        (category, f"2024-{month:02d}", sums[category, f"2024-{month:02d}"], sums[category, f"2023-{month:02d}"])
+        for category in {category for category, sold_in in sums if sold_in < "2024"}
+        for month in range(1, 13)
+    ]
+    assert bag(forecast.run(feed_star(spark, odd_dir), folder, 2020, 2024).drop("forecast_revenue")) == bag(expected)
+
+
 def test_the_forecast_never_sees_the_year_that_it_predicts(spark, odd_dir, folder):
     def forecasts(star):
         return bag(forecast.run(star, folder, 2020, 2024).drop("actual_revenue"))
