@@ -5,11 +5,19 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import personal_data
+from tillhouse.llm.embedding_dedup import find_embedding_duplicates
+from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.llm.language_id import identify_languages, train_identifier
 from tillhouse.llm.mixing import plan_mix, word_count
+from tillhouse.llm.nearest_neighbours import nearest_neighbours
+from tillhouse.llm.personal_data import RULES as PERSONAL_DATA_RULES
+from tillhouse.llm.personal_data import sanitise
+from tillhouse.llm.secret_scan import RULES as SECRET_RULES
+from tillhouse.llm.secret_scan import scan_secrets
 from tillhouse.llm.sharding import shard_rows
 from tillhouse.llm.spans import listing, of_kind
+from tillhouse.llm.text_dedup import find_near_duplicates
+from tillhouse.llm.tokenization import encode, load_vocabulary
 
 # The sources weigh 3, 1 and 2 in turn and fill one and a half corpora, with no document over twice.
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
@@ -34,6 +42,12 @@ def sharding(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def neighbour_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, table_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def language_id(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's language. A fifth of them is held out of training, to measure accuracy on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -42,6 +56,33 @@ def language_id(spark: SparkSession, table_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def html_extraction(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    extracted = extract_main_text(read_table(spark, table_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on five-word shingles."""
+    return find_near_duplicates(read_table(spark, table_dir, "documents"), threshold=0.85)
+
+
+def secret_scan(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return scan_secrets(read_table(spark, table_dir, "documents")).select("doc_id", *_span_report(SECRET_RULES))
+
+
+def embedding_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding's links and group at a cosine of 0.9."""
+    return find_embedding_duplicates(read_table(spark, table_dir, "embeddings"), threshold=0.9)
+
+
+def sentencepiece_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives the text back."""
+    encoded = encode(read_table(spark, table_dir, "documents"), load_vocabulary())
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
+
+
 def source_mixing(spark: SparkSession, table_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     planned = plan_mix(read_table(spark, table_dir, "documents"), size=word_count(), **MIX)
@@ -50,8 +91,7 @@ def source_mixing(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def pii_sanitisation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where each document holds personal data or terms that give it away."""
-    sanitised = personal_data.sanitise(read_table(spark, table_dir, "documents"))
-    return sanitised.select("doc_id", *_span_report(personal_data.RULES))
+    return sanitise(read_table(spark, table_dir, "documents")).select("doc_id", *_span_report(PERSONAL_DATA_RULES))
 
 
 def _span_report(rules: Collection[str]) -> list[Column]:
