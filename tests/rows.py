@@ -1,8 +1,11 @@
 """Building small feeds by hand, and reading results back. All people, places and contacts are made up."""
 
+import json
+import tempfile
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -58,6 +61,7 @@ SOUND = {
     "stg_promotions": {"promotion_name": "No Promotion", "promotion_type": "NA", "discount_pct": 0, "channel": "Any"},
     "stg_tier_changes": {"src_customer_id": 1, "etl_load_date": "2024-01-01"},
     "pos_export_lines": {"file_name": "till.csv"},
+    "pos_file_arrivals": {"file_name": "till.csv"},
 }
 
 
@@ -82,7 +86,7 @@ def feed_table(name, changes):
 
 
 def _completed(tables):
-    return {name: [] if name in ("stg_tier_changes", "pos_export_lines") else [{}] for name in FEEDS} | tables
+    return {name: [] if name.startswith(("stg_tier_changes", "pos_")) else [{}] for name in FEEDS} | tables
 
 
 def make_feeds(spark, **tables):
@@ -131,3 +135,26 @@ def duckdb_over(feed_dir):
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out
+
+
+def shuffled_rows(spark, job):
+    """The rows that each stage of the job wrote to a shuffle, the most first, from an event log of just that job."""
+    context, java, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(prefix="events-"))
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = java.java.net.URI(folder.as_uri())
+    log = java.org.apache.spark.scheduler.EventLoggingListener("job", java.scala.Option.empty(), place, settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+    written = Counter()
+    for event in map(json.loads, (folder / "job").read_text().splitlines()):
+        if "Task Metrics" in event:
+            written[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return sorted(written.values(), reverse=True)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.rows import bag, frame, values
+from tests.rows import bag, frame, shuffled_rows, values
 from tillhouse.operators import codes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import earliest_by, flag_first, keep_first, latest_by
 from tillhouse.operators.id_sets import common_ids, pack
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import as_of, fits_broadcast, lookup, without_known
-from tillhouse.operators.keys import dense_keys
+from tillhouse.operators.keys import dense_keys, running_total
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.skew import SALT, HotKeys
@@ -67,6 +67,23 @@ def test_broadcasts_depend_on_the_size_check(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, folder):
+    spark.range(200_000).selectExpr("id", "repeat('x', 500) AS text").write.parquet(folder)
+    assert fits_broadcast(spark.read.parquet(folder).select("id"))
+    assert not fits_broadcast(spark.read.parquet(folder))
+
+
+def test_a_large_known_table_is_sifted_instead_of_shuffled(shuffling_spark):
+    new = without_known(shuffling_spark.range(-2, 3), shuffling_spark.range(100_000), ["id"])
+    assert shuffled_rows(shuffling_spark, new.collect)[0] < 20
+    assert sorted(values(new, "id")) == [-2, -1]
+
+
+def test_a_running_total_carries_over_from_block_to_block(spark):
+    totalled = running_total(spark.range(1, 30), "id", "id", "so_far", block_rows=4)
+    assert sorted(values(totalled)) == [(n, n * (n + 1) // 2) for n in range(1, 30)]
+
+
 def test_as_of_gives_the_latest_change_not_after_the_event(spark, rng):
     changes = {(key, rng.randrange(50)): rng.randrange(1000) for key in skewed_keys(rng, 300)}
     events = [(key, rng.choice([None, *range(50)])) for key in skewed_keys(rng, 3000)]

@@ -50,6 +50,11 @@ def date_key(value: Column) -> Column:
     return F.year(value) * 10_000 + F.month(value) * 100 + F.dayofmonth(value)
 
 
+def in_years_sql(first_year: int, last_year: int) -> str:
+    """Whether a sale lies in these years, as a date range that a scan can skip by."""
+    return f"sale_date BETWEEN DATE '{first_year}-01-01' AND DATE '{last_year}-12-31'"
+
+
 def batch_id(column: str = "sale_date") -> Column:
     """The monthly load batch of a date, like ``BATCH_2024-03``; just the prefix for a null date."""
     return F.concat_ws("", F.lit(BATCH_PREFIX), F.date_format(column, "yyyy-MM"))

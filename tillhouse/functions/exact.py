@@ -5,6 +5,7 @@ and catalog views share one definition of every rounding rule.
 """
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,12 @@ def percent(part: str, whole: str, places: int = 2) -> Column:
     return ratio(f"100 * ({part})", whole, places)
 
 
+def rounded(value: Fraction, places: int) -> Decimal:
+    """A fraction rounded half away from zero, for the rare figure whose exact terms outgrow a decimal."""
+    steps = int(abs(value) * 10**places + Fraction(1, 2))
+    return Decimal(steps if value >= 0 else -steps).scaleb(-places)
+
+
 def hundredths_sql(amount: str, wide: bool = False) -> str:
     """A two-place decimal as a 64-bit count of hundredths, on which arithmetic is much cheaper.
 
@@ -65,9 +72,9 @@ def total_sql(amount: str, wide: bool = False) -> str:
     return join_amount_sql(f"sum({high})", f"sum({low})")
 
 
-def total(amount: str) -> Column:
+def total(amount: str, wide: bool = False) -> Column:
     """:func:`total_sql` as a column."""
-    return F.expr(total_sql(amount))
+    return F.expr(total_sql(amount, wide))
 
 
 def total_or_zero(amount: str) -> Column:

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has this many holes, so it packs into at most 4 MB however many keys it is made from.
+_SIEVE_BITS = 1 << 24
+
 
 def word_sql(identifier: str) -> str:
     """The number of the word that holds an id."""
@@ -29,6 +32,19 @@ def pack(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 def common_ids(packed: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The ids that two packed sets share, unpacked into ``column``."""
-    shared = packed.join(others.withColumnRenamed("bits", "other_bits"), "word").where("bits & other_bits <> 0")
+    paired = sift(packed, others, ["word"]).join(others.withColumnRenamed("bits", "other_bits"), "word")
+    shared = paired.where("bits & other_bits <> 0")
     ids = shared.selectExpr("*", f"explode(sequence(word * 64, word * 64 + 63)) AS {column}")
     return ids.where(f"bits & other_bits & {bit_sql(column)} <> 0").select(column)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted`` with the same types, and a few others, without shuffling ``rows``.
+
+    The hashes of the wanted keys form a packed set of bounded size, which is broadcast. Put before
+    an exact join, it makes that cost what the smaller side costs.
+    """
+    hole = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_BITS)).alias("_hole")
+    sieve = pack(wanted.select(hole), "_hole").toDF("_word", "_holes")
+    passes = F.expr(f"_word = {word_sql('_hole')} AND _holes & {bit_sql('_hole')} <> 0")
+    return rows.select("*", hole).join(F.broadcast(sieve), passes, "left_semi").drop("_hole")

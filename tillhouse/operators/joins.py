@@ -5,13 +5,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.id_sets import sift
 from tillhouse.operators.skew import SALT, HotKeys
 
+# A table whose files would still fit after growing this many times in memory is not worth measuring.
+_SAFE_EXPANSION = 64
+
+# What a row costs in a hash table besides its fields, and what each field costs besides its content.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows``, unpacked into a hash table, stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    File sizes settle the clear cases. Compression hides too much in between, so there a job adds up the rows' widths.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    on_disk = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if on_disk > limit or on_disk * _SAFE_EXPANSION <= limit:
+        return on_disk <= limit
+    widths = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "struct", "map")):
+            widths.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0] <= limit
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,18 +73,10 @@ def as_of(events: DataFrame, changes: DataFrame, key: str, at: str, since: str)
     return timeline.withColumns(carried).where("_is_event").select(*events.columns, *carried)
 
 
-def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``known``, where null equals null. Keys are unique on each side.
 
-    A small delivery first filters ``known`` in place, so a large stored table is scanned but not
-    shuffled. If ``rows`` are costly to compute, pass the table they come from as ``source``.
+    ``rows`` are read twice, so that a large stored table is sifted where it lies instead of being shuffled.
     """
-
-    def join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        same = " AND ".join(f"l.`{key}` <=> r.`{key}`" for key in keys)
-        return left.alias("l").join(right.alias("r"), F.expr(same), how)
-
-    delivered, known = (rows if source is None else source).select(*keys).distinct(), known.select(*keys)
-    if fits_broadcast(delivered) and not fits_broadcast(known):
-        known = join(known, F.broadcast(delivered), "left_semi")
-    return join(rows, known, "left_anti")
+    same = " AND ".join(f"l.`{key}` <=> r.`{key}`" for key in keys)
+    return rows.alias("l").join(sift(known.select(*keys), rows, keys).alias("r"), F.expr(same), "left_anti")

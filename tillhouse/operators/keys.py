@@ -1,8 +1,8 @@
-"""Dense surrogate keys without sending all rows through one task."""
+"""Dense surrogate keys and running totals without sending all rows through one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -25,3 +25,12 @@ def dense_keys(rows: DataFrame, key: str, order: Sequence[Column | str], after:
         next_key += size
     by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     return placed.withColumn(key, F.expr(f"_position + array({by_range})[_range]")).drop(*numbering)
+
+
+def running_total(rows: DataFrame, amount: str, position: str, name: str, block_rows: int = 1 << 18) -> DataFrame:
+    """Add column ``name``: the sum of ``amount`` up to each row's ``position``, which is a dense key."""
+    blocked = rows.withColumn("_block", F.expr(f"{position} div {block_rows}"))
+    sums = blocked.groupBy("_block").agg(F.sum(amount).alias("_sum"))
+    before = sums.selectExpr("_block", "sum(_sum) OVER (ORDER BY _block) - _sum AS _before")
+    within = F.sum(amount).over(Window.partitionBy("_block").orderBy(position))
+    return blocked.join(before, "_block").withColumn(name, F.col("_before") + within).drop("_block", "_before")

@@ -57,9 +57,8 @@ def _with_large_baskets(sized: DataFrame, min_count: int, block_size: int) -> Da
 
     in_small = _small_basket_pairs(sized.where("size IS NULL"))
     found = in_small.union(_blockwise_pairs(weighed.where(~is_aside), block_size)).groupBy("a", "b").count()
-    for end in "ab":
-        found = found.join(aside.toDF(end, f"aside_{end}"), end, "left")
-        found = found.withColumn(f"aside_{end}", F.expr(f"coalesce(aside_{end}, array())"))
+    found = lookup(materialize(found, "found-pairs"), {end: aside.toDF(end, f"aside_{end}") for end in "ab"})
+    found = found.withColumns({f"aside_{end}": F.expr(f"coalesce(aside_{end}, array())") for end in "ab"})
     unasked = "array_union(aside_a, aside_b)"
     candidates = materialize(found.where(f"count + size({unasked}) >= {min_count}"), "candidate-pairs")
 

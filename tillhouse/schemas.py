@@ -121,6 +121,8 @@ STG_TIER_CHANGES = declare(
 
 POS_EXPORT_LINES = declare(line_id=BIGINT, file_name=TEXT, raw_line=T.BinaryType())
 
+POS_FILE_ARRIVALS = declare(feed_seq=BIGINT, file_name=TEXT, arrival_date=DATE)
+
 DIM_DATE = declare(
     date_key=INT,
     full_date=DATE,
@@ -229,6 +231,9 @@ FACT_SALES = declare(
     etl_load_date=DATE,
 )
 
+# The fact together with the ids that its keys were resolved from, for tables that revisit their rows.
+TRACEABLE_FACT = declare(*FACT_SALES, *(field for field in STG_SALES if field.name not in FACT_SALES.names))
+
 FEEDS = {
     "stg_sales": STG_SALES,
     "stg_customers": STG_CUSTOMERS,
@@ -237,6 +242,7 @@ FEEDS = {
     "stg_promotions": STG_PROMOTIONS,
     "stg_tier_changes": STG_TIER_CHANGES,
     "pos_export_lines": POS_EXPORT_LINES,
+    "pos_file_arrivals": POS_FILE_ARRIVALS,
 }
 
 STAR = {

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tillhouse.operators.keys import dense_keys
 from tillhouse.schemas import FEEDS, STAGING_TABLES
 from tillhouse.sources import files
 from tillhouse.sources.csv import read_csv
+from tillhouse.sources.literal import empty
 
 
 class Feeds:
@@ -51,6 +53,14 @@ class Feeds:
     def till_lines(self) -> DataFrame:
         return self.table("pos_export_lines")
 
+    @property
+    def till_arrivals(self) -> DataFrame:
+        """The log of till file transfers. Not every chain keeps one, so a missing log is an empty one."""
+        try:
+            return self.table("pos_file_arrivals")
+        except (FileNotFoundError, AnalysisException):
+            return empty(self.spark, FEEDS["pos_file_arrivals"])
+
     @property
     def staging(self) -> dict[str, DataFrame]:
         """The four tables of the staging layer."""
