@@ -95,7 +95,7 @@ def test_a_versioned_table_replaces_only_the_named_partitions(spark, folder):
     assert table.read(["a"]).inputFiles() == untouched
     assert table.state == {"mark": 2, "owner": "test"}
     assert before.count() == 3
-    assert len(table.unused_folders()) == 2
+    assert len(table.unused_paths()) == 2
 
 
 @pytest.mark.parametrize("partition_by", [None, "text"])
@@ -108,6 +108,16 @@ def test_compaction_merges_files_and_keeps_rows_and_state(spark, folder, partiti
     assert len(table.read().inputFiles()) == 1
 
 
+def test_single_files_can_be_found_and_replaced(spark, folder):
+    table, label = VersionedTable(spark, folder, NOTES, partition_by="text"), "b=/ %"
+    table.append(notes(spark, (1, label)).union(notes(spark, (2, label))))
+    names = table.files_holding(lambda rows: rows.where("id = 2"))
+    assert values(table.read_files(names)) == [(2, label)]
+    table.replace_files(notes(spark, (3, label)), names)
+    assert sorted(values(table.read([label]), "id")) == [1, 3]
+    assert [path.endswith(*names) for path in table.unused_paths()] == [True]
+
+
 def test_a_stopped_change_leaves_rows_and_state_as_they_were(spark, folder):
     table = VersionedTable(spark, folder, NOTES)
     table.replace(notes(spark, (1, "a")), mark=1)

@@ -23,13 +23,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _visible(spark: SparkSession, path: str) -> dict[str, Any]:
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return {}
+    entries = ((entry.getPath().getName(), entry) for entry in file_system.listStatus(location))
+    return {name: entry for name, entry in entries if not name.startswith(("_", "."))}
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; none if it is missing."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible(spark, folder))
+
+
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file that :func:`list_names` would name."""
+    return {name: entry.getLen() for name, entry in _visible(spark, folder).items()}
 
 
 def read_text(spark: SparkSession, path: str) -> str:

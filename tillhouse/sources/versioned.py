@@ -2,36 +2,58 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import conform
+from tillhouse.schemas import TEXT, conform, declare
 from tillhouse.sources import files
 from tillhouse.sources.literal import empty
 
+SMALL_FILE_BYTES = 64 * 2**20
+
+# The number of changes after which :meth:`VersionedTable.tidy` acts.
+TIDY_EVERY = 16
+
+FILE = "_file"
+
 
 class VersionedTable:
-    """A table whose content is the list of Parquet folders named in its newest version file.
+    """A table whose content is the list of Parquet folders and files named in its newest version file.
 
     A change writes its rows to a new folder and then publishes the next version file. Until then
     readers see the old table, and a job may read the table that it is changing. The version file
     also holds the job's own ``state``, such as a high-water mark, so that rows and progress are
     never out of step. There is one writer at a time, and nothing is ever deleted: see
-    :meth:`unused_folders`.
+    :meth:`unused_paths`. Compaction keeps files sorted by ``order``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        order: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self._order = [partition_by, *order] if partition_by else list(order)
         self._data = f"{folder}/data"
         self._versions = f"{folder}/versions"
         self._version: dict[str, Any] = {"number": 0, "folders": [], "state": {}}
 
+    @property
+    def changes(self) -> int:
+        """The number of changes so far."""
+        return self._newest()["number"]
+
     @property
     def state(self) -> dict[str, Any]:
         """The values that changes have recorded so far; later ones win."""
@@ -42,39 +64,109 @@ class VersionedTable:
 
         It can be narrowed to the named partitions, or to the files written after the n-th change.
         """
-        folders = [folder for folder in self._newest()["folders"] if _change_of(folder) > after_change]
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if not folders:
-            return empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*self.schema.names)
+        parts = [part for part in self._parts() if _change_of(part) > after_change]
+        return self.read_files([part for part in parts if partitions is None or _partition_of(part) in partitions])
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._scan(names).drop(FILE)
+
+    def files_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The files that hold the rows which ``pick`` selects from the table. It must pass column ``FILE`` on."""
+        depth = 3 if self.partition_by else 2
+        paths = pick(self._scan(self._parts())).select(FILE).distinct().collect() if self._parts() else []
+        return {unquote("/".join(path.split("/")[-depth:])) for (path,) in paths}
+
+    def file_sizes(self) -> dict[str, dict[str, int]]:
+        """For each partition, the bytes of each of its files."""
+        parts, sizes = set(self._parts()), defaultdict(dict)
+        for folder in {_folder_of(part) for part in parts}:
+            listed = self._files_in(folder).items()
+            sizes[_partition_of(folder)] |= {name: size for name, size in listed if {folder, name} & parts}
+        return dict(sizes)
 
     def append(self, rows: DataFrame, **state: Any) -> None:
         """Add rows, matching columns by name."""
-        self.replace(rows, partitions=(), **state)
+        self._change(self._parts(), rows, state)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **state: Any) -> None:
         """Put ``rows`` in place of the whole table, or of the named partitions only."""
-        before = self._newest()
-        kept = [] if partitions is None else [f for f in before["folders"] if _partition_of(f) not in partitions]
-        number = before["number"] + 1
+        kept = [] if partitions is None else [part for part in self._parts() if _partition_of(part) not in partitions]
+        self._change(kept, rows, state)
+
+    def replace_files(self, rows: DataFrame, names: Collection[str], **state: Any) -> None:
+        """Put ``rows`` in place of the named files, and leave all others where they are."""
+        self._change(self._parts_without(names), rows, state)
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge files until no partition has two below ``small_bytes``. Larger files are not touched.
+
+        Merged rows compress better, so a pass can leave files that are still small, but always fewer.
+        """
+        while groups := self._small_files(small_bytes):
+            counts = {value: max(1, sum(small.values()) // (2 * small_bytes)) for value, small in groups.items()}
+            partition = F.col(self.partition_by) if self.partition_by else F.lit("")
+            count = F.create_map(*(F.lit(item) for entry in counts.items() for item in entry))[partition]
+            names = set().union(*groups.values())
+            rows = self._scan(names).repartition(partition, F.pmod(F.xxhash64(FILE), count))
+            ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+            self._change(self._parts_without(names), ordered, {}, tidies=True)
+
+    def tidy(self, folded: Callable[[], DataFrame] | None = None) -> None:
+        """Call after each change. Now and then this compacts the table, or replaces it by its ``folded`` rows."""
+        if self.changes - self._version.get("tidied", 0) <= TIDY_EVERY:
+            return
+        if folded:
+            self._change([], folded(), {}, tidies=True)
+        else:
+            self.compact()
+
+    def unused_paths(self) -> list[str]:
+        """Folders and files of older versions and stopped changes, for a retention job to expire between runs."""
+        used = set(self._parts())
+        opened = {_folder_of(part) for part in used} - used
+        folders = (folder for change in files.list_names(self.spark, self._data) for folder in self._folders_of(change))
+        written = (name for folder in folders for name in (self._files_in(folder) if folder in opened else [folder]))
+        return [f"{self._data}/{part}" for part in written if part not in used]
+
+    def _small_files(self, small_bytes: int) -> dict[str, dict[str, int]]:
+        """:meth:`file_sizes` of the small files, in the partitions that have several."""
+        sizes = self.file_sizes().items()
+        small = {value: {name: size for name, size in own.items() if size < small_bytes} for value, own in sizes}
+        return {value: own for value, own in small.items() if len(own) > 1}
+
+    def _change(self, kept: list[str], rows: DataFrame, state: dict[str, Any], tidies: bool = False) -> None:
+        number = self.changes + 1
         change = f"change=v{number}-{uuid.uuid4().hex}"
         conform(rows, self.schema).write.parquet(f"{self._data}/{change}", partitionBy=self.partition_by)
-        version = {"number": number, "folders": kept + self._folders_of(change), "state": before["state"] | state}
+        version = {
+            "number": number,
+            "folders": kept + self._folders_of(change),
+            "state": self._version["state"] | state,
+            "tidied": number - 1 if tidies else self._version.get("tidied", 0),
+        }
         files.publish_text(self.spark, self._versions, _version_file(number), json.dumps(version))
         self._version = version
 
-    def compact(self, partitions: Collection[str] | None = None) -> None:
-        """Rewrite the many small files that frequent appends leave into few large ones."""
-        layout = [self.partition_by] if self.partition_by else []
-        self.replace(self.read(partitions).hint("rebalance", *layout), partitions)
+    def _scan(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            return empty(self.spark, declare(*self.schema, **{FILE: TEXT}))
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{part}" for part in parts))
+        return rows.select(*self.schema.names, F.col("_metadata.file_path").alias(FILE))
+
+    def _parts(self) -> list[str]:
+        return self._newest()["folders"]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped changes, for a retention job to expire between runs."""
-        written = (f for change in files.list_names(self.spark, self._data) for f in self._folders_of(change))
-        used = set(self._newest()["folders"])
-        return [f"{self._data}/{folder}" for folder in written if folder not in used]
+    def _parts_without(self, names: Collection[str]) -> list[str]:
+        """A folder that loses a file is listed as its remaining files from then on."""
+        opened = {_folder_of(name) for name in names}
+        parts = (name for part in self._parts() for name in (self._files_in(part) if part in opened else [part]))
+        return [part for part in parts if part not in names]
+
+    def _files_in(self, folder: str) -> dict[str, int]:
+        sizes = files.list_sizes(self.spark, f"{self._data}/{folder}")
+        return {f"{folder}/{name}": size for name, size in sizes.items()}
 
     def _folders_of(self, change: str) -> list[str]:
         if self.partition_by is None:
@@ -93,9 +185,16 @@ def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _change_of(folder: str) -> int:
-    return int(folder.removeprefix("change=v").partition("-")[0])
+def _change_of(part: str) -> int:
+    return int(part.removeprefix("change=v").partition("-")[0])
+
+
+def _folder_of(part: str) -> str:
+    """Folders are named ``column=value``, and files never hold that sign."""
+    folder, _, name = part.rpartition("/")
+    return part if "=" in name else folder
 
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _partition_of(part: str) -> str:
+    """The partition's value; empty in a table without partitions."""
+    return unquote(_folder_of(part).partition("/")[2].partition("=")[2])
