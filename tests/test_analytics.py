@@ -81,17 +81,29 @@ def test_category_pairs_add_up_each_store_day_first(spark):
     assert values(baskets.category_affinity(star)) == [("A", "B", 1, 2)]
 
 
-@pytest.mark.parametrize("block_size", [2, 64])
-def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark, block_size):
+def test_the_best_pair_need_not_be_of_the_widest_selling_categories(spark):
     days = {1: range(1, 7), 2: range(6, 12), 3: range(20, 23), 4: range(20, 23), 5: range(24, 29)}
     sales = [{"src_product_id": n, "sale_date": f"2024-01-{day:02d}"} for n in days for day in days[n]]
     star = star_of(spark, sales, stg_products=in_categories(*"ABCDE"))
-    assert values(baskets.category_affinity(star, 1, block_size), "category_a", "category_b") == [("C", "D")]
+    assert values(baskets.category_affinity(star, 1), "category_a", "category_b") == [("C", "D")]
 
 
-def test_narrowing_many_categories_changes_no_pair(spark, odd_dir):
-    star = feed_star(spark, odd_dir)
-    assert values(baskets.category_affinity(star, block_size=3)) == values(baskets.category_affinity(star))
+def test_store_days_beyond_the_reach_of_a_double_add_up_exactly(spark):
+    sales = [{"gross_revenue": "999999999999.99"}] * 700 + [{"gross_revenue": "56.99", "src_product_id": 2}]
+    star = star_of(spark, [*sales, {"gross_revenue": "0.01"}], stg_products=in_categories("A", "B"))
+    assert values(baskets.category_affinity(star), "avg_combined_rev_lac") == [Decimal("70000000000.01")]
+
+
+def test_a_basket_index_on_an_exact_tie_rounds_away_from_zero(spark):
+    revenues = {"Sale": [285] * 6 + [291], "No Promotion": [285] * 6 + [289], "Unpriced": [None]}
+    sales = [{"promotion_name": name, "gross_revenue": amount} for name, own in revenues.items() for amount in own]
+    star = star_of(spark, sales, stg_promotions=[{"promotion_name": name} for name in revenues])
+    assert values(promotions.promotion_effectiveness(star), "basket_index") == [Decimal("100.1"), 100, None]
+
+
+def test_products_without_any_revenue_have_no_share_and_are_the_long_tail(spark):
+    feeds = make_feeds(spark, stg_sales=[{"return_flag": 1}], stg_products=in_categories("A", "B"))
+    assert bag(products.abc_classes(feeds.sales, feeds.products)) == bag([(1, "A", 0, 1, None, "C"), (2, "B", 0, 2, None, "C")])
 
 
 def test_a_set_on_exactly_the_needed_number_of_visits_is_frequent(spark):

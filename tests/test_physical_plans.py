@@ -4,10 +4,14 @@ import re
 
 import pytest
 
-from tests.rows import plan_of
+from tests.rows import plan_of, shuffled_rows
 from tillhouse import registry
+from tillhouse.models.forecast import monthly_revenue
 from tillhouse.plans.incremental import first_deliveries
+from tillhouse.plans.reports import refresh_dashboard
 from tillhouse.sources.feeds import read_feeds
+from tillhouse.warehouse.star import feed_star, staged_star
+from tillhouse.warehouse.storage import write_star
 
 QUERIES = registry.queries()
 
@@ -63,6 +67,29 @@ def test_counting_customers_does_not_shuffle_the_sales_by_customer(plan, shuffli
     assert "hashpartitioning(src_" not in plan(name, shuffling_spark)
 
 
+def test_the_models_push_their_years_past_a_salted_lookup(plan, shuffling_spark, small_dir, capsys):
+    [scored] = sales_scans(plan("return_risk_model", shuffling_spark))
+    [summed] = sales_scans(plan_of(monthly_revenue(feed_star(shuffling_spark, small_dir), 2024, 2024), capsys))
+    assert all("GreaterThanOrEqual(sale_date,2024-01-01)" in scan for scan in (scored, summed))
+
+
+@pytest.mark.parametrize("name", ["table_inventory", "dq_key_constraints", "fact_quality_scorecard"])
+def test_counts_and_checks_do_not_look_up_every_sale(plan, shuffling_spark, name):
+    assert "_salt" not in plan(name, shuffling_spark)
+
+
+def test_a_job_of_many_reports_shuffles_the_fact_once_per_large_dimension(spark, medium_dir, folder):
+    star = write_star(staged_star(read_feeds(spark, medium_dir)), folder)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("operators.joins", "warehouse.star"):
+            patch.setattr(f"tillhouse.{module}.fits_broadcast", lambda rows: rows.columns[0][:4] not in ("cust", "prod"))
+        shuffles = shuffled_rows(session, lambda: refresh_dashboard(session, folder, f"{folder}/panels"))
+    net_sales = star.sales(net=True).count()
+    assert sum(rows >= net_sales for rows in shuffles) == 2
+
+
 def test_repeated_ids_are_cut_down_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 1, Partial", plan("fact_sales_strict"))
 

@@ -1,5 +1,6 @@
 """Dimensions, facts and history on rows whose answers were worked out by hand."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -191,12 +192,12 @@ def test_a_date_range_opens_only_its_batches_and_a_rewrite_leaves_no_old_one(spa
     assert [path.name for path in Path(folder).glob("etl_*")] == ["etl_batch_id=BATCH_"]
 
 
-@pytest.mark.parametrize(("partitions", "gathered_by"), [(200, "etl_batch_id"), (4000, "sale_date")])
-def test_large_sessions_gather_the_fact_by_day(spark, odd_dir, folder, capsys, partitions, gathered_by):
+@pytest.mark.parametrize("partitions", [200, 4000])
+def test_the_fact_has_one_layout_in_sessions_of_every_size(spark, odd_dir, folder, capsys, partitions):
     session = spark.newSession()
     fact = staged_star(read_feeds(session, odd_dir)).fact
     session.conf.set("spark.sql.shuffle.partitions", partitions)
-    assert f"hashpartitioning({gathered_by}#" in plan_of(storage.by_batch(fact), capsys)
+    assert re.search("rangepartitioning.etl_batch_id#.*sale_date#.*store_key#", plan_of(storage.by_batch(fact), capsys))
     assert bag(storage.write_table(fact, folder, "fact_sales")) == bag(fact)
 
 

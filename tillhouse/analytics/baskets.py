@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import summarize
-from tillhouse.functions.exact import ratio, total_sql
+from tillhouse.functions.exact import ratio
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import BLOCK_SIZE, frequent_pairs, pairs_within
+from tillhouse.operators.pairs import frequent_pairs, pairs_within
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import PRODUCT
 from tillhouse.warehouse.star import NET, SalesModel, describe
@@ -22,20 +22,12 @@ VISIT = ("src_store_id", "src_customer_id", "sale_date", "sale_time")
 _COMBINED_REVENUE_UNIT = 10_000
 
 
-def category_affinity(star: SalesModel, count: int = 15, block_size: int = BLOCK_SIZE) -> DataFrame:
+def category_affinity(star: SalesModel, count: int = 15) -> DataFrame:
     """The ``count`` pairs of categories that sell on the most store-days together.
 
-    Sales are first reduced to one row per store, day and category. Up to ``block_size`` categories
-    are then paired directly; of more, only those are kept that make up the best pairs.
+    Sales are first reduced to one row per store, day and category, so the pairing does not grow with them.
     """
     daily = summarize(star, "store_key", "date_key", "category").dropna(subset="category")
-    daily = materialize(daily.select("store_key", "date_key", "category", "revenue"), "store-days")
-    if daily.select("category").distinct().count() > block_size:
-        daily = daily.join(_winning_categories(daily, count, block_size), "category", "left_semi")
-    return _best_pairs(daily, count)
-
-
-def _best_pairs(daily: DataFrame, count: int) -> DataFrame:
     sold = F.expr("sort_array(collect_list(struct(category, revenue))) AS sold")
     combined = "a.revenue + b.revenue"
     return (
@@ -43,30 +35,13 @@ def _best_pairs(daily: DataFrame, count: int) -> DataFrame:
         .groupBy(F.expr("a.category AS category_a"), F.expr("b.category AS category_b"))
         .agg(
             F.count("*").alias("co_occurrence_days"),
-            ratio(total_sql(combined), f"count({combined}) * {_COMBINED_REVENUE_UNIT}").alias("avg_combined_rev_lac"),
+            ratio(f"sum({combined})", f"count({combined}) * {_COMBINED_REVENUE_UNIT}").alias("avg_combined_rev_lac"),
         )
         .orderBy(F.desc("co_occurrence_days"), "category_a", "category_b")
         .limit(count)
     )
 
 
-def _winning_categories(daily: DataFrame, count: int, block_size: int) -> DataFrame:
-    """The categories of the ``count`` best pairs.
-
-    A pair cannot share more store-days than either category has. The few widest-selling categories
-    already give ``count`` pairs, and the weakest of those sets a bar that rules out rarer categories.
-    """
-    reach = daily.groupBy("category").agg(F.count("*").alias("days"))
-    leaders = reach.orderBy(F.desc("days"), "category").limit(math.isqrt(2 * count) + 2)
-    leading = _best_pairs(daily.join(leaders, "category", "left_semi"), count).collect()
-    bar = leading[-1].co_occurrence_days if len(leading) == count else 1
-
-    contending = daily.join(reach.where(f"days >= {bar}"), "category", "left_semi")
-    members = contending.select(F.struct("store_key", "date_key"), "category").toDF("basket", "item")
-    best = frequent_pairs(members, bar, block_size).orderBy(F.desc("count"), "a", "b").limit(count)
-    return best.select(F.explode(F.array("a", "b")).alias("category"))
-
-
 def basket_product_affinity(sales: DataFrame, min_visits: int = 3) -> DataFrame:
     """Pairs of products bought together in at least ``min_visits`` visits, with confidence and lift."""
     lines = sales.where(NET).dropna(subset=[*VISIT, "src_product_id"]).select(*VISIT, "src_product_id")

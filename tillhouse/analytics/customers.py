@@ -1,10 +1,12 @@
-"""Sales by customer segment."""
+"""Sales by customer segment and cohort."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import by_revenue, revenue_share, summarize
-from tillhouse.functions.exact import percent
-from tillhouse.warehouse.star import SalesModel
+from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillhouse.functions.exact import percent, ratio_sql, total
+from tillhouse.warehouse.star import NET, SalesModel
 
 
 def customer_segments(star: SalesModel) -> DataFrame:
@@ -51,3 +53,35 @@ def loyalty_performance(star: SalesModel) -> DataFrame:
 def loyalty_mix(star: SalesModel) -> DataFrame:
     """The slices of the loyalty pie chart."""
     return loyalty_revenue_share(star).select("loyalty_tier", "revenue_crore", "mix_pct")
+
+
+def cohort_retention(sales: DataFrame, customers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """For each month of first purchase and every month from then on: who is still buying, and for how much.
+
+    Counts the staged net sales of listed customers within the calendar. Sales are first reduced to
+    one row per customer and month, so no customer weighs more than the calendar has months.
+    """
+    activity = (
+        sales.where(NET)
+        .where(calendar.covers("sale_date"))
+        .groupBy("src_customer_id", F.trunc("sale_date", "month").alias("month"))
+        .agg(total("gross_revenue").alias("revenue"))
+        .join(customers, "src_customer_id", "left_semi")
+        .withColumn("cohort", F.expr("min(month) OVER (PARTITION BY src_customer_id)"))
+        .groupBy("cohort", "month")
+        .agg(F.expr("struct(count(*) AS customers, sum(revenue) AS revenue) AS bought"))
+    )
+    return (
+        activity.groupBy("cohort")
+        .agg(F.expr("map_from_entries(collect_list(struct(month, bought))) AS months"))
+        .selectExpr("*", f"posexplode(sequence(cohort, DATE '{calendar.last_day}', INTERVAL 1 MONTH)) AS (age, month)")
+        .selectExpr(
+            "date_format(cohort, 'yyyy-MM') AS cohort_month",
+            "age AS months_since",
+            "months[cohort].customers AS cohort_size",
+            "coalesce(months[month].customers, 0) AS active_customers",
+            f"{ratio_sql('100 * active_customers', 'cohort_size')} AS retention_pct",
+            "CAST(coalesce(months[month].revenue, 0) AS DECIMAL(24, 2)) AS revenue",
+        )
+        .orderBy("cohort_month", "months_since")
+    )

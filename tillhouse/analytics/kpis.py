@@ -76,12 +76,16 @@ def kpi_cards(star: SalesModel) -> DataFrame:
     return unfold(report_kpis(star), cards)
 
 
-def load_totals(star: SalesModel) -> DataFrame:
-    """Revenue, profit and mean margin of all loaded sales to one place, as a quick check on a load."""
+def load_totals(star: SalesModel, *measures: str) -> DataFrame:
+    """Revenue, profit and mean margin of all loaded sales to one place, as a quick check on a load.
+
+    Further ``measures`` of :func:`summarize` come from the same pass.
+    """
     return summarize(star, net=False).select(
         ratio("revenue", CRORE, 1).alias("gmv_crore"),
         ratio("profit", CRORE, 1).alias("profit_crore"),
         ratio("margin", "margin_rows", 1).alias("avg_margin"),
+        *measures,
     )
 
 

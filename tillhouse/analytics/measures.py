@@ -10,7 +10,7 @@ from tillhouse.functions.exact import CRORE, join_amount_sql, percent, ratio_sql
 from tillhouse.operators.codes import code_sql, decode
 from tillhouse.operators.totals import Distinct, totals
 from tillhouse.warehouse.dimensions import CUSTOMER, FED_DIMENSIONS, PRODUCT, STORE, Dimension
-from tillhouse.warehouse.star import ATTRIBUTES, SalesModel, select_attributes
+from tillhouse.warehouse.star import ALL, ATTRIBUTES, NET, SalesModel, select_attributes
 
 _COUNTED_MEMBERS = {"customers": CUSTOMER, "stores": STORE, "products": PRODUCT}
 
@@ -81,10 +81,7 @@ def _label_codes(by: Sequence[str], one_each: bool) -> list[_LabelCode]:
 
 
 def _counter(star: SalesModel, name: str, sales: DataFrame) -> Distinct:
-    if name == "transactions":
-        return Distinct("sales_key")
-    dimension = _COUNTED_MEMBERS[name]
-    return Distinct(dimension.key) if dimension.key in sales.columns else star.distinct_members(dimension)
+    return Distinct("sales_key") if name == "transactions" else star.distinct_members(_COUNTED_MEMBERS[name], sales)
 
 
 def summarize(
@@ -116,7 +113,7 @@ def summarize(
     selections = select_attributes(name for name in by if name not in code_of)
     for code in codes:
         selections.setdefault(code.dimension, []).append(f"{code_sql(code.columns)} AS {code.name}")
-    sales = star.join(selections, by, net)
+    sales = star.join(selections, by, NET if net else ALL)
     counted = {name: _counter(star, name, sales) for name in distinct}
     summed = totals(sales, coded(by), _SUMS, counted, subtotals and [coded(level) for level in subtotals])
     for code in codes:

@@ -1,12 +1,14 @@
-"""Sales by product category and price band."""
+"""Sales by product, category and price band."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import by_revenue, revenue_share, summarize
-from tillhouse.functions.exact import percent
-from tillhouse.functions.labels import traffic_light
-from tillhouse.warehouse.star import SalesModel
+from tillhouse.functions.exact import percent, total
+from tillhouse.functions.labels import first_label, traffic_light
+from tillhouse.operators.dedupe import latest_by
+from tillhouse.operators.keys import dense_keys, running_total
+from tillhouse.warehouse.star import NET, SalesModel
 
 # The mean margins, in percent, from which a category shows yellow and green.
 FAIR_MARGIN, GOOD_MARGIN = 20, 30
@@ -80,3 +82,25 @@ def price_band_category(star: SalesModel) -> DataFrame:
             "return_rate",
         )
     )
+
+
+def abc_classes(sales: DataFrame, products: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Every product of the feed, ranked by its staged net revenue, with the cumulative share and a class.
+
+    A product is ``A`` while those before it hold under ``a_pct`` percent of all revenue, ``B`` under
+    ``b_pct``, and otherwise or if unsold ``C``. Neither the ranking nor its running total uses one task.
+    """
+    sold = sales.where(f"{NET} AND gross_revenue > 0").groupBy("src_product_id").agg(total("gross_revenue").alias("sum"))
+    listed = latest_by(products.dropna(subset="src_product_id"), ["src_product_id"], "feed_seq")
+    earned = listed.join(sold, "src_product_id", "left")
+    earned = earned.selectExpr("src_product_id AS product_id", "category", "coalesce(sum, 0) AS revenue")
+    ranked = dense_keys(earned, "position", [F.desc("revenue"), "product_id"])
+
+    whole = f"{ranked.agg(F.sum('revenue')).first()[0] or 0:f}BD"
+    limits = {"A": a_pct, "B": b_pct}
+    classes = {name: F.expr(f"100 * (so_far - revenue) < {pct} * {whole}") for name, pct in limits.items()}
+    return running_total(ranked, "revenue", "position", "so_far").select(
+        *ranked.columns,
+        percent("so_far", whole).alias("cumulative_share_pct"),
+        first_label(classes, "C").alias("abc_class"),
+    )

@@ -1,10 +1,13 @@
 """What promotions do to volume, margin and returns."""
 
+from fractions import Fraction
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import by_revenue, summarize
-from tillhouse.functions.exact import percent, ratio
+from tillhouse.functions.exact import percent, ratio, rounded
 from tillhouse.functions.labels import NO_PROMOTION, traffic_light
 from tillhouse.warehouse.star import SalesModel
 
@@ -19,24 +22,32 @@ def promotion_effectiveness(star: SalesModel) -> DataFrame:
     means, which is 100. For a comparison with full-price sales see :func:`promotion_lift_by_category`.
     """
     promotion = ("promotion_name", "promotion_type", "promotion_discount_pct")
-    return (
-        summarize(star, *promotion, net=False, distinct=["transactions"])
-        .selectExpr("*", "CAST(try_divide(revenue, revenue_rows) AS DECIMAL(28, 16)) AS mean")
-        .withColumn("basket_index", percent("mean", "avg(mean) OVER ()", 1))
-        .orderBy(*by_revenue("promotion_name"))
-        .selectExpr(
-            "promotion_name",
-            "promotion_type",
-            "promotion_discount_pct AS discount_pct",
-            "transactions",
-            "units_sold",
-            "revenue_crore",
-            "avg_basket_size",
-            "avg_margin AS avg_margin_pct",
-            "return_rate AS return_rate_pct",
-            "basket_index",
-        )
+    summary = summarize(star, *promotion, net=False, distinct=["transactions"]).selectExpr(
+        "promotion_name",
+        "promotion_type",
+        "promotion_discount_pct AS discount_pct",
+        "transactions",
+        "units_sold",
+        "revenue_crore",
+        "avg_basket_size",
+        "avg_margin AS avg_margin_pct",
+        "return_rate AS return_rate_pct",
+        "revenue",
+        "revenue_rows",
     )
+    return _with_basket_index(summary).drop("revenue", "revenue_rows")
+
+
+def _with_basket_index(summary: DataFrame) -> DataFrame:
+    """Rank the few promotions by revenue and index their means. Only fractions hold a mean of means exactly."""
+    rows = summary.toArrow().sort_by([("revenue", "descending"), ("promotion_name", "ascending")])
+    sums = zip(rows["revenue"].to_pylist(), rows["revenue_rows"].to_pylist())
+    means = [Fraction(revenue) / count if count else None for revenue, count in sums]
+    known = [mean for mean in means if mean is not None]
+    base = sum(known) / len(known) if known else 0
+    indexes = [rounded(100 * mean / base, 1) if base and mean is not None else None for mean in means]
+    indexed = rows.append_column("basket_index", pa.array(indexes, pa.decimal128(18, 1)))
+    return summary.sparkSession.createDataFrame(indexed)
 
 
 def promotion_performance(star: SalesModel) -> DataFrame:

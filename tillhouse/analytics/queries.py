@@ -1,7 +1,6 @@
 """The business reports, each answered from a folder of feeds.
 
-For a stored star, call the function of the same name in this package's other modules with the
-result of :func:`tillhouse.warehouse.storage.read_star`.
+For a stored star, see :mod:`tillhouse.analytics.questions`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -241,6 +240,18 @@ def late_change_restatement(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loyalty.late_change_restatement(feeds.sales, feeds.customers, feeds.tier_changes, YEAR_END_CLOSE)
 
 
+def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many customers keep buying, and what they spend, month by month after their first purchase."""
+    feeds = read_feeds(spark, feed_dir)
+    return customers.cohort_retention(feeds.sales, feeds.customers)
+
+
+def product_abc_classes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Products ranked by revenue and split into the few that carry the business, the middle and the long tail."""
+    feeds = read_feeds(spark, feed_dir)
+    return products.abc_classes(feeds.sales, feeds.products)
+
+
 def category_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fifteen pairs of categories that most often sell in one store on one day."""
     return baskets.category_affinity(feed_star(spark, feed_dir))

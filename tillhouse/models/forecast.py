@@ -12,6 +12,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import in_years_sql
 from tillhouse.functions.exact import total_or_zero
 from tillhouse.sources.scratch import materialize, store
 from tillhouse.warehouse.star import SalesModel
@@ -21,9 +22,8 @@ _MONTHS = range(1, 13)
 
 def monthly_revenue(star: SalesModel, first_year: int, last_year: int) -> DataFrame:
     """Net revenue per category, year and month in which the category sold."""
-    sales = star.sales("category", net=True)
     return (
-        sales.where(f"sale_date BETWEEN DATE '{first_year}-01-01' AND DATE '{last_year}-12-31'")
+        star.sales("category", net=True, where=in_years_sql(first_year, last_year))
         .groupBy("category", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
         .agg(total_or_zero("gross_revenue").alias("revenue"))
     )

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import in_years_sql
 from tillhouse.operators.reshape import unfold
 from tillhouse.sources.scratch import materialize, store
 from tillhouse.warehouse.star import SalesModel
@@ -25,15 +26,16 @@ _HASHED_FEATURES = 2**14
 _PRIOR_PRECISION = 1.0
 
 
-def _examples(star: SalesModel) -> DataFrame:
+def _examples(star: SalesModel, first_year: int, last_year: int) -> DataFrame:
     """Sales with a known outcome. The discount is in whole percent, scaled to the range of the other features."""
     discount = F.expr("double(round(least(greatest(discount_pct, 0), 100))) / 25")
-    return star.sales("category").where("return_flag IN (0, 1)").withColumn("discount", discount)
+    known = f"return_flag IN (0, 1) AND {in_years_sql(first_year, last_year)}"
+    return star.sales("category", where=known).withColumn("discount", discount)
 
 
 def count_outcomes(star: SalesModel, first_year: int, scored_year: int) -> DataFrame:
     """The ``weight`` of each combination of features and outcome, for training and for the scored year."""
-    dated = _examples(star).where(f"sale_date BETWEEN DATE '{first_year}-01-01' AND DATE '{scored_year}-12-31'")
+    dated = _examples(star, first_year, scored_year)
     is_training = F.expr(f"year(sale_date) < {scored_year} AS is_training")
     return dated.groupBy(is_training, *FEATURES, "return_flag").agg(F.count("*").cast("double").alias("weight"))
 
@@ -58,8 +60,7 @@ def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, star: SalesModel, year: int) -> DataFrame:
     """Each sale of a year with its ``return_probability``."""
-    sales = _examples(star).where(f"sale_date BETWEEN DATE '{year}-01-01' AND DATE '{year}-12-31'")
-    return _predict(model, sales).selectExpr(
+    return _predict(model, _examples(star, year, year)).selectExpr(
         "sales_key AS src_txn_id", "sale_date", "channel", "category", "return_flag", "return_probability"
     )
 

@@ -12,7 +12,7 @@ from tillhouse.plans.audit import AuditLog
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import Members
 from tillhouse.warehouse.facts import defaulted_fact
-from tillhouse.warehouse.storage import read_fact, replace_batches, table_path
+from tillhouse.warehouse.storage import changing_fact, read_fact, replace_batches
 
 
 def _batch_totals(fact: DataFrame, moment: str) -> DataFrame:
@@ -30,15 +30,15 @@ def reload_batches(
 ) -> DataFrame:
     """Replace the named batches by all their staged sales, and audit that. Other batches stay untouched.
 
-    Returns the rows and revenue of every stored batch before and after.
+    A star that was also published as CSV gets that fact refreshed. Returns the rows and revenue of
+    every stored batch before and after.
     """
-    spark, path = sales.sparkSession, table_path(warehouse_dir, "fact_sales")
+    spark = sales.sparkSession
     audit = AuditLog(spark, warehouse_dir)
-    reloaded = F.col("etl_batch_id").isin(*batches)
-    before = materialize(_batch_totals(read_fact(spark, path).where(reloaded), "before"), "batch-totals")
-
-    staged = sales.where(in_batches(batches))
-    replace_batches(defaulted_fact(staged, dimensions, calendar), path, batches)
+    reloaded, staged = F.col("etl_batch_id").isin(*batches), sales.where(in_batches(batches))
+    with changing_fact(spark, warehouse_dir) as path:
+        before = materialize(_batch_totals(read_fact(spark, path).where(reloaded), "before"), "batch-totals")
+        replace_batches(defaulted_fact(staged, dimensions, calendar), path, batches)
     stored = read_fact(spark, path)
     audit.record("batch-reload", run_date, staged.count(), stored.where(reloaded).count())
 

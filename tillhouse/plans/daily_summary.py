@@ -34,7 +34,7 @@ class DailySummary:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._days = VersionedTable(spark, f"{folder}/days", _DAYS)
-        self._counted = VersionedTable(spark, f"{folder}/counted_ids", _COUNTED_IDS)
+        self._counted = VersionedTable(spark, f"{folder}/counted_ids", _COUNTED_IDS, order=["date_key"])
 
     @property
     def last_load(self) -> int:
@@ -50,7 +50,7 @@ class DailySummary:
             total("gross_revenue").alias("gross_revenue"),
             total("gross_profit").alias("gross_profit"),
             F.sum("return_flag").alias("returns"),
-            total("profit_margin_pct").alias("margin"),
+            total("profit_margin_pct", wide=True).alias("margin"),
             F.count("profit_margin_pct").alias("margin_rows"),
             F.lit(0).alias("transactions"),
             F.lit(load_no).alias("last_load"),
@@ -72,6 +72,8 @@ class DailySummary:
         added = [F.sum(name).alias(name) for name in _ADDITIVE.names]
         revised = parts.groupBy("date_key").agg(*added, F.max("last_load").alias("last_load"))
         self._days.append(revised, load_no=load_no)
+        self._days.tidy(self._current_days)
+        self._counted.tidy()
 
     def _current_days(self) -> DataFrame:
         return latest_by(self._days.read(), ["date_key"], "last_load")

@@ -38,8 +38,12 @@ def build_warehouse(
         return write_star(staged_star(feeds, calendar), warehouse_dir, formats).tables
 
     parts = for_each(feeds.spark, [*STAGING_TABLES, "star"], publish)
-    written = {name: rows for tables in parts.values() for name, rows in tables.items()}
-    totals = load_totals(Star(parts["star"]))
-    fact_totals = F.when(F.col("table_name") == "fact_sales", totals.select(F.struct(*totals.columns)).scalar())
-    report = inventory(written).withColumn("totals", fact_totals).select("table_name", "layer", "row_count", "totals.*")
+    others = {name: rows for tables in parts.values() for name, rows in tables.items() if name != "fact_sales"}
+    fact_row = (
+        load_totals(Star(parts["star"]), "sale_rows")
+        .withColumns({"table_name": F.lit("fact_sales"), "layer": F.lit(LAYER_OF["fact_sales"])})
+        .withColumnRenamed("sale_rows", "row_count")
+        .fillna({"row_count": 0})
+    )
+    report = inventory(others).unionByName(fact_row, allowMissingColumns=True)
     return store(report, f"{warehouse_dir}/build_report.parquet")

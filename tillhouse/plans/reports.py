@@ -14,29 +14,33 @@ from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.reshape import stack, unfold
 from tillhouse.plans.full_build import inventory
-from tillhouse.quality.constraints import fact_scorecard
+from tillhouse.quality.constraints import fact_scorecard, staged_scorecard
 from tillhouse.sources.csv import store_csv
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.scratch import materialize, store
-from tillhouse.warehouse.dimensions import CUSTOMER
-from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.history import tier_history
-from tillhouse.warehouse.star import Star, staged_star
+from tillhouse.warehouse.star import LabelledStar, Star, staged_star
 from tillhouse.warehouse.storage import read_star, read_star_inferred, write_star
 
 Report = Callable[[Star], DataFrame]
 
 
+def _shared(star: Star, *fact_columns: str) -> Star:
+    """The star with the product and customer labels that these reports group by, joined once for all."""
+    labels = ("category", "price_band", "loyalty_tier", "age_group", "income_bracket")
+    return LabelledStar(star, labels, [*MEASURED_COLUMNS, *fact_columns])
+
+
 def _control_totals(written: DataFrame, *labels: str) -> DataFrame:
     """A result's labels, its row count and the sum of its ``revenue_crore``, for the receiver to check."""
     total = "sum(revenue_crore)" if "revenue_crore" in written.columns else "NULL"
     return written.selectExpr(*labels, "count(*) AS row_count", f"CAST({total} AS DECIMAL(18, 2)) AS control_total")
 
 
-def standing_questions(history: DataFrame, undefaulted: DataFrame) -> dict[str, Report]:
+def standing_questions(history: DataFrame, scorecard: DataFrame) -> dict[str, Report]:
     """The sixteen questions that the business asks after every load, in their usual order.
 
-    The scorecard reads the ``undefaulted`` sales, because the star's default keys hide what it counts.
+    The ``scorecard`` is taken from the staged sales, because the star's default keys hide what it counts.
     """
     return {
         "category_quarter_revenue": products.category_quarter_revenue,
@@ -51,7 +55,7 @@ def standing_questions(history: DataFrame, undefaulted: DataFrame) -> dict[str,
         "scd_version_history": lambda _: loyalty.scd_version_history(history),
         "scd_audit": lambda _: loyalty.scd_audit(history),
         "batch_lineage": kpis.batch_lineage,
-        "fact_quality_scorecard": lambda _: fact_scorecard(undefaulted),
+        "fact_quality_scorecard": lambda _: scorecard,
         "executive_kpis": kpis.executive_kpis,
         "top_stores": stores.top_stores,
         "price_band_category": products.price_band_category,
@@ -60,11 +64,11 @@ def standing_questions(history: DataFrame, undefaulted: DataFrame) -> dict[str,
 
 def run_analytics_suite(feeds: Feeds, warehouse_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Store the star, the customer history and the :func:`standing_questions`, and return control totals."""
-    star = write_star(staged_star(feeds, calendar), warehouse_dir)
+    star = _shared(write_star(staged_star(feeds, calendar), warehouse_dir), "sale_date", "etl_batch_id")
     versions = tier_history(feeds.customers, feeds.tier_changes)
     questions = standing_questions(
         history=store(versions, f"{warehouse_dir}/dimensions/customer_history.parquet"),
-        undefaulted=undefaulted_sales(feeds.sales, {CUSTOMER: star.members(CUSTOMER)}, calendar),
+        scorecard=staged_scorecard(feeds.sales, feeds.customers, calendar),
     )
     answers = for_each(
         feeds.spark, questions, lambda name: store(questions[name](star), f"{warehouse_dir}/analytics/{name}.parquet")
@@ -158,7 +162,7 @@ PANELS = {
 
 def refresh_dashboard(spark: SparkSession, star_dir: str, output_dir: str) -> DataFrame:
     """Replace one dataset per panel of :data:`PANELS`, and return all their points."""
-    star = read_star(spark, star_dir)
+    star = _shared(read_star(spark, star_dir))
 
     def refresh(name: str) -> DataFrame:
         panel = PANELS[name]

@@ -1,6 +1,7 @@
 """Checks on the staged feeds. They only report; :mod:`tillhouse.plans.strict_load` can act on them."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -115,6 +116,17 @@ def date_range(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataF
     )
 
 
+def report_uncovered_sales(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> tuple[int, int]:
+    """Count and log the sales before and after the calendar, which a load books on its first day or rejects."""
+    before, after = date_range(sales, calendar).select("pre_range_records", "post_range_records").first()
+    logging.getLogger(__name__).log(
+        logging.WARNING if before or after else logging.INFO,
+        f"{before} staged sales lie before the calendar's first day, {calendar.first_day}, "
+        f"and {after} after its last, {calendar.last_day}",
+    )
+    return before, after
+
+
 def staging_reports(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> dict[str, DataFrame]:
     """The five checks that precede every strict load, by name."""
     return {
@@ -180,8 +192,12 @@ def gate(
     customers: DataFrame,
     tolerance: Decimal = DEFAULT_TOLERANCE,
     calendar: Calendar = DEFAULT_CALENDAR,
+    further: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """The staging checks as eight verdicts. One passes if at most ``tolerance`` of its table's rows fail it."""
+    """The staging checks as eight verdicts. One passes if at most ``tolerance`` of its table's rows fail it.
+
+    ``further`` checks, as rows of ``check_name``, ``violations`` and ``rows_checked``, are judged alike.
+    """
 
     def check(name: str, violations: str, rows: str = "count(*)") -> dict[str, str]:
         return {"check_name": f"'{name}'", "violations": violations, "rows_checked": rows}
@@ -195,5 +211,5 @@ def gate(
         unfold(buyers, [check("orphan_sales", "nulls + unlisted", "all_rows")]),
         measure(customers, [check("null_customer_id", "count_if(src_customer_id IS NULL)")]),
     ]
-    verdicts = stack(results).selectExpr("*", f"violations <= {tolerance:f} * rows_checked AS passed")
+    verdicts = stack([*results, *further]).selectExpr("*", f"violations <= {tolerance:f} * rows_checked AS passed")
     return verdicts.selectExpr("*", "min(passed) OVER () AS load_allowed")

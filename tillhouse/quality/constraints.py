@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.exact import ratio_sql
 from tillhouse.operators.reshape import stack, unfold
 from tillhouse.operators.totals import Distinct, totals
+from tillhouse.quality.checks import orphan_sales
 from tillhouse.schemas import STAR
+from tillhouse.warehouse.facts import undefaulted_sales
 from tillhouse.warehouse.star import Star
 
 # Besides its primary key, which is its first column, each of these tables has one mandatory column.
@@ -54,6 +57,13 @@ def fact_scorecard(fact: DataFrame) -> DataFrame:
     return fact.selectExpr(*(f"{formula} AS {name}" for name, formula in _SCORECARD.items()))
 
 
+def staged_scorecard(sales: DataFrame, customers: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """:func:`fact_scorecard` before default keys hide the gaps. Customers are looked up per id, not per sale."""
+    own = (f"{formula} AS {name}" for name, formula in _SCORECARD.items() if name != "null_customer_key")
+    scored = undefaulted_sales(sales, {}, calendar).selectExpr(*own)
+    return scored.withColumn("null_customer_key", orphan_sales(sales, customers).scalar()).select(*_SCORECARD)
+
+
 def quality_summary(fact: DataFrame) -> DataFrame:
     """The part of :func:`fact_scorecard` that goes into the score."""
     shown = ("total_records", "zero_revenue", "zero_quantity", "null_date_key", "data_quality_score_pct")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.quality import checks, completeness, constraints, duplicates, profile
 from tillhouse.sources.feeds import read_feeds
-from tillhouse.warehouse.dimensions import CUSTOMER, FED_DIMENSIONS, staged_members
+from tillhouse.warehouse.dimensions import FED_DIMENSIONS, staged_members
 from tillhouse.warehouse.facts import undefaulted_sales
-from tillhouse.warehouse.star import staged_star
+from tillhouse.warehouse.star import unlinked_star
 
 
 def dq_null_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -69,13 +69,13 @@ def dq_arrival_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def dq_key_constraints(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the star and count the violations of its primary keys and mandatory columns."""
-    return constraints.key_constraints(staged_star(read_feeds(spark, feed_dir)))
+    return constraints.key_constraints(unlinked_star(read_feeds(spark, feed_dir)))
 
 
 def fact_quality_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fact's bad amounts, deep losses and missing keys, before default keys hide them."""
     feeds = read_feeds(spark, feed_dir)
-    return constraints.fact_scorecard(undefaulted_sales(feeds.sales, {CUSTOMER: staged_members(feeds, CUSTOMER)}))
+    return constraints.staged_scorecard(feeds.sales, feeds.customers)
 
 
 def quality_summary(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ from tillhouse.warehouse.dimensions import FED_DIMENSIONS, Members
 
 DEFAULT_KEY = 1
 
+# The columns in which a retry equals the sale that it repeats.
+SALE_CONTENT = [name for name in STG_SALES.names if name != "etl_load_date"]
+
+
+def without_retries(sales: DataFrame) -> DataFrame:
+    """Each sale once, with its earliest load date. Rows that share an id but differ otherwise all stay."""
+    return sales.groupBy(*SALE_CONTENT).agg(F.min("etl_load_date").alias("etl_load_date"))
+
 
 def tie_break_order() -> list[Column]:
     """A total order of staged sales, to choose among rows that share an id and a load date."""

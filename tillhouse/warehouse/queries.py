@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.exact import total
+from tillhouse.quality.checks import report_uncovered_sales
 from tillhouse.schedule import RUN_DATE
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.sources.scratch import new_folder, store
@@ -11,6 +12,12 @@ from tillhouse.warehouse import dimensions as dims
 from tillhouse.warehouse import facts, history, storage
 
 
+def dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The calendar with its fiscal periods, seasons and festival months; staged sales outside it are logged."""
+    report_uncovered_sales(read_feeds(spark, feed_dir).sales)
+    return dims.calendar_days(spark)
+
+
 def dim_customer_all(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The customer dimension with every staged row as it is, keyed in feed order."""
     return dims.numbered(dims.staged_customers(read_feeds(spark, feed_dir).customers), dims.CUSTOMER)

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.dedupe import latest_by
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.totals import Distinct
 from tillhouse.schemas import FACT_SALES, STAR
 from tillhouse.sources.feeds import Feeds, read_feeds
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions as dims
 from tillhouse.warehouse.dimensions import Dimension, Members
 from tillhouse.warehouse.facts import defaulted_fact, strict_fact, with_fact_columns
 
 # Net sales are those known not to have come back.
 NET = "return_flag = 0"
+ALL = "true"
 
 # What to fetch from dimensions: for each, a SQL select list over its columns.
 Selections = Mapping[Dimension, Sequence[str]]
@@ -81,19 +83,20 @@ class SalesModel(ABC):
         """The rows of a dimension."""
 
     @abstractmethod
-    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
-        """One row per sale, with its measures, the named columns of the fact and the selections."""
+    def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
+        """One row per sale that meets ``where``, with its measures, the named fact columns and the selections."""
 
-    def distinct_members(self, dimension: Dimension) -> Distinct:
-        """How to count the members that sales belong to, without joining the dimension to them."""
+    def distinct_members(self, dimension: Dimension, sales: DataFrame) -> Distinct:
+        """How to count the members that these ``sales`` belong to, without joining the dimension to them."""
         return Distinct(dimension.key)
 
-    def sales(self, *columns: str, net: bool = False) -> DataFrame:
+    def sales(self, *columns: str, net: bool = False, where: str = ALL) -> DataFrame:
         """One row per sale, with its measures and the named keys and :data:`ATTRIBUTES`.
 
-        Only the dimensions behind those names are read. ``net`` leaves out returns.
+        Only the dimensions behind those names are read. ``net`` leaves out returns. Give conditions
+        on the fact as ``where``: Spark cannot push a later filter through a salted lookup to the scan.
         """
-        return self.join(select_attributes(columns), columns, net)
+        return self.join(select_attributes(columns), columns, f"{NET} AND ({where})" if net else where)
 
 
 class Star(SalesModel):
@@ -111,9 +114,30 @@ class Star(SalesModel):
     def members(self, dimension: Dimension) -> DataFrame:
         return self.tables[dimension.table]
 
-    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
+    def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
         tables = {d.key: self.members(d).selectExpr(d.key, *selected) for d, selected in selections.items()}
-        return lookup(self.fact.where(NET) if net else self.fact, tables)
+        return lookup(self.fact.where(where), tables)
+
+
+class LabelledStar(Star):
+    """A star for a job of many reports, which joins each large dimension to the fact once for them all.
+
+    The reports may use the fact's keys, the named ``fact_columns``, and no attribute of a labelled
+    dimension but ``labels``. Dimensions that fit a broadcast cost no shuffle and are left as they are.
+    """
+
+    def __init__(self, star: Star, labels: Sequence[str], fact_columns: Sequence[str]) -> None:
+        wanted = select_attributes(labels).items()
+        self._labelled = {d: own for d, own in wanted if not fits_broadcast(star.members(d).selectExpr(d.key, *own))}
+        fact = star.fact.select(star.fact.colRegex("`.*_key`"), *fact_columns)
+        if self._labelled:
+            fact = materialize(Star({**star.tables, "fact_sales": fact}).join(self._labelled, (), ALL), "labelled-fact")
+        super().__init__({**star.tables, "fact_sales": fact})
+
+    def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
+        at_hand = (item for dimension in self._labelled for item in selections.get(dimension, ()))
+        others = {dimension: own for dimension, own in selections.items() if dimension not in self._labelled}
+        return super().join(others, fact_columns, where).withColumns({item.split()[-1]: F.expr(item) for item in at_hand})
 
 
 class FeedStar(SalesModel):
@@ -130,16 +154,18 @@ class FeedStar(SalesModel):
     def members(self, dimension: Dimension) -> DataFrame:
         return self._members(dimension)
 
-    def distinct_members(self, dimension: Dimension) -> Distinct:
+    def distinct_members(self, dimension: Dimension, sales: DataFrame) -> Distinct:
         """An id has a member of its own if any of its rows is not the first. All other sales share the first."""
+        if dimension.key in sales.columns:
+            return Distinct(dimension.key)
         members = self.members(dimension)
         after_first = members.where(F.col(dimension.key) > members.agg(F.min(dimension.key)).scalar())
         return Distinct(dimension.sale_column, listed=after_first.select(dimension.natural_id))
 
-    def join(self, selections: Selections, fact_columns: Sequence[str], net: bool) -> DataFrame:
+    def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
         selections = {**{d: [] for d in dims.FED_DIMENSIONS if d.key in fact_columns}, **selections}
         members = {dimension: self.members(dimension) for dimension in selections}
-        return describe(self._sales.where(NET) if net else self._sales, members, selections)
+        return describe(self._sales.where(where), members, selections)
 
 
 def feed_star(spark: SparkSession, feed_dir: str) -> FeedStar:
@@ -158,6 +184,12 @@ def staged_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
     return _assemble(dimensions, defaulted_fact(feeds.sales, dimensions, calendar), calendar)
 
 
+def unlinked_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
+    """The rows and primary keys of :func:`staged_star`, for checks of single tables. No sale is looked up."""
+    dimensions = dims.staged_dimensions(feeds, calendar, keys_only=True)
+    return _assemble(dimensions, with_fact_columns(feeds.sales, calendar), calendar)
+
+
 def strict_star(feeds: Feeds, run_date: date, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
     """The star of cleaned dimensions and sound, unrepeated sales."""
     dimensions = dims.clean_dimensions(feeds, run_date)

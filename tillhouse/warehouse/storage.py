@@ -1,6 +1,7 @@
 """The star on disk: ``<folder>/<layer>/<table>.<format>``, as Parquet for queries or CSV for exchange."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql.types import DecimalType, StringType
 
 from tillhouse.functions.dates import BATCH_PREFIX
 from tillhouse.operators.parallel import for_each
-from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.schemas import FACT_SALES, LAYER_OF, STAR
 from tillhouse.sources import files
 from tillhouse.sources.csv import read_csv, read_csv_inferred, store_csv
@@ -21,7 +21,8 @@ FORMATS = ("parquet", "csv")
 
 _WRITE_LOG = "star_writes"
 
-_PARTITIONS_FOR_DAILY_FILES = 2_000
+# The order of the fact within a batch. The last column spreads one store's busiest day over several tasks.
+FACT_ORDER = ("sale_date", "store_key", "sales_key")
 
 # Files are sorted by date and store, so their statistics serve those lookups. Customers and
 # products are scattered over all files, and get Bloom filters instead.
@@ -39,19 +40,13 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
     return f"{folder}/{LAYER_OF[table]}/{table}.{file_format}"
 
 
-def by_batch(fact: DataFrame, *order: str) -> DataFrame:
-    """Arrange sales for a write by batch: small batches share a task, and large ones are split over many.
-
-    On a session sized for so much data that a day fills files of its own, sales are gathered by day
-    instead, and a lookup by date then skips whole files.
-    """
-    is_large = shuffle_partitions(fact.sparkSession) >= _PARTITIONS_FOR_DAILY_FILES
-    gathered = fact.hint("rebalance", "sale_date" if is_large else "etl_batch_id")
-    return gathered.sortWithinPartitions("etl_batch_id", *order)
+def by_batch(sales: DataFrame, order: Sequence[str] = FACT_ORDER) -> DataFrame:
+    """Arrange sales for a write by batch, so that every file holds one range of ``order`` and tasks are even."""
+    return sales.repartitionByRange("etl_batch_id", *order).sortWithinPartitions("etl_batch_id", *order)
 
 
 def _fact_writer(fact: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    arranged = by_batch(fact.select(*FACT_SALES.names), "sale_date", "store_key")
+    arranged = by_batch(fact.select(*FACT_SALES.names))
     options = {**_KEY_FILTERS, "partitionOverwriteMode": overwrite_mode}
     return arranged.write.mode("overwrite").options(**options).partitionBy("etl_batch_id")
 
@@ -106,8 +101,7 @@ def write_star(star: Star, folder: str, formats: Sequence[str] = ("parquet",)) -
     It is computed once, into the first of ``formats``, and copied from there into the others. Six
     tables cannot change at once, so the write is logged and readers refuse a star that is under way.
     """
-    spark, log = star.fact.sparkSession, f"{folder}/{_WRITE_LOG}"
-    entries = len(files.list_names(spark, log))
+    spark = star.fact.sparkSession
 
     def write(table: str) -> DataFrame:
         stored = write_table(star.tables[table], folder, table, formats[0])
@@ -115,12 +109,35 @@ def write_star(star: Star, folder: str, formats: Sequence[str] = ("parquet",)) -
             write_table(stored, folder, table, file_format)
         return stored
 
-    files.publish_text(spark, log, f"{entries:010d}-started", "")
+    _log_write(spark, folder, "started", current=[])
     written = Star(for_each(spark, STAR, write))
-    files.publish_text(spark, log, f"{entries + 1:010d}-finished", " ".join(formats))
+    _log_write(spark, folder, "finished", formats)
     return written
 
 
+@contextmanager
+def changing_fact(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give the path of a star's Parquet fact for a change, and bring its CSV copy up to date afterwards.
+
+    Until then readers refuse the CSV, also if the change is stopped, so they never see two different facts.
+    """
+    log, path = f"{folder}/{_WRITE_LOG}", table_path(folder, "fact_sales")
+    formats = ["parquet"]
+    if finished := [entry for entry in files.list_names(spark, log) if entry.endswith("finished")]:
+        _complete_format(spark, folder, ["parquet"])
+        formats = files.read_text(spark, f"{log}/{finished[-1]}").split()
+    _log_write(spark, folder, "changing", current=["parquet"])
+    yield path
+    if "csv" in formats:
+        write_table(read_fact(spark, path), folder, "fact_sales", "csv")
+    _log_write(spark, folder, "finished", formats)
+
+
+def _log_write(spark: SparkSession, folder: str, event: str, current: Sequence[str]) -> None:
+    log = f"{folder}/{_WRITE_LOG}"
+    files.publish_text(spark, log, f"{len(files.list_names(spark, log)):010d}-{event}", " ".join(current))
+
+
 def _complete_format(spark: SparkSession, folder: str, formats: Sequence[str]) -> str:
     """The first of ``formats`` in which the newest star is whole. One that other tools wrote has no log."""
     if entries := files.list_names(spark, f"{folder}/{_WRITE_LOG}"):
