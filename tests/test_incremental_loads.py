@@ -1,6 +1,7 @@
 """The jobs that change stored tables load by load: late rows, repeated loads and stops at the worst moment."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.stops import stopped_before_publishing
 from tillhouse.plans import queries
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.batch_reload import reload_batches
+from tillhouse.plans.compaction import compact_fact
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.incremental import GrowingFact, load_increment
@@ -18,7 +20,8 @@ from tillhouse.sources.feeds import read_feeds
 from tillhouse.warehouse.dimensions import PRODUCT, staged_dimensions, staged_products
 from tillhouse.warehouse.facts import defaulted_fact, with_fact_columns
 from tillhouse.warehouse.history import tier_history
-from tillhouse.warehouse.storage import read_fact, table_path, write_table
+from tillhouse.warehouse.star import staged_star
+from tillhouse.warehouse.storage import FORMATS, read_fact, read_star_inferred, table_path, write_star, write_table
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +80,52 @@ def test_a_reload_replaces_or_empties_the_named_batches_and_no_other(spark, dime
     assert audited(spark, folder) == [(2, 2, 0)] * 2
 
 
+def test_a_reload_never_leaves_an_older_csv_fact_readable(spark, dimensions, folder):
+    write_star(staged_star(make_feeds(spark)), folder, FORMATS)
+    arguments = (sales_of(spark, {}, {}, {}), dimensions, folder, ["BATCH_2024-03"], date(2024, 4, 1))
+    with stopped_before_publishing("finished"):
+        reload_batches(*arguments)
+    with pytest.raises(FileNotFoundError, match="no star as csv"):
+        read_star_inferred(spark, folder)
+    reload_batches(*arguments)
+    assert read_star_inferred(spark, folder).fact.count() == 3
+
+
+def test_compaction_merges_only_scattered_batches_and_survives_a_stop(spark, dimensions, folder):
+    sales = sales_of(spark, {"sale_date": "2021-01-01"}, *({"etl_load_date": f"2024-03-{day}"} for day in (16, 17, 18)))
+    fact, fact_dir = GrowingFact(spark, folder), f"{folder}/facts/fact_sales"
+    for day in (16, 17):
+        load_increment(sales, dimensions, folder, date(2024, 3, day))
+    rows, untouched = bag(fact.read()), fact.table.read(["BATCH_2021-01"]).inputFiles()
+    with stopped_before_publishing("versions"):
+        compact_fact(spark, fact_dir)
+    assert values(compact_fact(spark, fact_dir, small_bytes=1), "files_after") == [1, 2]
+    assert values(compact_fact(spark, fact_dir)) == [("BATCH_2021-01", 1, 1), ("BATCH_2024-03", 2, 1)]
+    assert bag(fact.read()) == rows and fact.table.read(["BATCH_2021-01"]).inputFiles() == untouched
+
+    changes = fact.table.changes
+    compact_fact(spark, fact_dir)
+    assert fact.table.changes == changes
+    load_increment(sales, dimensions, folder, date(2024, 3, 18))
+    assert sorted(values(fact.read(), "sales_key")) == [1, 2, 3, 4]
+
+
+def test_the_compacted_replay_keeps_every_sale(spark, odd_dir):
+    report = queries.fact_compaction(spark, odd_dir).collect()
+    assert sum(batch.row_count for batch in report) == read_feeds(spark, odd_dir).sales.count()
+    assert all(1 == batch.files_after <= batch.loads <= batch.files_before for batch in report)
+
+
+def test_new_ids_are_appended_and_a_correction_rewrites_only_the_file_of_its_sale(either_spark, folder):
+    stored, listed = CorrectedSales(either_spark, folder), []
+    correction = {"src_txn_id": 2, "quantity": 5, "etl_load_date": "2024-06-01"}
+    for load_no, sale in enumerate([{"src_txn_id": 1}, {"src_txn_id": 2}, correction], start=1):
+        stored.merge(sales_of(either_spark, sale), load_no)
+        listed.append(set(stored.read().inputFiles()))
+    assert listed[0] < listed[1] and listed[1] & listed[2] == listed[0]
+    assert sorted(values(stored.read(), "src_txn_id", "quantity")) == [(1, 1), (2, 5)]
+
+
 def test_a_correction_moves_a_sale_to_its_new_month(spark, folder):
     stored = CorrectedSales(spark, folder)
     first = sales_of(spark, {"src_txn_id": 1}, {"src_txn_id": 2, "sale_date": "2023-01-01"})
@@ -102,7 +151,9 @@ def test_upserted_members_keep_their_keys(spark, folder):
     stored = CurrentMembers(spark, folder, PRODUCT, DIM_PRODUCT)
     stored.merge(members({"src_product_id": 30}, {"src_product_id": 20}, {"src_product_id": 40}))
     second = members({"src_product_id": 30, "mrp": None}, {"src_product_id": 10}, {"src_product_id": 20})
+    files_before = set(stored.read().inputFiles())
     stored.merge(second)
+    assert files_before < set(stored.read().inputFiles())
     assert sorted(values(stored.read(), "product_key", "product_id", "mrp", "merge_action")) == [
         (1, 20, 100, "unchanged"),
         (2, 30, None, "updated"),
@@ -112,6 +163,8 @@ def test_upserted_members_keep_their_keys(spark, folder):
     once = bag(stored.read().drop("merge_action"))
     stored.merge(second)
     assert bag(stored.read().drop("merge_action")) == once
+    stored.merge(members({"src_product_id": 20, "mrp": 1}), by_feed_order=True)
+    assert bag(stored.read().drop("merge_action")) == once
 
 
 def test_history_merged_in_loads_equals_history_built_at_once(either_spark, odd_dir):
@@ -161,3 +214,9 @@ def test_the_daily_summary_counts_a_resent_transaction_once(spark, folder, stop_
         ("2020-01-01", 0, 1, 100, 25, 0, 25, 1),
         ("2024-03-15", 2, 3, 300, 105, 0, 35, 2),
     ]
+
+
+def test_the_daily_summary_keeps_every_digit_of_an_extreme_margin(spark, folder):
+    summary = DailySummary(spark, folder)
+    summary.add(with_fact_columns(sales_of(spark, {"gross_revenue": "0.03", "gross_profit": "-99999999999.98"})), 1)
+    assert values(summary.read(), "avg_margin_pct") == [Decimal("-333333333333266.67")]

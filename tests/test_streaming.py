@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import bag, make_feeds, values
+from tests.rows import bag, make_feeds, shuffled_rows, values
+from tillhouse.sources import versioned
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.dimensions import staged_dimensions, stores
 
@@ -67,3 +68,36 @@ def test_a_late_notice_about_an_earlier_day_leaves_the_current_tier(spark, folde
     deliveries = (make_feeds(spark, stg_tier_changes=[notice]).tier_changes for notice in (newer, older))
     tiers = run_with_a_stop(jobs.CurrentTierStream(spark, folder), folder, *deliveries)
     assert values(tiers.drop("feed_seq")) == [(1, "Gold", "2024-02-01", 2)]
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_sales(shuffling_spark, folder):
+    job = jobs.FactStream(shuffling_spark, folder, staged_dimensions(make_feeds(shuffling_spark), keys_only=True))
+    job.write_batch(sales_of(shuffling_spark, *[{}] * 3000), 0)
+    delivery = sales_of(shuffling_spark, {"src_txn_id": 7}, {"src_txn_id": 8, "quantity": 2}, {"src_txn_id": 9000})
+    assert shuffled_rows(shuffling_spark, lambda: job.write_batch(delivery, 1))[0] < 100
+    assert job.read().count() == 3002
+
+
+def test_tier_deliveries_only_append_and_their_files_stay_few(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "TIDY_EVERY", 3)
+    job, listed = jobs.CurrentTierStream(spark, folder), []
+    for number in range(9):
+        notice = {"feed_seq": number, "src_customer_id": number % 2, "loyalty_tier": f"tier {number}"}
+        job.write_batch(make_feeds(spark, stg_tier_changes=[notice | {"effective_date": "2024-01-01"}]).tier_changes, number)
+        listed.append(set(job.table.read().inputFiles()))
+    assert listed[0] < listed[1] and max(map(len, listed)) <= 3
+    assert bag(job.read().select("customer_id", "loyalty_tier", "notices")) == bag([(0, "tier 8", 5), (1, "tier 7", 4)])
+
+
+def test_starting_a_stream_leaves_the_callers_settings_alone(spark, folder, monkeypatch):
+    job, seen = jobs.DailySalesStream(spark, folder, stores(make_feeds(spark).stores)), []
+    transform = job.transform
+
+    def noting_settings(stream):
+        seen.extend(session.conf.get("spark.sql.shuffle.partitions") for session in (spark, stream.sparkSession))
+        return transform(stream)
+
+    monkeypatch.setattr(job, "transform", noting_settings)
+    sales_of(spark, {}).write.parquet(f"{folder}/landing")
+    job.catch_up(f"{folder}/landing")
+    assert seen == ["8", "4"]

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import earliest_by
+from tillhouse.operators.id_sets import sift
 from tillhouse.operators.joins import without_known
 from tillhouse.operators.keys import dense_keys
 from tillhouse.schemas import BIGINT, DATE, INT, STG_CUSTOMERS, STG_TIER_CHANGES, TEXT, declare
 from tillhouse.sources.literal import empty
+from tillhouse.sources.revisions import RevisedTable
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.history import apply_notices, daily_notices, opening_versions
 
@@ -29,18 +31,18 @@ class CustomerHistory:
 
     A late notice can split a version, void a later one, or give effect to a notice that was
     redundant when it came. Notices are therefore kept, and the customers that a load names get
-    their versions derived afresh. A voided version stays in the table with a null ``is_current``,
-    so that sales loaded against it still find their key.
+    their versions derived afresh; no others are written. A voided version stays in the table with
+    a null ``is_current``, so that sales loaded against it find their key until they are re-keyed.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._notices = VersionedTable(spark, f"{folder}/notices", STG_TIER_CHANGES)
-        self._versions = VersionedTable(spark, f"{folder}/history", HISTORY)
+        self._versions = RevisedTable(spark, f"{folder}/history", HISTORY, "customer_key")
 
     def read(self, with_voided: bool = False) -> DataFrame:
         """The versions in force, without gaps or overlaps, and on request the voided ones too."""
-        versions = self._versions.read()
+        versions = self._versions.read().drop("revision")
         return versions if with_voided else versions.dropna(subset="is_current")
 
     def merge(self, customers: DataFrame | None = None, tier_changes: DataFrame | None = None) -> None:
@@ -49,16 +51,15 @@ class CustomerHistory:
         named = customers.select("src_customer_id")
         if tier_changes is not None:
             self._notices.append(without_known(daily_notices(tier_changes), self._notices.read(), ["feed_seq"]))
+            self._notices.tidy()
             named = named.union(tier_changes.select("src_customer_id"))
         named = named.distinct().toDF("customer_id")
 
-        stored = self._versions.read()
-        before = stored.join(named, "customer_id", "left_semi")
-        notices = self._notices.read().join(named.toDF("src_customer_id"), "src_customer_id", "left_semi")
+        before = self._versions.read(among=named)
+        ids = named.toDF("src_customer_id")
+        notices = sift(self._notices.read(), ids, ids.columns).join(ids, ids.columns, "left_semi")
         after = apply_notices(self._openings(before, customers), notices)
-        highest_key = stored.agg(F.max("customer_key")).first()[0] or 0
-        untouched = stored.join(named, "customer_id", "left_anti")
-        self._versions.replace(untouched.unionByName(self._with_keys(after, before, highest_key)))
+        self._versions.revise(self._with_keys(after, before, self._versions.highest("customer_key")))
 
     @staticmethod
     def _openings(before: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from tillhouse.functions.loads import arrived
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.id_sets import common_ids, pack
 from tillhouse.plans.audit import AuditLog
-from tillhouse.schemas import BIGINT, FACT_SALES, INT, declare
+from tillhouse.schemas import BIGINT, INT, TRACEABLE_FACT, declare
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Members
 from tillhouse.warehouse.facts import DEFAULT_KEY, arrival_order, with_fact_columns, with_keys
-from tillhouse.warehouse.storage import by_batch
+from tillhouse.warehouse.storage import FACT_ORDER, by_batch
+
+APPENDED_FACT = declare(*TRACEABLE_FACT, run_no=INT)
 
 
 def first_deliveries(sales: DataFrame) -> DataFrame:
@@ -22,6 +24,11 @@ def first_deliveries(sales: DataFrame) -> DataFrame:
     return keep_first(sales.dropna(subset="src_txn_id"), ["src_txn_id"], arrival_order())
 
 
+def fact_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """A fact that loads append to. Every sale keeps its source ids and the number of the run that brought it."""
+    return VersionedTable(spark, folder, APPENDED_FACT, "etl_batch_id", FACT_ORDER)
+
+
 class GrowingFact:
     """A fact that grows run by run, holds each transaction id once and knows up to which day it is loaded.
 
@@ -32,7 +39,7 @@ class GrowingFact:
 
     def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
         folder = f"{warehouse_dir}/facts"
-        self.table = VersionedTable(spark, f"{folder}/fact_sales", declare(*FACT_SALES, run_no=INT), "etl_batch_id")
+        self.table = fact_table(spark, f"{folder}/fact_sales")
         self._ids = VersionedTable(spark, f"{folder}/loaded_ids", declare(word=BIGINT, bits=BIGINT))
 
     @property
@@ -59,13 +66,15 @@ class GrowingFact:
         indexed = self._ids.state.get("runs", 0)
         if indexed < self.runs:
             self._ids.append(pack(self.read(after_run=indexed), "sales_key"), runs=self.runs)
+            self._ids.tidy()
         return common_ids(self._ids.read(), pack(sales, "src_txn_id"), "src_txn_id")
 
     def append(self, fact: DataFrame, mark: date) -> None:
         """Add fact rows as the next run, and move the mark."""
         run_no = self.runs + 1
-        rows = by_batch(fact.withColumn("run_no", F.lit(run_no)), "sale_date")
+        rows = by_batch(fact.withColumn("run_no", F.lit(run_no)))
         self.table.append(rows, runs=run_no, previous_mark=self.table.state.get("mark"), mark=mark.isoformat())
+        self.table.tidy()
 
     def _stored_date(self, name: str) -> date | None:
         stored = self.table.state.get(name)

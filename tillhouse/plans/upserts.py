@@ -7,8 +7,11 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import batch_id
 from tillhouse.functions.labels import first_label
 from tillhouse.operators.dedupe import keep_first, latest_by
+from tillhouse.operators.id_sets import sift
 from tillhouse.operators.keys import dense_keys
-from tillhouse.schemas import INT, STG_SALES, TEXT, declare
+from tillhouse.schemas import BIGINT, INT, STG_SALES, TEXT, declare
+from tillhouse.sources.revisions import RevisedTable, SeenIds
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Dimension
 from tillhouse.warehouse.facts import tie_break_order
@@ -21,27 +24,33 @@ class CurrentMembers:
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension, schema: StructType) -> None:
         self._dimension = dimension
         self._attributes = [name for name in schema.names if name not in (dimension.key, dimension.natural_id)]
-        self._table = VersionedTable(spark, folder, declare(*schema, merge_action=TEXT))
+        revisions = declare(*schema, merge_action=TEXT, feed_seq=BIGINT)
+        self._table = RevisedTable(spark, folder, revisions, dimension.natural_id)
 
-    def merge(self, members: DataFrame) -> None:
-        """Apply each id's last row among ``members``. New ids are numbered on from the highest key, by id."""
+    def merge(self, members: DataFrame, by_feed_order: bool = False) -> None:
+        """Apply each id's last row among ``members``. New ids are numbered on from the highest key, by id.
+
+        Only the named ids are written. ``by_feed_order`` lets a stored row stand unless the new one
+        comes after it in the feed, so that rows may be offered again in any later load.
+        """
         key, natural_id = self._dimension.key, self._dimension.natural_id
-        stored = self._table.read()
-        incoming = latest_by(members.dropna(subset=natural_id), [natural_id], key).select(natural_id, *self._attributes)
-
-        highest_key = stored.agg(F.max(key)).first()[0] or 0
-        inserted = dense_keys(incoming.join(stored, natural_id, "left_anti"), key, [natural_id], highest_key)
-        known = (
-            stored.select(key, natural_id, F.struct(*self._attributes).alias("old"))
-            .join(incoming.select(natural_id, F.struct(*self._attributes).alias("new")), natural_id, "left")
-            .withColumn("new", F.coalesce("new", "old"))
-            .selectExpr(key, natural_id, "new.*", "IF(new <=> old, 'unchanged', 'updated') AS merge_action")
-        )
-        self._table.replace(known.unionByName(inserted.withColumn("merge_action", F.lit("inserted"))))
+        attributes = F.struct(*self._attributes)
+        incoming = latest_by(members.dropna(subset=natural_id), [natural_id], key).withColumnRenamed(key, "feed_seq")
+        stored = self._table.read(among=incoming.select(natural_id))
+        stored = stored.select(natural_id, key, attributes.alias("old"), F.col("feed_seq").alias("old_seq"))
+        matched = incoming.join(stored, natural_id, "left")
+        if by_feed_order:
+            matched = matched.where("old_seq IS NULL OR old_seq < feed_seq")
+
+        action = first_label({"inserted": F.isnull(key), "unchanged": attributes.eqNullSafe(F.col("old"))}, "updated")
+        judged = matched.withColumn("merge_action", action).drop("old")
+        placed = dense_keys(judged, "next_key", [F.isnotnull(key), natural_id], self._table.highest(key))
+        self._table.revise(placed.withColumn(key, F.coalesce(key, "next_key")))
 
     def read(self) -> DataFrame:
         """The members, with what the last merge did to each as ``merge_action``."""
-        return self._table.read()
+        action = F.expr(f"IF(revision = {self._table.revision}, merge_action, 'unchanged')")
+        return self._table.read().withColumn("merge_action", action).drop("revision", "feed_seq")
 
 
 class CorrectedSales:
@@ -52,36 +61,38 @@ class CorrectedSales:
     """
 
     SCHEMA = declare(*STG_SALES, first_load=INT, last_load=INT, etl_batch_id=TEXT)
+    ORDER = ("sale_date", "src_txn_id")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = VersionedTable(spark, folder, self.SCHEMA, partition_by="etl_batch_id")
+        self._table = VersionedTable(spark, folder, self.SCHEMA, "etl_batch_id", self.ORDER)
+        self._seen = SeenIds(spark, f"{folder}/seen_ids")
 
     def merge(self, sales: DataFrame, load_no: int) -> None:
-        """Merge staged sales, rewriting only the batches that gain one or hold an earlier form of one."""
-        incoming = sales.dropna(subset="src_txn_id").withColumns(
-            {"first_load": F.lit(load_no), "last_load": F.lit(load_no), "etl_batch_id": batch_id()}
-        )
-        superseded = self._table.read().join(incoming.select("src_txn_id").distinct(), "src_txn_id", "left_semi")
-        batches = incoming.select("etl_batch_id").union(superseded.select("etl_batch_id")).distinct()
-        touched = {row.etl_batch_id for row in batches.collect()}
-
-        # After ``keep_first`` an id has at most two contenders: the incoming one and the stored one.
+        """Merge staged sales. New ids are appended; only files that hold an earlier form of an id are rewritten."""
         latest_first = [F.desc_nulls_last("etl_load_date"), *tie_break_order()]
-        ranking = Window.partitionBy("src_txn_id").orderBy(*latest_first)
-        same_id = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        merged = (
-            keep_first(incoming, ["src_txn_id"], latest_first)
-            .unionByName(self._table.read(touched))
-            .withColumns(
-                {
-                    "first_load": F.min("first_load").over(same_id),
-                    "last_load": F.max("last_load").over(same_id),
-                    "place": F.row_number().over(ranking),
-                }
-            )
-            .where("place = 1")
-        )
-        self._table.replace(by_batch(merged), touched, load_no=max(load_no, self._table.state.get("load_no", 0)))
+        latest = keep_first(sales.dropna(subset="src_txn_id").select(*STG_SALES.names), ["src_txn_id"], latest_first)
+        marks = {"first_load": F.lit(load_no), "last_load": F.lit(load_no), "etl_batch_id": batch_id()}
+        rows = latest.withColumns(marks)
+        contested = materialize(self._seen.offer(sales, "src_txn_id"), "contested-ids")
+
+        def among_contested(either: DataFrame) -> DataFrame:
+            return sift(either, contested, ["src_txn_id"]).join(contested, "src_txn_id", "left_semi")
+
+        superseded = set() if contested.isEmpty() else self._table.files_holding(among_contested)
+        if superseded:
+            # A contested id has at most two contenders: the incoming one and the stored one.
+            ranking = Window.partitionBy("src_txn_id").orderBy(*latest_first)
+            same_id = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            outcome = {
+                "first_load": F.min("first_load").over(same_id),
+                "last_load": F.max("last_load").over(same_id),
+                "place": F.row_number().over(ranking),
+            }
+            rows = rows.unionByName(self._table.read_files(superseded))
+            winners = among_contested(rows).withColumns(outcome).where("place = 1").drop("place")
+            rows = rows.join(contested, "src_txn_id", "left_anti").unionByName(winners)
+        newest = max(load_no, self._table.state.get("load_no", 0))
+        self._table.replace_files(by_batch(rows, self.ORDER), superseded, load_no=newest)
 
     def read(self) -> DataFrame:
         """The sales, with what the newest load did to each as ``merge_action``."""

@@ -1,7 +1,7 @@
 """What the streaming jobs share: a landing folder in, a versioned table out, each delivery exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,11 +20,13 @@ class StreamJob(ABC):
     feed_schema: StructType
     table_schema: StructType
     partition_by: str | None = None
+    order: Sequence[str] = ()
     output_mode = "append"
+    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.table = VersionedTable(spark, f"{folder}/table", self.table_schema, self.partition_by)
+        self.table = VersionedTable(spark, f"{folder}/table", self.table_schema, self.partition_by, self.order)
         self._checkpoint = f"{folder}/checkpoint"
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -35,14 +37,23 @@ class StreamJob(ABC):
     def merge(self, delivery: DataFrame, **state: int) -> None:
         """Apply one micro-batch to the table in a single change that records ``state``."""
 
+    def read(self) -> DataFrame:
+        """The job's result so far."""
+        return self.table.read()
+
+    def tidy(self) -> None:
+        """Keep the table's files from growing with the number of deliveries."""
+        self.table.tidy()
+
     def write_batch(self, delivery: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch unless the table already holds it."""
         if batch_id > self.table.state.get("batch_id", -1):
             self.merge(delivery, batch_id=batch_id)
+            self.tidy()
 
     def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as ``"1 minute"``, or else take what is there and stop."""
-        stream = self.spark.readStream.schema(self.feed_schema).parquet(landing_dir)
+        stream = self._own_session().readStream.schema(self.feed_schema).parquet(landing_dir)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
@@ -56,11 +67,19 @@ class StreamJob(ABC):
     def catch_up(self, landing_dir: str) -> DataFrame:
         """Process the files that landed since the last run, and return the table."""
         self.start(landing_dir).awaitTermination()
-        return self.table.read()
+        return self.read()
 
     def replay(self, feed: DataFrame, deliveries: Iterable[Column], landing_dir: str) -> DataFrame:
         """Backfill from a stored feed: land the rows of each filter in turn, catching up after each."""
         for in_delivery in deliveries:
             feed.where(in_delivery).write.mode("append").parquet(landing_dir)
             self.start(landing_dir).awaitTermination()
-        return self.table.read()
+        return self.read()
+
+    def _own_session(self) -> SparkSession:
+        """A session like the caller's, whose ``stream_settings`` no other job gets to see."""
+        session = self.spark.newSession()
+        for name, value in {**self.spark.conf.getAll, **self.stream_settings}.items():
+            if session.conf.get(name, None) != value:
+                session.conf.set(name, value)
+        return session

@@ -2,50 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, batch_id
 from tillhouse.functions.exact import total
 from tillhouse.operators.joins import lookup, without_known
+from tillhouse.plans.incremental import APPENDED_FACT
 from tillhouse.quality.checks import sale_faults
-from tillhouse.schemas import BIGINT, DATE, FACT_SALES, INT, STG_SALES, STG_TIER_CHANGES, TEXT, TOTAL, declare
+from tillhouse.schemas import BIGINT, DATE, INT, STG_SALES, STG_TIER_CHANGES, TEXT, TOTAL, declare
+from tillhouse.sources.revisions import SeenIds
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.base import StreamJob
 from tillhouse.warehouse.dimensions import STORE, Members
-from tillhouse.warehouse.facts import DEFAULT_KEY, with_fact_columns, with_keys
+from tillhouse.warehouse.facts import DEFAULT_KEY, SALE_CONTENT, with_fact_columns, with_keys, without_retries
 from tillhouse.warehouse.history import usable_notices
 from tillhouse.warehouse.star import describe
-from tillhouse.warehouse.storage import by_batch
+from tillhouse.warehouse.storage import FACT_ORDER, by_batch
 
 
 class FactStream(StreamJob):
     """Appends arriving sales to the fact, with their keys resolved and retries dropped.
 
     A retry equals a loaded sale in all but its load date, and may come any time later. Streaming
-    state would have to hold every sale ever seen, so the fact itself is the memory: it keeps the
-    source ids beside the keys, and a delivery is compared only with the months that it touches.
+    state would have to hold every sale ever seen, so the fact itself is the memory. Only a row whose
+    id is null or came before can be a retry, and only those are compared with the stored sales of
+    their days.
     """
 
     feed_schema = STG_SALES
-    table_schema = declare(*FACT_SALES, *(field for field in STG_SALES if field.name not in FACT_SALES.names))
+    table_schema = APPENDED_FACT
     partition_by = "etl_batch_id"
+    order = FACT_ORDER
 
     def __init__(
         self, spark: SparkSession, folder: str, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR
     ) -> None:
         super().__init__(spark, folder)
+        self._seen = SeenIds(spark, f"{folder}/seen_ids")
         self._dimensions = dimensions
         self._calendar = calendar
 
     def merge(self, delivery: DataFrame, **state: int) -> None:
-        content = [name for name in STG_SALES.names if name != "etl_load_date"]
-        months = {row[0] for row in delivery.select(batch_id()).distinct().collect()}
-        distinct = (
-            with_keys(delivery, self._dimensions, DEFAULT_KEY)
-            .groupBy(*content, *(dimension.key for dimension in self._dimensions))
-            .agg(F.min("etl_load_date").alias("etl_load_date"))
-        )
-        new = without_known(distinct, self.table.read(months), content, source=delivery)
-        self.table.append(by_batch(with_fact_columns(new, self._calendar), "sale_date"), **state)
+        distinct = materialize(without_retries(delivery), "delivery")
+        identified, repeated = distinct.dropna(subset="src_txn_id"), self._seen.offer(distinct, "src_txn_id")
+        suspects = identified.join(repeated, "src_txn_id", "left_semi").union(distinct.where("src_txn_id IS NULL"))
+        suspects = materialize(suspects, "possible-retries")
+        cleared = without_known(suspects, self._stored_on_days_of(suspects), SALE_CONTENT)
+        new = materialize(identified.join(repeated, "src_txn_id", "left_anti").union(cleared), "new-sales")
+
+        fact = with_fact_columns(with_keys(new, self._dimensions, DEFAULT_KEY), self._calendar)
+        self.table.append(by_batch(fact.withColumn("run_no", F.lit(state["batch_id"] + 1))), **state)
+
+    def _stored_on_days_of(self, sales: DataFrame) -> DataFrame:
+        """As a literal, the list of days reaches the scan, which skips the files of all other days."""
+        months_by_day = dict(sales.select(F.unix_date("sale_date"), batch_id()).distinct().collect())
+        days = ", ".join(["NULL", *(f"date_from_unix_date({day})" for day in months_by_day if day is not None)])
+        return self.table.read(set(months_by_day.values())).where(f"sale_date IS NULL OR sale_date IN ({days})")
 
 
 class DailySalesStream(StreamJob):
@@ -62,7 +73,9 @@ class DailySalesStream(StreamJob):
         returns=BIGINT,
     )
     output_mode = "complete"
-    state_partitions = 4
+
+    # Spark opens a state store per shuffle partition. So few rows need only a few.
+    stream_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(
         self, spark: SparkSession, folder: str, stores: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
@@ -82,16 +95,6 @@ class DailySalesStream(StreamJob):
             F.sum("return_flag").alias("returns"),
         )
 
-    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Spark opens a state store per shuffle partition, as set at the start. So few rows need only a few."""
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_partitions)
-        try:
-            return super().start(landing_dir, interval)
-        finally:
-            self.spark.conf.set(setting, usual)
-
     def write_batch(self, delivery: DataFrame, batch_id: int) -> None:
         """Complete totals can be written twice without harm, and the state only advances if they are read."""
         self.merge(delivery, batch_id=batch_id)
@@ -143,8 +146,8 @@ class QualityMonitor(StreamJob):
 class CurrentTierStream(StreamJob):
     """Keeps each customer's newest tier from notices that come late and out of order.
 
-    The table holds the date and feed position of the winning notice, so it needs no streaming state
-    beside it: a stored row competes with a delivery's notices like one of them.
+    A delivery appends one row per customer that it names, with the date and feed position of its
+    winning notice. Reading lets those rows compete, and now and then they are folded for good.
     """
 
     feed_schema = STG_TIER_CHANGES
@@ -154,10 +157,15 @@ class CurrentTierStream(StreamJob):
         notices = usable_notices(delivery).selectExpr(
             "src_customer_id AS customer_id", "loyalty_tier", "effective_date", "1L AS notices", "feed_seq"
         )
-        newest = F.max(F.struct("effective_date", "feed_seq", "loyalty_tier"))
-        merged = (
-            notices.unionByName(self.table.read())
-            .groupBy("customer_id")
-            .agg(newest.alias("newest"), F.sum("notices").alias("notices"))
-        )
-        self.table.replace(merged.select("customer_id", "newest.*", "notices"), **state)
+        self.table.append(self._fold(notices), **state)
+
+    def read(self) -> DataFrame:
+        return self._fold(self.table.read())
+
+    def tidy(self) -> None:
+        self.table.tidy(self.read)
+
+    def _fold(self, notices: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("effective_date", "feed_seq", "loyalty_tier")).alias("newest")
+        folded = notices.groupBy("customer_id").agg(newest, F.sum("notices").alias("notices"))
+        return folded.select("customer_id", "newest.*", "notices").select(*self.table_schema.names)
