@@ -1,13 +1,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import bag, make_feeds, values
 from tests.stops import stopped_before_publishing
 from tillhouse.analytics.customers import customer_segments
+from tillhouse.analytics.kpis import executive_kpis
+from tillhouse.plans import queries
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
-from tillhouse.plans.queries import nightly_warehouse_refresh
 from tillhouse.plans.strict_load import QualityGateError
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.staging.till import cleanse_lines
@@ -44,12 +46,11 @@ def test_two_nights_with_a_stop_after_every_change(spark, folder):
     NightlyRefresh(feeds, warehouse, FIRST_NIGHT).run()
     assert sorted(values(warehouse.fact.read(), "sales_key")) == [1, 10]
 
-    changing = ["merge_customer_history", "merge_dimensions", "load_sales", "refresh_aggregates", "audit_and_close"]
-    for stage in changing:
+    for stage in ["merge_customer", "merge_dimensions", "repair_keys", "load_sales", "refresh_aggregates", "audit"]:
         with stopped_before_publishing(f"stages/{stage}"):
             NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
     log = NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
-    assert values(log, "attempt") == [1, 1, 1, 1, 2, 3, 4, 5, 6]
+    assert values(log, "attempt") == [1, 1, 1, 1, 2, 3, 4, 5, 6, 7]
     assert bag(NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()) == bag(log)
 
     credited = warehouse.star().sales("loyalty_tier")
@@ -81,11 +82,85 @@ def test_a_refused_night_changes_nothing_and_the_next_takes_its_sales_along(spar
     assert audited(spark, folder) == [("2024-03-16", 2, 0, "FAILED"), ("2024-03-17", 2, 2, "SUCCESS")]
 
 
-def test_the_replayed_nights_load_every_transaction_of_feed_and_tills_once(spark, small_dir):
-    log = nightly_warehouse_refresh(spark, small_dir)
+def test_an_unreadable_file_is_quarantined_fails_the_gate_and_loads_when_sent_again(spark, folder):
+    good = [till_line(FIRST_NIGHT, txn_id) for txn_id in range(10, 15)]
+    # Corrupted on purpose, as by a till that is set to the wrong separator.
+    broken = [line | {"raw_line": line["raw_line"].replace(b",", b";")} for line in good]
+    warehouse = LiveWarehouse(spark, folder)
+    with pytest.raises(QualityGateError, match="unreadable_till_lines"):
+        NightlyRefresh(make_feeds(spark, pos_export_lines=broken), warehouse, FIRST_NIGHT).run()
+    assert sorted(map(bytes, values(warehouse.tills.quarantine.read(), "raw_line"))) == [b["raw_line"] for b in broken]
+    assert warehouse.tills.taken.read().isEmpty()
+
+    others = [till_line("other", txn_id) for txn_id in range(20, 30)]
+    lines = [*broken, *good, *others, broken[0] | {"file_name": "small.csv"}]
+    NightlyRefresh(make_feeds(spark, pos_export_lines=lines), warehouse, FIRST_NIGHT).run()
+    assert sorted(values(warehouse.fact.read(), "sales_key")) == [1, *range(10, 15), *range(20, 30)]
+    assert warehouse.tills.quarantine.read().count() == 6
+    assert "small.csv" not in values(warehouse.tills.taken.read(), "file_name")
+    assert audited(spark, folder) == [("2024-03-16", 6, 0, "FAILED"), ("2024-03-16", 22, 16, "PARTIAL")]
+    with pytest.raises(ValueError, match="never finished"):
+        NightlyRefresh(make_feeds(spark), warehouse, date(2024, 3, 15)).run()
+
+
+def test_files_wait_for_their_logged_arrival_and_later_lines_of_a_taken_file_are_read(spark, folder):
+    lines = [till_line(FIRST_NIGHT, 10), till_line("2024-03-01", 11), till_line(FIRST_NIGHT, 12)]
+    log = [{"file_name": "till_2024-03-01.csv", "arrival_date": SECOND_NIGHT}]
+    tills = LiveWarehouse(spark, folder).tills
+    for night, sent, expected in [(FIRST_NIGHT, lines[:2], [10]), (SECOND_NIGHT, lines, [11, 12])]:
+        feeds = make_feeds(spark, pos_export_lines=sent, pos_file_arrivals=log)
+        delivery = tills.screen(feeds, night, f"{folder}/{night}")
+        assert sorted(values(delivery.lines, "src_txn_id")) == expected
+        tills.close(delivery, night)
+
+
+def test_conflicting_repeats_fail_the_gate_while_exact_retries_do_not_count(spark, folder):
+    feeds = make_feeds(spark, stg_sales=[{"src_txn_id": 1, "quantity": units} for units in range(50)] * 2)
+    with pytest.raises(QualityGateError) as refusal:
+        NightlyRefresh(feeds, LiveWarehouse(spark, folder), FIRST_NIGHT).run()
+    failed = refusal.value.verdicts.where("NOT passed")
+    assert values(failed, "check_name", "violations", "rows_checked") == [("duplicate_txn_id", 49, 50)]
+
+
+def test_late_members_and_notices_reach_loaded_sales_also_after_a_stop(spark, folder):
+    late = {"etl_load_date": SECOND_NIGHT}
+    feeds = make_feeds(
+        spark,
+        stg_sales=[{"sale_date": "2022-01-01"}, {"sale_date": "2023-01-01", "src_product_id": 2}, {}],
+        stg_products=[{}, late | {"src_product_id": 2}],
+        stg_tier_changes=[late | {"loyalty_tier": "Gold", "effective_date": "2024-01-01"}],
+    )
+    warehouse = LiveWarehouse(spark, folder)
+    NightlyRefresh(feeds, warehouse, FIRST_NIGHT).run()
+    loaded, listed = bag(warehouse.fact.read()), set(warehouse.fact.read().inputFiles())
+    with stopped_before_publishing("fact_sales/versions"):
+        NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run()
+    assert bag(warehouse.fact.read()) == loaded
+
+    NightlyRefresh(feeds, warehouse, SECOND_NIGHT).run(stop_after="repair_keys")
+    credited = values(warehouse.star().sales("loyalty_tier"), "sales_key", "loyalty_tier", "product_key")
+    assert sorted(credited) == [(1, "Silver", 1), (2, "Silver", 2), (3, "Gold", 1)]
+    assert len(listed & set(warehouse.fact.read().inputFiles())) == 1
+    assert values(executive_kpis(warehouse.star()), "unique_customers") == [1]
+
+
+def test_the_replayed_nights_load_every_transaction_once_and_agree_with_their_dimensions(
+    spark, small_dir, folder, monkeypatch
+):
+    monkeypatch.setattr(queries, "new_folder", lambda *_: folder)
+    log = queries.nightly_warehouse_refresh(spark, small_dir)
     feeds = read_feeds(spark, small_dir)
     ids = {*values(feeds.sales, "src_txn_id"), *values(cleanse_lines(feeds.till_lines), "src_txn_id")} - {None}
-    assert values(log, "status") == ["SUCCESS"] * 18
+    assert values(log, "status") == ["SUCCESS"] * 20
     assert sum(values(log.where("stage = 'load_sales'"), "result_rows")) == len(ids)
     *_, versions = values(log.where("stage = 'merge_customer_history'"), "result_rows")
     assert versions == tier_history(feeds.customers, feeds.tier_changes).count()
+
+    warehouse, listed = LiveWarehouse(spark, folder), set(values(feeds.products, "src_product_id")) - {None}
+    history = warehouse.tiers.read().groupBy("customer_id").agg(F.collect_list(F.struct("*")))
+    history = dict(history.collect())
+    for sale in warehouse.fact.read().collect():
+        own = history.get(sale.src_customer_id, []) if sale.sale_date else []
+        valid = [version.customer_key for version in own if version.scd_start_date <= sale.sale_date < version.scd_end_date]
+        assert [sale.customer_key] == (valid or [None])
+        assert (sale.product_key is not None) == (sale.src_product_id in listed)

@@ -27,7 +27,8 @@ class AuditLog:
     """A warehouse's audit log. Open it when the run starts: durations are measured from then."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
-        self._journal = Journal(spark, f"{warehouse_dir}/etl_audit_log", AUDIT_LOG)
+        self.folder = f"{warehouse_dir}/etl_audit_log"
+        self._journal = Journal(spark, self.folder, AUDIT_LOG)
         self._opened = time.monotonic()
 
     def has(self, run_name: str) -> bool:
@@ -43,7 +44,7 @@ class AuditLog:
         succeeded: bool = True,
         error: str | None = None,
     ) -> None:
-        """Append a load of the fact under the next ``log_id``."""
+        """Append a load of the fact under the next ``log_id``. One that loaded rows despite an error is partial."""
         log_id = len(self._journal.names()) + 1
         entry = {
             "log_id": log_id,
@@ -53,7 +54,7 @@ class AuditLog:
             "records_extracted": extracted,
             "records_loaded": loaded,
             "records_rejected": extracted - loaded,
-            "status": "SUCCESS" if succeeded and error is None else "FAILED",
+            "status": "SUCCESS" if succeeded and error is None else "PARTIAL" if loaded else "FAILED",
             "error_message": error,
             "duration_seconds": round(time.monotonic() - self._opened),
         }

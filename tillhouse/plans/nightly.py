@@ -3,37 +3,48 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day
 from tillhouse.functions.loads import arrived
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.id_sets import sift
 from tillhouse.operators.parallel import for_each
+from tillhouse.operators.totals import Distinct
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.incremental import GrowingFact, first_deliveries
 from tillhouse.plans.run_log import RunLog
-from tillhouse.plans.strict_load import enforce_gate
+from tillhouse.plans.strict_load import QualityGateError, enforce_gate
 from tillhouse.plans.upserts import CurrentMembers
 from tillhouse.quality import checks
 from tillhouse.quality.profile import estimated_profile
-from tillhouse.schemas import DATE, STAR, STG_SALES, TEXT, conform, declare
+from tillhouse.schemas import STAR, STG_SALES, conform
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.scratch import materialize, store
-from tillhouse.sources.versioned import VersionedTable
-from tillhouse.staging.till import stage_cleansed
+from tillhouse.sources.versioned import FILE
+from tillhouse.staging.intake import TillDelivery, TillIntake
+from tillhouse.staging.till import LOADED
 from tillhouse.warehouse import dimensions as dims
-from tillhouse.warehouse.facts import with_fact_columns, with_keys
+from tillhouse.warehouse.facts import with_fact_columns, with_keys, without_retries
 from tillhouse.warehouse.history import with_version_at_sale
 from tillhouse.warehouse.star import Star
-from tillhouse.warehouse.storage import table_path, write_table
+from tillhouse.warehouse.storage import by_batch, table_path, write_table
 
 # A night is small and its shares vary, so its gate is meant to catch a broken feed, not a noisy one.
 NIGHTLY_TOLERANCE = Decimal("0.10")
 
-_TAKEN_FILES = declare(file_name=TEXT, taken_on=DATE)
+_KEYS = [dimension.key for dimension in dims.FED_DIMENSIONS]
+
+
+class _VersionedStar(Star):
+    """A star in which one customer has a key per tier version, and is still counted once."""
+
+    def distinct_members(self, dimension: dims.Dimension, sales: DataFrame) -> Distinct:
+        if dimension == dims.CUSTOMER:
+            return Distinct("nvl2(customer_key, src_customer_id, NULL)")
+        return super().distinct_members(dimension, sales)
 
 
 class LiveWarehouse:
@@ -49,19 +60,19 @@ class LiveWarehouse:
             for dimension in dims.FED_DIMENSIONS
         }
         self.daily_sales = DailySummary(spark, f"{folder}/analytics/daily_sales")
-        self.taken_files = VersionedTable(spark, f"{folder}/staging/taken_files", _TAKEN_FILES)
+        self.tills = TillIntake(spark, f"{folder}/staging")
 
     @property
     def last_night(self) -> date | None:
         """The last night whose refresh finished."""
-        stored = self.taken_files.state.get("night")
+        stored = self.tills.taken.state.get("night")
         return date.fromisoformat(stored) if stored else None
 
     def star(self) -> Star:
         """The tables as a star for the reports.
 
         A customer row is a tier version with the customer's latest other attributes. Reports thus
-        credit sales to the tier held when buying, and count a customer once per version.
+        credit sales to the tier held when buying, while they count customers as people.
         """
         tables = {dimension.table: members.read() for dimension, members in self.members.items()}
         versions = self.tiers.read(with_voided=True)
@@ -69,17 +80,45 @@ class LiveWarehouse:
         tables |= {
             "dim_customer": versions.join(attributes, "customer_id", "left"),
             "dim_date": self._spark.read.parquet(table_path(self.folder, "dim_date")),
-            "fact_sales": self.fact.read(),
         }
-        return Star({name: conform(tables[name], schema) for name, schema in STAR.items()})
+        dimensions = {name: conform(rows, STAR[name]) for name, rows in tables.items()}
+        return _VersionedStar(dimensions | {"fact_sales": self.fact.read()})
+
+    def with_keys(self, sales: DataFrame) -> DataFrame:
+        """Give sales their members' keys and the customer version valid on their date; null where none matches."""
+        others = {dimension: own.read() for dimension, own in self.members.items() if dimension != dims.CUSTOMER}
+        return with_version_at_sale(with_keys(sales.drop(*_KEYS), others), self.tiers.read(), "customer_key")
+
+    def repair_keys(self, customer_ids: DataFrame) -> int:
+        """Re-key the loaded sales whose member came late, and those that these customers' versions now contradict.
+
+        Only files in which a key changes are rewritten, all in one step. Returns how many those are.
+        """
+        unresolved = " OR ".join(
+            f"{d.key} IS NULL AND {d.sale_column} IS NOT NULL" for d in dims.FED_DIMENSIONS if d != dims.CUSTOMER
+        )
+
+        def stale(fact: DataFrame) -> DataFrame:
+            doubtful = fact.where(unresolved).union(sift(fact, customer_ids, ["src_customer_id"]))
+            ids = (dimension.sale_column for dimension in dims.FED_DIMENSIONS)
+            doubtful = materialize(doubtful.select(FILE, "sale_date", *ids, F.struct(*_KEYS).alias("old")), "doubtful")
+            return self.with_keys(doubtful).where(~F.col("old").eqNullSafe(F.struct(*_KEYS)))
+
+        table = self.fact.table
+        if names := table.files_holding(stale):
+            table.replace_files(by_batch(self.with_keys(table.read_files(names))), names)
+        return len(names)
 
 
 class NightlyRefresh:
     """One night's refresh of a :class:`LiveWarehouse`.
 
-    No table changes before the gate has passed, and every later stage ignores what it already
-    holds. So a stopped night can be resumed, or simply left for the next night to take along. Rows
-    without a load date cannot be placed in time and are offered every night.
+    Until the gate has passed, nothing changes but the quarantine and the logs, and every later stage
+    ignores what it already holds. So a stopped night can be resumed, or simply left for the next night
+    to take along. Rows without a load date cannot be placed in time and are offered every night.
+
+    A till file that is mostly unreadable is refused by itself, and the audit log then calls the night
+    partial. If too many of all till lines are unreadable, the gate refuses the whole night.
     """
 
     def __init__(
@@ -95,6 +134,7 @@ class NightlyRefresh:
         self._night = night
         self._tolerance = tolerance
         self._calendar = calendar
+        self._run_name = f"night-{night}"
         self._folder = f"{warehouse.folder}/nights/{night}"
         self._log = RunLog(feeds.spark, f"{self._folder}/run_log")
         self._audit = AuditLog(feeds.spark, warehouse.folder)
@@ -102,40 +142,46 @@ class NightlyRefresh:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished stages and return :meth:`log`. Raises ``QualityGateError`` if the gate fails."""
         last_night = self._warehouse.last_night
-        if last_night is None or last_night <= self._night:
-            stages = {
-                "cleanse_till_files": self._cleanse_till_files,
-                "stage_sales": self._stage_sales,
-                "profile_sales": self._profile_sales,
-                "gate": self._gate,
-                "merge_customer_history": self._merge_customer_history,
-                "merge_dimensions": self._merge_dimensions,
-                "load_sales": self._load_sales,
-                "refresh_aggregates": self._refresh_aggregates,
-                "audit_and_close": self._audit_and_close,
-            }
-            self._log.resume(stages, stop_after)
+        if last_night and last_night > self._night:
+            if self._audit.has(self._run_name):
+                return self.log()
+            raise ValueError(f"The night of {self._night} never finished, and that of {last_night} took its rows along")
+        stages = {
+            "cleanse_till_files": self._cleanse_till_files,
+            "stage_sales": self._stage_sales,
+            "profile_sales": self._profile_sales,
+            "gate": self._gate,
+            "merge_customer_history": self._merge_customer_history,
+            "merge_dimensions": self._merge_dimensions,
+            "repair_keys": self._repair_keys,
+            "load_sales": self._load_sales,
+            "refresh_aggregates": self._refresh_aggregates,
+            "audit_and_close": self._audit_and_close,
+        }
+        self._log.resume(stages, stop_after)
         return self.log()
 
     def log(self) -> DataFrame:
-        """The night's stages so far, each with the number of rows that it left."""
+        """The night's stages so far, each with the number of rows that it left, or of files that it repaired."""
         return self._log.read().select(day(self._night).alias("night"), "*")
 
-    def _arrived_since(self, last_night: date | None) -> Column:
-        return arrived(last_night, self._night) | F.isnull("etl_load_date")
-
-    def _known_by_now(self) -> Feeds:
-        """The feeds without the rows that arrive after this night. The promotion list is undated."""
+    def _arrivals(self, since: date | None) -> Feeds:
+        """The rows of the feeds that arrived after one night and by this one. The promotion list is undated."""
 
         def load(name: str) -> DataFrame:
-            rows = self._feeds.table(name)
-            return rows.where(self._arrived_since(None)) if "etl_load_date" in rows.columns else rows
+            rows, is_due = self._feeds.table(name), arrived(since, self._night) | F.isnull("etl_load_date")
+            return rows.where(is_due) if "etl_load_date" in rows.columns else rows
 
         return Feeds(self._feeds.spark, load)
 
-    def _delivered_sales(self) -> DataFrame:
-        fed = self._feeds.sales.where(self._arrived_since(self._warehouse.last_night)).select(*STG_SALES.names)
-        return fed.unionByName(read_feeds(self._feeds.spark, f"{self._folder}/till").sales)
+    def _new(self) -> Feeds:
+        return self._arrivals(self._warehouse.last_night)
+
+    def _till_delivery(self) -> TillDelivery:
+        return TillDelivery(self._feeds.spark, f"{self._folder}/till")
+
+    def _extracted(self) -> int:
+        return self._new().sales.count() + self._till_delivery().lines.count()
 
     def _staged_sales(self) -> DataFrame:
         return read_feeds(self._feeds.spark, self._folder).sales
@@ -144,53 +190,60 @@ class NightlyRefresh:
         return self._warehouse.fact.read(after_run=self._warehouse.fact.runs - 1)
 
     def _cleanse_till_files(self) -> int:
-        """Takes the files not taken yet. One whose name holds a later date waits for that night."""
-        lines = self._feeds.till_lines
-        named_for = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-        due = lines.select("file_name").distinct().where(F.coalesce(named_for <= day(self._night), F.lit(True)))
-        new = due.join(self._warehouse.taken_files.read(), "file_name", "left_anti")
-        taken = store(new.withColumn("taken_on", day(self._night)), f"{self._folder}/till/files.parquet")
-        return stage_cleansed(lookup(lines, {"file_name": taken}).dropna(), f"{self._folder}/till").count()
+        return self._warehouse.tills.screen(self._feeds, self._night, f"{self._folder}/till").lines.count()
 
     def _stage_sales(self) -> int:
-        """Retries are routine and are dropped here. Sales without an id stay, for the gate to count."""
-        delivered = self._delivered_sales()
-        staged = first_deliveries(delivered).unionByName(delivered.where("src_txn_id IS NULL"))
+        """Exact retries are routine and are dropped here. Conflicting repeats and null ids stay for the gate."""
+        from_tills = self._till_delivery().lines.where(F.col("status") == LOADED)
+        delivered = self._new().sales.select(*STG_SALES.names).union(from_tills.select(*STG_SALES.names))
+        staged = without_retries(delivered.dropna(subset="src_txn_id")).union(delivered.where("src_txn_id IS NULL"))
         return store(staged, f"{self._folder}/stg_sales.parquet").count()
 
     def _profile_sales(self) -> int:
         return store(estimated_profile(self._staged_sales()), f"{self._folder}/profile.parquet").count()
 
     def _gate(self) -> int:
-        verdicts = checks.gate(self._staged_sales(), self._known_by_now().customers, self._tolerance, self._calendar)
-        return enforce_gate(verdicts, f"{self._folder}/gate.parquet", self._audit, self._night).count()
+        if self._log.has_failed("gate"):
+            # What was refused may have been sent again since.
+            for stage in (self._cleanse_till_files, self._stage_sales, self._profile_sales):
+                stage()
+        tills, customers = self._till_delivery(), self._arrivals(None).customers
+        verdicts = checks.gate(self._staged_sales(), customers, self._tolerance, self._calendar, [tills.check()])
+        try:
+            passed = enforce_gate(verdicts, f"{self._folder}/gate.parquet", self._audit, self._night, self._extracted())
+        except QualityGateError:
+            self._warehouse.tills.hold_back(tills, self._night)
+            raise
+        return passed.count()
 
     def _merge_customer_history(self) -> int:
-        is_new = self._arrived_since(self._warehouse.last_night)
-        self._warehouse.tiers.merge(self._feeds.customers.where(is_new), self._feeds.tier_changes.where(is_new))
+        self._warehouse.tiers.merge(self._new().customers, self._new().tier_changes)
         return self._warehouse.tiers.read().count()
 
     def _merge_dimensions(self) -> int:
-        known = self._known_by_now()
+        new = self._new()
 
         def merge(dimension: dims.Dimension) -> int:
-            members = dims.staged_members(known, dimension, self._calendar)
+            members = dims.staged_members(new, dimension, self._calendar)
             if dimension == dims.DATE:
                 return write_table(members, self._warehouse.folder, dimension.table).count()
-            self._warehouse.members[dimension].merge(members)
-            return self._warehouse.members[dimension].read().count()
+            self._warehouse.members[dimension].merge(members, by_feed_order=True)
+            return members.count()
 
         return sum(for_each(self._feeds.spark, [dims.DATE, *self._warehouse.members], merge).values())
 
+    def _repair_keys(self) -> int:
+        customers, notices = (rows.select("src_customer_id") for rows in (self._new().customers, self._new().tier_changes))
+        return self._warehouse.repair_keys(customers.union(notices))
+
     def _load_sales(self) -> int:
-        """Each new sale gets the customer version valid on its date. Keys that match nothing stay null."""
+        """Each new id loads once, in its earliest form. Keys that match nothing stay null until they are repaired."""
         fact = self._warehouse.fact
         if fact.mark != self._night:
-            staged = self._staged_sales().dropna(subset="src_txn_id")
-            others = {d: members.read() for d, members in self._warehouse.members.items() if d != dims.CUSTOMER}
-            new = with_keys(staged, others).join(fact.loaded_ids(staged), "src_txn_id", "left_anti")
-            credited = with_version_at_sale(materialize(new, "new-sales"), self._warehouse.tiers.read(), "customer_key")
-            fact.append(with_fact_columns(credited, self._calendar), self._night)
+            staged = self._staged_sales()
+            new = first_deliveries(staged).join(fact.loaded_ids(staged), "src_txn_id", "left_anti")
+            keyed = self._warehouse.with_keys(materialize(new, "new-sales"))
+            fact.append(with_fact_columns(keyed, self._calendar), self._night)
         return self._loaded_tonight().count()
 
     def _refresh_aggregates(self) -> int:
@@ -200,9 +253,11 @@ class NightlyRefresh:
 
     def _audit_and_close(self) -> int:
         """Recording the files as taken is the last change, and also marks the night as finished."""
-        if not self._audit.has(run_name := f"night-{self._night}"):
-            self._audit.record(run_name, self._night, self._delivered_sales().count(), self._loaded_tonight().count())
+        tills = self._till_delivery()
+        if not self._audit.has(self._run_name):
+            refused, example = tills.files.where("NOT passed").agg(F.count("*"), F.min("file_name")).first()
+            error = f"Refused till files: {refused}, such as {example}" if refused else None
+            self._audit.record(self._run_name, self._night, self._extracted(), self._loaded_tonight().count(), error=error)
         if self._warehouse.last_night != self._night:
-            taken = self._feeds.spark.read.schema(_TAKEN_FILES).parquet(f"{self._folder}/till/files.parquet")
-            self._warehouse.taken_files.append(taken, night=self._night.isoformat())
+            self._warehouse.tills.close(tills, self._night)
         return self._audit.read().count()

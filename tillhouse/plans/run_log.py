@@ -45,6 +45,10 @@ class RunLog:
                 raise
             self._stages.append(name, entry | {"status": "SUCCESS", "result_rows": result_rows})
 
+    def has_failed(self, stage: str) -> bool:
+        """Whether an earlier attempt ended with an error in this stage."""
+        return any(name.startswith(f"{stage}-failed-") for name in self._stages.names())
+
     def read(self) -> DataFrame:
         """One row per finished stage and per failure."""
         return self._stages.read().orderBy("stage_no", "attempt")

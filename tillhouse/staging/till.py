@@ -43,11 +43,20 @@ def _with_sale(texts: DataFrame) -> DataFrame:
     return texts.withColumn("sale", F.explode_outer(F.array(values)))
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """All but headers and empty lines, with their decoded ``line``."""
+    decoded = lines.withColumn("line", fields.line_text(F.col("raw_line")))
+    return decoded.where(~F.col("line").rlike(rf"\A(\z|{STG_SALES.names[0]})"))
+
+
+def _repaired(decoded: DataFrame) -> DataFrame:
+    texts = _with_fields(decoded, fields.tidy)
+    return _with_sale(texts.withColumns({c.name: fields.standard_form(F.col(c.name), c.dataType) for c in STG_SALES}))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line but headers and empty ones, with a ``status`` and, if it is ``loaded``, its values."""
-    decoded = lines.withColumn("line", fields.line_text(F.col("raw_line")))
-    data_lines = decoded.where(~F.col("line").rlike(rf"\A(\z|{STG_SALES.names[0]})"))
-    parsed = _with_sale(_with_fields(data_lines, lambda text: F.when(text != "", text)))
+    parsed = _with_sale(_with_fields(_data_lines(lines), lambda text: F.when(text != "", text)))
     faults = {
         "bad_encoding": ~F.is_valid_utf8(F.col("raw_line").cast("string")),
         "bad_shape": ~F.col("is_record"),
@@ -78,15 +87,19 @@ def land_lines(lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Every line but headers and empty ones, with its repaired values and a ``status`` that says if it is usable."""
+    faults = {"bad_shape": ~F.col("is_record"), "no_id": F.isnull("sale.src_txn_id")}
+    return _repaired(_data_lines(lines)).select(*lines.columns, first_label(faults, LOADED).alias("status"), "sale.*")
+
+
 def cleanse_lines(lines: DataFrame) -> DataFrame:
     """One repaired sale per transaction id: its first line, that ``line_id`` and how many ``copies`` came.
 
     Values beyond repair become null. Lines that are no record or have no id are dropped.
     """
-    texts = _with_fields(lines.withColumn("line", fields.line_text(F.col("raw_line"))), fields.tidy)
-    standard = texts.withColumns({c.name: fields.standard_form(F.col(c.name), c.dataType) for c in STG_SALES})
     return (
-        _with_sale(standard)
+        _repaired(lines.withColumn("line", fields.line_text(F.col("raw_line"))))
         .where("sale.src_txn_id IS NOT NULL")
         .groupBy("sale.src_txn_id")
         .agg(F.min_by("sale", "line_id").alias("sale"), F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
