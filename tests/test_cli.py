@@ -1,7 +1,9 @@
 import pytest
+from pyspark.errors import ParseException
 
 from tests.rows import values, write_feeds
 from tillhouse import cli, registry
+from tillhouse.analytics.questions import REPORTS
 from tillhouse.warehouse.storage import read_star
 
 
@@ -28,6 +30,26 @@ def test_a_build_and_a_reload_follow_the_given_calendar(spark, tmp_path, folder)
     assert values(read_star(spark, folder).sales("month_name"), "month_name") == ["February"] * 2
 
 
+def test_a_built_star_answers_reports_and_sql_and_nothing_else(spark, tmp_path, folder, capsys):
+    cli.main(["build", "--feeds", write_feeds(tmp_path), "--warehouse", folder, "--formats", "parquet"])
+    write_feeds(tmp_path, stg_sales=[], stg_stores=[])
+    for question in (["--name", "top_stores"], ["--sql", "SELECT * FROM fact_sales JOIN dim_store USING (store_key)"]):
+        assert cli.main(["query", "--warehouse", folder, *question]) == 0
+        assert "Main Street" in capsys.readouterr().out
+    assert REPORTS.keys() <= registry.queries().keys()
+    with pytest.raises(ValueError, match="no report dq_gate"):
+        cli.main(["query", "--warehouse", folder, "--name", "dq_gate"])
+    with pytest.raises(ParseException):
+        cli.main(["query", "--warehouse", folder, "--sql", "INSERT INTO dim_store SELECT * FROM dim_store"])
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--name", "top_stores"])
+
+
+def test_loading_beyond_the_calendar_gives_a_warning(spark, tmp_path, folder, capsys):
+    cli.main(["increment", "--feeds", write_feeds(tmp_path), "--warehouse", folder, "--through", "2026-01-01"])
+    assert "extend --calendar" in capsys.readouterr().err
+
+
 def test_a_failed_gate_shows_in_the_exit_status(spark, tmp_path, folder, capsys):
     feeds = write_feeds(tmp_path, stg_sales=[{"src_txn_id": None}])
     assert cli.main(["gated-load", "--feeds", feeds, "--warehouse", folder]) == cli.GATE_FAILED

@@ -17,6 +17,7 @@ from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_load
+from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.warehouse.storage import read_star
 
@@ -96,6 +97,16 @@ def test_catalog_views_match_sql_and_follow_their_tables(spark, odd_dir, folder)
     assert units_sold() == before + 5
 
 
+def test_the_strict_load_fills_the_catalog_and_its_audit_log_is_a_table(spark, odd_dir):
+    first, second = sorted(queries.strict_catalog_load(spark, odd_dir).collect())
+    loaded = expected(odd_dir, "fact_sales_strict")
+    assert bag(spark.table("facts.fact_sales").select(*FACT_SALES.names)) == loaded
+    assert (first.batch_id, first.status, first.view_transactions) == ("BATCH_2024-01-01", "SUCCESS", None)
+    assert 0 < first.records_loaded < second.records_loaded == second.view_transactions == loaded.total()
+    assert values(spark.sql("SELECT log_id FROM audit.etl_audit_log ORDER BY 1"), "log_id") == [1, 2]
+    assert Catalog(spark).objects().count() == 13
+
+
 def test_the_suite_stores_each_answer_as_it_is_when_asked_alone(spark, odd_dir, folder):
     for name in values(reports.run_analytics_suite(read_feeds(spark, odd_dir), folder), "result_name"):
         assert bag(spark.read.parquet(f"{folder}/analytics/{name}.parquet")) == expected(odd_dir, name), name

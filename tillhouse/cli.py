@@ -10,19 +10,22 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import registry
+from tillhouse.analytics.questions import answer_report, answer_sql
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.plans import reports
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.batch_reload import reload_batches
 from tillhouse.plans.catalog import set_up_catalog
+from tillhouse.plans.compaction import compact_fact
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import load_increment
 from tillhouse.plans.nightly import NIGHTLY_TOLERANCE, LiveWarehouse, NightlyRefresh
-from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_load
+from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_catalog_load, run_strict_load
 from tillhouse.quality.checks import DEFAULT_TOLERANCE
 from tillhouse.session import start_session
 from tillhouse.sources.feeds import read_feeds
+from tillhouse.sources.versioned import SMALL_FILE_BYTES
 from tillhouse.staging import till
 from tillhouse.streaming import jobs
 from tillhouse.warehouse.dimensions import staged_dimensions, stores
@@ -31,9 +34,25 @@ from tillhouse.warehouse.storage import FORMATS, read_star
 GATE_FAILED = 3
 
 
-def query(spark: SparkSession, name: str, feeds: str, save_to: str | None = None) -> DataFrame:
-    """Run a ready-made query on a folder of feeds."""
-    result = registry.queries()[name](spark, feeds)
+class UsageError(ValueError):
+    """The options of a command do not go together."""
+
+
+def query(
+    spark: SparkSession,
+    name: str | None = None,
+    sql: str | None = None,
+    feeds: str | None = None,
+    warehouse: str | None = None,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Run a ready-made query on a folder of feeds, or ask a built star for a report or in SQL."""
+    if bool(name) == bool(sql) or bool(feeds) == bool(warehouse) or (sql and feeds):
+        raise UsageError("query takes --name with either --feeds or --warehouse, or --sql with --warehouse")
+    if feeds:
+        result = registry.queries()[name](spark, feeds)
+    else:
+        result = answer_sql(spark, warehouse, sql) if sql else answer_report(spark, warehouse, name)
     if save_to is None:
         return result
     result.write.parquet(save_to)
@@ -79,6 +98,13 @@ def catalog(spark: SparkSession, feeds: str, warehouse: str, calendar: Calendar,
     return set_up_catalog(read_feeds(spark, feeds), warehouse, prefix, calendar)
 
 
+def strict_catalog(
+    spark: SparkSession, feeds: str, warehouse: str, calendar: Calendar, run_date: date, prefix: str = ""
+) -> DataFrame:
+    """Run the strict load into the catalog's tables, with its audit log as a table."""
+    return run_strict_catalog_load(read_feeds(spark, feeds), warehouse, run_date, prefix, calendar)
+
+
 def increment(spark: SparkSession, feeds: str, warehouse: str, calendar: Calendar, through: date) -> DataFrame:
     """Append the sales that arrived since the last run."""
     staged = read_feeds(spark, feeds)
@@ -95,6 +121,11 @@ def reload(
     return reload_batches(read_feeds(spark, feeds).sales, dimensions, warehouse, batches, run_date, calendar)
 
 
+def compact(spark: SparkSession, fact: str, small_mb: int = SMALL_FILE_BYTES >> 20) -> DataFrame:
+    """Merge the small files of a fact that loads were appended to."""
+    return compact_fact(spark, fact, small_mb << 20)
+
+
 def nightly(
     spark: SparkSession,
     feeds: str,
@@ -150,7 +181,7 @@ def stream(
         "tiers": lambda: jobs.CurrentTierStream(spark, output),
     }[job]()
     follower.start(landing, interval).awaitTermination()
-    return follower.table.read()
+    return follower.read()
 
 
 COMMANDS = (
@@ -161,8 +192,10 @@ COMMANDS = (
     strict_load,
     gated_load,
     catalog,
+    strict_catalog,
     increment,
     reload,
+    compact,
     nightly,
     suite,
     summaries,
@@ -182,6 +215,9 @@ def _options() -> dict[str, dict[str, object]]:
     today = date.today()
     return {
         "name": {"choices": registry.queries(), "metavar": "NAME", "help": "a query from the list command"},
+        "sql": {"help": "a query over fact_sales and the five dim_ tables"},
+        "fact": {"help": "the fact's folder: WAREHOUSE/facts/fact_sales, or OUTPUT/table of the fact stream"},
+        "small_mb": {"type": int, "help": "files below this size are merged (default %(default)s)"},
         "job": {"choices": ("fact", "daily-sales", "quality", "tiers")},
         "feeds": {"help": "folder with the feeds, as <name>.parquet or <name>.csv"},
         "warehouse": {"help": "the warehouse's folder"},
@@ -231,8 +267,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     rows = options.pop("show")
+    if "through" in options and options["through"] > (calendar := options["calendar"]).last_day:
+        warning = f"Sales after {calendar.last_day} will be booked on {calendar.first_day}; extend --calendar"
+        print(warning, file=sys.stderr)
     try:
         command(start_session(), **options).show(rows, truncate=False)
+    except UsageError as error:
+        _parser().error(str(error))
     except QualityGateError as refusal:
         refusal.verdicts.show(truncate=False)
         print(refusal, file=sys.stderr)

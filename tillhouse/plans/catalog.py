@@ -1,5 +1,7 @@
 """The warehouse in Spark's catalog: one database per layer, so that analysts can query it in SQL."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,6 +9,7 @@ from tillhouse.analytics.views import VIEWS
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.reshape import stack
+from tillhouse.plans.audit import AUDIT_LOG, AuditLog
 from tillhouse.schemas import FEEDS, LAYER_OF, STAGING_TABLES, STAR, declare
 from tillhouse.sources import files
 from tillhouse.sources.feeds import Feeds
@@ -28,6 +31,7 @@ class Catalog:
         self._spark = spark
         self._databases = {layer: f"`{prefix}{layer}`" for layer in LAYERS}
         self.names = {table: f"{self._databases[layer]}.{table}" for table, layer in LAYER_OF.items()}
+        self._audit_database = f"`{prefix}audit`"
 
     def create(self, warehouse_dir: str) -> None:
         """Create the layers and tables that are missing, and bring the views up to date."""
@@ -50,9 +54,27 @@ class Catalog:
         """Add rows to a table, or replace its content, matching columns by name in any order."""
         ordered = rows.select(*self._spark.table(self.names[table]).columns)
         if table == "fact_sales":
-            ordered = by_batch(ordered, "sale_date", "store_key")
+            ordered = by_batch(ordered)
         ordered.write.insertInto(self.names[table], overwrite)
 
+    def fill(self, tables: Mapping[str, DataFrame]) -> Star:
+        """Replace the content of the named tables, and return the catalog's star."""
+        for_each(self._spark, tables, lambda table: self.insert(table, tables[table], overwrite=True))
+        return self.star()
+
+    def publish_audit_log(self, log_dir: str) -> None:
+        """Let a database beside the four layers show the audit log of a folder. Its files stay the log's own."""
+        name = f"{self._audit_database}.etl_audit_log"
+        path = files.qualified(self._spark, AuditLog(self._spark, log_dir).folder)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._audit_database}")
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({AUDIT_LOG.toDDL()}) USING json LOCATION {{path}}", path=path)
+        self._spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+        self._spark.catalog.refreshTable(name)
+
+    def audit_log(self) -> DataFrame:
+        """The runs that the catalog's audit log shows, oldest first."""
+        return self._spark.table(f"{self._audit_database}.etl_audit_log").orderBy("log_id")
+
     def star(self) -> Star:
         """The catalog's star, for the reports of :mod:`tillhouse.analytics`."""
         return Star({table: self._spark.table(self.names[table]) for table in STAR})
@@ -86,6 +108,5 @@ def set_up_catalog(
     """Create the catalog objects, replace the tables' content from the feeds, and list the result."""
     catalog = Catalog(feeds.spark, prefix)
     catalog.create(warehouse_dir)
-    content = {**staged_star(feeds, calendar).tables, **feeds.staging}
-    for_each(feeds.spark, content, lambda table: catalog.insert(table, content[table], overwrite=True))
+    catalog.fill({**staged_star(feeds, calendar).tables, **feeds.staging})
     return catalog.objects()

@@ -4,31 +4,58 @@ Jobs that work load by load replay the feeds in the order in which they arrived.
 returns what its job stored.
 """
 
+import uuid
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schedule
+from tillhouse.analytics.questions import answer_sql
+from tillhouse.functions.exact import total
 from tillhouse.functions.loads import loads
 from tillhouse.operators.reshape import stack
 from tillhouse.plans import reports
 from tillhouse.plans.batch_reload import reload_batches
 from tillhouse.plans.catalog import set_up_catalog
+from tillhouse.plans.compaction import compact_fact
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.end_to_end import run_end_to_end
 from tillhouse.plans.full_build import build_warehouse, inventory
-from tillhouse.plans.incremental import GrowingFact, load_increment
+from tillhouse.plans.incremental import GrowingFact, fact_table, load_increment
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
-from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_load
+from tillhouse.plans.strict_load import QualityGateError, run_gated_load, run_strict_catalog_load, run_strict_load
 from tillhouse.plans.upserts import CorrectedSales, CurrentMembers
 from tillhouse.schemas import DIM_PRODUCT, declare
-from tillhouse.sources.feeds import read_feeds
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.feeds import Feeds, read_feeds
+from tillhouse.sources.scratch import materialize, new_folder
 from tillhouse.warehouse.dimensions import PRODUCT, staged_dimensions, staged_products
-from tillhouse.warehouse.facts import defaulted_fact, with_fact_columns
-from tillhouse.warehouse.star import staged_star
-from tillhouse.warehouse.storage import write_star, write_table
+from tillhouse.warehouse.facts import DEFAULT_KEY, defaulted_fact, with_fact_columns, with_keys
+from tillhouse.warehouse.star import staged_star, unlinked_star
+from tillhouse.warehouse.storage import by_batch, write_star, write_table
+
+_SALES_ACROSS_ALL_DIMENSIONS = """
+    SELECT fiscal_year, region, category, loyalty_tier, promotion_type,
+        count(*) AS sale_rows,
+        count(DISTINCT customer_key) AS customers,
+        sum(gross_revenue) AS gross_revenue,
+        sum(gross_profit) AS gross_profit
+    FROM fact_sales
+    JOIN dim_customer USING (customer_key)
+    JOIN dim_product USING (product_key)
+    JOIN dim_date USING (date_key)
+    JOIN dim_store USING (store_key)
+    JOIN dim_promotion USING (promotion_key)
+    WHERE return_flag = 0
+    GROUP BY ALL
+"""
+
+
+def _catalog_dir(spark: SparkSession) -> str:
+    """Catalog tables outlive the run, so they lie in the session's warehouse and not in a working folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/tillhouse"
 
 
 def _stored_star(spark: SparkSession, feed_dir: str, file_format: str = "parquet") -> str:
@@ -45,12 +72,12 @@ def warehouse_full_build(spark: SparkSession, feed_dir: str) -> DataFrame:
 def table_inventory(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The rows that each of the ten warehouse tables would get, without publishing any."""
     feeds = read_feeds(spark, feed_dir)
-    return inventory({**feeds.staging, **staged_star(feeds).tables})
+    return inventory({**feeds.staging, **unlinked_star(feeds).tables})
 
 
 def warehouse_catalog_setup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Create and fill the four layers in the session's catalog, and list their tables and views."""
-    return set_up_catalog(read_feeds(spark, feed_dir), new_folder(spark, "catalog"))
+    return set_up_catalog(read_feeds(spark, feed_dir), _catalog_dir(spark))
 
 
 def strict_etl_run(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -58,6 +85,27 @@ def strict_etl_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     return run_strict_load(read_feeds(spark, feed_dir), new_folder(spark, "warehouse"), schedule.RUN_DATE)
 
 
+def strict_catalog_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Run the strict load twice into the catalog, and return its audit table beside a view's totals."""
+    feeds, log_dir = read_feeds(spark, feed_dir), f"{_catalog_dir(spark)}/replays/{uuid.uuid4().hex}"
+    by_year_end, _ = loads([schedule.YEAR_END_CLOSE])
+    earlier = Feeds(spark, lambda name: feeds.sales.where(by_year_end) if name == "stg_sales" else feeds.table(name))
+    run_strict_catalog_load(earlier, _catalog_dir(spark), schedule.YEAR_END_CLOSE + timedelta(days=1), log_dir=log_dir)
+    log = run_strict_catalog_load(feeds, _catalog_dir(spark), schedule.RUN_DATE, log_dir=log_dir)
+
+    shown = spark.table("analytics.v_daily_sales").selectExpr(
+        "coalesce(sum(transactions), 0) AS view_transactions",
+        "CAST(coalesce(sum(gross_revenue), 0) AS DECIMAL(24, 2)) AS view_revenue",
+    )
+    after_last_run = F.when(F.col("log_id") == 2, shown.select(F.struct(*shown.columns)).scalar())
+    return materialize(log.withColumn("shown", after_last_run).select(*log.columns, "shown.*"), "audit")
+
+
+def stored_star_query(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the star, and answer an analyst's SQL across all five dimensions from the stored tables alone."""
+    return answer_sql(spark, _stored_star(spark, feed_dir), _SALES_ACROSS_ALL_DIMENSIONS)
+
+
 def dq_gate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run the strict load if staging passes its checks, and return the verdicts either way."""
     try:
@@ -124,6 +172,22 @@ def fact_batch_reload(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reload_batches(feeds.sales, dimensions, folder, schedule.FESTIVAL_QUARTER_BATCHES, schedule.RUN_DATE)
 
 
+def fact_compaction(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Append the fact year by year, merge its small files, and report each batch's rows and files."""
+    feeds, folder = read_feeds(spark, feed_dir), new_folder(spark, "fact")
+    dimensions, table = staged_dimensions(feeds, keys_only=True), fact_table(spark, folder)
+    for run_no, in_load in enumerate(loads(schedule.YEAR_ENDS), start=1):
+        fact = with_fact_columns(with_keys(feeds.sales.where(in_load), dimensions, DEFAULT_KEY))
+        table.append(by_batch(fact.withColumn("run_no", F.lit(run_no))))
+    file_counts = compact_fact(spark, folder)
+    batches = table.read().groupBy("etl_batch_id").agg(
+        F.count_distinct("run_no").cast("int").alias("loads"),
+        F.count("*").alias("row_count"),
+        total("gross_revenue").alias("gross_revenue"),
+    )
+    return batches.join(file_counts, "etl_batch_id")
+
+
 def fact_corrections_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Merge the sales in two loads, so that each transaction stands once, in its latest form."""
     sales, stored = read_feeds(spark, feed_dir).sales, CorrectedSales(spark, new_folder(spark, "corrected-sales"))

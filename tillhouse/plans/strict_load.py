@@ -1,5 +1,6 @@
 """The full load under the strict policy, with or without a quality gate in front of it."""
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
@@ -8,10 +9,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.parallel import for_each
 from tillhouse.plans.audit import AuditLog
+from tillhouse.plans.catalog import Catalog
 from tillhouse.quality import checks
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.scratch import store
-from tillhouse.warehouse.star import strict_star
+from tillhouse.warehouse.star import Star, strict_star
 from tillhouse.warehouse.storage import write_star
 
 
@@ -30,12 +32,40 @@ def run_strict_load(
 
     The checks stop nothing. The run counts as failed if it loads no sale or raises an error.
     """
-    audit = AuditLog(feeds.spark, warehouse_dir)
+    return _audited_load(feeds, warehouse_dir, run_date, calendar, lambda star: write_star(star, warehouse_dir))
+
+
+def run_strict_catalog_load(
+    feeds: Feeds,
+    warehouse_dir: str,
+    run_date: date,
+    prefix: str = "",
+    calendar: Calendar = DEFAULT_CALENDAR,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Like :func:`run_strict_load`, into the catalog's star. Returns the catalog's ``audit.etl_audit_log``.
+
+    Missing layers, tables and views are created first. The checks and the log's files go to
+    ``log_dir``, by default the warehouse's folder.
+    """
+    catalog, log_dir = Catalog(feeds.spark, prefix), log_dir or warehouse_dir
+    catalog.create(warehouse_dir)
+    try:
+        _audited_load(feeds, log_dir, run_date, calendar, lambda star: catalog.fill(star.tables))
+    finally:
+        catalog.publish_audit_log(log_dir)
+    return catalog.audit_log()
+
+
+def _audited_load(
+    feeds: Feeds, log_dir: str, run_date: date, calendar: Calendar, write: Callable[[Star], Star]
+) -> DataFrame:
+    audit = AuditLog(feeds.spark, log_dir)
     extracted = feeds.sales.count()
     try:
         reports = checks.staging_reports(feeds, calendar)
-        for_each(feeds.spark, reports, lambda name: store(reports[name], f"{warehouse_dir}/quality/{name}.parquet"))
-        loaded = write_star(strict_star(feeds, run_date, calendar), warehouse_dir).fact.count()
+        for_each(feeds.spark, reports, lambda name: store(reports[name], f"{log_dir}/quality/{name}.parquet"))
+        loaded = write(strict_star(feeds, run_date, calendar)).fact.count()
     except Exception as error:
         audit.record("strict-load", run_date, extracted, 0, error=f"{type(error).__name__}: {error}")
         raise
@@ -43,14 +73,13 @@ def run_strict_load(
     return audit.read()
 
 
-def enforce_gate(verdicts: DataFrame, path: str, audit: AuditLog, run_date: date) -> DataFrame:
+def enforce_gate(verdicts: DataFrame, path: str, audit: AuditLog, run_date: date, extracted: int) -> DataFrame:
     """Store the result of :func:`tillhouse.quality.checks.gate`. If a check failed, audit that and raise."""
     stored = store(verdicts, path)
-    by_name = {verdict.check_name: verdict for verdict in stored.collect()}
-    failed = sorted(name for name, verdict in by_name.items() if not verdict.passed)
+    failed = sorted(verdict.check_name for verdict in stored.collect() if not verdict.passed)
     if failed:
         message = f"Failed checks: {', '.join(failed)}"
-        audit.record("gate", run_date, by_name["null_txn_id"].rows_checked, 0, error=message)
+        audit.record("gate", run_date, extracted, 0, error=message)
         raise QualityGateError(message, stored)
     return stored
 
@@ -68,6 +97,6 @@ def run_gated_load(
     """
     verdicts = checks.gate(feeds.sales, feeds.customers, tolerance, calendar)
     audit = AuditLog(feeds.spark, warehouse_dir)
-    stored = enforce_gate(verdicts, f"{warehouse_dir}/quality/gate.parquet", audit, run_date)
+    stored = enforce_gate(verdicts, f"{warehouse_dir}/quality/gate.parquet", audit, run_date, feeds.sales.count())
     run_strict_load(feeds, warehouse_dir, run_date, calendar)
     return stored

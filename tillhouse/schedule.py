@@ -19,3 +19,6 @@ HALF_YEAR_CLOSE = date(2024, 6, 30)
 # The fact was frozen in the middle of the last festival season, and that quarter reloaded afterwards.
 FESTIVAL_FREEZE = date(2024, 11, 15)
 FESTIVAL_QUARTER_BATCHES = ("BATCH_2024-10", "BATCH_2024-11", "BATCH_2024-12")
+
+# The last load date of each year.
+YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2020, 2025))
