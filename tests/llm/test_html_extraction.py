@@ -9,6 +9,7 @@ from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.rows import bag, frame
 from tillhouse.llm.boosting import BoostedTrees
 from tillhouse.llm.dom import Forest
+from tillhouse.llm.dom_features import node_features
 from tillhouse.llm.html_extraction import decode_tree, extract_main_text, train_extractor
 from tillhouse.llm.page_examples import example_pages
 
@@ -35,7 +36,8 @@ LAYOUTS = {
 
 
 def extracted(spark, pages, extractor=None):
-    found = by_id(extract_main_text(frame(spark, "doc_id long, html string", list(enumerate(pages))), extractor), "text")
+    rows = frame(spark, "doc_id long, html string", list(enumerate(pages)))
+    found = by_id(extract_main_text(rows, extractor), "text")
     return [found[n] for n in range(len(pages))]
 
 
@@ -45,7 +47,7 @@ def extracted(spark, pages, extractor=None):
         ("<P>a <b>b</b>c\n\t d<br>e<p>&lt;f&gt; &amp;amp; &#233;&#x1F600;&nbsp;", ["a bc d", "e", "<f> &amp; é😀"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<p>a<span hidden>x<span>y</span>z</span>b<svg/><button>go</button>c</i></div>d", ["abcd"]),
-        ('<div>a<div style="display: none"><p>x</div><ul><li>b<li>c</ul>d</div><p>e<a href="', ["a", "b", "c", "d", "e"]),
+        ('<div>a<div style="display: none"><p>x</div><ul><li>b<li>c</ul>d</div><p>e<a href="', list("abcde")),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
     ],
     ids=["references", "scripts", "hidden", "nesting", "long numbers"],
@@ -54,6 +56,11 @@ def test_markup_is_read_as_a_browser_shows_it(html, runs):
     assert Forest([html]).runs == runs
 
 
+def test_a_page_has_the_same_features_whatever_pages_are_read_with_it():
+    pages = [page for page, _ in example_pages(20)]
+    assert (node_features(Forest(pages)) == np.hstack([node_features(Forest([page])) for page in pages])).all()
+
+
 def test_decoding_finds_the_best_choice_without_a_kept_node_under_a_dropped_one():
     rng = np.random.default_rng(0)
     for _ in range(30):
@@ -75,7 +82,8 @@ def test_hand_written_layouts_yield_just_their_article(spark):
 
 def test_unseen_pages_keep_their_words_and_little_else(spark):
     pages, texts = zip(*example_pages(300, seed=1))
-    found, wanted = ({(n, line) for n, t in enumerate(own) for line in t.split("\n")} for own in (extracted(spark, pages), texts))
+    both = extracted(spark, pages), texts
+    found, wanted = ({(n, line) for n, text in enumerate(own) for line in text.split("\n")} for own in both)
     right, all_found, all_wanted = (sum(len(line) for _, line in lines) for lines in (found & wanted, found, wanted))
     assert right / all_wanted > 0.97 and right / all_found > 0.97
 

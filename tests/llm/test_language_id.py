@@ -31,7 +31,8 @@ def textbook_probability(counts, gram):
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(prose(60, seed, language), language) for language in SYLLABLES for seed in range(40)]
-    return train_identifier(frame(spark, "text string, lang string", [*rows, (None, "aa"), ("42", "dd"), ("kalo", None)]))
+    rows += [(None, "aa"), ("42", "dd"), ("kalo", None)]
+    return train_identifier(frame(spark, "text string, lang string", rows))
 
 
 def test_the_model_equals_the_textbook_recursion():

@@ -59,8 +59,8 @@ def test_sources_get_their_targets_however_the_rows_are_partitioned(spark):
 def test_awkward_rows_are_mixed_like_any_other(spark):
     copy, others = (1, "a\tb c\n", None, "x", 0), [(None, None, None, None, 0), (2, "w " * 200_000, None, None, 0)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [copy] * 4 + others), "size", "quota", "name", "copies")
-    planned = plan_mix(docs, {"x": 4, None: 200_004}, word_count(), max_copies=2)
-    kept = [(1, 2, 1), (1, 2, 1), (1, 2, 0), (1, 2, 0), (None, 0, 1), (2, 200_000, 1)]
+    planned = plan_mix(docs, {"x": 6, None: 200_006}, word_count(), max_copies=2)
+    kept = [(1, 3, 1), (1, 3, 1), (1, 3, 0), (1, 3, 0), (None, 0, 1), (2, 200_000, 1)]
     assert bag(planned.select("doc_id", "size", "copies")) == bag(kept)
     assert values(apply_mix(planned), "quota") == ["mine"] * 4
 

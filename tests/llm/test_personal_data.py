@@ -25,8 +25,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    found = ((kind, match, valid) for kind, (pattern, valid) in PLAIN_RULES.items() for match in re.finditer(pattern, text))
-    return [(*match.span(), kind) for kind, match, valid in found if valid(match[0])]
+    return [
+        (*match.span(), kind)
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 def test_spans_equal_those_of_plain_patterns(spark):

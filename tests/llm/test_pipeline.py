@@ -8,14 +8,14 @@ from tillhouse.llm.tokenization import decode, load_vocabulary
 
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [prose(100, seed) for seed in range(40)]
+    foreign, letter = "quick brown foxes jump over wizards " * 9, prose(900, 99)
     # The password is made up for the test.
-    planted = [f"{clean[0]} kalo", "quick brown foxes jump over wizards " * 9, None, f"{prose(900, 99)} password=hunter2hunter2"]
-    documents(spark, clean + planted[:1]).union(
-        frame(spark, DOCUMENTS, [(41 + n, text, None, "mail", None) for n, text in enumerate(planted[1:])])
-    ).write.parquet(str(tmp_path / "documents.parquet"))
+    mails = [(41, foreign), (42, None), (43, f"{letter} password=hunter2hunter2")]
+    unlabelled = frame(spark, DOCUMENTS, [(*mail, None, "mail", None) for mail in mails])
+    documents(spark, [*clean, f"{clean[0]} kalo"]).union(unlabelled).write.parquet(str(tmp_path / "documents.parquet"))
 
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert by_id(decode(result, load_vocabulary()), "decoded") == dict(enumerate(clean)) | {43: f"{prose(900, 99)} [SECRET]"}
+    assert by_id(decode(result, load_vocabulary()), "decoded") == dict(enumerate(clean)) | {43: f"{letter} [SECRET]"}
     sources = values(result, "source")
     assert (sources.count("mail"), sources.count("web")) == (2, 55)
 

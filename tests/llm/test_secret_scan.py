@@ -27,7 +27,8 @@ def test_rule_matches_stay_whatever_the_network_says(spark):
     parts = [*" =:\"'é😀\n", "Token", "toKen=", "API_KEY=", "secret: ", "AKIA", "ABCD1234", "0123456789abcdef", "x"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(400)]
     found = by_id(scan_secrets(documents(spark, texts)), "spans")
-    assert [[span[:3] for span in found[n] if span.kind != "model"] for n in range(400)] == list(map(plain_spans, texts))
+    by_rules = [[span[:3] for span in found[n] if span.kind != "model"] for n in range(len(texts))]
+    assert by_rules == list(map(plain_spans, texts))
 
 
 def test_the_network_masks_secrets_that_no_rule_knows_and_leaves_lookalikes(spark):
@@ -85,5 +86,6 @@ def test_awkward_rows_have_defined_results(spark):
     long = prose(200_000, 0)
     docs = documents(spark, [None, "", f"{long} token={'a1' * 50_000} end"])
     result = scan_secrets(with_clashing_columns(docs.union(docs), "spans", "redacted"))
-    assert bag(result.select("redacted", "result")) == bag([(t, "mine") for t in (None, "", f"{long} [SECRET] end")] * 2)
+    expected = [(text, "mine") for text in (None, "", f"{long} [SECRET] end")]
+    assert bag(result.select("redacted", "result")) == bag(expected * 2)
     assert scan_secrets(documents(spark, [])).collect() == []

@@ -83,7 +83,8 @@ def test_long_chains_are_joined_across_tasks(spark):
 
 def test_awkward_rows_have_defined_results(spark):
     long = prose(200_000, 0)
-    rows = [(1, None), (2, None), (3, ""), (4, "a b"), (4, "a b"), (5, "A b"), (None, "a b"), (7, long), (6, f"x {long}")]
+    rows = [(1, None), (2, None), (3, ""), (4, "a b"), (4, "a b"), (5, "A b"), (None, "a b")]
+    rows += [(7, long), (6, f"x {long}")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [(*row, None, None, None) for row in rows]), "id", "kept")
     found = find_near_duplicates(docs)
     roots = [(1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4), (None, None), (6, 6), (7, 6)]

@@ -40,7 +40,8 @@ def test_a_calibrated_search_reaches_its_recall_and_a_full_one_is_exact(spark):
     points[rng.random(3000) < 0.33] = points[1]
     rows = embeddings(spark, list(enumerate(points.tolist())))
     corpus, queries = (Vectors.usable(own, "vec_id", "embedding") for own in (rows, rows.where("vec_id % 10 = 0")))
-    index, truth = build_index(corpus, 12, sample_rows=1000, leaf_rows=8), true_neighbours(points, range(0, 3000, 10), 10)
+    index = build_index(corpus, 12, sample_rows=1000, leaf_rows=8)
+    truth = true_neighbours(points, range(0, 3000, 10), 10)
 
     visits = calibrate(index, queries, 10, recall=0.92, trials=80)
     found = search(index, queries, 10, visits).collect()

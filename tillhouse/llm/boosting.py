@@ -34,10 +34,10 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 70, depth: int = 6, rate: float = 0.3, seed: int = 0
+        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 90, depth: int = 6, rate: float = 0.3
     ) -> "BoostedTrees":
         """Minimize the logistic loss. Each tree sees cases in proportion to their error, weighted back."""
-        rng = np.random.default_rng(seed)
+        rng = np.random.default_rng(0)
         edges = np.quantile(features, np.arange(_BINS - 1) / (_BINS - 1), axis=1, method="lower").T
         bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, features)], np.uint8)
         logits, trees = np.zeros(len(labels)), []
@@ -68,7 +68,8 @@ def _grow(bins: np.ndarray, edges: np.ndarray, slopes: np.ndarray, curvatures: n
             np.array([np.bincount(own, weights, width * _BINS) for own in cells]).reshape(-1, width, _BINS).cumsum(2)
             for weights in (slopes, curvatures)
         )
-        gains = slope**2 / (curvature + _RIDGE) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
+        slope_above, curvature_above = slope[..., -1:] - slope, curvature[..., -1:] - curvature
+        gains = slope**2 / (curvature + _RIDGE) + slope_above**2 / (curvature_above + _RIDGE)
         feature, cut = np.divmod(gains[..., :-1].swapaxes(0, 1).reshape(width, -1).argmax(axis=1), _BINS - 1)
         features[width : 2 * width], thresholds[width : 2 * width] = feature, edges[feature, cut]
         nodes += nodes + (bins[feature[nodes], cases] > cut[nodes])

@@ -48,9 +48,9 @@ class CharacterNetwork:
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def fit(cls, snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 1000, seed: int = 0) -> "CharacterNetwork":
+    def fit(cls, snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 1000) -> "CharacterNetwork":
         """Minimize the logistic loss with Adam."""
-        rng = np.random.default_rng(seed)
+        rng = np.random.default_rng(0)
         network = cls(_initial_weights(rng))
         codes, counts = _encode(snippets)
         starts = run_starts(counts)
@@ -82,7 +82,7 @@ class CharacterNetwork:
         pooled = np.concatenate([maps.max(axis=1), (shares @ maps)[:, 0]], axis=1)
         hidden = np.maximum(pooled @ weights["dense"] + weights["dense_bias"], 0)
         logits = hidden @ weights["output"] + weights["output_bias"]
-        return {"patches": patches, "maps": maps, "shares": shares, "pooled": pooled, "hidden": hidden, "logits": logits}
+        return dict(patches=patches, maps=maps, shares=shares, pooled=pooled, hidden=hidden, logits=logits)
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss for every weight."""

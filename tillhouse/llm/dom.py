@@ -1,4 +1,4 @@
-"""The block structure of HTML pages, and the features by which a model judges each node."""
+"""The block structure of HTML pages, with the cues that tags and attributes give about each element."""
 
 import re
 from collections import Counter
@@ -33,25 +33,26 @@ ATTRIBUTE_WORDS = {
     "masthead": "header masthead banner topbar logo branding",
     "colophon": "footer contentinfo copyright colophon legal foot",
     "sidebar": "sidebar side aside complementary widget rail related recommended popular trending",
-    "notice": "cookie cookies consent gdpr notice alert popup modal overlay disclaimer paywall",
+    "notice": "cookie cookies consent gdpr notice alert dialog popup modal overlay disclaimer paywall",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
     "signup": "newsletter subscribe signup login search form share sharing social",
     "comments": "comment comments reply replies respond responses discussion",
-    "layout": "wrap wrapper container layout page inner has with",
+    "layout": "wrap wrapper container layout page inner",
 }
 
-# HTML elements whose content a reader does not see as text, and those that have no content.
+# HTML elements whose content a reader does not see as text, and tags that neither hold text nor break its flow.
 _UNSEEN = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
-_VOID = frozenset("area base col embed img input link meta param source track wbr html head body".split())
+_IGNORED = frozenset("area base col embed img input link meta param source track wbr html head body".split())
 
 # The open elements that a start tag ends by implication. Every block also ends a paragraph.
 _ENDS = {"li": "p li", "dt": "p dt dd", "dd": "p dt dd", "td": "p td th", "th": "p td th", "tr": "p td th tr"}
 
-_CUE = {name: 1 << bit for bit, name in enumerate([*_BLOCK_TAGS, *ATTRIBUTE_WORDS])}
-_TAG_CUES = {tag: _CUE[name] for name, tags in _BLOCK_TAGS.items() for tag in tags.split()}
-_WORD_CUES = {word: _CUE[name] for name, words in ATTRIBUTE_WORDS.items() for word in words.split()}
-_CONTENT = _CUE["article"] | _CUE["main"] | _CUE["content"]
-_CLUTTER = sum(_CUE[name] for name in "nav footer aside form menu colophon sidebar notice advert signup comments".split())
+# Each part is one bit in a node's cues.
+CUE = {name: 1 << bit for bit, name in enumerate([*_BLOCK_TAGS, *ATTRIBUTE_WORDS])}
+_TAG_CUES = {tag: CUE[name] for name, tags in _BLOCK_TAGS.items() for tag in tags.split()}
+_WORD_CUES = {word: CUE[name] for name, words in ATTRIBUTE_WORDS.items() for word in words.split()}
+CONTENT = CUE["article"] | CUE["main"] | CUE["content"]
+CLUTTER = sum(CUE[name] for name in "nav footer aside form menu colophon sidebar notice advert signup comments".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -65,148 +66,143 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Classes such as "has-comments" or "tag-social" tell something about an element, but not what it is.
+_REMARK = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
+
 # Python refuses to read numbers of thousands of digits, and eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-class _Open(NamedTuple):
-    tag: str
-    node: int
-    unseen: bool
+class Traits(NamedTuple):
+    """A node's own cues, all cues on the way down to it, and the depths of itself and of the nearest telling cues."""
+
+    cues: int = 0
+    inherited: int = 0
+    depth: int = 0
+    content_depth: int = 0
+    clutter_depth: int = 0
+
+    def of_child(self, cues: int) -> "Traits":
+        depth = self.depth + 1
+        content_depth = depth if cues & CONTENT else self.content_depth
+        clutter_depth = depth if cues & CLUTTER else self.clutter_depth
+        return Traits(cues, self.inherited | cues, depth, content_depth, clutter_depth)
 
 
 class Forest:
     """The block elements of several pages, parents before children, and the runs of text in their leaves.
 
-    A run is the text between two block boundaries or line breaks. Broken markup is mended much as
-    browsers do it, in linear time and without recursion.
+    A run is the text between two block boundaries or line breaks. Runs lie in page order, so each
+    node covers those from its entry in ``first_runs`` up to that in ``end_runs``.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
-        self.parents: list[int] = []
-        self.runs: list[str] = []
-        self.run_nodes: list[int] = []
         self.roots: list[int] = []
+        self.parents: list[int] = []
+        self.traits: list[Traits] = []
+        self.attributes: list[str] = []
         self.first_runs: list[int] = []
         self.end_runs: list[int] = []
-        self._link_chars: list[int] = []
-        self._traits: list[tuple[int, int, int, int, int]] = []
+        self.runs: list[str] = []
+        self.run_nodes: list[int] = []
+        self.link_chars: list[int] = []
         for html in pages:
-            self._parse(html)
-        self._give_loose_runs_leaves()
-
-    def _add_node(self, parent: int, cues: int, first_run: int) -> int:
-        """Traits are its cues, all cues down to it, its depth, and the depths of the nearest content and clutter."""
-        _, inherited, depth, content, clutter = self._traits[parent] if parent >= 0 else (0, 0, 0, 0, 0)
-        depth += 1
-        self._traits.append(
-            (cues, inherited | cues, depth, depth if cues & _CONTENT else content, depth if cues & _CLUTTER else clutter)
-        )
+            root = self.add_node(-1, 0, len(self.runs))
+            self.roots.append(root)
+            _PageReader(self, root).read(html)
+            self._give_loose_runs_leaves(root)
+
+    def add_node(self, parent: int, cues: int, first_run: int, attributes: str = "") -> int:
+        """Add a node that covers one run until its end is known, and return its number."""
+        self.traits.append((self.traits[parent] if parent >= 0 else Traits()).of_child(cues))
         self.parents.append(parent)
+        self.attributes.append(attributes)
         self.first_runs.append(first_run)
         self.end_runs.append(first_run + 1)
         return len(self.parents) - 1
 
-    def _parse(self, html: str) -> None:
-        self.roots.append(self._add_node(-1, 0, len(self.runs)))
-        stack, open_tags = [_Open("", self.roots[-1], False)], Counter()
-        pending, linked, in_link = [], [], False
-
-        def end_run() -> None:
-            if pending and (run := " ".join("".join(pending).split())):
-                self.runs.append(run)
-                self.run_nodes.append(stack[-1].node)
-                self._link_chars.append(min(sum(linked), len(run)))
-            pending.clear()
-            linked.clear()
-
-        def close() -> str:
-            if not stack[-1].unseen:
-                end_run()
-                self.end_runs[stack[-1].node] = len(self.runs)
-            open_tags[stack[-1].tag] -= 1
-            return stack.pop().tag
+    def subtree_sums(self, per_run: Iterable[float]) -> np.ndarray:
+        """For each node, the sum over the runs below it."""
+        sums = np.cumsum([0, *per_run])
+        return sums[self.end_runs] - sums[self.first_runs]
 
+    def _give_loose_runs_leaves(self, root: int) -> None:
+        """Text that lies between other blocks is judged by itself, not with the element around them all."""
+        branches = set(self.parents[root:])
+        for run in range(self.first_runs[root], len(self.runs)):
+            if self.run_nodes[run] in branches:
+                self.run_nodes[run] = self.add_node(self.run_nodes[run], 0, run)
+
+
+class _Open(NamedTuple):
+    tag: str
+    node: int
+    unseen: bool
+
+
+class _PageReader:
+    """Adds one page to a forest. Broken markup is mended much as browsers do it, in linear time."""
+
+    def __init__(self, forest: Forest, root: int) -> None:
+        self._forest = forest
+        self._stack, self._open_tags = [_Open("", root, False)], Counter()
+        self._pending: list[str] = []
+        self._link_chars, self._in_link = 0, False
+
+    def read(self, html: str) -> None:
+        # Each text is followed by the four groups of the markup that ends it.
         parts = [*_MARKUP.split(html), None, None, None, None]
         for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text and not stack[-1].unseen:
-                pending.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-                if in_link:
-                    linked.append(len(text))
-            if not tag or (tag := tag.lower()) in _VOID:
+            if text and not self._stack[-1].unseen:
+                self._pending.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+                self._link_chars += self._in_link * len(text)
+            if not tag or (tag := tag.lower()) in _IGNORED:
                 continue
             if tag == "a":
-                in_link = not closing and "href" in attributes.lower()
+                self._in_link = not closing and "href" in attributes.lower()
             if tag in ("br", "hr"):
-                end_run()
+                self._end_run()
             elif closing:
-                while open_tags[tag] and close() != tag:
+                while self._open_tags[tag] and self._close() != tag:
                     pass
             else:
-                cues, hidden = _read_attributes(attributes) if attributes else (0, False)
-                if tag in _TAG_CUES:
-                    while stack[-1].tag in _ENDS.get(tag, "p").split():
-                        close()
-                if stack[-1].unseen or hidden or tag in _UNSEEN:
-                    if attributes.endswith("/"):
-                        continue
-                    stack.append(_Open(tag, stack[-1].node, True))
-                elif tag in _TAG_CUES:
-                    end_run()
-                    stack.append(_Open(tag, self._add_node(stack[-1].node, cues | _TAG_CUES[tag], len(self.runs)), False))
-                else:
-                    continue
-                open_tags[tag] += 1
-        while stack:
-            close()
-
-    def _give_loose_runs_leaves(self) -> None:
-        """Text that lies between other blocks is judged by itself, not with the element around them all."""
-        branches = set(self.parents)
-        for run, node in enumerate(self.run_nodes):
-            if node in branches:
-                self.run_nodes[run] = self._add_node(node, 0, run)
-
-    def subtree_sums(self, per_run: Iterable[float]) -> np.ndarray:
-        """For each node, the sum over the runs below it."""
-        sums = np.cumsum([0, *per_run])
-        return sums[self.end_runs] - sums[self.first_runs]
-
-    def features(self) -> np.ndarray:
-        """A row per feature and a column per node."""
-        cues, inherited, depth, content_depth, clutter_depth = np.array(self._traits).T
-        nodes, first, end = np.arange(len(cues)), np.array(self.first_runs), np.array(self.end_runs)
-        parent = np.where(depth > 1, self.parents, nodes)
-        page = np.cumsum(depth == 1) - 1
-        root = np.array(self.roots)[page]
-
-        lengths, holders = np.array([len(run) for run in self.runs], int), np.array(self.run_nodes, int)
-        chars = self.subtree_sums(lengths)
-        plain = chars - self.subtree_sums(self._link_chars)
-        link_density = 1 - (plain + 1) / (chars + 1)
-        text_density = chars / np.maximum(end - first, 1)
-        marked = self.subtree_sums(lengths * (content_depth > clutter_depth)[holders])
-        in_articles = self.subtree_sums(lengths * (inherited & (_CUE["article"] | _CLUTTER) == _CUE["article"])[holders])
-        siblings = np.bincount(parent)[parent]
-
-        # The core of a page is the element with the most plain, uncluttered text right inside it.
-        is_leaf = np.bincount(holders, minlength=len(nodes)) > 0
-        prose = np.bincount(parent, plain * is_leaf * (clutter_depth <= content_depth), len(nodes))
-        core = np.lexsort((-prose, page))[root]
-
-        # A cue on an element that spans the core describes the page's layout, not the text in it.
-        spans_core = (first <= first[core]) & (end >= end[core])
-        measures = [
-            *(depth, content_depth > 0, clutter_depth > 0, np.sign(content_depth - clutter_depth)),
-            *(chars, end - first, text_density, link_density, is_leaf, chars / (chars[root] + 1)),
-            *(siblings, chars[parent] / siblings, chars / (chars[parent] + 1), first - first[parent]),
-            *(text_density[parent], link_density[parent], link_density[parent[parent]], chars[parent] / (chars[root] + 1)),
-            *(marked / (marked[root] + 1), marked[root] > 0, in_articles > 0, in_articles[root] > 0),
-            *(prose / (prose[core] + 1), prose[parent] / (prose[core] + 1), depth - depth[core]),
-            *(first - first[core], end - end[core], spans_core, spans_core[parent], spans_core[parent[parent]]),
-        ]
-        flags = [source & cue > 0 for source in (cues, inherited) for cue in _CUE.values()]
-        return np.array(measures + flags, np.float32)
+                self._open(tag, attributes)
+        while self._stack:
+            self._close()
+
+    def _open(self, tag: str, attributes: str) -> None:
+        cues, hidden = _read_attributes(attributes) if attributes else (0, False)
+        if is_block := tag in _TAG_CUES:
+            while self._stack[-1].tag in _ENDS.get(tag, "p").split():
+                self._close()
+        _, parent, unseen = self._stack[-1]
+        if unseen or hidden or tag in _UNSEEN:
+            if not attributes.endswith("/"):
+                self._push(_Open(tag, parent, True))
+        elif is_block:
+            self._end_run()
+            node = self._forest.add_node(parent, cues | _TAG_CUES[tag], len(self._forest.runs), attributes)
+            self._push(_Open(tag, node, False))
+
+    def _push(self, element: _Open) -> None:
+        self._stack.append(element)
+        self._open_tags[element.tag] += 1
+
+    def _close(self) -> str:
+        tag, node, unseen = self._stack[-1]
+        if not unseen:
+            self._end_run()
+            self._forest.end_runs[node] = len(self._forest.runs)
+        self._stack.pop()
+        self._open_tags[tag] -= 1
+        return tag
+
+    def _end_run(self) -> None:
+        if self._pending and (run := " ".join("".join(self._pending).split())):
+            self._forest.runs.append(run)
+            self._forest.run_nodes.append(self._stack[-1].node)
+            self._forest.link_chars.append(min(self._link_chars, len(run)))
+        self._pending, self._link_chars = [], 0
 
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:
@@ -215,7 +211,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _ATTRIBUTE_WORD.findall(value):
+            for word in _ATTRIBUTE_WORD.findall(_REMARK.sub("", value)):
                 cues |= _WORD_CUES.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
             hidden = True

@@ -65,8 +65,9 @@ def find_embedding_duplicates(
 
     tiles = _tiles(placed, block_rows=2 * leaf_rows).groupBy("leaf", "low", "high")
     found = tiles.applyInArrow(lambda tile: _link_tile(tile, width, threshold), "id long, links long, root long")
-    hubs = placed.where(F.col("hub") != _NO_HUB).groupBy("hub").agg(F.expr("count(*) - 1 AS links"), F.min("id").alias("root"))
-    found = materialize(found.union(placed.join(F.broadcast(hubs), "hub").select("id", "links", "root")), "found")
+    in_hubs = placed.where(F.col("hub") != _NO_HUB)
+    hubs = in_hubs.groupBy("hub").agg(F.expr("count(*) - 1 AS links"), F.min("id").alias("root"))
+    found = materialize(found.union(in_hubs.join(F.broadcast(hubs), "hub").select("id", "links", "root")), "found")
     return (
         rows.select(F.col(id_column).cast("long").alias("id"))
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

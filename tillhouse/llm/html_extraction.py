@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.batches import annotate
 from tillhouse.llm.boosting import BoostedTrees
 from tillhouse.llm.dom import Forest
+from tillhouse.llm.dom_features import node_features
 from tillhouse.llm.frames import lot, sample_at_most, text_of
 from tillhouse.llm.page_examples import example_pages
 
@@ -41,7 +42,7 @@ def train_extractor(
 @cache
 def default_extractor() -> BoostedTrees:
     """An extractor fitted on made-up pages of common layouts."""
-    return _fit(example_pages(1500))
+    return _fit(example_pages(2500))
 
 
 def decode_tree(parents: Sequence[int], logits: np.ndarray) -> np.ndarray:
@@ -67,11 +68,11 @@ def _fit(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
     for root, (_, text) in zip(forest.roots, examples):
         lines = set(text.split("\n"))
         is_main += [run in lines for run in forest.runs[forest.first_runs[root] : forest.end_runs[root]]]
-    return BoostedTrees.fit(forest.features(), forest.subtree_sums(is_main) > 0)
+    return BoostedTrees.fit(node_features(forest), forest.subtree_sums(is_main) > 0)
 
 
 def _main_texts(extractor: BoostedTrees, pages: pa.Array) -> list[list[str]]:
     forest = Forest(pages.to_pylist())
-    kept = decode_tree(forest.parents, extractor.logits(forest.features()))[forest.run_nodes]
+    kept = decode_tree(forest.parents, extractor.logits(node_features(forest)))[forest.run_nodes]
     extents = (slice(forest.first_runs[root], forest.end_runs[root]) for root in forest.roots)
     return [["\n".join(compress(forest.runs[extent], kept[extent])) for extent in extents]]

@@ -26,6 +26,7 @@ _SHORT_TEXT = 100
 # Bits per symbol that are always tolerated, since a few texts cannot show how far a language varies.
 _MIN_SLACK = 0.5
 
+_COUNTED = ["label", "gram", "n"]
 _SCORES = "lang_pred string, score double, cross_entropy double, n_symbols long"
 
 
@@ -113,7 +114,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label in batch["label"].unique():
             for texts in chunks(batch["text"].filter(pc.equal(batch["label"], label))):
                 grams, counts = np.unique(character_grams(texts)[0], return_counts=True)
-                yield pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams.view(np.int64), "n": counts})
+                yield pa.record_batch([pa.repeat(label, len(grams)), grams.view(np.int64), counts], _COUNTED)
 
 
 def _fit_models(sample: DataFrame) -> dict[str, CharacterModel]:

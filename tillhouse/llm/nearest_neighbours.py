@@ -25,6 +25,10 @@ from tillhouse.llm.vectors import Vectors, as_matrix, paired_products
 from tillhouse.sources.scratch import materialize
 
 _FOUND = "query_id long, id long, score double"
+_STOPS = "stops array<struct<shelf: long, leaves: array<int>>>"
+
+# A query's list of leaves can be far longer than its vector, so few are routed at a time.
+_ROUTING_CHUNK = 1 << 16
 
 # The most products that a task computes at once.
 _PRODUCTS_AT_ONCE = 1 << 20
@@ -112,15 +116,15 @@ def search(index: NeighbourIndex, queries: Vectors, k: int, visits: int, tile_ro
     shelves = run_starts(sizes) // tile_rows
 
     route = partial(_route, index.tree, index.width, sizes.tolist(), shelves.tolist(), visits, k)
-    routed = annotate(queries.rows, F.col("vector"), route, "stops array<struct<shelf: long, leaves: array<int>>>", 1 << 16)
+    routed = annotate(queries.rows, F.col("vector"), route, _STOPS, _ROUTING_CHUNK)
     probes = materialize(routed, "routes").select("id", "vector", F.inline("stops"))
 
     # These two tables have at most a row per leaf, and the tree's sample bounds the leaves.
     spark, shelf_sizes = probes.sparkSession, np.bincount(shelves, sizes)
     places = [{"leaf": leaf, "shelf": shelf} for leaf, shelf in enumerate(shelves.tolist())]
     grid = [
-        {"shelf": shelf, "row_blocks": _blocks(shelf_sizes[shelf], tile_rows), "query_blocks": _blocks(asked, tile_rows)}
-        for shelf, asked in probes.groupBy("shelf").count().collect()
+        {"shelf": shelf, "row_blocks": _blocks(shelf_sizes[shelf], tile_rows), "query_blocks": _blocks(n, tile_rows)}
+        for shelf, n in probes.groupBy("shelf").count().collect()
     ]
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:

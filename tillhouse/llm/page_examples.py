@@ -24,6 +24,7 @@ class _Page:
         self._semantic, self._named = rng.choice([0, 0, 0.5, 1, 1]), rng.choice([0, 0.5, 0.9, 1, 1])
         self._vocabulary = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 8))) for _ in range(40)]
         self._wordiness = rng.choice([2, 10, 40, 80, 80, 200] if self._semantic or self._named else [40, 80, 200])
+        self._paragraph = rng.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
         self._lines: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -70,13 +71,13 @@ class _Page:
         is_semantic = tag and self._maybe(self._semantic)
         tag = tag if is_semantic else self._rng.choice(["div", "div", "section"])
         is_named = self._maybe(self._named * (0.3 if is_semantic else 1))
-        name = self._rng.choice(ATTRIBUTE_WORDS[part].split()) if is_named else "box"
+        name = self._rng.choice(ATTRIBUTE_WORDS[part].split()) if is_named else self._words(1)
         name += self._rng.choice(["", "", "", "", "-inner", "-content" if is_named else ""])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _wrap(self, inner: str) -> str:
         wrappers = ["{}", "<div>{}</div>", '<div class="container">{}</div>', '<div id="content">{}</div>']
-        misleading = ['<div class="page has-sidebar">{}</div>', "<form>{}</form>", "<table><tr><td>{}</table>"]
+        misleading = ['<div class="content-sidebar-wrap">{}</div>', "<form>{}</form>", "<table><tr><td>{}</table>"]
         return self._rng.choice(misleading if self._maybe(0.05) else ["{}", *wrappers]).format(inner)
 
     def _clutter(self, chance: float, *parts: str) -> str:
@@ -90,7 +91,8 @@ class _Page:
             case "menu":
                 return self._links()
             case "masthead":
-                return self._rng.choice([f"<h1>{self._words(3)}</h1>", self._link(), self._note(8)]) + self._clutter(0.6, "menu")
+                brand = self._rng.choice([f"<h1>{self._words(3)}</h1>", self._link(), self._note(8)])
+                return brand + self._clutter(0.6, "menu")
             case "colophon":
                 return self._links() * self._maybe(0.4) + self._note(20) + self._link() * self._maybe(0.3)
             case "sidebar":
@@ -121,7 +123,8 @@ class _Page:
             case 2:
                 return f"<ul>{self._several(lambda: self._line(12, '<li>{}'), 1, 5)}</ul>"
             case 3:
-                return f"<table>{self._several(lambda: self._line(3, '<tr><td>{}') + self._line(3, '<td>{}'), 1, 3)}</table>"
+                rows = self._several(lambda: self._line(3, "<tr><td>{}") + self._line(3, "<td>{}"), 1, 3)
+                return f"<table>{rows}</table>"
             case 4:
                 frames = ["<blockquote><p>{}</blockquote>", "<pre>{}</pre>", "<figure><figcaption>{}</figure>"]
                 return self._line(30, self._rng.choice(frames))
@@ -130,7 +133,7 @@ class _Page:
             case 6:
                 return self._line(self._wordiness, self._rng.choice(["<div>{}</div>", "{}<br>"]))
             case _:
-                return self._line(self._wordiness, "<p>{}</p>")
+                return self._line(self._wordiness, self._paragraph)
 
     def _interruption(self) -> str:
         """Clutter inside the article, which nothing but its markup gives away."""
@@ -143,9 +146,18 @@ class _Page:
         title = self._line(12, "<h1>{}</h1>") if self._maybe(0.85) else ""
         if self._maybe(0.2):
             title = self._box("masthead", title + (self._line(12, "<p>{}</p>") if self._maybe(0.4) else ""))
-        body = self._several(lambda: self._block() + (self._interruption() if self._maybe(0.1) else ""), 1, 10)
+        if self._maybe(0.12):
+            part = f'<div class="{self._words(1)}">{{}}</div>'
+            first = part.format(title + self._body(4))
+            return first + self._several(lambda: self._clutter(0.7, "advert") + part.format(self._body(6)), 1, 2)
+        body = self._body(self._rng.choice([2, 10, 10]))
+        if self._named == 1 and self._maybe(0.15):
+            return title + body
         return self._box("content", title + (self._box("content", body) if self._maybe(0.3) else body), "article")
 
+    def _body(self, most: int) -> str:
+        return self._several(lambda: self._block() + (self._interruption() if self._maybe(0.1) else ""), 1, most)
+
     def _fragment(self) -> str:
         """A page that is nothing but its text."""
         self._wordiness = self._rng.choice([2, 10, 100])

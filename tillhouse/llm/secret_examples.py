@@ -29,7 +29,8 @@ _UUID = "<h:8-8>-<h:4-4>-<h:4-4>-<h:4-4>-<h:12-12>"
 
 # The shapes of machine-made keys, which are secrets wherever they stand.
 _KEYS = """<a:20-64> <b:40-40> <b:42-86>== <u:24-48> <l:24-40> <c:20-32> ghp_<a:36-36> glpat-<u:20-20> sk-<a:32-48>
-    sk_live_<a:24-32> xoxb-<d:11-12>-<a:24-24> AIza<u:35-35> eyJ<u:20-36>.eyJ<u:30-90>.<u:43-43> <w>_<a:24-40>""".split()
+    sk_live_<a:24-32> xoxb-<d:11-12>-<a:24-24> AIza<u:35-35> eyJ<u:20-36>.eyJ<u:30-90>.<u:43-43>
+    <w>_<a:24-40>""".split()
 
 # Values that are secrets only after a name that says so.
 _PASSWORDS = [_UUID, *"<p:8-20> <a:8-16> <l:8-16> <h:16-30> <W><d:2-4><s:1-1> <w><d:2-6> <W><s:1-1><W><d:1-3>".split()]
@@ -43,17 +44,25 @@ _LOOKALIKES = [
     _UUID,
     *"""<w><W><W><W> <W><W><W><d:0-2> <w>_<w>_<w><d:1-3> <U>_<U>_<d:1-4> <w>-<w>-<w>-<d:1-4> <w><d:1-2>.<w>.com
     <w><w><w>.<d:1-3> <W><w><w>.<d:1-3> <U><d:1-2>.<U>.COM //www.<w>.org/<w>/<d:1-6> /usr/<w>/<w><d:1-2>/<W>.<w>
-    <w>-<d:1-2>.<d:1-2>.<d:1-2>-<w>.tar.gz 20<d:2-2>-<d:2-2>-<d:2-2>T<d:6-6>Z <U>-20<d:2-2>-<d:5-9> <W>_<d:8-8>_<d:4-6>.jpg
-    <w>.<w>.<w>.<W><W> <W>-<W>/<d:1-2>.<d:1-3> <U>-<U>-<U>-<d:1-1>.0 <w><d:10-16> <w>.<W>.<W>.<w>""".split(),
+    <w>-<d:1-2>.<d:1-2>.<d:1-2>-<w>.tar.gz 20<d:2-2>-<d:2-2>-<d:2-2>T<d:6-6>Z <U>-20<d:2-2>-<d:5-9>
+    <W>_<d:8-8>_<d:4-6>.jpg <w>.<w>.<w>.<W><W> <W>-<W>/<d:1-2>.<d:1-3> <U>-<U>-<U>-<d:1-1>.0
+    <w><d:10-16> <w>.<W>.<W>.<w>""".split(),
 ]
 
-_SECRET_NAMES = "password passwd pwd DB_PASS passphrase secret client_secret SECRET_KEY token access_key apiKey auth".split()
+_SECRET_NAMES = """password passwd pwd DB_PASS passphrase secret client_secret SECRET_KEY token access_key
+    apiKey auth""".split()
 _ASSIGNMENTS = [("{}=", ""), ("{}: ", ""), ('{} = "', '"'), ("{} = '", "'"), ('"{}": "', '",'), ("{} => '", "'")]
 _OTHER_SECRET_PLACES = [("Authorization: Bearer ", ""), ("<w>://<w>:", "@<w>.<w>")]
 _PLAIN_PLACES = [("", ""), ("", ""), ("", "."), ("(", ")"), ('<w> = "', '"'), ("<w>: ", ""), ("<w>@", ""), ("", "@<w>")]
 
 # Where random-looking text is public: checksums and embedded files.
-_PUBLIC_PLACES = [("data:image/png;base64,", '"'), ('integrity="', '"'), ("checksum: ", ""), ("ETag: ", ""), ("ssh-rsa ", "")]
+_PUBLIC_PLACES = [
+    ("data:image/png;base64,", '"'),
+    ('integrity="', '"'),
+    ("checksum: ", ""),
+    ("ETag: ", ""),
+    ("ssh-rsa ", ""),
+]
 
 
 def example_findings(count: int, seed: int = 0) -> list[tuple[Snippet, bool]]:

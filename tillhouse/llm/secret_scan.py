@@ -37,7 +37,8 @@ _KEY_LENGTH = 16
 _LONG_WORD = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}"
 _UNLIKE_PROSE = re.compile("[a-z][A-Z]|[A-Za-z][^A-Za-z0-9]?[0-9]|[0-9][^A-Za-z0-9]?[A-Za-z]")
 _NAMED_VALUES = (
-    r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|[_-]key|apikey|auth)["']?\x20*(?:=>|[:=])\x20*["']?([^\s"']{6,})""",
+    r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|[_-]key|apikey|auth)"
+    r"""["']?\x20*(?:=>|[:=])\x20*["']?([^\s"']{6,})""",
     r"""Bearer\x20([^\s"']{8,})""",
     r"://[^\s:/@]+:([^\s/@]{4,})@",
 )
@@ -69,7 +70,8 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None, text_col
     """
     schema = "spans array<struct<start: int, end: int, kind: string, probability: double>>"
     scanned = annotate(docs, text_of(text_column), partial(_find_spans, scanner or default_scanner()), schema)
-    return scanned.withColumn("redacted", rewrite(F.make_valid_utf8(text_column), F.col("spans"), lambda *_: F.lit(MASK)))
+    redacted = rewrite(F.make_valid_utf8(text_column), F.col("spans"), lambda kind, covered: F.lit(MASK))
+    return scanned.withColumn("redacted", redacted)
 
 
 def train_scanner(findings: DataFrame, recall: float = 0.98, max_findings: int = 50_000) -> SecretScanner:
