@@ -103,7 +103,8 @@ def test_a_basket_index_on_an_exact_tie_rounds_away_from_zero(spark):
 
 def test_products_without_any_revenue_have_no_share_and_are_the_long_tail(spark):
     feeds = make_feeds(spark, stg_sales=[{"return_flag": 1}], stg_products=in_categories("A", "B"))
-    assert bag(products.abc_classes(feeds.sales, feeds.products)) == bag([(1, "A", 0, 1, None, "C"), (2, "B", 0, 2, None, "C")])
+    classes = products.abc_classes(feeds.sales, feeds.products)
+    assert bag(classes) == bag([(1, "A", 0, 1, None, "C"), (2, "B", 0, 2, None, "C")])
 
 
 def test_a_set_on_exactly_the_needed_number_of_visits_is_frequent(spark):

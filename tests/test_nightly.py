@@ -161,6 +161,6 @@ def test_the_replayed_nights_load_every_transaction_once_and_agree_with_their_di
     history = dict(history.collect())
     for sale in warehouse.fact.read().collect():
         own = history.get(sale.src_customer_id, []) if sale.sale_date else []
-        valid = [version.customer_key for version in own if version.scd_start_date <= sale.sale_date < version.scd_end_date]
+        valid = [held.customer_key for held in own if held.scd_start_date <= sale.sale_date < held.scd_end_date]
         assert [sale.customer_key] == (valid or [None])
         assert (sale.product_key is not None) == (sale.src_product_id in listed)

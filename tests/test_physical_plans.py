@@ -78,14 +78,15 @@ def test_counts_and_checks_do_not_look_up_every_sale(plan, shuffling_spark, name
     assert "_salt" not in plan(name, shuffling_spark)
 
 
-def test_a_job_of_many_reports_shuffles_the_fact_once_per_large_dimension(spark, medium_dir, folder):
-    star = write_star(staged_star(read_feeds(spark, medium_dir)), folder)
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_job_of_many_reports_shuffles_the_fact_once_per_large_dimension(shuffling_spark, small_dir, folder):
+    def is_small(rows):
+        return rows.columns[0] not in ("customer_key", "product_key")
+
+    star = write_star(staged_star(read_feeds(shuffling_spark, small_dir)), folder)
     with pytest.MonkeyPatch.context() as patch:
         for module in ("operators.joins", "warehouse.star"):
-            patch.setattr(f"tillhouse.{module}.fits_broadcast", lambda rows: rows.columns[0][:4] not in ("cust", "prod"))
-        shuffles = shuffled_rows(session, lambda: refresh_dashboard(session, folder, f"{folder}/panels"))
+            patch.setattr(f"tillhouse.{module}.fits_broadcast", is_small)
+        shuffles = shuffled_rows(shuffling_spark, lambda: refresh_dashboard(shuffling_spark, folder, f"{folder}/out"))
     net_sales = star.sales(net=True).count()
     assert sum(rows >= net_sales for rows in shuffles) == 2
 

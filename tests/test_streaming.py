@@ -83,7 +83,8 @@ def test_tier_deliveries_only_append_and_their_files_stay_few(spark, folder, mon
     job, listed = jobs.CurrentTierStream(spark, folder), []
     for number in range(9):
         notice = {"feed_seq": number, "src_customer_id": number % 2, "loyalty_tier": f"tier {number}"}
-        job.write_batch(make_feeds(spark, stg_tier_changes=[notice | {"effective_date": "2024-01-01"}]).tier_changes, number)
+        feeds = make_feeds(spark, stg_tier_changes=[notice | {"effective_date": "2024-01-01"}])
+        job.write_batch(feeds.tier_changes, number)
         listed.append(set(job.table.read().inputFiles()))
     assert listed[0] < listed[1] and max(map(len, listed)) <= 3
     assert bag(job.read().select("customer_id", "loyalty_tier", "notices")) == bag([(0, "tier 8", 5), (1, "tier 7", 4)])

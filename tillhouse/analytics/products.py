@@ -90,7 +90,8 @@ def abc_classes(sales: DataFrame, products: DataFrame, a_pct: int = 80, b_pct: i
     A product is ``A`` while those before it hold under ``a_pct`` percent of all revenue, ``B`` under
     ``b_pct``, and otherwise or if unsold ``C``. Neither the ranking nor its running total uses one task.
     """
-    sold = sales.where(f"{NET} AND gross_revenue > 0").groupBy("src_product_id").agg(total("gross_revenue").alias("sum"))
+    paid = sales.where(f"{NET} AND gross_revenue > 0")
+    sold = paid.groupBy("src_product_id").agg(total("gross_revenue").alias("sum"))
     listed = latest_by(products.dropna(subset="src_product_id"), ["src_product_id"], "feed_seq")
     earned = listed.join(sold, "src_product_id", "left")
     earned = earned.selectExpr("src_product_id AS product_id", "category", "coalesce(sum, 0) AS revenue")

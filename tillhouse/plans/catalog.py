@@ -67,7 +67,8 @@ class Catalog:
         name = f"{self._audit_database}.etl_audit_log"
         path = files.qualified(self._spark, AuditLog(self._spark, log_dir).folder)
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._audit_database}")
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({AUDIT_LOG.toDDL()}) USING json LOCATION {{path}}", path=path)
+        columns = AUDIT_LOG.toDDL()
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING json LOCATION {{path}}", path=path)
         self._spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
         self._spark.catalog.refreshTable(name)
 

@@ -233,8 +233,9 @@ class NightlyRefresh:
         return sum(for_each(self._feeds.spark, [dims.DATE, *self._warehouse.members], merge).values())
 
     def _repair_keys(self) -> int:
-        customers, notices = (rows.select("src_customer_id") for rows in (self._new().customers, self._new().tier_changes))
-        return self._warehouse.repair_keys(customers.union(notices))
+        new = self._new()
+        named = new.customers.select("src_customer_id").union(new.tier_changes.select("src_customer_id"))
+        return self._warehouse.repair_keys(named)
 
     def _load_sales(self) -> int:
         """Each new id loads once, in its earliest form. Keys that match nothing stay null until they are repaired."""
@@ -257,7 +258,8 @@ class NightlyRefresh:
         if not self._audit.has(self._run_name):
             refused, example = tills.files.where("NOT passed").agg(F.count("*"), F.min("file_name")).first()
             error = f"Refused till files: {refused}, such as {example}" if refused else None
-            self._audit.record(self._run_name, self._night, self._extracted(), self._loaded_tonight().count(), error=error)
+            loaded = self._loaded_tonight().count()
+            self._audit.record(self._run_name, self._night, self._extracted(), loaded, error=error)
         if self._warehouse.last_night != self._night:
             self._warehouse.tills.close(tills, self._night)
         return self._audit.read().count()

@@ -78,8 +78,9 @@ class TillDelivery:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.files = spark.read.parquet(f"{folder}/files.parquet")
-        judged = spark.read.parquet(f"{folder}/lines.parquet").join(self.files, "file_name")
-        self.lines = judged.withColumn("status", F.expr(f"IF(passed OR status <> '{LOADED}', status, '{REFUSED_FILE}')"))
+        status = F.expr(f"IF(passed OR status <> '{LOADED}', status, '{REFUSED_FILE}')")
+        lines = lookup(spark.read.parquet(f"{folder}/lines.parquet"), {"file_name": self.files})
+        self.lines = lines.dropna(subset="passed").withColumn("status", status)
 
     def check(self) -> DataFrame:
         """The unreadable among the new lines, as a further check for :func:`tillhouse.quality.checks.gate`."""

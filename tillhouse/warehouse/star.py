@@ -137,7 +137,8 @@ class LabelledStar(Star):
     def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
         at_hand = (item for dimension in self._labelled for item in selections.get(dimension, ()))
         others = {dimension: own for dimension, own in selections.items() if dimension not in self._labelled}
-        return super().join(others, fact_columns, where).withColumns({item.split()[-1]: F.expr(item) for item in at_hand})
+        named = {item.rpartition(" AS ")[2]: F.expr(item) for item in at_hand}
+        return super().join(others, fact_columns, where).withColumns(named)
 
 
 class FeedStar(SalesModel):
