@@ -122,9 +122,8 @@ def changing_fact(spark: SparkSession, folder: str) -> Iterator[str]:
     Until then readers refuse the CSV, also if the change is stopped, so they never see two different facts.
     """
     log, path = f"{folder}/{_WRITE_LOG}", table_path(folder, "fact_sales")
-    formats = ["parquet"]
+    formats = _current_formats(spark, folder, ["parquet"])
     if finished := [entry for entry in files.list_names(spark, log) if entry.endswith("finished")]:
-        _complete_format(spark, folder, ["parquet"])
         formats = files.read_text(spark, f"{log}/{finished[-1]}").split()
     _log_write(spark, folder, "changing", current=["parquet"])
     yield path
@@ -138,13 +137,19 @@ def _log_write(spark: SparkSession, folder: str, event: str, current: Sequence[s
     files.publish_text(spark, log, f"{len(files.list_names(spark, log)):010d}-{event}", " ".join(current))
 
 
+def _current_formats(spark: SparkSession, folder: str, formats: Sequence[str]) -> Sequence[str]:
+    """Those of ``formats`` that the last write left current. A star that other tools wrote has no log."""
+    if not (entries := files.list_names(spark, f"{folder}/{_WRITE_LOG}")):
+        return formats
+    current = files.read_text(spark, f"{folder}/{_WRITE_LOG}/{entries[-1]}").split()
+    if not set(current) & set(formats):
+        raise FileNotFoundError(f"The last build in {folder} finished no star as {' or '.join(formats)}")
+    return [file_format for file_format in formats if file_format in current]
+
+
 def _complete_format(spark: SparkSession, folder: str, formats: Sequence[str]) -> str:
-    """The first of ``formats`` in which the newest star is whole. One that other tools wrote has no log."""
-    if entries := files.list_names(spark, f"{folder}/{_WRITE_LOG}"):
-        current = files.read_text(spark, f"{folder}/{_WRITE_LOG}/{entries[-1]}").split()
-        if not set(current) & set(formats):
-            raise FileNotFoundError(f"The last build in {folder} finished no star as {' or '.join(formats)}")
-        formats = [file_format for file_format in formats if file_format in current]
+    """The first of ``formats`` in which the newest star is whole."""
+    formats = _current_formats(spark, folder, formats)
     missing = {f: [t for t in STAR if not files.exists(spark, table_path(folder, t, f))] for f in formats}
     best = min(formats, key=lambda file_format: len(missing[file_format]))
     if missing[best]:
