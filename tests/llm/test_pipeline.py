@@ -20,12 +20,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert (sources.count("mail"), sources.count("web")) == (2, 55)
 
 
-@pytest.mark.parametrize(("stage", "kept"), zip(dict(corpus_pipeline.STAGES), [4, 5, 6, None, 6]))
+@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), [4, 5, 6, 9, 6])))
 def test_a_stage_accepts_awkward_rows_and_empty_tables(spark, stage, kept):
     apply, repeated = dict(corpus_pipeline.STAGES)[stage], (3, "kalo mi", "aa", "web", 7)
     rows = [(None,) * 5, (1, "", "aa", None, 0), (2, prose(100_000, 0), "aa", None, None), repeated, repeated]
     docs = frame(spark, DOCUMENTS, [*rows, (None, "tanu se", None, "web", 7)])
     result = apply(spark, with_clashing_columns(docs, "rejected", "id", "spans", "size", "copies", "ids"), "unused")
-    assert result.count() == kept or kept is None and result.count() >= 6
+    assert result.count() == kept
     assert result.dtypes == docs.dtypes or stage == "sentencepiece"
     assert apply(spark, docs.limit(0), "unused").collect() == []

@@ -1,12 +1,14 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.rows import bag, plan_of, values
-from tillhouse.llm.sharding import communication_matrix, shard_rows
+from tillhouse.llm.sharding import communication_matrix, shard_rows, write_shards
 
 
 def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
@@ -34,6 +36,14 @@ def test_shards_are_exact_gapless_and_unrelated_to_the_input_order(spark):
     assert bag(shard_rows(rows, 5)) == bag(placed.tolist()) != bag(shard_rows(rows, 5, seed=1))
 
 
+def test_written_shards_hold_their_rows_in_slot_order(spark, folder):
+    sharded = shard_rows(spark.range(500), 3)
+    write_shards(sharded, folder)
+    assert bag(spark.read.parquet(folder).select(*sharded.columns)) == bag(sharded)
+    for file in Path(folder).glob("shard=*/*.parquet"):
+        assert (np.diff(pq.read_table(file)["slot"]) > 0).all()
+
+
 def test_awkward_rows_arrive_whole_without_python_on_the_executors(spark, capsys):
     docs = documents(spark, [None, "", "long " * 200_000]).withColumn("doc_id", spark.range(1).scalar())
     docs = with_clashing_columns(docs.union(docs), "lot", "part", "position", "SHARD", "slot")

@@ -47,6 +47,11 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0, max_matrix_cells: in
     return hand_back(_permute_shards(addressed, shards, seed + 1), rows, "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Store the result of :func:`shard_rows` at a new path: a folder per shard, every file in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def communication_matrix(partition_sizes: list[int], shards: int, rng: np.random.Generator) -> np.ndarray:
     """How many rows each partition sends to each shard, distributed as under a uniform permutation."""
     even, spare = divmod(sum(partition_sizes), shards)

@@ -18,6 +18,7 @@ from tillhouse.llm.batches import annotate
 from tillhouse.llm.frames import carry, hand_back, text_of
 from tillhouse.llm.shingles import ShingleSets
 from tillhouse.llm.union_find import group_links
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -75,9 +76,14 @@ def find_near_duplicates(
 
 
 def drop_duplicates(docs: DataFrame, components: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that ``components`` keeps, with all their columns. Identical rows stay only once."""
-    dropped = components.where("NOT kept").select(F.col(id_column).alias("id"))
-    return hand_back(carry(docs, id=F.col(id_column)).join(dropped, "id", "left_anti").distinct(), docs)
+    """The documents that ``components`` keeps, with all their columns. Of rows that repeat an id, one stays."""
+    verdicts = components.groupBy(F.col(id_column).alias("id"), "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"), "duplicates")
+    rows = carry(docs, id=F.col(id_column))
+    # Stored apart, the few repeated ids have a known size and can be broadcast.
+    repeated = rows.join(materialize(affected.where("kept"), "repeated-ids"), "id", "left_semi")
+    chosen = keep_first(repeated, ["id"], [F.to_json(F.struct(rows.columns))])
+    return hand_back(rows.join(affected, "id", "left_anti").unionByName(chosen), docs)
 
 
 def banding(threshold: float) -> tuple[int, int]:
