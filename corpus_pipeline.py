@@ -5,6 +5,8 @@ the last return :data:`DOCUMENT_COLUMNS` and leave any other column behind. An e
 through every stage as an empty table, and texts of any length are handled whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillhouse.llm.queries import MIX, read_table
 from tillhouse.llm.secret_scan import scan_secrets
 from tillhouse.llm.text_dedup import drop_duplicates, find_near_duplicates
 from tillhouse.llm.tokenization import encode, load_vocabulary
+from tillhouse.session import start_session
 from tillhouse.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus of documents into token ids.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(start_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
