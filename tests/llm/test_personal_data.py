@@ -38,19 +38,20 @@ def test_spans_equal_those_of_plain_patterns(spark):
     parts = [*"@.-_+ ()é😀\n", "a", "x@y.z", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "+49 30 1234567", "1.2"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)]
     texts += ["a@b.c_d@e.f", " ".join(f"u{n}@example.org" for n in range(1000))]
-    found = by_id(sanitise(documents(spark, texts), min_texts=1000), "spans")
+    found = by_id(sanitise(documents(spark, texts), min_texts=1000, reach=0), "spans")
     assert [list(map(tuple, found[n])) for n in range(len(texts))] == list(map(plain_spans, texts))
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, capsys):
     ordinary = [f"Write to Kowloon, {prose(5, n)}" for n in range(60)]
-    telling = [f"Write to Kowalski, Zyxton: K@example.org{'!' * n}" for n in range(3)]
-    result = sanitise(documents(spark, [*telling, "Only Quillfeather knows 10.1.2.3", *ordinary]))
+    filler = " Write to" * 6
+    telling = [f"Write to Kowalski, Zyxton{filler} K@example.org{'!' * n}" for n in range(3)]
+    result = sanitise(documents(spark, [*telling, f"Vexwick{filler} Quillfeather 10.1.2.3", *ordinary]))
     assert not re.search("Python|Pandas|Arrow", plan_of(result, capsys))
     sanitised = by_id(result, "sanitised", "spans")
-    assert sanitised[1][0] == "Write to Kow*, [REMOVED]: [EMAIL]!"
-    assert list(map(tuple, sanitised[1][1])) == [(27, 40, "email"), (9, 17, "generalised"), (19, 25, "removed")]
-    assert sanitised[3][0] == "Only Quillfeather knows [IP]"
+    assert sanitised[1][0] == f"Write to Kow*, [REMOVED]{filler} [EMAIL]!"
+    assert list(map(tuple, sanitised[1][1])) == [(80, 93, "email"), (9, 17, "generalised"), (19, 25, "removed")]
+    assert sanitised[3][0] == f"Vexwick{filler} [REMOVED] [IP]"
     assert [sanitised[n + 4][0] for n in range(60)] == ordinary
 
 
