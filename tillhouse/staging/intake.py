@@ -1,11 +1,13 @@
 """Taking till files night by night, so that every line is either loaded or kept in quarantine."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
+from tillhouse.operators.id_sets import sift
 from tillhouse.operators.joins import lookup, without_known
 from tillhouse.schemas import BIGINT, DATE, POS_EXPORT_LINES, TEXT, declare
 from tillhouse.sources.feeds import Feeds
@@ -63,14 +65,18 @@ class TillIntake:
         """The untaken lines of files that have arrived: as first logged, or else by the date in their name."""
         arrivals = feeds.till_arrivals.groupBy("file_name").agg(F.min("arrival_date").alias("arrival_date"))
         marks = self.taken.read().groupBy("file_name").agg(F.max("last_line_id").alias("taken_through"))
-        known = materialize(arrivals.join(marks, "file_name", "full"), "till-files")
         named_for = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-        return (
-            lookup(feeds.till_lines, {"file_name": known})
+        due = (
+            feeds.till_lines.groupBy("file_name")
+            .agg(F.max("line_id").alias("sent_through"))
+            .join(arrivals, "file_name", "left")
+            .join(marks, "file_name", "left")
             .where(F.coalesce("arrival_date", named_for, day(night)) <= day(night))
-            .where("taken_through IS NULL OR line_id > taken_through")
-            .select(*POS_EXPORT_LINES.names)
+            .where("taken_through IS NULL OR taken_through < sent_through")
         )
+        due = materialize(due, "due-files")
+        lines = lookup(sift(feeds.till_lines, due, ["file_name"]), {"file_name": due}).dropna(subset="sent_through")
+        return lines.where("taken_through IS NULL OR taken_through < line_id").select(*POS_EXPORT_LINES.names)
 
 
 class TillDelivery:
@@ -78,9 +84,13 @@ class TillDelivery:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.files = spark.read.parquet(f"{folder}/files.parquet")
+        self._repaired = spark.read.parquet(f"{folder}/lines.parquet")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The lines of the files that brought anything new. Only those to be loaded keep that ``status``."""
         status = F.expr(f"IF(passed OR status <> '{LOADED}', status, '{REFUSED_FILE}')")
-        lines = lookup(spark.read.parquet(f"{folder}/lines.parquet"), {"file_name": self.files})
-        self.lines = lines.dropna(subset="passed").withColumn("status", status)
+        return lookup(self._repaired, {"file_name": self.files}).dropna(subset="passed").withColumn("status", status)
 
     def check(self) -> DataFrame:
         """The unreadable among the new lines, as a further check for :func:`tillhouse.quality.checks.gate`."""
