@@ -14,6 +14,9 @@ from tillhouse.llm.frames import carry, hand_back
 
 CHUNK_SIZE = 1 << 20
 
+# Spark's default sends 64 MB at a time, which both sides then hold several times over for no gain.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about ``size`` bytes or items. A value is never split."""
@@ -30,12 +33,17 @@ def annotate(
     """Add the columns of ``schema``, which ``compute`` returns for each chunk of ``source``.
 
     Only ``source`` travels to Python, and nothing is shuffled. Columns of the same names are replaced.
+    A session without a limit of its own on the size of Arrow batches gets one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(values: pa.Array) -> pa.Array:
         parts = [pa.record_batch(list(compute(chunk)), schema=layout) for chunk in chunks(values, chunk_size)]
+        # Workers are reused, and would otherwise carry the peak of one operator through all later ones.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.array([], pa.struct(layout)), *(part.to_struct_array() for part in parts)])
 
     # Without this mark, a filter on one of the results would make the optimizer compute them twice.

@@ -18,7 +18,7 @@ from tillhouse.llm.pieces import WORD_MARK, PrefixViterbi, Vocabulary
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Larger chunks than usual, because more words at once share longer prefixes.
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 21
 
 # A task starts afresh when the words that it has cut, with their ids, take this much memory.
 _KNOWN_BYTES = 20_000_000
