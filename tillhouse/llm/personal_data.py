@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import carry, hand_back, text_of
 from tillhouse.llm.spans import SPANS, let, matches, of_kind, placeholder, rewrite
+from tillhouse.operators.id_sets import sift
 from tillhouse.sources.scratch import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -154,8 +155,10 @@ def _meetings(sensitive: DataFrame, min_texts: int, reach: int) -> DataFrame:
     nearby = mentions.select("digest", "copies", "subject", F.explode(_terms("around")).alias("term"), F.lit(True))
 
     recurring = mentions.where(F.col("subject.texts") >= min_texts).groupBy("digest")
+    recurring = materialize(recurring.agg(F.collect_set("subject").alias("subjects")), "recurring")
     anywhere = (
-        sensitive.join(recurring.agg(F.collect_set("subject").alias("subjects")), "digest")
+        sift(sensitive, recurring, ["digest"])
+        .join(recurring, "digest")
         .withColumn("term", F.explode(_terms("masked")))
         .select("digest", "copies", F.explode("subjects"), "term", F.lit(False))
     )
@@ -168,7 +171,9 @@ def _exposed_terms(docs: DataFrame, meetings: DataFrame, max_disclosure: float,
     """``digest`` and ``term`` wherever a term of a text discloses too much of one of its entities."""
     beyond_chance = (F.max("near") | (F.count("*") >= min_texts)).alias("beyond_chance")
     together = meetings.groupBy("subject", "term").agg(F.sum("copies").alias("together"), beyond_chance)
-    frequencies = materialize(docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count(), "terms")
+    # Every document is counted, but only for the terms that meet an entity somewhere.
+    occurrences = sift(docs.select(F.explode(_terms("text")).alias("term")), meetings, ["term"])
+    frequencies = materialize(occurrences.groupBy("term").count(), "terms")
 
     information = F.log(docs.count() / F.col("subject.documents"))
     mutual_information = information + F.log(F.col("together") / F.greatest("count", "together"))
@@ -178,14 +183,15 @@ def _exposed_terms(docs: DataFrame, meetings: DataFrame, max_disclosure: float,
         .where(mutual_information > max_disclosure * information)
     )
     revealing = materialize(revealing.select("subject", "term"), "revealing")
-    return materialize(meetings.join(revealing, ["subject", "term"]).select("digest", "term").distinct(), "exposed")
+    exposed = sift(meetings, revealing, revealing.columns).join(revealing, revealing.columns)
+    return materialize(exposed.select("digest", "term").distinct(), "exposed")
 
 
 def _term_spans(sensitive: DataFrame, exposed: DataFrame) -> DataFrame:
-    """For each text, the spans of its exposed terms as ``added``."""
-    words = sensitive.join(exposed, "digest", "left_semi").select("digest", F.inline(matches(F.col("masked"), _WORD)))
+    """For each text, the spans of its exposed terms as ``added``. Other words are dropped before any shuffle."""
+    words = sift(sensitive, exposed, ["digest"]).select("digest", F.inline(matches(F.col("masked"), _WORD)))
     hits = (
-        words.withColumn("term", F.lower("value"))
+        sift(words.withColumn("term", F.lower("value")), exposed, ["digest", "term"])
         .join(exposed, ["digest", "term"], "left_semi")
         .withColumn("term", _generalise(F.col("term")))
         .join(exposed.withColumn("kind", F.lit(REMOVED)), ["digest", "term"], "left")
