@@ -9,10 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.rows import bag, frame, shuffled_rows, values
-from tillhouse.operators import codes
+from tillhouse.operators import codes, id_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import earliest_by, flag_first, keep_first, latest_by
-from tillhouse.operators.id_sets import common_ids, pack
+from tillhouse.operators.id_sets import among, apart_from, common_ids, pack
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import as_of, fits_broadcast, lookup, without_known
 from tillhouse.operators.keys import dense_keys, running_total
@@ -79,6 +79,21 @@ def test_a_large_known_table_is_sifted_instead_of_shuffled(shuffling_spark):
     assert sorted(values(new, "id")) == [-2, -1]
 
 
+@pytest.mark.parametrize("holes", [64, 1 << 24])
+def test_among_and_apart_from_divide_the_rows_however_coarse_the_sieve(shuffling_spark, rng, monkeypatch, holes):
+    monkeypatch.setattr(id_sets, "_SIEVE_BITS", holes)
+    rows, named = list(enumerate([None, *(rng.randrange(300) for _ in range(600))])), set(range(0, 300, 7))
+    table = frame(shuffling_spark, "place int, key long", rows)
+    wanted = frame(shuffling_spark, "key long", [(key,) for key in [None, *named, *named]])
+    assert bag(among(table, wanted, "key")) == bag([row for row in rows if row[1] in named])
+    assert bag(apart_from(table, wanted, "key")) == bag([row for row in rows if row[1] not in named])
+
+
+def test_leaving_out_a_few_keys_does_not_shuffle_the_other_rows(shuffling_spark):
+    rest = apart_from(shuffling_spark.range(10_000), shuffling_spark.range(5), "id")
+    assert shuffled_rows(shuffling_spark, rest.collect)[0] < 20
+
+
 def test_a_running_total_carries_over_from_block_to_block(spark):
     totalled = running_total(spark.range(1, 30), "id", "id", "so_far", block_rows=4)
     assert sorted(values(totalled)) == [(n, n * (n + 1) // 2) for n in range(1, 30)]

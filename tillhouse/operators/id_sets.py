@@ -44,7 +44,22 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     The hashes of the wanted keys form a packed set of bounded size, which is broadcast. Put before
     an exact join, it makes that cost what the smaller side costs.
     """
+    return _through_sieve(rows, wanted, keys, "left_semi")
+
+
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi join that shuffles only what passes :func:`sift`. ``wanted`` is read twice, so store it first."""
+    return sift(rows, wanted, [key]).join(wanted, key, "left_semi").select(*rows.columns)
+
+
+def apart_from(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`among` leaves out. Both sides are read twice, so that most rows need no shuffle."""
+    doubtful = sift(rows, unwanted, [key]).join(unwanted, key, "left_anti")
+    return _through_sieve(rows, unwanted, [key], "left_anti").unionByName(doubtful)
+
+
+def _through_sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hole = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_BITS)).alias("_hole")
     sieve = pack(wanted.select(hole), "_hole").toDF("_word", "_holes")
     passes = F.expr(f"_word = {word_sql('_hole')} AND _holes & {bit_sql('_hole')} <> 0")
-    return rows.select("*", hole).join(F.broadcast(sieve), passes, "left_semi").drop("_hole")
+    return rows.select("*", hole).join(F.broadcast(sieve), passes, how).drop("_hole")
