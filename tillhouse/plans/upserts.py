@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import batch_id
 from tillhouse.functions.labels import first_label
 from tillhouse.operators.dedupe import keep_first, latest_by
-from tillhouse.operators.id_sets import sift
+from tillhouse.operators.id_sets import among, apart_from
 from tillhouse.operators.keys import dense_keys
 from tillhouse.schemas import BIGINT, INT, STG_SALES, TEXT, declare
 from tillhouse.sources.revisions import RevisedTable, SeenIds
@@ -70,14 +70,17 @@ class CorrectedSales:
     def merge(self, sales: DataFrame, load_no: int) -> None:
         """Merge staged sales. New ids are appended; only files that hold an earlier form of an id are rewritten."""
         latest_first = [F.desc_nulls_last("etl_load_date"), *tie_break_order()]
-        latest = keep_first(sales.dropna(subset="src_txn_id").select(*STG_SALES.names), ["src_txn_id"], latest_first)
+        sales = sales.dropna(subset="src_txn_id").select(*STG_SALES.names)
         marks = {"first_load": F.lit(load_no), "last_load": F.lit(load_no), "etl_batch_id": batch_id()}
-        rows = latest.withColumns(marks)
         contested = materialize(self._seen.offer(sales, "src_txn_id"), "contested-ids")
 
+        def latest(incoming: DataFrame) -> DataFrame:
+            return keep_first(incoming, ["src_txn_id"], latest_first).withColumns(marks)
+
         def among_contested(either: DataFrame) -> DataFrame:
-            return sift(either, contested, ["src_txn_id"]).join(contested, "src_txn_id", "left_semi")
+            return among(either, contested, "src_txn_id")
 
+        rows = latest(sales)
         superseded = set() if contested.isEmpty() else self._table.files_holding(among_contested)
         if superseded:
             # A contested id has at most two contenders: the incoming one and the stored one.
@@ -88,9 +91,11 @@ class CorrectedSales:
                 "last_load": F.max("last_load").over(same_id),
                 "place": F.row_number().over(ranking),
             }
-            rows = rows.unionByName(self._table.read_files(superseded))
-            winners = among_contested(rows).withColumns(outcome).where("place = 1").drop("place")
-            rows = rows.join(contested, "src_txn_id", "left_anti").unionByName(winners)
+            stored = self._table.read_files(superseded)
+            contenders = latest(among_contested(sales)).unionByName(among_contested(stored))
+            winners = contenders.withColumns(outcome).where("place = 1").drop("place")
+            new = rows.join(contested, "src_txn_id", "left_anti")
+            rows = apart_from(stored, contested, "src_txn_id").unionByName(new).unionByName(winners)
         newest = max(load_no, self._table.state.get("load_no", 0))
         self._table.replace_files(by_batch(rows, self.ORDER), superseded, load_no=newest)
 

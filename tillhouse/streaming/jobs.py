@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, batch_id
 from tillhouse.functions.exact import total
+from tillhouse.operators.id_sets import among, apart_from
 from tillhouse.operators.joins import lookup, without_known
 from tillhouse.plans.incremental import APPENDED_FACT
 from tillhouse.quality.checks import sale_faults
@@ -43,11 +44,12 @@ class FactStream(StreamJob):
 
     def merge(self, delivery: DataFrame, **state: int) -> None:
         distinct = materialize(without_retries(delivery), "delivery")
-        identified, repeated = distinct.dropna(subset="src_txn_id"), self._seen.offer(distinct, "src_txn_id")
-        suspects = identified.join(repeated, "src_txn_id", "left_semi").union(distinct.where("src_txn_id IS NULL"))
+        identified = distinct.dropna(subset="src_txn_id")
+        repeated = materialize(self._seen.offer(distinct, "src_txn_id"), "repeated-ids")
+        suspects = among(identified, repeated, "src_txn_id").union(distinct.where("src_txn_id IS NULL"))
         suspects = materialize(suspects, "possible-retries")
         cleared = without_known(suspects, self._stored_on_days_of(suspects), SALE_CONTENT)
-        new = materialize(identified.join(repeated, "src_txn_id", "left_anti").union(cleared), "new-sales")
+        new = materialize(apart_from(identified, repeated, "src_txn_id").union(cleared), "new-sales")
 
         fact = with_fact_columns(with_keys(new, self._dimensions, DEFAULT_KEY), self._calendar)
         self.table.append(by_batch(fact.withColumn("run_no", F.lit(state["batch_id"] + 1))), **state)
