@@ -3,16 +3,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import bag, make_feeds, values
+from tests.rows import bag, make_feeds, shuffled_rows, values
 from tests.stops import stopped_before_publishing
 from tillhouse.analytics.customers import customer_segments
 from tillhouse.analytics.kpis import executive_kpis
+from tillhouse.functions.dates import DEFAULT_CALENDAR
 from tillhouse.plans import queries
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
 from tillhouse.plans.strict_load import QualityGateError
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.staging.till import cleanse_lines
+from tillhouse.warehouse import dimensions as dims
+from tillhouse.warehouse.facts import with_fact_columns
 from tillhouse.warehouse.history import tier_history
 
 FIRST_NIGHT, SECOND_NIGHT = date(2024, 3, 16), date(2024, 3, 17)
@@ -144,6 +147,18 @@ def test_late_members_and_notices_reach_loaded_sales_also_after_a_stop(spark, fo
     assert values(executive_kpis(warehouse.star()), "unique_customers") == [1]
 
 
+def test_a_repair_shuffles_the_sound_sales_of_a_file_only_to_write_them(shuffling_spark, folder):
+    feeds = make_feeds(shuffling_spark, stg_sales=[{}] * 500)
+    warehouse = LiveWarehouse(shuffling_spark, folder)
+    keys = {dimension.key: F.expr("IF(sales_key = 7, NULL, 1L)") for dimension in dims.FED_DIMENSIONS}
+    warehouse.fact.append(with_fact_columns(feeds.sales).withColumns(keys), FIRST_NIGHT)
+    warehouse.members[dims.PRODUCT].merge(dims.staged_members(feeds, dims.PRODUCT, DEFAULT_CALENDAR))
+
+    shuffles = shuffled_rows(shuffling_spark, lambda: warehouse.repair_keys(feeds.customers.limit(0)))
+    assert [rows for rows in shuffles if rows > 20] == [500]
+    assert values(warehouse.fact.read(), "product_key") == [1] * 500
+
+
 def test_the_replayed_nights_load_every_transaction_once_and_agree_with_their_dimensions(
     spark, small_dir, folder, monkeypatch
 ):

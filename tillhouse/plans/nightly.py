@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day
 from tillhouse.functions.loads import arrived
-from tillhouse.operators.id_sets import sift
+from tillhouse.operators.id_sets import among, apart_from, sift
 from tillhouse.operators.parallel import for_each
 from tillhouse.operators.totals import Distinct
 from tillhouse.plans.audit import AuditLog
@@ -23,7 +23,6 @@ from tillhouse.quality.profile import estimated_profile
 from tillhouse.schemas import STAR, STG_SALES, conform
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.scratch import materialize, store
-from tillhouse.sources.versioned import FILE
 from tillhouse.staging.intake import TillDelivery, TillIntake
 from tillhouse.staging.till import LOADED
 from tillhouse.warehouse import dimensions as dims
@@ -87,27 +86,35 @@ class LiveWarehouse:
     def with_keys(self, sales: DataFrame) -> DataFrame:
         """Give sales their members' keys and the customer version valid on their date; null where none matches."""
         others = {dimension: own.read() for dimension, own in self.members.items() if dimension != dims.CUSTOMER}
-        return with_version_at_sale(with_keys(sales.drop(*_KEYS), others), self.tiers.read(), "customer_key")
+        # In this order, the probes for hot keys read the sales themselves instead of running the lookups again.
+        return with_keys(with_version_at_sale(sales.drop(*_KEYS), self.tiers.read(), "customer_key"), others)
 
     def repair_keys(self, customer_ids: DataFrame) -> int:
         """Re-key the loaded sales whose member came late, and those that these customers' versions now contradict.
 
-        Only files in which a key changes are rewritten, all in one step. Returns how many those are.
+        Only files in which a key changes are rewritten, all in one step, and their other sales are
+        copied without a lookup. Returns how many files those are.
         """
+        table = self.fact.table
+        if not table.changes or (repairs := self._changed_keys(customer_ids)).isEmpty():
+            return 0
+        names = table.files_holding(lambda fact: among(fact, repairs, "sales_key"))
+        stored = table.read_files(names)
+        repaired = sift(stored, repairs, ["sales_key"]).drop(*_KEYS).join(repairs, "sales_key")
+        table.replace_files(by_batch(apart_from(stored, repairs, "sales_key").unionByName(repaired)), names)
+        return len(names)
+
+    def _changed_keys(self, customer_ids: DataFrame) -> DataFrame:
+        """The id and the right keys of each loaded sale that has a wrong one."""
         unresolved = " OR ".join(
             f"{d.key} IS NULL AND {d.sale_column} IS NOT NULL" for d in dims.FED_DIMENSIONS if d != dims.CUSTOMER
         )
-
-        def stale(fact: DataFrame) -> DataFrame:
-            doubtful = fact.where(unresolved).union(sift(fact, customer_ids, ["src_customer_id"]))
-            ids = (dimension.sale_column for dimension in dims.FED_DIMENSIONS)
-            doubtful = materialize(doubtful.select(FILE, "sale_date", *ids, F.struct(*_KEYS).alias("old")), "doubtful")
-            return self.with_keys(doubtful).where(~F.col("old").eqNullSafe(F.struct(*_KEYS)))
-
-        table = self.fact.table
-        if names := table.files_holding(stale):
-            table.replace_files(by_batch(self.with_keys(table.read_files(names))), names)
-        return len(names)
+        ids = (dimension.sale_column for dimension in dims.FED_DIMENSIONS)
+        fact = self.fact.table.read().select("sales_key", "sale_date", *ids, *_KEYS, F.struct(*_KEYS).alias("old"))
+        of_customers = sift(fact.where(f"NOT ({unresolved})"), customer_ids, ["src_customer_id"])
+        rekeyed = self.with_keys(materialize(fact.where(unresolved).union(of_customers), "doubtful"))
+        changed = rekeyed.where(~F.col("old").eqNullSafe(F.struct(*_KEYS)))
+        return materialize(changed.select("sales_key", *_KEYS), "repairs")
 
 
 class NightlyRefresh:
