@@ -1,4 +1,4 @@
-"""The ready-made corpus queries on the sample tables."""
+"""The ready-made corpus queries, on the sample tables and on small awkward ones."""
 
 import hashlib
 import html
@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import by_id
+from tests.llm.corpus import DOCUMENTS, by_id, components, documents
+from tests.rows import frame
 from tillhouse.llm import queries
 
 
@@ -58,3 +59,36 @@ def test_span_reports_agree_with_their_own_spans(spark, medium_dir, query):
         assert row.base_sha256 == hashlib.sha256(",".join(ruled).encode()).hexdigest()
         assert sum(row[f"n_{kind}"] for kind in kinds) == len(ruled)
     assert 0 < sum(bool(row.spans) for row in rows) < len(rows) / 10
+
+
+def test_texts_are_linked_from_exactly_85_percent(spark, tmp_path):
+    words = [f"wörd{n}" for n in range(24)]
+    whole, seventeen_shingles, sixteen_shingles = " ".join(words), "\t".join(words[:21]), " ".join(words[4:])
+    texts = [whole, seventeen_shingles.replace("w", "W"), sixteen_shingles, whole.upper(), None, " ", " ", "a", "A"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.text_near_duplicates(spark, str(tmp_path)), "n_shingles", "component_id")
+    assert found == dict(enumerate([(20, 0), (17, 0), (16, 2), (20, 3), (0, 4), (0, 5), (0, 6), (1, 7), (1, 7)]))
+
+
+def test_embedding_links_and_groups_equal_those_of_all_pairs(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    points = rng.standard_normal((20, 32)).repeat(4, axis=0) + rng.standard_normal((80, 32)) / 3
+    vectors = [*points.tolist(), None, [0.0] * 32, [None] * 32, [float("nan")] * 32, [float("inf")] * 32]
+    table = frame(spark, "vec_id long, embedding array<double>", list(enumerate(vectors)))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.9).tolist() if a != b]
+    expected = {n: (sum(a == n for a, _ in links), root) for n, root in components(range(len(vectors)), links).items()}
+    found = queries.embedding_near_duplicates(spark, str(tmp_path))
+    assert links and by_id(found, "n_links", "component_id", key="vec_id") == expected
+
+
+def test_the_mix_hands_on_what_small_sources_cannot_fill(spark, tmp_path):
+    sources = ["Zine", *["archive"] * 13, *[None] * 6]
+    rows = [(n, "word\n " * 10, None, source, None) for n, source in enumerate(sources)]
+    rows += [(20, None, None, "archive", None), (21, "", None, None, None)]
+    frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    totals = queries.source_mixing(spark, str(tmp_path)).groupBy("source", "source_size", "target").sum("taken")
+    expected = {"Zine": (10, 20, 20), "archive": (130, 160, 160), None: (60, 120, 120)}
+    assert by_id(totals, *totals.columns[1:], key="source") == expected
