@@ -38,7 +38,8 @@ def test_spans_equal_those_of_plain_patterns(spark):
     parts = [*"@.-_+ ()é😀\n", "a", "x@y.z", "10.0.0.1", "256", "007", "4111 1111 1111 1111", "+49 30 1234567", "1.2"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)]
     texts += ["a@b.c_d@e.f", " ".join(f"u{n}@example.org" for n in range(1000))]
-    found = by_id(sanitise(documents(spark, texts), min_texts=1000, reach=0), "spans")
+    # No term discloses more than all of an entity, so only the patterns add spans.
+    found = by_id(sanitise(documents(spark, texts), max_disclosure=1.0), "spans")
     assert [list(map(tuple, found[n])) for n in range(len(texts))] == list(map(plain_spans, texts))
 
 
@@ -51,10 +52,22 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, capsys
     sanitised = by_id(result, "sanitised", "spans")
     assert sanitised[1][0] == f"Write to Kow*, [REMOVED]{filler} [EMAIL]!"
     assert list(map(tuple, sanitised[1][1])) == [(80, 93, "email"), (9, 17, "generalised"), (19, 25, "removed")]
-    assert sanitised[3][0] == f"Vexwick{filler} [REMOVED] [IP]"
+    assert sanitised[3][0] == f"[REMOVED]{filler} [REMOVED] [IP]"
     assert [sanitised[n + 4][0] for n in range(60)] == ordinary
 
 
+def test_a_revealing_word_is_masked_whole_at_any_distance(spark):
+    gaps = [" " * width for width in (1, 35, 39, 40, 5000)]
+    texts = [f"{n}Vexwick{gap}10.0.0.{n}{gap}{n}Quillfeather" for n, gap in enumerate(gaps)]
+    expected = [f"[REMOVED]{gap}[IP]{gap}[REMOVED]" for gap in gaps]
+    filler = " Write to" * 20
+    copied, recurring = [f"Zyxton{filler} z@example.org"] * 3, [f"{n}{filler} m@example.org" for n in ("Murk", "Oxbel")]
+    expected += [f"[REMOVED]{filler} [EMAIL]"] * 5
+    ordinary = [f"Write to {prose(5, n)}" for n in range(60)]
+    found = by_id(sanitise(documents(spark, [*texts, *copied, *recurring, *ordinary])), "sanitised")
+    assert found == dict(enumerate(expected + ordinary))
+
+
 def test_awkward_rows_have_defined_results(spark):
     long_runs = ["7" * 100_000, "1 " * 100_000, "a" * 100_000 + "@", "x@" + "a." * 100_000]
     docs = documents(spark, [None, "", "😀 root@10.0.0.1 😀", *long_runs])

@@ -55,16 +55,14 @@ RULES: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2, reach: int = 40, text_column: str = "text"
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, text_column: str = "text") -> DataFrame:
     """Add ``spans``, ordered by kind and then by start, and ``sanitised``, the text without them.
 
     Every match of :data:`RULES` is masked. In a document that holds an entity, so is each term that
-    discloses over ``max_disclosure`` of it. To rule out chance, the two must share ``min_texts``
-    different texts or stand within ``reach`` characters of each other. Such a term is generalised
+    discloses over ``max_disclosure`` of it, wherever in the text it stands. Such a term is generalised
     (``Kow*``) if that stays within the threshold itself, and otherwise removed. Counts cover all
-    documents; those without an entity are never changed.
+    documents; those without an entity are never changed. Counts cannot tell a surname from another
+    word that is just as rare, so both are masked.
 
     A null or empty text has no spans and stays as it is. Texts are read whole, and no other column
     is looked at. Repeated rows each count as a document, but as one text, and get the same result.
@@ -72,7 +70,7 @@ def sanitise(
     """
     keyed = carry(docs, text=F.make_valid_utf8(text_column), digest=F.unhex(F.md5(text_of(text_column))))
     sensitive = _sensitive_texts(keyed)
-    exposed = _exposed_terms(keyed, _meetings(sensitive, min_texts, reach), max_disclosure, min_texts)
+    exposed = _exposed_terms(keyed, _meetings(sensitive), max_disclosure)
 
     nothing = F.array().cast(SPANS)
     added = [F.coalesce(of_kind(F.col("added"), kind), nothing) for kind in (GENERALISED, REMOVED)]
@@ -128,22 +126,8 @@ def _sensitive_texts(docs: DataFrame) -> DataFrame:
     return materialize(distinct.withColumns(columns).drop("text", "mentions"), "sensitive")
 
 
-def _surroundings(reach: int) -> Column:
-    """For each mention in a sensitive text, its ``entity`` and the masked text ``around`` it."""
-
-    def cut(letters: Column) -> Column:
-        def mention(span: Column, entity: Column) -> Column:
-            first = F.greatest(span.start - reach, F.lit(0))
-            around = F.array_join(F.slice(letters, first + 1, span.end + reach - first), "")
-            return F.struct(entity.alias("entity"), around.alias("around"))
-
-        return F.zip_with("spans", "entities", mention)
-
-    return let(F.split("masked", ""), cut)
-
-
-def _meetings(sensitive: DataFrame, min_texts: int, reach: int) -> DataFrame:
-    """One row per text, ``subject`` and ``term`` that may give it away, and whether the term stands ``near`` it.
+def _meetings(sensitive: DataFrame) -> DataFrame:
+    """One row per text, ``subject`` in it and ``term`` of it.
 
     Entities that occur in exactly the same texts have the same statistics and form one subject. A
     copied directory therefore pairs its words with one subject, not with thousands of addresses.
@@ -151,37 +135,25 @@ def _meetings(sensitive: DataFrame, min_texts: int, reach: int) -> DataFrame:
     holders = sensitive.select("digest", "copies", F.explode(F.array_distinct("entities")).alias("entity"))
     subject = F.expr("struct(bit_xor(xxhash64(digest)) AS hash, count(*) AS texts, sum(copies) AS documents)")
     subjects = materialize(holders.groupBy("entity").agg(subject.alias("subject")), "subjects")
-    mentions = sensitive.select("digest", "copies", F.inline(_surroundings(reach))).join(subjects, "entity")
-    nearby = mentions.select("digest", "copies", "subject", F.explode(_terms("around")).alias("term"), F.lit(True))
-
-    recurring = mentions.where(F.col("subject.texts") >= min_texts).groupBy("digest")
-    recurring = materialize(recurring.agg(F.collect_set("subject").alias("subjects")), "recurring")
-    anywhere = (
-        sift(sensitive, recurring, ["digest"])
-        .join(recurring, "digest")
-        .withColumn("term", F.explode(_terms("masked")))
-        .select("digest", "copies", F.explode("subjects"), "term", F.lit(False))
+    held = holders.join(subjects, "entity").groupBy("digest").agg(F.collect_set("subject").alias("subjects"))
+    meetings = (
+        sensitive.join(materialize(held, "held"), "digest")
+        .select("digest", "copies", "subjects", F.explode(_terms("masked")).alias("term"))
+        .select("digest", "copies", F.explode("subjects").alias("subject"), "term")
     )
-    meeting = ["digest", "copies", "subject", "term"]
-    both = nearby.union(anywhere).toDF(*meeting, "near")
-    return materialize(both.groupBy(*meeting).agg(F.max("near").alias("near")), "meetings")
+    return materialize(meetings, "meetings")
 
 
-def _exposed_terms(docs: DataFrame, meetings: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+def _exposed_terms(docs: DataFrame, meetings: DataFrame, max_disclosure: float) -> DataFrame:
     """``digest`` and ``term`` wherever a term of a text discloses too much of one of its entities."""
-    beyond_chance = (F.max("near") | (F.count("*") >= min_texts)).alias("beyond_chance")
-    together = meetings.groupBy("subject", "term").agg(F.sum("copies").alias("together"), beyond_chance)
+    together = meetings.groupBy("subject", "term").agg(F.sum("copies").alias("together"))
     # Every document is counted, but only for the terms that meet an entity somewhere.
     occurrences = sift(docs.select(F.explode(_terms("text")).alias("term")), meetings, ["term"])
     frequencies = materialize(occurrences.groupBy("term").count(), "terms")
 
     information = F.log(docs.count() / F.col("subject.documents"))
     mutual_information = information + F.log(F.col("together") / F.greatest("count", "together"))
-    revealing = (
-        together.where("beyond_chance")
-        .join(frequencies, "term", "left")
-        .where(mutual_information > max_disclosure * information)
-    )
+    revealing = together.join(frequencies, "term", "left").where(mutual_information > max_disclosure * information)
     revealing = materialize(revealing.select("subject", "term"), "revealing")
     exposed = sift(meetings, revealing, revealing.columns).join(revealing, revealing.columns)
     return materialize(exposed.select("digest", "term").distinct(), "exposed")
