@@ -14,7 +14,7 @@ from tillhouse.llm.language_id import identify_languages, train_identifier
 from tillhouse.llm.mixing import apply_mix, plan_mix, word_count
 from tillhouse.llm.queries import MIX, read_table
 from tillhouse.llm.secret_scan import scan_secrets
-from tillhouse.llm.text_dedup import drop_duplicates, find_near_duplicates
+from tillhouse.llm.text_dedup import deduplicate
 from tillhouse.llm.tokenization import encode, load_vocabulary
 from tillhouse.session import start_session
 from tillhouse.sources.scratch import materialize
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words are nobody's copy."""
-    return drop_duplicates(docs.select(*DOCUMENT_COLUMNS), find_near_duplicates(docs, threshold=0.8))
+    return deduplicate(docs.select(*DOCUMENT_COLUMNS), threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, with_clashing_columns
-from tests.rows import frame, values
+from tests.rows import bag, frame, values
 from tillhouse.llm.tokenization import decode, load_vocabulary
 
 
@@ -20,6 +20,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert (sources.count("mail"), sources.count("web")) == (2, 55)
 
 
+def test_texts_that_share_an_id_are_dropped_only_as_near_copies(spark):
+    a, b, c, d, e = (prose(100, seed) for seed in range(5))
+    originals = [(1, a), (2, b), (4, c), (4, d), (5, e), (None, a)]
+    copies = [(2, f"{a} kalo"), (3, f"{b} kalo"), (4, c), (6, d), (7, e), (7, f"{e} kalo")]
+    docs = frame(spark, DOCUMENTS, [(*row, "aa", "web", 0) for row in originals + copies])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert bag(kept.select("doc_id", "text")) == bag(originals)
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), [4, 5, 6, 9, 6])))
 def test_a_stage_accepts_awkward_rows_and_empty_tables(spark, stage, kept):
     apply, repeated = dict(corpus_pipeline.STAGES)[stage], (3, "kalo mi", "aa", "web", 7)

@@ -92,5 +92,11 @@ def test_awkward_rows_have_defined_results(spark):
     assert bag(drop_duplicates(docs, found).select("doc_id", "id")) == bag([(n, "mine") for n in (1, 2, 3, 4, None, 6)])
 
 
+def test_different_texts_under_a_kept_id_all_stay(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "a b"), (1, "a b"), (1, "c d"), (1, ""), (1, None)])
+    kept = drop_duplicates(docs, docs.selectExpr("doc_id", "true AS kept"))
+    assert bag(kept) == bag([(1, "a b"), (1, "c d"), (1, ""), (1, None)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []

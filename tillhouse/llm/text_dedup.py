@@ -75,17 +75,43 @@ def find_near_duplicates(
     )
 
 
-def drop_duplicates(docs: DataFrame, components: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that ``components`` keeps, with all their columns. Of rows that repeat an id, one stays."""
+def drop_duplicates(
+    docs: DataFrame, components: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The documents that ``components`` keeps, with all their columns. Of rows that repeat id and text, one stays.
+
+    A verdict holds for every text under its id. Where different texts may share an id, use :func:`deduplicate`.
+    """
     verdicts = components.groupBy(F.col(id_column).alias("id"), "kept").count()
     affected = materialize(verdicts.where("NOT kept OR count > 1"), "duplicates")
-    rows = carry(docs, id=F.col(id_column))
+    rows = carry(docs, id=F.col(id_column), digest=F.sha2(F.col(text_column).cast("string"), 256))
     # Stored apart, the few repeated ids have a known size and can be broadcast.
     repeated = rows.join(materialize(affected.where("kept"), "repeated-ids"), "id", "left_semi")
-    chosen = keep_first(repeated, ["id"], [F.to_json(F.struct(rows.columns))])
+    chosen = keep_first(repeated, ["id", "digest"], [F.to_json(F.struct(rows.columns))])
     return hand_back(rows.join(affected, "id", "left_anti").unionByName(chosen), docs)
 
 
+def deduplicate(
+    docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One document of each group of near copies, one with its smallest id. Texts that share an id are judged apart."""
+    rows = carry(docs, id=F.col(id_column).cast("long"), text=F.col(text_column))
+    shared = materialize(rows.groupBy("id").count().where("id IS NOT NULL AND count > 1"), "shared-ids")
+    if shared.isEmpty():
+        components = find_near_duplicates(docs, threshold, id_column=id_column, text_column=text_column)
+        return drop_duplicates(docs, components, id_column, text_column)
+
+    # Each text under a shared id is searched under a key of its own, and the true ids then decide which stays.
+    key = F.when(F.isnull("count"), F.col("id")).otherwise(F.xxhash64("id", "text"))
+    keyed = rows.join(shared, "id", "left").withColumn("key", key)
+    aliases = materialize(keyed.where("count > 1").select("key", "id").distinct(), "aliases")
+    members = find_near_duplicates(keyed, threshold, id_column="key").dropna(subset="key").join(aliases, "key", "left")
+    first = F.min_by("key", F.struct(F.coalesce("id", "key"), "key"))
+    firsts = members.groupBy("component_id").agg(first.alias("key")).select("key", F.lit(True).alias("kept"))
+    verdicts = members.select("key").join(firsts, "key", "left").fillna({"kept": False})
+    return hand_back(drop_duplicates(keyed, verdicts, "key"), docs)
+
+
 def banding(threshold: float) -> tuple[int, int]:
     """The number of bands and their width: the widest that still find a pair right at the threshold."""
     if not 0 < threshold <= 1:
