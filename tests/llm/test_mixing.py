@@ -29,6 +29,31 @@ def test_a_budget_is_met_as_nearly_as_any_subset_can():
         assert lengths @ taken == min(sums, key=lambda total: (abs(total - budget), total))
 
 
+@pytest.mark.parametrize(
+    ("lengths", "counts", "budget", "nearest"),
+    [
+        ([60_000, 70_000], [1, 2], 140_000, 140_000),
+        ([60_001, 70_000], [10, 10], 700_000, 700_000),
+        ([7, 1000], [2, 10**9], 9 * 10**11 + 3, 9 * 10**11),
+    ],
+)
+def test_the_bulk_is_given_back_where_it_blocks_the_nearest_fit(lengths, counts, budget, nearest):
+    for seed in range(10):
+        assert fit_budget(np.array(lengths), np.array(counts), budget, np.random.default_rng(seed)) @ lengths == nearest
+
+
+def test_long_documents_meet_a_budget_as_nearly_as_any_subset_can():
+    rng = np.random.default_rng(0)
+    for unit in (1, 2, 10_000) * 50:
+        lengths, counts = unit * (1 + rng.choice(100_000 // unit, 4, replace=False)), rng.integers(1, 6, 4)
+        budget, sums = int(rng.integers(1, lengths @ counts // 5000)) * 5000, {0}
+        for length in np.repeat(lengths, counts):
+            sums |= {total + length for total in sums}
+        taken = fit_budget(lengths, counts, budget, rng)
+        assert ((0 <= taken) & (taken <= counts)).all()
+        assert lengths @ taken == min(sums, key=lambda total: (abs(total - budget), total))
+
+
 def test_a_large_budget_is_met_exactly_and_favours_no_length():
     lengths, counts = np.arange(1, 6001), np.r_[np.full(1000, 10**9), np.ones(5000, int)]
     budget = int(lengths @ counts) * 3 // 10

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import cycle
+from itertools import compress, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ Source = str | None
 # One row per source is collected and broadcast.
 MAX_SOURCES = 200_000
 
-# This much of a budget is left to the knapsack; the rest is spread over the lengths in proportion.
+# At first this much of a budget is left to the knapsack; the rest is spread over the lengths in proportion.
 _KNAPSACK_RESERVE = 1 << 16
 
 
@@ -102,17 +102,25 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, rng: np.ran
     partial = np.flatnonzero(fair > taken)
     queue = partial[np.argsort(rng.random(len(partial)) / (fair - taken)[partial])]
     taken[queue[np.cumsum(lengths[queue]) <= bulk - lengths @ taken]] += 1
-    return taken + _bounded_knapsack(lengths, counts - taken, int(budget - lengths @ taken), rng)
+    taken += _bounded_knapsack(lengths, counts - taken, int(budget - lengths @ taken), rng)
+    # The knapsack only adds, but the nearest total may need some of the bulk to be given back.
+    return taken + _exchange(lengths, taken, counts - taken, int(budget - lengths @ taken), rng) if bulk else taken
 
 
-def _bounded_knapsack(lengths: np.ndarray, stock: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
-    """Counts within ``stock`` whose total length is nearest to ``budget``; the lower total on a tie."""
-    limit = 2 * budget
+def _bundles(stock: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of index and count, from which any number up to the stock of an index can be put together."""
     bundles = []
-    for index, available in enumerate(np.minimum(stock, limit // lengths).tolist()):
+    for index, available in enumerate(stock.tolist()):
         while available:
             bundles.append((index, available - available // 2))
             available //= 2
+    return bundles
+
+
+def _bounded_knapsack(lengths: np.ndarray, stock: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
+    """Counts within ``stock`` whose total length is nearest to ``budget``; the lower total on a tie."""
+    limit = 2 * budget
+    bundles = _bundles(np.minimum(stock, limit // lengths))
     rng.shuffle(bundles)
 
     reachable, last_bundle = np.arange(limit + 1) == 0, np.zeros(limit + 1, np.int32)
@@ -132,6 +140,55 @@ def _bounded_knapsack(lengths: np.ndarray, stock: np.ndarray, budget: int, rng:
     return taken
 
 
+def _exchange(
+    lengths: np.ndarray, taken: np.ndarray, stock: np.ndarray, gap: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Changes from ``-taken`` to ``stock`` whose total length is nearest to ``gap``; the lower total on a tie.
+
+    The gap must be shorter than the longest length. The search widens until no total could be nearer
+    or every bundle has been tried, so it disturbs few of the proportional shares.
+    """
+    unit, changes = int(np.gcd.reduce(lengths)), np.zeros_like(taken)
+    ideal, slack = (2 * gap + unit - 1) // (2 * unit), 2 * abs(gap) // unit
+    if not ideal:
+        return changes
+
+    # Adding while short and returning while over keeps the total within one longest length of the gap.
+    # An exchange of more documents than this would visit some total twice, and so could be shortened.
+    most = 2 * lengths.max() // unit
+    bundles = _bundles(np.minimum(stock, most)) + [(i, -count) for i, count in _bundles(np.minimum(taken, most))]
+    rng.shuffle(bundles)
+    bundles.sort(key=lambda bundle: abs(bundle[1]))
+
+    weights, best = [], 0
+    while best != ideal and len(weights) < len(bundles):
+        weights = [int(lengths[index]) // unit * count for index, count in bundles[: 2 * len(weights) + 1]]
+        origin = min(sum(w for w in weights if w > 0), -sum(w for w in weights if w < 0)) + slack
+        near = (_reachable(weights, origin, 2 * origin) >> (origin - slack)) & ((2 << 2 * slack) - 1)
+        totals = [place - slack for place, bit in enumerate(reversed(f"{near:b}")) if bit == "1"]
+        best = min(totals, key=lambda total: abs(total * unit - gap))
+    for index, count in compress(bundles, _route(weights, origin, origin + best, 2 * origin)):
+        changes[index] += count
+    return changes
+
+
+def _reachable(weights: Sequence[int], start: int, limit: int) -> int:
+    """A bit for each total that some of the ``weights``, in their order, lead to without leaving 0 to ``limit``."""
+    totals, allowed = 1 << start, (2 << limit) - 1
+    for weight in weights:
+        totals |= (totals << weight) & allowed if weight > 0 else totals >> -weight
+    return totals
+
+
+def _route(weights: Sequence[int], start: int, end: int, limit: int) -> list[bool]:
+    """Which ``weights`` lead from ``start`` to ``end``. Meeting in the middle saves keeping each step's totals."""
+    if start == end or len(weights) == 1:
+        return [start != end] * len(weights)
+    early, late = weights[: len(weights) // 2], weights[len(weights) // 2 :]
+    middle = (_reachable(early, start, limit) & _reachable([-w for w in reversed(late)], end, limit)).bit_length() - 1
+    return _route(early, start, middle, limit) + _route(late, middle, end, limit)
+
+
 def _budgets(census: DataFrame, weights: Mapping | Sequence, volume: Fraction, max_copies: int) -> DataFrame:
     """Per source: its target, split into whole ``passes`` and the ``budget`` of a last, partial one."""
     totals = census.groupBy("source").agg(F.expr("sum(size * count)")).limit(MAX_SOURCES + 1).collect()
