@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.functions.loads import arrived
-from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.id_sets import common_ids, pack
+from tillhouse.operators.parts import PART, DayParts
 from tillhouse.plans.audit import AuditLog
 from tillhouse.schemas import BIGINT, INT, TRACEABLE_FACT, declare
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Members
-from tillhouse.warehouse.facts import DEFAULT_KEY, arrival_order, with_fact_columns, with_keys
+from tillhouse.warehouse.facts import DEFAULT_KEY, first_deliveries, first_parts, with_fact_columns, with_keys
 from tillhouse.warehouse.storage import FACT_ORDER, by_batch
 
 APPENDED_FACT = declare(*TRACEABLE_FACT, run_no=INT)
 
 
-def first_deliveries(sales: DataFrame) -> DataFrame:
-    """The earliest delivery of each transaction id. Sales without an id are left out."""
-    return keep_first(sales.dropna(subset="src_txn_id"), ["src_txn_id"], arrival_order())
-
-
 def fact_table(spark: SparkSession, folder: str) -> VersionedTable:
     """A fact that loads append to. Every sale keeps its source ids and the number of the run that brought it."""
     return VersionedTable(spark, folder, APPENDED_FACT, "etl_batch_id", FACT_ORDER)
@@ -69,6 +64,11 @@ class GrowingFact:
             self._ids.tidy()
         return common_ids(self._ids.read(), pack(sales, "src_txn_id"), "src_txn_id")
 
+    def new_sales(self, parts: DayParts) -> DataFrame:
+        """The earliest delivery of each id that the fact does not hold yet. The sales stay in their parts."""
+        new = first_parts(parts.source).join(self.loaded_ids(parts.source), "src_txn_id", "left_anti")
+        return first_deliveries(parts.rows.join(parts.beside(new), ["src_txn_id", PART]))
+
     def append(self, fact: DataFrame, mark: date) -> None:
         """Add fact rows as the next run, and move the mark."""
         run_no = self.runs + 1

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, day
 from tillhouse.functions.loads import arrived
-from tillhouse.operators.id_sets import among, apart_from, sift
+from tillhouse.operators.id_sets import among, sift
 from tillhouse.operators.parallel import for_each
+from tillhouse.operators.parts import PART, DayParts
 from tillhouse.operators.totals import Distinct
 from tillhouse.plans.audit import AuditLog
 from tillhouse.plans.customer_history import CustomerHistory
 from tillhouse.plans.daily_summary import DailySummary
-from tillhouse.plans.incremental import GrowingFact, first_deliveries
+from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.strict_load import QualityGateError, enforce_gate
 from tillhouse.plans.upserts import CurrentMembers
@@ -26,7 +27,7 @@ from tillhouse.sources.scratch import materialize, store
 from tillhouse.staging.intake import TillDelivery, TillIntake
 from tillhouse.staging.till import LOADED
 from tillhouse.warehouse import dimensions as dims
-from tillhouse.warehouse.facts import with_fact_columns, with_keys, without_retries
+from tillhouse.warehouse.facts import sale_parts, with_fact_columns, with_keys, without_retries
 from tillhouse.warehouse.history import with_version_at_sale
 from tillhouse.warehouse.star import Star
 from tillhouse.warehouse.storage import by_batch, table_path, write_table
@@ -83,11 +84,19 @@ class LiveWarehouse:
         dimensions = {name: conform(rows, STAR[name]) for name, rows in tables.items()}
         return _VersionedStar(dimensions | {"fact_sales": self.fact.read()})
 
-    def with_keys(self, sales: DataFrame) -> DataFrame:
-        """Give sales their members' keys and the customer version valid on their date; null where none matches."""
+    def with_keys(self, sales: DataFrame, parts: DayParts | None = None) -> DataFrame:
+        """Give sales their members' keys and the customer version valid on their date; null where none matches.
+
+        If ``sales`` are rows of ``parts``, they stay there, and a version is found once per customer and day.
+        """
         others = {dimension: own.read() for dimension, own in self.members.items() if dimension != dims.CUSTOMER}
-        # In this order, the probes for hot keys read the sales themselves instead of running the lookups again.
-        return with_keys(with_version_at_sale(sales.drop(*_KEYS), self.tiers.read(), "customer_key"), others)
+        if parts is None:
+            # In this order, the probes for hot keys read the sales themselves instead of running the lookups again.
+            return with_keys(with_version_at_sale(sales.drop(*_KEYS), self.tiers.read(), "customer_key"), others)
+        visit = [PART, "src_customer_id", "sale_date"]
+        visits = materialize(parts.source.select(*visit).dropna().distinct(), "visits")
+        versions = with_version_at_sale(visits, self.tiers.read(), "customer_key").select(*visit, "customer_key")
+        return with_keys(sales.drop(*_KEYS).join(parts.beside(versions), visit, "left"), others, parts=parts)
 
     def repair_keys(self, customer_ids: DataFrame) -> int:
         """Re-key the loaded sales whose member came late, and those that these customers' versions now contradict.
@@ -99,13 +108,15 @@ class LiveWarehouse:
         if not table.changes or (repairs := self._changed_keys(customer_ids)).isEmpty():
             return 0
         names = table.files_holding(lambda fact: among(fact, repairs, "sales_key"))
-        stored = table.read_files(names)
-        repaired = sift(stored, repairs, ["sales_key"]).drop(*_KEYS).join(repairs, "sales_key")
-        table.replace_files(by_batch(apart_from(stored, repairs, "sales_key").unionByName(repaired)), names)
+        parts = DayParts(table.read_files(names), "sale_date", "sales_key")
+        right_keys = parts.numbered(repairs).select(PART, "sales_key", F.struct(*_KEYS).alias("new"))
+        paired = parts.rows.join(parts.beside(right_keys), [PART, "sales_key"], "left")
+        repaired = paired.withColumns({key: F.nvl2("new", f"new.{key}", key) for key in _KEYS})
+        table.replace_files(by_batch(repaired.drop("new")), names)
         return len(names)
 
     def _changed_keys(self, customer_ids: DataFrame) -> DataFrame:
-        """The id and the right keys of each loaded sale that has a wrong one."""
+        """The id, the day and the right keys of each loaded sale that has a wrong one."""
         unresolved = " OR ".join(
             f"{d.key} IS NULL AND {d.sale_column} IS NOT NULL" for d in dims.FED_DIMENSIONS if d != dims.CUSTOMER
         )
@@ -114,7 +125,7 @@ class LiveWarehouse:
         of_customers = sift(fact.where(f"NOT ({unresolved})"), customer_ids, ["src_customer_id"])
         rekeyed = self.with_keys(materialize(fact.where(unresolved).union(of_customers), "doubtful"))
         changed = rekeyed.where(~F.col("old").eqNullSafe(F.struct(*_KEYS)))
-        return materialize(changed.select("sales_key", *_KEYS), "repairs")
+        return materialize(changed.select("sales_key", "sale_date", *_KEYS), "repairs")
 
 
 class NightlyRefresh:
@@ -203,7 +214,8 @@ class NightlyRefresh:
         """Exact retries are routine and are dropped here. Conflicting repeats and null ids stay for the gate."""
         from_tills = self._till_delivery().lines.where(F.col("status") == LOADED)
         delivered = self._new().sales.select(*STG_SALES.names).union(from_tills.select(*STG_SALES.names))
-        staged = without_retries(delivered.dropna(subset="src_txn_id")).union(delivered.where("src_txn_id IS NULL"))
+        distinct = without_retries(sale_parts(delivered.dropna(subset="src_txn_id")).rows).drop(PART)
+        staged = distinct.union(delivered.where("src_txn_id IS NULL"))
         return store(staged, f"{self._folder}/stg_sales.parquet").count()
 
     def _profile_sales(self) -> int:
@@ -248,9 +260,8 @@ class NightlyRefresh:
         """Each new id loads once, in its earliest form. Keys that match nothing stay null until they are repaired."""
         fact = self._warehouse.fact
         if fact.mark != self._night:
-            staged = self._staged_sales()
-            new = first_deliveries(staged).join(fact.loaded_ids(staged), "src_txn_id", "left_anti")
-            keyed = self._warehouse.with_keys(materialize(new, "new-sales"))
+            parts = sale_parts(self._staged_sales().dropna(subset="src_txn_id"))
+            keyed = self._warehouse.with_keys(fact.new_sales(parts), parts)
             fact.append(with_fact_columns(keyed, self._calendar), self._night)
         return self._loaded_tonight().count()
 

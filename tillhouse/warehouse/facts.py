@@ -2,6 +2,9 @@
 
 The *defaulted* load keeps every staged row and points failed lookups at a default member. The
 *strict* load keeps one sound row per transaction id, and can say why it rejected each other row.
+
+A fact that is about to be stored is built in :func:`sale_parts`. Its sales are then shuffled once,
+straight to the tasks that write them, and carry the extra column ``PART`` until they are written.
 """
 
 from datetime import date
@@ -14,6 +17,7 @@ from tillhouse.functions.exact import hundredths_sql, ratio_sql, total_or_zero
 from tillhouse.functions.labels import first_label
 from tillhouse.operators.dedupe import flag_first, keep_first
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.parts import PART, DayParts
 from tillhouse.operators.skew import HotKeys
 from tillhouse.schemas import FACT_SALES, STG_SALES
 from tillhouse.warehouse.dimensions import FED_DIMENSIONS, Members
@@ -24,9 +28,18 @@ DEFAULT_KEY = 1
 SALE_CONTENT = [name for name in STG_SALES.names if name != "etl_load_date"]
 
 
+def sale_parts(sales: DataFrame) -> DayParts:
+    """Sales in the runs of days in which the fact stores them. Deliveries of one id for one day share a part."""
+    return DayParts(sales, "sale_date", "src_txn_id")
+
+
+def _part_column(sales: DataFrame) -> list[str]:
+    return [PART] if PART in sales.columns else []
+
+
 def without_retries(sales: DataFrame) -> DataFrame:
     """Each sale once, with its earliest load date. Rows that share an id but differ otherwise all stay."""
-    return sales.groupBy(*SALE_CONTENT).agg(F.min("etl_load_date").alias("etl_load_date"))
+    return sales.groupBy(*SALE_CONTENT, *_part_column(sales)).agg(F.min("etl_load_date").alias("etl_load_date"))
 
 
 def tie_break_order() -> list[Column]:
@@ -39,6 +52,22 @@ def arrival_order() -> list[Column]:
     return [F.asc_nulls_last("etl_load_date"), *tie_break_order()]
 
 
+def first_deliveries(sales: DataFrame) -> DataFrame:
+    """The earliest delivery of each transaction id, per part if there are parts. Sales without an id are left out."""
+    return keep_first(sales.dropna(subset="src_txn_id"), ["src_txn_id", *_part_column(sales)], arrival_order())
+
+
+def first_parts(sales: DataFrame) -> DataFrame:
+    """Each transaction id and the ``PART`` that holds its earliest delivery.
+
+    :func:`arrival_order` begins with the two dates, and deliveries that tie on those share a part.
+    So no other column is sorted or shuffled here, and :func:`first_deliveries` settles the rest in place.
+    """
+    dates = ("etl_load_date", "sale_date")
+    deliveries = sales.select("src_txn_id", PART, *dates).dropna(subset="src_txn_id")
+    return keep_first(deliveries, ["src_txn_id"], [F.asc_nulls_last(name) for name in dates]).drop(*dates)
+
+
 def with_fact_columns(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Add the fact columns that need no lookup. A sale's margin is 0 unless its revenue is positive."""
     margin = ratio_sql(f"100 * {hundredths_sql('gross_profit')}", hundredths_sql("gross_revenue"))
@@ -52,15 +81,20 @@ def with_fact_columns(sales: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -
     )
 
 
-def with_keys(sales: DataFrame, dimensions: Members, default_key: int | None = None) -> DataFrame:
-    """Add each dimension's key: the highest that the sale's id has there, else ``default_key``."""
+def with_keys(
+    sales: DataFrame, dimensions: Members, default_key: int | None = None, parts: DayParts | None = None
+) -> DataFrame:
+    """Add each dimension's key: the highest that the sale's id has there, else ``default_key``.
+
+    If ``sales`` are rows of ``parts``, they stay there, and only their ids go to the large dimensions.
+    """
     highest_keys = {
         dimension.sale_column: members.groupBy(dimension.natural_id)
         .agg(F.max(dimension.key))
         .toDF(dimension.sale_column, dimension.key)
         for dimension, members in dimensions.items()
     }
-    keyed = lookup(sales, highest_keys)
+    keyed = parts.lookup(sales, highest_keys) if parts else lookup(sales, highest_keys)
     return keyed if default_key is None else keyed.fillna(default_key, [dimension.key for dimension in dimensions])
 
 

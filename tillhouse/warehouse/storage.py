@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType, StringType
 
 from tillhouse.functions.dates import BATCH_PREFIX
 from tillhouse.operators.parallel import for_each
+from tillhouse.operators.parts import PART
 from tillhouse.schemas import FACT_SALES, LAYER_OF, STAR
 from tillhouse.sources import files
 from tillhouse.sources.csv import read_csv, read_csv_inferred, store_csv
@@ -41,12 +42,16 @@ def table_path(folder: str, table: str, file_format: str = "parquet") -> str:
 
 
 def by_batch(sales: DataFrame, order: Sequence[str] = FACT_ORDER) -> DataFrame:
-    """Arrange sales for a write by batch, so that every file holds one range of ``order`` and tasks are even."""
-    return sales.repartitionByRange("etl_batch_id", *order).sortWithinPartitions("etl_batch_id", *order)
+    """Arrange sales for a write by batch, so that every file holds one range of ``order`` and tasks are even.
+
+    Sales that are already in their parts are only sorted. A day that fills several parts is then cut by id.
+    """
+    placed = sales.drop(PART) if PART in sales.columns else sales.repartitionByRange("etl_batch_id", *order)
+    return placed.sortWithinPartitions("etl_batch_id", *order)
 
 
 def _fact_writer(fact: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    arranged = by_batch(fact.select(*FACT_SALES.names))
+    arranged = by_batch(fact).select(*FACT_SALES.names)
     options = {**_KEY_FILTERS, "partitionOverwriteMode": overwrite_mode}
     return arranged.write.mode("overwrite").options(**options).partitionBy("etl_batch_id")
 
