@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from tests.rows import bag, make_feeds, values
 from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
+from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
+from tillhouse.schemas import FACT_SALES
+from tillhouse.sources.csv import read_csv
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.warehouse import facts
 from tillhouse.warehouse.dimensions import staged_dimensions
+from tillhouse.warehouse.storage import FORMATS, read_star, table_path
 
 RUN_DATE = date(2025, 3, 1)
 
@@ -73,3 +78,12 @@ def test_a_night_shuffles_its_sales_once_to_stage_and_once_to_load(shuffling_spa
     NightlyRefresh(make_feeds(shuffling_spark), warehouse, RUN_DATE).run(stop_after="load_sales")
     assert values(warehouse.fact.read(), "sales_key", "customer_key", "product_key") == [(1, 1, 1)]
     assert len(sale_shuffles) == 2
+
+
+def test_a_build_shuffles_its_sales_once_and_gzips_their_csv(shuffling_spark, folder, sale_shuffles):
+    build_warehouse(make_feeds(shuffling_spark, stg_sales=[{}, {"channel": 'a,"b"\nc'}]), folder, FORMATS)
+    assert len(sale_shuffles) == 1
+    for table in ("stg_sales", "fact_sales"):
+        assert {file.suffix for file in Path(table_path(folder, table, "csv")).glob("part-*")} == {".gz"}
+    published = read_csv(shuffling_spark, table_path(folder, "fact_sales", "csv"), FACT_SALES)
+    assert published.count() == 2 and bag(published) == bag(read_star(shuffling_spark, folder).fact)

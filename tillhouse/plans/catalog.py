@@ -52,9 +52,8 @@ class Catalog:
 
     def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add rows to a table, or replace its content, matching columns by name in any order."""
-        ordered = rows.select(*self._spark.table(self.names[table]).columns)
-        if table == "fact_sales":
-            ordered = by_batch(ordered)
+        arranged = by_batch(rows) if table == "fact_sales" else rows
+        ordered = arranged.select(*self._spark.table(self.names[table]).columns)
         ordered.write.insertInto(self.names[table], overwrite)
 
     def fill(self, tables: Mapping[str, DataFrame]) -> Star:
@@ -109,5 +108,5 @@ def set_up_catalog(
     """Create the catalog objects, replace the tables' content from the feeds, and list the result."""
     catalog = Catalog(feeds.spark, prefix)
     catalog.create(warehouse_dir)
-    catalog.fill({**staged_star(feeds, calendar).tables, **feeds.staging})
+    catalog.fill({**staged_star(feeds, calendar, for_writing=True).tables, **feeds.staging})
     return catalog.objects()

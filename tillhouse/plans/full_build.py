@@ -35,7 +35,8 @@ def build_warehouse(
     def publish(part: str) -> Mapping[str, DataFrame]:
         if part in STAGING_TABLES:
             return {part: write_table(feeds.table(part), warehouse_dir, part, formats[-1])}
-        return write_star(staged_star(feeds, calendar), warehouse_dir, formats).tables
+        star = staged_star(feeds, calendar, for_writing=formats[0] == "parquet")
+        return write_star(star, warehouse_dir, formats).tables
 
     parts = for_each(feeds.spark, [*STAGING_TABLES, "star"], publish)
     others = {name: rows for tables in parts.values() for name, rows in tables.items() if name != "fact_sales"}

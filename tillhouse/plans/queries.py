@@ -60,7 +60,7 @@ def _catalog_dir(spark: SparkSession) -> str:
 
 def _stored_star(spark: SparkSession, feed_dir: str, file_format: str = "parquet") -> str:
     folder = new_folder(spark, "warehouse")
-    write_star(staged_star(read_feeds(spark, feed_dir)), folder, [file_format])
+    write_star(staged_star(read_feeds(spark, feed_dir), for_writing=file_format == "parquet"), folder, [file_format])
     return folder
 
 

@@ -25,10 +25,10 @@ from tillhouse.warehouse.storage import read_star, read_star_inferred, write_sta
 Report = Callable[[Star], DataFrame]
 
 
-def _shared(star: Star, *fact_columns: str) -> Star:
-    """The star with the product and customer labels that these reports group by, joined once for all."""
+def _shared(star: Star) -> Star:
+    """The star with the product and customer labels that the standing questions group by, joined once for all."""
     labels = ("category", "price_band", "loyalty_tier", "age_group", "income_bracket")
-    return LabelledStar(star, labels, [*MEASURED_COLUMNS, *fact_columns])
+    return LabelledStar(star, labels, ["sales_key", "date_key", "customer_key", "store_key", *MEASURED_COLUMNS])
 
 
 def _control_totals(written: DataFrame, *labels: str) -> DataFrame:
@@ -64,7 +64,7 @@ def standing_questions(history: DataFrame, scorecard: DataFrame) -> dict[str, Re
 
 def run_analytics_suite(feeds: Feeds, warehouse_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Store the star, the customer history and the :func:`standing_questions`, and return control totals."""
-    star = _shared(write_star(staged_star(feeds, calendar), warehouse_dir), "sale_date", "etl_batch_id")
+    star = _shared(write_star(staged_star(feeds, calendar), warehouse_dir))
     versions = tier_history(feeds.customers, feeds.tier_changes)
     questions = standing_questions(
         history=store(versions, f"{warehouse_dir}/dimensions/customer_history.parquet"),
@@ -162,7 +162,8 @@ PANELS = {
 
 def refresh_dashboard(spark: SparkSession, star_dir: str, output_dir: str) -> DataFrame:
     """Replace one dataset per panel of :data:`PANELS`, and return all their points."""
-    star = _shared(read_star(spark, star_dir))
+    # Only one panel needs a customer label, and its own lookup moves fewer columns than a shared one.
+    star = LabelledStar(read_star(spark, star_dir), ("category", "price_band"), MEASURED_COLUMNS)
 
     def refresh(name: str) -> DataFrame:
         panel = PANELS[name]

@@ -24,6 +24,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# This level packs nearly as well as the default one, in much less time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 # Spark reads empty fields as null, and also every value equal to ``nullValue``, which by default
 # would swallow ``""``. Unicode reserves these noncharacters for such internal use.
 _NEVER_A_VALUE = "\ufdd0null\ufdd1"
@@ -33,9 +36,10 @@ class MissingColumnsError(ValueError):
     """A CSV header lacks columns that the table declares."""
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Replace the CSV folder at ``path``. ``compressed`` files end in ``.csv.gz``; the readers here take both."""
+    options = _DIALECT | _GZIP if compressed else _DIALECT
+    rows.write.mode("overwrite").options(**options, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
@@ -70,7 +74,7 @@ def read_csv_inferred(spark: SparkSession, path: str, pinned: Mapping[str, DataT
     return _reader(spark).schema(layout).csv(path)
 
 
-def store_csv(rows: DataFrame, path: str) -> DataFrame:
+def store_csv(rows: DataFrame, path: str, compressed: bool = False) -> DataFrame:
     """Replace the CSV folder at ``path`` and return what was written."""
-    write_csv(rows, path)
+    write_csv(rows, path, compressed)
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)

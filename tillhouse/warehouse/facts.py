@@ -99,14 +99,20 @@ def with_keys(
 
 
 def defaulted_fact(
-    sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR, default_key: int = DEFAULT_KEY
+    sales: DataFrame,
+    dimensions: Members,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    default_key: int = DEFAULT_KEY,
+    for_writing: bool = False,
 ) -> DataFrame:
     """The fact that keeps every staged sale.
 
     The default key is a real member, by default each feed's first row, and it is credited with the
-    sales whose id is null or unlisted.
+    sales whose id is null or unlisted. A fact ``for_writing`` comes in its parts.
     """
-    return with_fact_columns(with_keys(sales, dimensions, default_key), calendar).select(*FACT_SALES.names)
+    parts = sale_parts(sales) if for_writing else None
+    keyed = with_keys(parts.rows if parts else sales, dimensions, default_key, parts)
+    return with_fact_columns(keyed, calendar).select(*FACT_SALES.names, *_part_column(keyed))
 
 
 def undefaulted_sales(sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

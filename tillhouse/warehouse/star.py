@@ -122,23 +122,28 @@ class Star(SalesModel):
 class LabelledStar(Star):
     """A star for a job of many reports, which joins each large dimension to the fact once for them all.
 
-    The reports may use the fact's keys, the named ``fact_columns``, and no attribute of a labelled
-    dimension but ``labels``. Dimensions that fit a broadcast cost no shuffle and are left as they are.
+    A report that asks for a labelled dimension may use no attribute of it but ``labels``, and of the
+    fact only ``fact_columns``. All other reports read the fact itself, in its stored order.
+    Dimensions that fit a broadcast cost no shuffle and are left as they are.
     """
 
     def __init__(self, star: Star, labels: Sequence[str], fact_columns: Sequence[str]) -> None:
+        super().__init__(star.tables)
         wanted = select_attributes(labels).items()
         self._labelled = {d: own for d, own in wanted if not fits_broadcast(star.members(d).selectExpr(d.key, *own))}
-        fact = star.fact.select(star.fact.colRegex("`.*_key`"), *fact_columns)
         if self._labelled:
-            fact = materialize(Star({**star.tables, "fact_sales": fact}).join(self._labelled, (), ALL), "labelled-fact")
-        super().__init__({**star.tables, "fact_sales": fact})
+            tables = {d.key: star.members(d).selectExpr(d.key, *own) for d, own in self._labelled.items()}
+            links = [key for key in tables if key not in fact_columns]
+            fact = lookup(star.fact.select(*links, *fact_columns), tables)
+            self._joined = Star({**star.tables, "fact_sales": materialize(fact.drop(*links), "labelled-fact")})
 
     def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
+        if self._labelled.keys().isdisjoint(selections):
+            return super().join(selections, fact_columns, where)
         at_hand = (item for dimension in self._labelled for item in selections.get(dimension, ()))
         others = {dimension: own for dimension, own in selections.items() if dimension not in self._labelled}
         named = {item.rpartition(" AS ")[2]: F.expr(item) for item in at_hand}
-        return super().join(others, fact_columns, where).withColumns(named)
+        return self._joined.join(others, fact_columns, where).withColumns(named)
 
 
 class FeedStar(SalesModel):
@@ -179,10 +184,13 @@ def _assemble(dimensions: Members, fact: DataFrame, calendar: Calendar) -> Star:
     return Star({"dim_date": days, **{d.table: members for d, members in dimensions.items()}, "fact_sales": fact})
 
 
-def staged_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
-    """The star that keeps every staged row. The business reports are defined on this one."""
+def staged_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR, for_writing: bool = False) -> Star:
+    """The star that keeps every staged row. The business reports are defined on this one.
+
+    Ask for it ``for_writing`` if its fact is going to be stored by batch.
+    """
     dimensions = dims.staged_dimensions(feeds, calendar)
-    return _assemble(dimensions, defaulted_fact(feeds.sales, dimensions, calendar), calendar)
+    return _assemble(dimensions, defaulted_fact(feeds.sales, dimensions, calendar, for_writing=for_writing), calendar)
 
 
 def unlinked_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> Star:

@@ -22,6 +22,9 @@ FORMATS = ("parquet", "csv")
 
 _WRITE_LOG = "star_writes"
 
+# The tables with a row per sale are nearly all of a warehouse's bytes, so their CSV files are gzipped.
+_COMPRESSED_CSV = ("stg_sales", "fact_sales")
+
 # The order of the fact within a batch. The last column spreads one store's busiest day over several tasks.
 FACT_ORDER = ("sale_date", "store_key", "sales_key")
 
@@ -93,7 +96,7 @@ def write_table(rows: DataFrame, folder: str, table: str, file_format: str = "pa
     """Replace one table of a warehouse folder and return what was written."""
     path = table_path(folder, table, file_format)
     if file_format == "csv":
-        return store_csv(rows, path)
+        return store_csv(rows.drop(PART), path, compressed=table in _COMPRESSED_CSV)
     if table == "fact_sales":
         write_fact(rows, path)
         return read_fact(rows.sparkSession, path)
