@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import bag, make_feeds, values
+from tests.rows import bag, make_feeds, shuffled_rows, values
 from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
 from tillhouse.plans.full_build import build_warehouse
@@ -17,6 +17,7 @@ from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.csv import read_csv
 from tillhouse.sources.feeds import read_feeds
+from tillhouse.streaming.jobs import FactStream
 from tillhouse.warehouse import facts
 from tillhouse.warehouse.dimensions import staged_dimensions
 from tillhouse.warehouse.storage import FORMATS, read_star, table_path
@@ -87,3 +88,11 @@ def test_a_build_shuffles_its_sales_once_and_gzips_their_csv(shuffling_spark, fo
         assert {file.suffix for file in Path(table_path(folder, table, "csv")).glob("part-*")} == {".gz"}
     published = read_csv(shuffling_spark, table_path(folder, "fact_sales", "csv"), FACT_SALES)
     assert published.count() == 2 and bag(published) == bag(read_star(shuffling_spark, folder).fact)
+
+
+def test_the_fact_stream_shuffles_a_delivery_once(shuffling_spark, folder):
+    feeds = make_feeds(shuffling_spark, stg_sales=[*[{}] * 500, {"src_txn_id": 1}])
+    job = FactStream(shuffling_spark, folder, staged_dimensions(feeds, keys_only=True))
+    shuffles = shuffled_rows(shuffling_spark, lambda: job.write_batch(feeds.sales, 0))
+    assert job.read().count() == 500
+    assert sum(rows >= 500 for rows in shuffles) == 1

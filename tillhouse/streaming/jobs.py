@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar, batch_id
 from tillhouse.functions.exact import total
-from tillhouse.operators.id_sets import among, apart_from
-from tillhouse.operators.joins import lookup, without_known
+from tillhouse.operators.id_sets import among, sift
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.incremental import APPENDED_FACT
 from tillhouse.quality.checks import sale_faults
 from tillhouse.schemas import BIGINT, DATE, INT, STG_SALES, STG_TIER_CHANGES, TEXT, TOTAL, declare
@@ -14,7 +14,14 @@ from tillhouse.sources.revisions import SeenIds
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.base import StreamJob
 from tillhouse.warehouse.dimensions import STORE, Members
-from tillhouse.warehouse.facts import DEFAULT_KEY, SALE_CONTENT, with_fact_columns, with_keys, without_retries
+from tillhouse.warehouse.facts import (
+    DEFAULT_KEY,
+    SALE_CONTENT,
+    sale_parts,
+    with_fact_columns,
+    with_keys,
+    without_retries,
+)
 from tillhouse.warehouse.history import usable_notices
 from tillhouse.warehouse.star import describe
 from tillhouse.warehouse.storage import FACT_ORDER, by_batch
@@ -26,7 +33,7 @@ class FactStream(StreamJob):
     A retry equals a loaded sale in all but its load date, and may come any time later. Streaming
     state would have to hold every sale ever seen, so the fact itself is the memory. Only a row whose
     id is null or came before can be a retry, and only those are compared with the stored sales of
-    their days.
+    their days. A delivery is shuffled once, to the tasks that write it.
     """
 
     feed_schema = STG_SALES
@@ -43,15 +50,15 @@ class FactStream(StreamJob):
         self._calendar = calendar
 
     def merge(self, delivery: DataFrame, **state: int) -> None:
-        distinct = materialize(without_retries(delivery), "delivery")
-        identified = distinct.dropna(subset="src_txn_id")
-        repeated = materialize(self._seen.offer(distinct, "src_txn_id"), "repeated-ids")
-        suspects = among(identified, repeated, "src_txn_id").union(distinct.where("src_txn_id IS NULL"))
+        identified = delivery.dropna(subset="src_txn_id")
+        repeated = materialize(self._seen.offer(delivery, "src_txn_id"), "repeated-ids")
+        suspects = among(identified, repeated, "src_txn_id").union(delivery.where("src_txn_id IS NULL"))
         suspects = materialize(suspects, "possible-retries")
-        cleared = without_known(suspects, self._stored_on_days_of(suspects), SALE_CONTENT)
-        new = materialize(apart_from(identified, repeated, "src_txn_id").union(cleared), "new-sales")
+        stored = sift(self._stored_on_days_of(suspects).select(*SALE_CONTENT), suspects, SALE_CONTENT)
 
-        fact = with_fact_columns(with_keys(new, self._dimensions, DEFAULT_KEY), self._calendar)
+        parts = sale_parts(delivery)
+        new = parts.without(without_retries(parts.rows), stored, SALE_CONTENT)
+        fact = with_fact_columns(with_keys(new, self._dimensions, DEFAULT_KEY, parts), self._calendar)
         self.table.append(by_batch(fact.withColumn("run_no", F.lit(state["batch_id"] + 1))), **state)
 
     def _stored_on_days_of(self, sales: DataFrame) -> DataFrame:
