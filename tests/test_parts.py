@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.rows import bag, make_feeds, shuffled_rows, values
 from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
+from tillhouse.plans import reports
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
@@ -96,3 +97,17 @@ def test_the_fact_stream_shuffles_a_delivery_once(shuffling_spark, folder):
     shuffles = shuffled_rows(shuffling_spark, lambda: job.write_batch(feeds.sales, 0))
     assert job.read().count() == 500
     assert sum(rows >= 500 for rows in shuffles) == 1
+
+
+def test_the_suite_keeps_each_days_sales_together_for_its_reports(shuffling_spark, folder, sale_shuffles, monkeypatch):
+    def days_in_files(star):
+        labelled = star.sales("category", "loyalty_tier")
+        return labelled.select("date_key", F.input_file_name().alias("file")).distinct()
+
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(reports, "standing_questions", lambda history, scorecard: {"days": days_in_files})
+    feeds = make_feeds(session, stg_sales=[{"src_product_id": n} for n in range(1, 51)], stg_products=[{}] * 50)
+    assert values(reports.run_analytics_suite(feeds, folder), "row_count") == [1]
+    assert len(sale_shuffles) == 1

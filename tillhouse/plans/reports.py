@@ -28,7 +28,8 @@ Report = Callable[[Star], DataFrame]
 def _shared(star: Star) -> Star:
     """The star with the product and customer labels that the standing questions group by, joined once for all."""
     labels = ("category", "price_band", "loyalty_tier", "age_group", "income_bracket")
-    return LabelledStar(star, labels, ["sales_key", "date_key", "customer_key", "store_key", *MEASURED_COLUMNS])
+    keys = ("sales_key", "date_key", "customer_key", "store_key")
+    return LabelledStar(star, labels, [*keys, *MEASURED_COLUMNS], by_day=True)
 
 
 def _control_totals(written: DataFrame, *labels: str) -> DataFrame:
@@ -64,7 +65,7 @@ def standing_questions(history: DataFrame, scorecard: DataFrame) -> dict[str, Re
 
 def run_analytics_suite(feeds: Feeds, warehouse_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Store the star, the customer history and the :func:`standing_questions`, and return control totals."""
-    star = _shared(write_star(staged_star(feeds, calendar), warehouse_dir))
+    star = _shared(write_star(staged_star(feeds, calendar, for_writing=True), warehouse_dir))
     versions = tier_history(feeds.customers, feeds.tier_changes)
     questions = standing_questions(
         history=store(versions, f"{warehouse_dir}/dimensions/customer_history.parquet"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillhouse.operators.dedupe import latest_by
 from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.parts import PART, DayParts
 from tillhouse.operators.totals import Distinct
 from tillhouse.schemas import FACT_SALES, STAR
 from tillhouse.sources.feeds import Feeds, read_feeds
@@ -125,16 +126,24 @@ class LabelledStar(Star):
     A report that asks for a labelled dimension may use no attribute of it but ``labels``, and of the
     fact only ``fact_columns``. All other reports read the fact itself, in its stored order.
     Dimensions that fit a broadcast cost no shuffle and are left as they are.
+
+    ``by_day`` keeps each day's sales together, where a plain join would scatter them. Reports that
+    count transactions or group by day then do most of their merging before they shuffle.
     """
 
-    def __init__(self, star: Star, labels: Sequence[str], fact_columns: Sequence[str]) -> None:
+    def __init__(self, star: Star, labels: Sequence[str], fact_columns: Sequence[str], by_day: bool = False) -> None:
         super().__init__(star.tables)
         wanted = select_attributes(labels).items()
         self._labelled = {d: own for d, own in wanted if not fits_broadcast(star.members(d).selectExpr(d.key, *own))}
         if self._labelled:
             tables = {d.key: star.members(d).selectExpr(d.key, *own) for d, own in self._labelled.items()}
             links = [key for key in tables if key not in fact_columns]
-            fact = lookup(star.fact.select(*links, *fact_columns), tables)
+            if by_day:
+                links += [name for name in ("sale_date", "sales_key") if name not in fact_columns]
+                parts = DayParts(star.fact.select(*links, *fact_columns), "sale_date", "sales_key")
+                fact = parts.lookup(parts.rows, tables).drop(PART)
+            else:
+                fact = lookup(star.fact.select(*links, *fact_columns), tables)
             self._joined = Star({**star.tables, "fact_sales": materialize(fact.drop(*links), "labelled-fact")})
 
     def join(self, selections: Selections, fact_columns: Sequence[str], where: str) -> DataFrame:
