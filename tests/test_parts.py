@@ -15,6 +15,7 @@ from tillhouse.plans import reports
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
+from tillhouse.plans.strict_load import run_strict_catalog_load
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.csv import read_csv
 from tillhouse.sources.feeds import read_feeds
@@ -111,3 +112,10 @@ def test_the_suite_keeps_each_days_sales_together_for_its_reports(shuffling_spar
     feeds = make_feeds(session, stg_sales=[{"src_product_id": n} for n in range(1, 51)], stg_products=[{}] * 50)
     assert values(reports.run_analytics_suite(feeds, folder), "row_count") == [1]
     assert len(sale_shuffles) == 1
+
+
+def test_the_catalog_load_sorts_whole_sales_only_in_their_parts(spark, folder, sale_shuffles):
+    feeds = make_feeds(spark, stg_sales=[{}, {"src_txn_id": 1, "sale_date": "2021-01-01"}])
+    run_strict_catalog_load(feeds, folder, RUN_DATE, prefix="parts_")
+    assert values(spark.table("parts_facts.fact_sales"), "sale_date") == ["2021-01-01"]
+    assert sale_shuffles == ["shufflepartitionidpassthrough"]

@@ -65,7 +65,7 @@ def _audited_load(
     try:
         reports = checks.staging_reports(feeds, calendar)
         for_each(feeds.spark, reports, lambda name: store(reports[name], f"{log_dir}/quality/{name}.parquet"))
-        loaded = write(strict_star(feeds, run_date, calendar)).fact.count()
+        loaded = write(strict_star(feeds, run_date, calendar, for_writing=True)).fact.count()
     except Exception as error:
         audit.record("strict-load", run_date, extracted, 0, error=f"{type(error).__name__}: {error}")
         raise

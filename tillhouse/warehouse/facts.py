@@ -132,14 +132,24 @@ def _row_requirements(calendar: Calendar) -> dict[str, Column]:
 
 
 def strict_fact(
-    sales: DataFrame, dimensions: Members, run_date: date, calendar: Calendar = DEFAULT_CALENDAR
+    sales: DataFrame,
+    dimensions: Members,
+    run_date: date,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    for_writing: bool = False,
 ) -> DataFrame:
-    """The fact of sound sales that match every dimension, with the earliest delivery of each id."""
+    """The fact of sound sales that match every dimension, with the earliest delivery of each id.
+
+    Whole sales are sorted only within parts, whose size is bounded. A fact ``for_writing`` keeps its ``PART``.
+    """
     for requirement in _row_requirements(calendar).values():
         sales = sales.where(requirement)
-    matched = with_keys(sales, dimensions).dropna(subset=[dimension.key for dimension in FED_DIMENSIONS])
-    loaded = with_fact_columns(keep_first(matched, ["src_txn_id"], arrival_order()), calendar)
-    return loaded.withColumn("etl_load_date", day(run_date)).select(*FACT_SALES.names)
+    parts, keys = sale_parts(sales), [dimension.key for dimension in FED_DIMENSIONS]
+    winners = first_parts(with_keys(parts.source, dimensions).dropna(subset=keys))
+    finalists = parts.rows.join(parts.beside(winners), ["src_txn_id", PART])
+    matched = with_keys(finalists, dimensions, parts=parts).dropna(subset=keys)
+    loaded = with_fact_columns(first_deliveries(matched), calendar).withColumn("etl_load_date", day(run_date))
+    return loaded.select(*FACT_SALES.names, *([PART] if for_writing else []))
 
 
 def rejected_sales(sales: DataFrame, dimensions: Members, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:

@@ -208,7 +208,7 @@ def unlinked_star(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
     return _assemble(dimensions, with_fact_columns(feeds.sales, calendar), calendar)
 
 
-def strict_star(feeds: Feeds, run_date: date, calendar: Calendar = DEFAULT_CALENDAR) -> Star:
-    """The star of cleaned dimensions and sound, unrepeated sales."""
+def strict_star(feeds: Feeds, run_date: date, calendar: Calendar = DEFAULT_CALENDAR, for_writing: bool = False) -> Star:
+    """The star of cleaned dimensions and sound, unrepeated sales. For ``for_writing`` see :func:`staged_star`."""
     dimensions = dims.clean_dimensions(feeds, run_date)
-    return _assemble(dimensions, strict_fact(feeds.sales, dimensions, run_date, calendar), calendar)
+    return _assemble(dimensions, strict_fact(feeds.sales, dimensions, run_date, calendar, for_writing), calendar)
