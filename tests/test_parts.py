@@ -15,7 +15,7 @@ from tillhouse.plans import reports
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
-from tillhouse.plans.strict_load import run_strict_catalog_load
+from tillhouse.plans.strict_load import run_strict_catalog_load, run_strict_load
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.csv import read_csv
 from tillhouse.sources.feeds import read_feeds
@@ -119,3 +119,13 @@ def test_the_catalog_load_sorts_whole_sales_only_in_their_parts(spark, folder, s
     run_strict_catalog_load(feeds, folder, RUN_DATE, prefix="parts_")
     assert values(spark.table("parts_facts.fact_sales"), "sale_date") == ["2021-01-01"]
     assert sale_shuffles == ["shufflepartitionidpassthrough"]
+
+
+def test_the_strict_load_finds_the_first_sound_delivery_across_parts(spark, folder, sale_shuffles, tiny_parts):
+    unmatched = {"src_txn_id": 1, "sale_date": "2021-01-01", "etl_load_date": "2021-01-02", "src_product_id": 9}
+    undated = {"src_txn_id": 2, "sale_date": "2021-01-01", "etl_load_date": None}
+    earlier = {"src_txn_id": 3, "sale_date": "2024-12-01", "etl_load_date": "2024-01-01"}
+    run_strict_load(make_feeds(spark, stg_sales=[*[{}] * 100, unmatched, undated, earlier]), folder, RUN_DATE)
+    loaded = values(read_star(spark, folder).fact, "sales_key", "sale_date")
+    assert sorted(loaded) == [(n, "2024-12-01" if n == 3 else "2024-03-15") for n in range(1, 101)]
+    assert len(sale_shuffles) == 1
