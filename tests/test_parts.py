@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import bag, make_feeds, shuffled_rows, values
+from tests.rows import bag, make_feeds, shuffled_rows, values, write_feeds
 from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
-from tillhouse.plans import reports
+from tillhouse.plans import queries, reports
 from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
@@ -129,3 +129,10 @@ def test_the_strict_load_finds_the_first_sound_delivery_across_parts(spark, fold
     loaded = values(read_star(spark, folder).fact, "sales_key", "sale_date")
     assert sorted(loaded) == [(n, "2024-12-01" if n == 3 else "2024-03-15") for n in range(1, 101)]
     assert len(sale_shuffles) == 1
+
+
+def test_each_load_and_the_compaction_shuffle_their_sales_once(shuffling_spark, tmp_path, sale_shuffles):
+    feed_dir = write_feeds(tmp_path, stg_sales=[{}, {"etl_load_date": "2025-01-05"}])
+    report = queries.fact_compaction(shuffling_spark, feed_dir)
+    assert values(report, "loads", "row_count", "files_before", "files_after") == [(2, 2, 2, 1)]
+    assert len(sale_shuffles) == 3

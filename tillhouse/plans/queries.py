@@ -32,7 +32,7 @@ from tillhouse.schemas import DIM_PRODUCT, declare
 from tillhouse.sources.feeds import Feeds, read_feeds
 from tillhouse.sources.scratch import materialize, new_folder
 from tillhouse.warehouse.dimensions import PRODUCT, staged_dimensions, staged_products
-from tillhouse.warehouse.facts import DEFAULT_KEY, defaulted_fact, with_fact_columns, with_keys
+from tillhouse.warehouse.facts import DEFAULT_KEY, defaulted_fact, sale_parts, with_fact_columns, with_keys
 from tillhouse.warehouse.star import staged_star, unlinked_star
 from tillhouse.warehouse.storage import by_batch, write_star, write_table
 
@@ -177,7 +177,8 @@ def fact_compaction(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds, folder = read_feeds(spark, feed_dir), new_folder(spark, "fact")
     dimensions, table = staged_dimensions(feeds, keys_only=True), fact_table(spark, folder)
     for run_no, in_load in enumerate(loads(schedule.YEAR_ENDS), start=1):
-        fact = with_fact_columns(with_keys(feeds.sales.where(in_load), dimensions, DEFAULT_KEY))
+        parts = sale_parts(feeds.sales.where(in_load))
+        fact = with_fact_columns(with_keys(parts.rows, dimensions, DEFAULT_KEY, parts))
         table.append(by_batch(fact.withColumn("run_no", F.lit(run_no))))
     file_counts = compact_fact(spark, folder)
     batches = table.read().groupBy("etl_batch_id").agg(
