@@ -13,7 +13,7 @@ from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
 from tillhouse.plans import queries, reports
 from tillhouse.plans.full_build import build_warehouse
-from tillhouse.plans.incremental import GrowingFact
+from tillhouse.plans.incremental import GrowingFact, load_increment
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
 from tillhouse.plans.strict_load import run_strict_catalog_load, run_strict_load
 from tillhouse.schemas import FACT_SALES
@@ -136,3 +136,10 @@ def test_each_load_and_the_compaction_shuffle_their_sales_once(shuffling_spark,
     report = queries.fact_compaction(shuffling_spark, feed_dir)
     assert values(report, "loads", "row_count", "files_before", "files_after") == [(2, 2, 2, 1)]
     assert len(sale_shuffles) == 3
+
+
+def test_an_increment_shuffles_its_sales_once(shuffling_spark, folder, sale_shuffles):
+    feeds = make_feeds(shuffling_spark, stg_sales=[{"quantity": 2}, {"src_txn_id": 1}, {"sale_date": None}])
+    load_increment(feeds.sales, staged_dimensions(feeds, keys_only=True), folder, RUN_DATE)
+    assert sorted(values(GrowingFact(shuffling_spark, folder).read(), "sales_key", "quantity")) == [(1, 1), (3, 1)]
+    assert len(sale_shuffles) == 1

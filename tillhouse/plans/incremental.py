@@ -13,7 +13,14 @@ from tillhouse.plans.audit import AuditLog
 from tillhouse.schemas import BIGINT, INT, TRACEABLE_FACT, declare
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.warehouse.dimensions import Members
-from tillhouse.warehouse.facts import DEFAULT_KEY, first_deliveries, first_parts, with_fact_columns, with_keys
+from tillhouse.warehouse.facts import (
+    DEFAULT_KEY,
+    first_deliveries,
+    first_parts,
+    sale_parts,
+    with_fact_columns,
+    with_keys,
+)
 from tillhouse.warehouse.storage import FACT_ORDER, by_batch
 
 APPENDED_FACT = declare(*TRACEABLE_FACT, run_no=INT)
@@ -98,9 +105,7 @@ def load_increment(
     # The run before this one may have been stopped between its write and its audit row.
     audit_newest_run()
     if fact.mark is None or fact.mark < through:
-        arrivals = sales.where(arrived(fact.mark, through))
-        # Keys come first, so that dropping repeated ids and loaded ids can share one shuffle.
-        delivered = first_deliveries(with_keys(arrivals, dimensions, DEFAULT_KEY))
-        new = delivered.join(fact.loaded_ids(arrivals), "src_txn_id", "left_anti")
+        parts = sale_parts(sales.where(arrived(fact.mark, through)).dropna(subset="src_txn_id"))
+        new = with_keys(fact.new_sales(parts), dimensions, DEFAULT_KEY, parts)
         fact.append(with_fact_columns(new, calendar), through)
         audit_newest_run()
