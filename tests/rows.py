@@ -137,8 +137,8 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-def shuffled_rows(spark, job):
-    """The rows that each stage of the job wrote to a shuffle, the most first, from an event log of just that job."""
+def task_metrics(spark, job):
+    """The stage and the metrics of each of the job's tasks, from an event log of just that job."""
     context, java, folder = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(prefix="events-"))
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = java.java.net.URI(folder.as_uri())
@@ -153,8 +153,13 @@ def shuffled_rows(spark, job):
         context.removeSparkListener(log)
         log.stop()
 
+    events = map(json.loads, (folder / "job").read_text().splitlines())
+    return [(event["Stage ID"], event["Task Metrics"]) for event in events if "Task Metrics" in event]
+
+
+def shuffled_rows(spark, job):
+    """The rows that each stage of the job wrote to a shuffle, the most first."""
     written = Counter()
-    for event in map(json.loads, (folder / "job").read_text().splitlines()):
-        if "Task Metrics" in event:
-            written[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    for stage, metrics in task_metrics(spark, job):
+        written[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
     return sorted(written.values(), reverse=True)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import bag, make_feeds, shuffled_rows, values, write_feeds
+from tests.rows import bag, make_feeds, plan_of, shuffled_rows, task_metrics, values, write_feeds
 from tillhouse.operators import parts as day_parts
 from tillhouse.operators.parts import PART
 from tillhouse.plans import queries, reports
@@ -16,12 +16,13 @@ from tillhouse.plans.full_build import build_warehouse
 from tillhouse.plans.incremental import GrowingFact, load_increment
 from tillhouse.plans.nightly import LiveWarehouse, NightlyRefresh
 from tillhouse.plans.strict_load import run_strict_catalog_load, run_strict_load
+from tillhouse.quality import checks
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.csv import read_csv
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.streaming.jobs import FactStream
 from tillhouse.warehouse import facts
-from tillhouse.warehouse.dimensions import staged_dimensions
+from tillhouse.warehouse.dimensions import clean_dimensions, staged_dimensions
 from tillhouse.warehouse.storage import FORMATS, read_star, table_path
 
 RUN_DATE = date(2025, 3, 1)
@@ -131,6 +132,31 @@ def test_the_strict_load_finds_the_first_sound_delivery_across_parts(spark, fold
     assert len(sale_shuffles) == 1
 
 
+def test_no_task_of_the_duplicate_check_is_dealt_more_than_a_few_parts(spark, tmp_path, tiny_parts):
+    sales = read_feeds(spark, write_feeds(tmp_path, stg_sales=[*[{}] * 600, {"src_txn_id": 7}])).sales
+    found = []
+    tasks = task_metrics(spark, lambda: found.extend(values(checks.duplicate_keys(sales))))
+    assert found == [(7, 2)]
+    dealt = [metrics["Shuffle Read Metrics"]["Total Records Read"] for _, metrics in tasks]
+    assert max(dealt) <= 4 * day_parts.MAX_PART_ROWS
+
+
+def test_the_strict_load_broadcasts_no_large_dimension_however_small_its_files(spark, tmp_path, capsys):
+    feeds = read_feeds(spark, write_feeds(tmp_path, stg_sales=[{}, {"src_customer_id": 2}]))
+    fact = facts.strict_fact(feeds.sales, clean_dimensions(feeds, RUN_DATE), RUN_DATE)
+    for result in (fact, checks.orphan_sales(feeds.sales, feeds.customers)):
+        assert len(result.collect()) == 1
+        assert not re.search(r"\) BroadcastExchange\nInput .*(customer|product)_id", plan_of(result, capsys))
+
+
+def test_repeated_ids_are_counted_in_full_when_each_slice_holds_one_copy(spark, tiny_parts, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.skew._PROBE_FRACTION", 1.0)
+    # Of the eight partitions, the first is full of the hot id. Each other has it once, and one null.
+    ids = "CASE WHEN id < 50 OR id % 50 = 0 THEN 0 WHEN id % 50 = 1 THEN NULL WHEN id = 399 THEN 52 ELSE id END"
+    sales = spark.range(0, 400, 1, 8).selectExpr(f"{ids} AS src_txn_id")
+    assert bag(checks.duplicate_keys(sales)) == bag([(0, 57), (None, 7), (52, 2)])
+
+
 def test_each_load_and_the_compaction_shuffle_their_sales_once(shuffling_spark, tmp_path, sale_shuffles):
     feed_dir = write_feeds(tmp_path, stg_sales=[{}, {"etl_load_date": "2025-01-05"}])
     report = queries.fact_compaction(shuffling_spark, feed_dir)

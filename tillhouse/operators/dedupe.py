@@ -1,13 +1,30 @@
-"""Choosing one row per key, however many copies a key has."""
+"""Finding repeated keys and choosing one row per key, however many copies a key has."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.parts import parts_needed
 from tillhouse.operators.skew import SALT, HotKeys
 
 
+def repeated_keys(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """The values of ``key`` on more than one row, null among them, with their number of rows in column ``count``.
+
+    Where most keys are unique, a plain count holds nearly every key of an input split in one task.
+    So the keys are dealt to tasks of bounded size first, hot ones in slices, and the unique ones end there.
+    """
+    keys = rows.select(key)
+    if (tasks := parts_needed(keys)) > 1:
+        hot = HotKeys(keys, key)
+        slices = hot.spread(keys).repartition(tasks, key, SALT).groupBy(key, SALT).agg(F.count("*").alias(count))
+        counted = hot.drop_uncut(slices, F.col(count) == 1).groupBy(key).agg(F.sum(count).alias(count))
+    else:
+        counted = keys.groupBy(key).agg(F.count("*").alias(count))
+    return counted.where(F.col(count) > 1)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key in the given order.
 

@@ -18,6 +18,11 @@ MIN_PART_ROWS = 20_000
 _PLAN = pa.schema({"_day": pa.int32(), "_first_part": pa.int32(), "_span": pa.int32()})
 
 
+def parts_needed(rows: DataFrame) -> int:
+    """The number of tasks that it takes to give none more of ``rows`` than a part holds."""
+    return math.ceil(rows.count() / MAX_PART_ROWS)
+
+
 class DayParts:
     """Rows cut into parts of bounded size, one per task, each holding consecutive values of the date column ``day``.
 
@@ -72,7 +77,8 @@ class DayParts:
                 rows = rows.join(F.broadcast(table), key, "left")
                 continue
             asked = self.source.groupBy(key).agg(F.collect_set(PART).alias(PART))
-            answers = asked.join(table, key).withColumn(PART, F.explode(PART))
+            # Spark goes by compressed sizes, and without the hint may broadcast the large table after all.
+            answers = asked.join(table.hint("merge"), key).withColumn(PART, F.explode(PART))
             rows = rows.join(self.beside(answers), [PART, key], "left")
         return rows
 

@@ -1,6 +1,6 @@
 """Spreading the rows of hot keys, such as a walk-in account, over many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -51,5 +51,9 @@ class HotKeys:
         every_slice = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
         return self._with_slices(partners).withColumn(SALT, every_slice).drop("_slices")
 
+    def drop_uncut(self, rows: DataFrame, unwanted: Column) -> DataFrame:
+        """Leave out the ``unwanted`` rows, except those of keys that :meth:`spread` cuts into several slices."""
+        return self._with_slices(rows).where(F.isnull(self.key) | F.isnotnull("_slices") | ~unwanted).drop("_slices")
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._slices, self.key, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillhouse.operators.dedupe import repeated_keys
 from tillhouse.operators.reshape import measure, stack, unfold
 from tillhouse.operators.totals import Distinct, totals
 from tillhouse.sources.feeds import Feeds
@@ -72,7 +73,7 @@ def null_counts(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:
     """The transaction ids on more than one row. Null ids count as one id."""
-    return sales.groupBy("src_txn_id").agg(F.count("*").alias("duplicate_count")).where("duplicate_count > 1")
+    return repeated_keys(sales, "src_txn_id", "duplicate_count")
 
 
 def negative_revenue(sales: DataFrame) -> DataFrame:
@@ -84,12 +85,13 @@ def unmatched(rows: DataFrame, column: str, parents: DataFrame, parent_column: s
     """One row that counts ``all_rows``, those with a null id (``nulls``) and those with an ``unlisted`` one.
 
     Both sides are reduced to one row per id before they meet, so a hot id weighs no more than any other.
+    That already puts equal ids in one task, so the sides are merged there and no task holds all parents.
     """
     listed = parents.selectExpr(f"{parent_column} AS {column}", "true AS is_listed").distinct()
     return (
         rows.groupBy(column)
         .count()
-        .join(listed, column, "left")
+        .join(listed.hint("merge"), column, "left")
         .selectExpr(
             "coalesce(sum(count), 0) AS all_rows",
             f"coalesce(sum(count) FILTER (WHERE {column} IS NULL), 0) AS nulls",

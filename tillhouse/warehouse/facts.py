@@ -140,15 +140,14 @@ def strict_fact(
 ) -> DataFrame:
     """The fact of sound sales that match every dimension, with the earliest delivery of each id.
 
-    Whole sales are sorted only within parts, whose size is bounded. A fact ``for_writing`` keeps its ``PART``.
+    Lookups and sorts of whole sales run only in parts of bounded size. A fact ``for_writing`` keeps its ``PART``.
     """
     for requirement in _row_requirements(calendar).values():
         sales = sales.where(requirement)
     parts, keys = sale_parts(sales), [dimension.key for dimension in FED_DIMENSIONS]
-    winners = first_parts(with_keys(parts.source, dimensions).dropna(subset=keys))
-    finalists = parts.rows.join(parts.beside(winners), ["src_txn_id", PART])
-    matched = with_keys(finalists, dimensions, parts=parts).dropna(subset=keys)
-    loaded = with_fact_columns(first_deliveries(matched), calendar).withColumn("etl_load_date", day(run_date))
+    matched = with_keys(parts.rows, dimensions, parts=parts).dropna(subset=keys)
+    finalists = matched.join(parts.beside(first_parts(matched)), ["src_txn_id", PART])
+    loaded = with_fact_columns(first_deliveries(finalists), calendar).withColumn("etl_load_date", day(run_date))
     return loaded.select(*FACT_SALES.names, *([PART] if for_writing else []))
 
 
